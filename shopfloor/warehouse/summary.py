@@ -1,0 +1,79 @@
+"""A stored daily summary that takes in new and late records without being rebuilt."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shopfloor.functions.dates import month_start
+from shopfloor.quality import rules
+from shopfloor.reports.views import daily_totals, with_mean_value
+from shopfloor.schema import BIGINT, DATE, MONEY_TOTAL, TEXT
+from shopfloor.sources.scratch import temporary_table
+from shopfloor.warehouse.dimensions import INSERTED, UNCHANGED, UPDATED
+from shopfloor.warehouse.loading import with_delivery
+from shopfloor.warehouse.records import to_records
+from shopfloor.warehouse.store import Change, Store, StoredTable
+
+_GROUP = {"month_start": DATE, "production_date": DATE, "cust_code": TEXT, "department_name": TEXT}
+_AMOUNTS = {
+    "total_records": BIGINT,
+    "total_produced": BIGINT,
+    "total_rejected": BIGINT,
+    "daily_manufactured": BIGINT,
+    "total_value": MONEY_TOTAL,
+    "merged_records": BIGINT,
+}
+TOTALS = StoredTable("daily_totals", {**_GROUP, **_AMOUNTS}, Change.REPLACE_PARTITIONS)
+MERGED_DELIVERIES = StoredTable("merged_deliveries", {"delivery": TEXT}, Change.APPEND)
+
+
+class DailySummary(Store):
+    """Totals by day, customer and department, stored by month.
+
+    Only sums and counts are stored, so a merge adds to them and equals a rebuild. It rewrites just
+    the months that its records fall in.
+    """
+
+    def build(self, records: DataFrame) -> None:
+        """Start an empty summary from stored records. One in use is left as it is."""
+        if not self.finished_loads():
+            load_id = self.new_load_id()
+            self._write(_totals(records).withColumn("merged_records", F.lit(0)), load_id)
+            self.finish(load_id)
+
+    def merge(self, staging: DataFrame, delivery: str | None = None) -> None:
+        """Add the sound records of the batches, or the named delivery, not merged before."""
+        merged_before = self.read(MERGED_DELIVERIES)
+        rows = with_delivery(staging, delivery).join(merged_before, "delivery", "left_anti")
+        records = to_records(rules.sound_records(rows))
+        increment = _totals(records).withColumn("merged_records", F.col("total_records"))
+        with temporary_table(increment) as added:
+            months = added.select(F.collect_set("month_start")).first()[0]
+            if not months:
+                return
+            load_id = self.new_load_id()
+            touched = self.read(TOTALS).where(F.col("month_start").isin(months))
+            amounts = [F.sum(name).alias(name) for name in _AMOUNTS]
+            self._write(touched.unionByName(added).groupBy(*_GROUP).agg(*amounts), load_id)
+        rows.select("delivery").distinct().write.parquet(self.folder(MERGED_DELIVERIES, load_id))
+        self.finish(load_id)
+
+    def rows(self) -> DataFrame:
+        """The summary, with what the merges since ``build`` did to each group as ``outcome``."""
+        merged = F.col("merged_records")
+        outcome = (
+            F.when(merged == 0, UNCHANGED)
+            .when(merged == F.col("total_records"), INSERTED)
+            .otherwise(UPDATED)
+        )
+        summary = with_mean_value(self.read(TOTALS)).withColumn("outcome", outcome)
+        return summary.drop("month_start", "merged_records")
+
+    def _write(self, totals: DataFrame, load_id: str) -> None:
+        by_month = totals.to(TOTALS.schema).hint("rebalance", "month_start")
+        by_month.write.partitionBy("month_start").parquet(self.folder(TOTALS, load_id))
+
+
+def _totals(records: DataFrame) -> DataFrame:
+    return daily_totals(records).select("*", month_start("production_date"))
