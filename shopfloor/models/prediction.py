@@ -10,8 +10,9 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +35,8 @@ def rejection_risk(records: DataFrame, cutoff: date, limit_percent: int = 5) ->
     labelled = records.where(m.has_plain_units()).withColumn(
         "high_rejects", m.reject_share() > limit_percent
     )
-    scored = _predict(labelled, F.col("high_rejects"), cutoff, "binomial", _logistic, untrained=0.5)
+    learner = LogisticRegression(regParam=_RIDGE_PENALTY, standardization=False)
+    scored = _predict(labelled, "high_rejects", cutoff, learner, _logistic, untrained=0.5)
     return scored.select("record_id", "high_rejects", F.col("prediction").alias("risk"))
 
 
@@ -46,22 +48,23 @@ def expected_wastage(records: DataFrame, cutoff: date) -> DataFrame:
     labelled = records.where((F.col("processed_qty") > 0) & (F.col("produced_qty") >= 0)).withColumn(
         "wastage_percent", m.percent(m.wastage(), "processed_qty")
     )
-    scored = _predict(labelled, F.col("wastage_percent"), cutoff, "gaussian", _percentage, untrained=0.0)
+    learner = LinearRegression(regParam=_RIDGE_PENALTY, standardization=False, solver="normal")
+    scored = _predict(labelled, "wastage_percent", cutoff, learner, _percentage, untrained=0.0)
     return scored.select("record_id", "wastage_percent", F.col("prediction").alias("predicted_percent"))
 
 
 def _predict(
     records: DataFrame,
-    label: Column,
+    label: str,
     cutoff: date,
-    family: str,
+    learner: LogisticRegression | LinearRegression,
     response: Callable[[Column], Column],
     untrained: float,
 ) -> DataFrame:
     """The records from ``cutoff`` on with a ``prediction`` of the label, learned before it."""
     # Null is a value with an effect of its own, so each feature is joined on by its hash.
     records = records.withColumns({feature: F.xxhash64(feature) for feature in FEATURES})
-    past = records.where(F.col("doc_date") < cutoff).withColumn("label", label.cast("double"))
+    past = records.where(F.col("doc_date") < cutoff).withColumn("label", F.col(label).cast("double"))
     future = records.where(F.col("doc_date") >= cutoff)
     mean, spread = past.select(F.avg("label"), F.stddev_pop("label")).first()
     if not spread:
@@ -76,11 +79,9 @@ def _predict(
     )
 
     # A training record is left out of its own codes' effects, as a future record will be.
-    own_effects = [_effect(feature, F.col("deviation"), 1) for feature in FEATURES]
-    examples = _with_history(past, history).select("label", F.array(*own_effects).alias("effects"))
-    with temporary_table(examples) as table:
-        regression = GeneralizedLinearRegression(family=family, regParam=_RIDGE_PENALTY, tol=1e-3)
-        model = regression.fit(table.withColumn("features", array_to_vector("effects")))
+    own_effects = F.array(*(_effect(f, F.col("deviation"), 1) for f in FEATURES)).alias("effects")
+    with temporary_table(_with_history(past, history).select("label", own_effects)) as examples:
+        model = learner.fit(examples.withColumn("features", array_to_vector("effects")))
 
     score = F.lit(model.intercept)
     for feature, weight in zip(FEATURES, model.coefficients, strict=True):

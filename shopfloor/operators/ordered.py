@@ -9,10 +9,9 @@ from __future__ import annotations
 
 import json
 import math
-from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,84 +32,83 @@ class Ordering:
     time it is read. The cuts are fixed as literals, so a task that is run again after the loss of
     an executor puts every row in the same range as before.
 
-    Use the columns that the methods return on ``self.rows``. ``carry`` names the further columns
-    that ``previous`` is to show.
+    ``carry`` names the further columns that ``previous`` is to show.
     """
 
     def __init__(
         self,
         rows: DataFrame,
         order: Sequence[str],
-        group: Sequence[str] = (),
+        group: str | None = None,
         carry: Sequence[str] = (),
     ):
-        self._group = list(group)
-        self._key = F.struct(*group, *order, *carry)
+        self._group = group
+        groups = [] if group is None else [group]
+        self._key = F.struct(*groups, *order, *carry)
+        self._window = Window.partitionBy(*groups, _RANGE).orderBy(*order)
         keys = rows.select(self._key.alias("key"))
-        cuts = _sample_cuts(keys)
-        self._range_count = len(cuts) + 1
-        self._cuts = _array_literal(f"[{','.join(cuts)}]", keys.schema["key"].dataType)
-        self._window = Window.partitionBy(_RANGE, *group).orderBy(*order)
-        self.rows = rows.withColumn(_RANGE, self._cuts_below_key())
+        self._key_type = keys.schema["key"].dataType
+        self._cuts = _sample_cuts(keys)
+        self.rows = self._with_range(rows)
 
     def previous(self) -> Column:
-        """The group, order and carried columns of the row before; null for a group's first row.
+        """For ``self.rows``: the group, order and carried columns of the row before, if any.
 
         Each range ends with the row at which it was cut, so the row before the next range's first
         is known without looking at any data.
         """
-        at_cut = F.when(self._shares_group_with(self._lower_cut()), self._lower_cut())
-        return F.coalesce(F.lag(self._key).over(self._window), at_cut)
+        cut = self._cut(F.col(_RANGE) - 1)
+        return F.coalesce(F.lag(self._key).over(self._window), F.when(self._in_group_of(cut), cut))
 
     def with_running_sums(self, **amounts: Column) -> DataFrame:
         """The rows with a column per keyword: its integer amount summed up to and over the row."""
         rows = self.rows.withColumns(amounts)
-        tails = (
-            rows.where(self._shares_group_with(self._upper_cut()))
-            .groupBy(_RANGE, *self._group)
-            .agg(*(F.sum(name).alias(name) for name in amounts))
-        )
-        tail_sums = sorted(tails.collect()) if self._range_count > 1 else []
-        continues_group = self._shares_group_with(self._lower_cut())
+        carried = self._carried_over_cuts(rows, list(amounts))
+        continues_group = self._in_group_of(self._cut(F.col(_RANGE) - 1))
         so_far = self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        running = {
-            name: F.sum(name).over(so_far)
-            + F.when(continues_group, self._carried_in(tail_sums, name)).otherwise(0)
-            for name in amounts
-        }
+        running = {}
+        for name in amounts:
+            before_range = F.get(_array_literal(carried[name], T.LongType()), _RANGE)
+            running[name] = F.sum(name).over(so_far) + F.when(continues_group, before_range).otherwise(0)
         return rows.withColumns(running).drop(_RANGE)
 
-    def _carried_in(self, tail_sums: list[Row], name: str) -> Column:
-        """What the group that runs into the row's range has summed in all earlier ranges."""
-        carried = [0] * self._range_count
-        by_group = Counter()
-        for tail in tail_sums:
-            group = tuple(tail[column] for column in self._group)
-            by_group[group] += tail[name]
-            carried[tail[_RANGE] + 1] = by_group[group]
-        return F.get(_array_literal(json.dumps(carried), T.LongType()), F.col(_RANGE))
-
-    def _cuts_below_key(self) -> Column:
-        """The row's range, by binary search among the cuts."""
-
-        def advance(below: Column, step: Column) -> Column:
-            passes_cut = F.get(self._cuts, below + step - 1) < self._key
-            return F.when(passes_cut, below + step).otherwise(below)
-
-        steps = [2**power for power in reversed(range(self._range_count.bit_length()))]
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
-
-    def _lower_cut(self) -> Column:
-        return F.get(self._cuts, F.col(_RANGE) - 1)
-
-    def _upper_cut(self) -> Column:
-        return F.get(self._cuts, F.col(_RANGE))
-
-    def _shares_group_with(self, cut: Column) -> Column:
-        shared = cut.isNotNull()
-        for column in self._group:
-            shared &= cut[column].eqNullSafe(F.col(column))
-        return shared
+    def _carried_over_cuts(self, rows: DataFrame, names: list[str]) -> dict[str, list[int]]:
+        """For each range, what the group that runs into it has summed in the ranges before."""
+        carried = {name: [0] for name in names}
+        if not self._cuts:
+            return carried
+        if self._group is not None:
+            cuts = rows.sparkSession.range(1).select(F.explode(self._all_cuts()).alias("_cut"))
+            rows = rows.join(cuts, self._in_group_of(F.col("_cut")), "left_semi")
+        runs_on = self._in_group_of(self._cut(F.col(_RANGE)))
+        sums = [F.sum(F.when(runs_on, F.col(name)).otherwise(0)).alias(name) for name in names]
+        tails = {tail[_RANGE]: tail for tail in rows.groupBy(_RANGE).agg(*sums).collect()}
+        groups = [json.loads(cut).get(self._group) for cut in self._cuts]
+        for index, group in enumerate(groups):
+            spans_range = index > 0 and groups[index - 1] == group
+            for name, values in carried.items():
+                values.append(tails[index][name] + (values[-1] if spans_range else 0))
+        return carried
+
+    def _with_range(self, rows: DataFrame) -> DataFrame:
+        """Find each row's range by binary search: every step adds one bit of its number."""
+        rows = rows.withColumn(_RANGE, F.lit(0))
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            midpoints = _array_literal(self._cuts[2**bit - 1 :: 2 ** (bit + 1)], self._key_type)
+            beyond = F.when(F.get(midpoints, _RANGE) < self._key, 1).otherwise(0)
+            rows = rows.withColumn(_RANGE, F.col(_RANGE) * 2 + beyond)
+        return rows
+
+    def _all_cuts(self) -> Column:
+        return _array_literal(self._cuts, self._key_type)
+
+    def _cut(self, index: Column) -> Column:
+        return F.get(self._all_cuts(), index)
+
+    def _in_group_of(self, cut: Column) -> Column:
+        if self._group is None:
+            return F.lit(True)
+        return cut[self._group].eqNullSafe(F.col(self._group))
 
 
 def number_rows(
@@ -135,6 +133,7 @@ def _sample_cuts(keys: DataFrame) -> list[str]:
     return sampled[step - 1 : -1 : step]
 
 
-def _array_literal(json_text: str, element: T.DataType) -> Column:
+def _array_literal(json_values: Sequence[str | int], element: T.DataType) -> Column:
     """One constant for a long array; building it element by element costs a JVM call each."""
-    return F.from_json(F.lit(json_text), T.ArrayType(element), {"mode": "FAILFAST"})
+    text = f"[{','.join(map(str, json_values))}]"
+    return F.from_json(F.lit(text), T.ArrayType(element), {"mode": "FAILFAST"})

@@ -11,32 +11,29 @@ from shopfloor.schema import EXPORT_LINES, RECORDS, STAGING
 from shopfloor.sources.exports import read_export_files
 from shopfloor.sources.scratch import new_folder
 from shopfloor.sources.tables import read_table
-from shopfloor.warehouse import accounts, loading
-from shopfloor.warehouse.catalog import publish_warehouse
-from shopfloor.warehouse.summary import DailySummary
-from shopfloor.warehouse.tables import QUARANTINE, Warehouse, open_star
+from shopfloor.warehouse import accounts, catalog, loading
+from shopfloor.warehouse.rollups import DailySummary
+from shopfloor.warehouse.tables import Warehouse, open_star
 
 
 def build_star(
     spark: SparkSession, data_dir: str, target: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Turn staging into a stored star with its database and views; report each table's size."""
-    warehouse = _warehouse(spark, target)
-    loading.load_staging(warehouse, read_table(spark, data_dir, STAGING))
-    return accounts.table_totals(publish_warehouse(warehouse, database), warehouse.read(QUARANTINE))
+    return accounts.table_totals(_build(spark, data_dir, target, database))
 
 
 def staging_to_dashboard(
     spark: SparkSession, data_dir: str, target: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Turn staging into a stored star, and read the dashboard's records from its published view."""
-    warehouse = _warehouse(spark, target)
-    loading.load_staging(warehouse, read_table(spark, data_dir, STAGING))
-    publish_warehouse(warehouse, database)
+    _build(spark, data_dir, target, database)
     return spark.table("dashboard_records")
 
 
-def refresh_star(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def refresh_star(
+    spark: SparkSession, data_dir: str, target: str | None = None, database: str | None = None
+) -> DataFrame:
     """Load staging into the existing star, and report what changed in each table.
 
     A new target starts as a copy of the star in ``data_dir``, which is never written to.
@@ -45,11 +42,17 @@ def refresh_star(spark: SparkSession, data_dir: str, target: str | None = None)
     loading.adopt_star(warehouse, open_star(spark, data_dir))
     before = warehouse.star()
     loading.load_staging(warehouse, read_table(spark, data_dir, STAGING))
+    if database is not None:
+        catalog.register_tables(warehouse, database)
     return accounts.star_changes(before, warehouse.star())
 
 
 def refresh_from_exports(
-    spark: SparkSession, data_dir: str, target: str | None = None, exports: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    database: str | None = None,
+    exports: str | None = None,
 ) -> DataFrame:
     """Load new CSV exports into the existing star, and return the refreshed department report.
 
@@ -62,6 +65,8 @@ def refresh_from_exports(
     else:
         lines = read_export_files(spark, exports, after=warehouse.highest("last_src_seq"))
     loading.load_exports(warehouse, lines)
+    if database is not None:
+        catalog.register_tables(warehouse, database)
     return department_performance(warehouse.star())
 
 
@@ -124,10 +129,17 @@ def merge_daily_summary(spark: SparkSession, data_dir: str, target: str | None =
     """
     summary = DailySummary(spark, target or new_folder(spark, "daily-summary"))
     summary.build(open_star(spark, data_dir).records)
-    summary.merge(read_table(spark, data_dir, STAGING))
+    summary.merge(loading.delivered_records(read_table(spark, data_dir, STAGING)))
     return summary.rows()
 
 
+def _build(spark: SparkSession, data_dir: str, target: str | None, database: str | None) -> Warehouse:
+    warehouse = _warehouse(spark, target)
+    loading.load_staging(warehouse, read_table(spark, data_dir, STAGING))
+    catalog.publish_views(catalog.live_star(spark, catalog.register_tables(warehouse, database)))
+    return warehouse
+
+
 def _append_records(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
     loading.load_staging(warehouse, staging, dimensions=())
     return warehouse.star().records.drop("created_at")

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.functions.text import fingerprint, is_filled
-from shopfloor.operators.joins import union_all
+from shopfloor.functions.text import is_filled
+from shopfloor.operators.joins import join_back, union_all
 from shopfloor.schema import (
     BOOKINGS,
     CODED_DIMENSIONS,
+    DEPARTMENTS,
     DIMENSIONS,
-    KEYS,
     RECORD_FIELDS,
     TEXT,
     Table,
@@ -26,6 +28,22 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     return counts.where(F.col("row_count") > 1)
 
 
+def broken_unique_keys(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """The repeated values in each table's first column, and among the department names."""
+    unique = [(table, table.columns[0]) for table in tables]
+    if DEPARTMENTS in tables:
+        unique.append((DEPARTMENTS, DEPARTMENTS.key))
+    return union_all(
+        repeated_keys(tables[table], key).select(
+            F.lit(table.name).alias("table_name"),
+            F.lit(key).alias("column_name"),
+            F.col(key).cast(TEXT).alias("key_value"),
+            "row_count",
+        )
+        for table, key in unique
+    )
+
+
 def key_conflicts(staging: DataFrame) -> DataFrame:
     """The codes that arrive with several sets of attributes, of which a load keeps only the last."""
     mentions = [
@@ -67,33 +85,38 @@ def idle_members(star: Star) -> DataFrame:
     """The members of all six dimensions that no record refers to."""
     member = ["table_name", "member_key"]
     by_table = [F.col(dimension.key).alias(dimension.name) for dimension in DIMENSIONS]
-    used = star.records.select(*KEYS).unpivot([], by_table, *member).distinct()
+    uses = star.records.unpivot([], by_table, *member).withColumn("used", F.lit(True))
     members = union_all(
-        star[dimension].select(F.lit(dimension.name), dimension.key).toDF(*member)
+        star[dimension].select(F.lit(dimension.name), dimension.key, F.lit(False)).toDF(*uses.columns)
         for dimension in DIMENSIONS
     )
-    return members.join(used, member, "left_anti")
+    # An anti-join would be pushed into each branch of the union, and read the fact six times.
+    seen = members.unionByName(uses).groupBy(*member).agg(F.bool_or("used").alias("used"))
+    return seen.where(~F.col("used")).select(*member)
 
 
 def double_loads(records: DataFrame) -> DataFrame:
     """The records that repeat one with a lower id in everything but id and load time.
 
-    Groups of copies are aggregated and joined back, not ranked in a window, so that a booking
-    copied millions of times is still spread over many tasks.
+    Counting hashes first narrows the fact down to suspects, whose values are then compared exactly.
+    Copies are aggregated and joined back rather than ranked in a window, so that a booking copied
+    millions of times is still spread over many tasks.
     """
-    keyed = records.select("record_id", "created_at", fingerprint(RECORD_FIELDS).alias("booking"))
-    copied = (
-        keyed.groupBy("booking")
-        .agg(
-            F.min("record_id").alias("original_id"),
-            F.min_by("created_at", "record_id").alias("first_loaded_at"),
-            F.count("*").alias("copies"),
+    hashed = records.withColumn("hash", F.xxhash64(*RECORD_FIELDS))
+    booking = F.to_json(F.struct(*RECORD_FIELDS)).alias("booking")
+    suspects = materialize(
+        hashed.join(materialize(repeated_keys(hashed, "hash")), "hash", "left_semi").select(
+            "record_id", "created_at", booking
         )
-        .where(F.col("copies") > 1)
+    )
+    groups = suspects.groupBy("booking").agg(
+        F.min("record_id").alias("original_id"),
+        F.min_by("created_at", "record_id").alias("first_loaded_at"),
+        F.count("*").alias("copies"),
     )
     same_load = F.col("created_at") == F.col("first_loaded_at")
     return (
-        keyed.join(materialize(copied), "booking")
+        join_back(suspects, groups, ["booking"])
         .where(F.col("record_id") != F.col("original_id"))
         .select("record_id", "original_id", "copies", same_load.alias("same_load"))
     )

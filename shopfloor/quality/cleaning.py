@@ -40,9 +40,8 @@ def clean_staging(staging: DataFrame) -> DataFrame:
       same batch. Without such a day it stays, and the load quarantines the row.
     """
     commonest = F.struct(-F.col("uses"), "first_seq")
-    spellings = _spellings(staging, _TYPED_TEXTS, tidy=tidy_spaces, preference=commonest)
+    spellings = _spellings(staging, _TYPED_TEXTS, tidy=_tidy_or_null, preference=commonest)
     spellings = spellings.where(is_filled("replacement") | ~F.col("column_name").isin(*_NAMES))
-    spellings = spellings.withColumn("replacement", F.nullif("replacement", F.lit("")))
     changes = [
         _respelled(staging, _TYPED_TEXTS, spellings),
         _filled_names(staging, spellings),
@@ -63,11 +62,16 @@ def _spellings(
         .withColumn("folded", F.lower("tidied"))
     )
     variants = ["column_name", "folded"]
-    preferred = candidates.groupBy(*variants).agg(F.min_by("tidied", preference).alias("replacement"))
-    changed = join_back(candidates, preferred, variants).where(F.col("value") != F.col("replacement"))
+    best = F.min_by("tidied", preference).alias("replacement")
+    decided = join_back(candidates, candidates.groupBy(*variants).agg(best), variants)
+    changed = decided.where(~F.col("value").eqNullSafe(F.col("replacement")))
     return materialize(changed.select(*_CELL, "replacement"))
 
 
+def _tidy_or_null(column: str) -> Column:
+    return F.nullif(tidy_spaces(column), F.lit(""))
+
+
 def _cells(staging: DataFrame, columns: Sequence[str]) -> DataFrame:
     return staging.unpivot("src_seq", list(columns), *_CELL).where(F.col("value").isNotNull())
 
@@ -86,22 +90,20 @@ def _filled_names(staging: DataFrame, spellings: DataFrame) -> DataFrame:
         )
         for code, name in REQUIRED_NAMES.items()
     ]
-    mentions = (
-        staging.select("src_seq", F.inline(F.array(*named)))
-        .where(~is_blank("code"))
-        .withColumn("code", F.lower(tidy_spaces("code")))
-    )
-    member = ["column_name", "code"]
+    mentions = staging.select("src_seq", F.inline(F.array(*named)))
+    member = ["column_name", "folded_code"]
+    folded_code = F.lower(tidy_spaces("code")).alias("folded_code")
     last_names = (
-        mentions.where(F.col("fits") & ~is_blank("value"))
-        .groupBy(*member, "value")
+        mentions.where(F.col("fits"))
+        .groupBy("code", *_CELL)
         .agg(F.max("src_seq").alias("last_seq"))
-        .groupBy(*member)
+        .where(~is_blank("code") & ~is_blank("value"))
+        .groupBy("column_name", folded_code)
         .agg(F.max_by("value", "last_seq").alias("value"))
         .join(spellings, _CELL, "left")
         .select(*member, F.coalesce("replacement", "value").alias("replacement"))
     )
-    nameless = mentions.where(is_blank("value"))
+    nameless = mentions.where(is_blank("value")).select("src_seq", "column_name", folded_code)
     return _as_changes(join_back(nameless, last_names, member, "inner"), "filled")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.quality import checks, cleaning, rules, sampling
-from shopfloor.schema import KEYS, STAGING
+from shopfloor.schema import EXPORT_LINES, KEYS, STAGING, STAR_TABLES
 from shopfloor.sources.tables import read_table
 from shopfloor.warehouse.tables import open_star
 
@@ -25,6 +25,13 @@ def check_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.key_conflicts(read_table(spark, data_dir, STAGING))
 
 
+def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys of the star, staging and the export lines that stand on more than one row."""
+    star = open_star(spark, data_dir)
+    inputs = {table: read_table(spark, data_dir, table) for table in (STAGING, EXPORT_LINES)}
+    return checks.broken_unique_keys({table: star[table] for table in STAR_TABLES} | inputs)
+
+
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored records with a code that is missing from its dimension."""
     return checks.orphan_codes(open_star(spark, data_dir))

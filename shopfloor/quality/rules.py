@@ -7,6 +7,7 @@ rules first. A row that breaks any of them is faulty.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -79,7 +80,7 @@ def star_rules() -> list[Rule]:
 
 def with_reasons(staging: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
     """Add ``reasons``: the row's sorted ``column:rule`` faults, joined by commas, or null."""
-    faults = _faults(star_rules() if rules is None else rules)
+    faults = _star_faults() if rules is None else _faults(rules)
     return staging.withColumn("reasons", F.nullif(faults, F.lit("")))
 
 
@@ -95,7 +96,7 @@ def classify(staging: DataFrame) -> DataFrame:
 
 def sound_records(staging: DataFrame) -> DataFrame:
     """The staging rows that are records and break no rule."""
-    return staging.where(is_record() & (_faults(star_rules()) == ""))
+    return staging.where(is_record() & (_star_faults() == ""))
 
 
 def violations(checked: DataFrame, *keep: str) -> DataFrame:
@@ -108,6 +109,12 @@ def violations(checked: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+@cache
+def _star_faults() -> Column:
+    """Built once, since a stream needs this large expression for every increment."""
+    return _faults(star_rules())
+
+
 def _faults(rules: Sequence[Rule]) -> Column:
     tests = {f"{rule.column}:{rule.name}": rule.broken for rule in rules}
     return F.concat_ws(",", *(F.when(tests[label], label) for label in sorted(tests)))

@@ -18,7 +18,7 @@ def attribute_history(staging: DataFrame, dimension: Dimension) -> DataFrame:
     """
     key, attributes = dimension.key, dimension.attributes
     mentions = staging.where(is_filled(key)).select(key, "src_seq", F.struct(*attributes).alias("state"))
-    arrivals = Ordering(mentions, group=[key], order=["src_seq"], carry=["state"])
+    arrivals = Ordering(mentions, group=key, order=["src_seq"], carry=["state"])
     starts_run = ~arrivals.previous()["state"].eqNullSafe(F.col("state"))
     versioned = arrivals.with_running_sums(version=starts_run.cast("int"))
     runs = versioned.groupBy(key, "version", "state").agg(

@@ -18,7 +18,7 @@ from shopfloor.reports import (
     views,
     work_orders,
 )
-from shopfloor.schema import EMPLOYEES, ITEM_CATEGORIES, ITEMS, MACHINES, STAGING
+from shopfloor.schema import CUSTOMERS, EMPLOYEES, ITEM_CATEGORIES, ITEMS, MACHINES, STAGING
 from shopfloor.sources.tables import read_table
 from shopfloor.warehouse.tables import open_star
 
@@ -196,6 +196,11 @@ def machine_cost_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.attribute_history(read_table(spark, data_dir, STAGING), MACHINES)
 
 
+def customer_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's changes of name and buyer, recovered from staging."""
+    return history.attribute_history(read_table(spark, data_dir, STAGING), CUSTOMERS)
+
+
 def manufactured_vs_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Manufactured, processed and rejected units by day and by month."""
     return trends.manufactured_vs_rejected(open_star(spark, data_dir).records)

@@ -103,20 +103,20 @@ def hot_spots(records: DataFrame, min_records: int = 20, min_lift: int = 2) -> D
     counts = [F.count("*").alias("records"), F.count_if("critical").alias("critical_records")]
     plant = graded.select(F.struct(*counts)).scalar()
 
-    # Each code is kept or left open in turn. A missing code can only be left open.
-    patterns = graded
-    for column in PATTERN_COLUMNS:
-        kept_or_open = F.array_distinct(F.array(column, F.lit(None)))
-        patterns = patterns.withColumn(column, F.explode(kept_or_open))
+    # A missing code is no value to fix, so a pattern's nulls must all be columns left open.
+    fixes_null = [F.col(column).isNull() & (F.grouping(column) == 0) for column in PATTERN_COLUMNS]
+    patterns = (
+        graded.cube(*PATTERN_COLUMNS)
+        .agg(*counts, F.greatest(*fixes_null).alias("fixes_null"))
+        .where(~F.col("fixes_null") & F.coalesce(*PATTERN_COLUMNS).isNotNull())
+        .drop("fixes_null")
+    )
 
     # Cross-multiplied as decimals, so that a lift exactly on the limit is decided exactly.
     observed = F.col("critical_records").cast("decimal(19,0)") * plant["records"]
     expected = F.col("records").cast("decimal(19,0)") * plant["critical_records"]
     return (
-        patterns.where(F.coalesce(*PATTERN_COLUMNS).isNotNull())
-        .groupBy(*PATTERN_COLUMNS)
-        .agg(*counts)
-        .where((F.col("records") >= min_records) & (F.col("critical_records") > 0))
+        patterns.where((F.col("records") >= min_records) & (F.col("critical_records") > 0))
         .where(observed >= expected * min_lift)
         .withColumn("lift", m.ratio(observed, expected))
     )

@@ -106,6 +106,33 @@ def rejection_control_chart(records: DataFrame, min_days: int = 20, sigmas: floa
     )
 
 
+def one_day_runs(records: DataFrame, *within: str) -> DataFrame:
+    """Each machine's working days as runs of their own, ready for ``join_runs``."""
+    return (
+        records.where(F.col("machine_code").isNotNull())
+        .groupBy(*within, "machine_code", F.col("doc_date").alias("first_date"))
+        .agg(F.count("*").alias("records"), *m.output_and_rejects())
+        .withColumn("last_date", F.col("first_date"))
+    )
+
+
+def join_runs(runs: DataFrame, max_gap_days: int, *within: str) -> DataFrame:
+    """Make one run of a machine's runs that overlap or lie at most ``max_gap_days`` apart."""
+    in_order = Window.partitionBy(*within, "machine_code").orderBy("first_date")
+    reached = F.max("last_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        runs.withColumn("gap_days", F.datediff("first_date", reached))
+        .withColumn("run", F.count_if(F.col("gap_days") > max_gap_days).over(in_order))
+        .groupBy(*within, "machine_code", "run")
+        .agg(
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+            *(F.sum(name).alias(name) for name in ("records", "total_produced", "total_rejected")),
+        )
+        .drop("run")
+    )
+
+
 def _machine_days(records: DataFrame) -> DataFrame:
     on_machine = records.where(F.col("machine_code").isNotNull())
     return on_machine.groupBy("machine_code", "doc_date").agg(*m.output_and_rejects())

@@ -223,11 +223,11 @@ def daily_production_summary(star: Star) -> DataFrame:
     return with_mean_value(daily_totals(star.records))
 
 
-def daily_totals(records: DataFrame) -> DataFrame:
+def daily_totals(records: DataFrame, *within: str) -> DataFrame:
     """The columns of the daily summary that add up, and so can be merged load by load."""
     return (
         records.where(F.col("doc_date").isNotNull())
-        .groupBy(_production_date(), "cust_code", "department_name")
+        .groupBy(*within, _production_date(), "cust_code", "department_name")
         .agg(
             F.count("*").alias("total_records"),
             *m.output_and_rejects(),

@@ -31,7 +31,7 @@ def trace_critical_records(records: DataFrame) -> DataFrame:
     """Each critical record with the booking before it in its work order, if there is one."""
     bookings = Ordering(
         records,
-        group=["doc_num"],
+        group="doc_num",
         order=_BOOKING_ORDER,
         carry=["operation_code", "machine_code", "emp_code"],
     )

@@ -11,8 +11,8 @@ from shopfloor.operators.ordered import Ordering
 from shopfloor.schema import BOOKINGS, EXPORT_LINES, TEXT
 from shopfloor.sources.scratch import materialize
 
-_UNPARSED = "_unparsed"
-_CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNPARSED}
+# A field, quoted or bare. Possessive quantifiers keep matching linear on a line of any length.
+_ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 
 def read_export_files(spark: SparkSession, path: str, after: int = 0) -> DataFrame:
@@ -50,28 +50,39 @@ def read_export_files(spark: SparkSession, path: str, after: int = 0) -> DataFra
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Each data line once, with its 25 typed fields and whether it is ``well_formed``.
 
-    Headers and blank lines are skipped. Spark's CSV parser forgives stray quotes and reads '1,200'
-    as a number, so a line must also match the strict grammar. ``line_text`` is kept only on
-    malformed lines, whose fields mean nothing.
+    Headers and blank lines are skipped, and ``line_text`` is kept only on malformed lines. Lines
+    are matched against a pattern made from the declared schema, because ``from_csv`` lets damage
+    through: it forgives stray quotes, reads '1,200' as a number and rounds surplus decimals.
     """
-    schema = BOOKINGS.schema.add(_UNPARSED, TEXT)
+    line = F.col("line_text")
     grammar = ",".join(_field_pattern(kind) for kind in BOOKINGS.types.values())
-    well_formed = F.col("line_text").rlike(rf"\A{grammar}\z") & F.col("fields")[_UNPARSED].isNull()
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_ANY_FIELD}),"))
+    fields = F.when(line.rlike(rf"\A{grammar}\z"), F.transform(as_written, _unquoted))
+
+    well_formed, typed = F.col("fields").isNotNull(), []
+    for position, (column, kind) in enumerate(BOOKINGS.types.items()):
+        text = F.get("fields", position)
+        typed.append(text.try_cast(kind).alias(column))
+        if kind != TEXT:
+            well_formed &= text.isNull() | text.try_cast(kind).isNotNull()
     return (
         lines.where((F.col("line_no") != 1) & is_filled("line_text"))
         .distinct()
-        .withColumn("fields", F.from_csv("line_text", schema.toDDL(), _CSV_OPTIONS))
-        .withColumn("well_formed", well_formed)
-        .withColumn("line_text", F.when(~F.col("well_formed"), F.col("line_text")))
-        .select(*EXPORT_LINES.columns, "fields.*", "well_formed")
-        .drop(_UNPARSED)
+        .withColumn("fields", fields)
+        .select(*EXPORT_LINES.columns, *typed, well_formed.alias("well_formed"))
+        .withColumn("line_text", F.when(~F.col("well_formed"), line))
     )
 
 
 def _field_pattern(kind: T.DataType) -> str:
-    """One field, bare or quoted. Possessive quantifiers keep matching linear on any line."""
-    if isinstance(kind, T.StringType):
-        return r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+    if kind == TEXT:
+        return _ANY_FIELD
     fraction = rf"(?:\.[0-9]{{1,{kind.scale}}})?+" if isinstance(kind, T.DecimalType) else ""
     number = f"(?:-?[0-9]++{fraction})?+"
     return f'(?:"{number}"|{number})'
+
+
+def _unquoted(field: Column) -> Column:
+    """A field's content; null if it is empty."""
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)

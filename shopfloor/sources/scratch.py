@@ -19,6 +19,9 @@ from shopfloor.sources.tables import save
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Building dictionaries takes a third of the time to write Parquet, which a few reads don't repay.
+SHORT_LIVED = {"parquet.enable.dictionary": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -42,7 +45,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute the rows once into a table that lasts until the application ends."""
     folder = new_folder(rows.sparkSession, "intermediate")
-    table = save(rows, folder, *partition_by)
+    table = save(rows, folder, *partition_by, options=SHORT_LIVED)
     _remove_at_exit(rows.sparkSession, folder)
     return table
 
@@ -52,7 +55,7 @@ def temporary_table(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """Compute the rows once into a table that lasts until the ``with`` block ends."""
     folder = new_folder(rows.sparkSession, "intermediate")
     try:
-        yield save(rows, folder, *partition_by)
+        yield save(rows, folder, *partition_by, options=SHORT_LIVED)
     finally:
         system, path = files.resolve(rows.sparkSession, folder)
         system.delete(path, True)

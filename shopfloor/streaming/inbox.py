@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shopfloor.schema import Table
 from shopfloor.sources import files
-from shopfloor.sources.scratch import new_folder
-
-LiveJob = Callable[[DataFrame], DataStreamWriter]
+from shopfloor.sources.scratch import SHORT_LIVED
 
 
 def read_inbox(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
@@ -26,22 +24,20 @@ def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def backfill(rows: DataFrame, table: Table, job: LiveJob, increments: int = 3) -> None:
-    """Send all rows of a stored table through a live job, a part at a time.
+def deliver_in_increments(rows: DataFrame, inbox: str, increments: int = 3) -> Iterator[str]:
+    """Backfill an inbox with all of a stored table, pausing after each increment to name it.
 
-    The job stops after each increment and resumes from its checkpoint for the next. Rows are dealt
-    to the increments by a hash of their id, so they arrive in no particular order.
+    Rows are dealt to the increments by a hash of their first column, so they arrive in no
+    particular order. An inbox can be backfilled only once.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "backfill")
-    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-    increment = F.pmod(F.xxhash64(table.columns[0]), F.lit(increments))
-    rows.withColumn("increment", increment).write.partitionBy("increment").parquet(waiting)
+    spark, waiting = rows.sparkSession, f"{inbox}-waiting"
+    increment = F.pmod(F.xxhash64(rows.columns[0]), F.lit(increments))
+    dealt = rows.withColumn("increment", increment)
+    dealt.write.options(**SHORT_LIVED).partitionBy("increment").parquet(waiting)
     if not files.names_in(spark, waiting, "increment=*"):
         rows.write.parquet(f"{waiting}/increment=empty")
 
     files.make_folder(spark, inbox)
-    writer = job(read_inbox(spark, inbox, table))
     for name in files.names_in(spark, waiting, "increment=*"):
         files.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
-        catch_up(writer, f"{folder}/checkpoint")
+        yield name

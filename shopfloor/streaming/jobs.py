@@ -13,35 +13,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shopfloor.functions import measures as m
-from shopfloor.functions.dates import month_start
 from shopfloor.functions.text import fingerprint
-from shopfloor.reports.rejections import rejects_per_source, worst_sources
 from shopfloor.reports.views import KPI_DISTINCT_COUNTS, KPI_MEANS, KPI_SUMS, with_attributes
 from shopfloor.schema import BOOKINGS, EMPLOYEES, ITEMS, MONEY_TOTAL
 from shopfloor.star import Star
 from shopfloor.streaming.sinks import Board, to_board, to_deliveries, to_table
-from shopfloor.warehouse.catalog import publish_warehouse
-from shopfloor.warehouse.loading import load_staging
-from shopfloor.warehouse.summary import DailySummary
+from shopfloor.warehouse.catalog import register_tables
+from shopfloor.warehouse.loading import delivered_records, load_staging, with_delivery
+from shopfloor.warehouse.rollups import Rollup
 from shopfloor.warehouse.tables import Warehouse
 
-_SECONDS_PER_DAY = 86_400
-
 
 def ingest(staging: DataFrame, warehouse: Warehouse, database: str | None = None) -> DataStreamWriter:
-    """Load each increment into the star. With a ``database``, its tables and views keep up."""
+    """Load each increment into the star. Views over ``database``, if one is named, keep up."""
 
     def load(increment: DataFrame, delivery: str) -> None:
         load_staging(warehouse, increment, delivery=delivery)
         if database is not None:
-            publish_warehouse(warehouse, database)
+            register_tables(warehouse, database)
 
     return to_deliveries(staging, load)
 
 
-def daily_summary(staging: DataFrame, summary: DailySummary) -> DataStreamWriter:
-    """Merge each increment into the stored summary, which is the job's only state."""
-    return to_deliveries(staging, summary.merge)
+def merge_staging(staging: DataFrame, rollup: Rollup) -> DataStreamWriter:
+    """Merge the sound records of each increment into a stored summary, the job's only state."""
+    return to_deliveries(staging, lambda rows, name: rollup.merge(delivered_records(rows, name)))
+
+
+def merge_records(records: DataFrame, rollup: Rollup) -> DataStreamWriter:
+    """Merge each increment of records into a stored summary, the job's only state."""
+    return to_deliveries(records, lambda rows, name: rollup.merge(with_delivery(rows, name)))
 
 
 def plant_kpis(records: DataFrame, board: Board) -> DataStreamWriter:
@@ -107,36 +108,3 @@ def drop_resends(staging: DataFrame, path: str, lanes: int = 1_024) -> DataStrea
     keys = {"booking": fingerprint(BOOKINGS.columns), "lane": F.pmod(F.hash("src_seq"), F.lit(lanes))}
     thinned = staging.withColumns(keys).dropDuplicates(["booking", "lane"])
     return to_table(thinned.dropDuplicates(["booking"]).select(BOOKINGS.columns), path)
-
-
-def machine_runs(records: DataFrame, board: Board, max_gap_days: int = 3) -> DataStreamWriter:
-    """Track each machine's runs: series of records at most ``max_gap_days`` apart.
-
-    Runs are session windows, so a late record extends a run or joins two. Records are summed per
-    machine and day before the shuffle, and days are counted in UTC, where all are equally long.
-    """
-    midnight = F.timestamp_seconds(F.unix_date("doc_date").cast("bigint") * _SECONDS_PER_DAY)
-    runs = (
-        records.where(F.col("machine_code").isNotNull())
-        .withColumn("midnight", midnight)
-        .groupBy("machine_code", F.session_window("midnight", f"{max_gap_days * 24 + 12} hours"))
-        .agg(
-            F.min("doc_date").alias("first_date"),
-            F.max("doc_date").alias("last_date"),
-            F.count("*").alias("records"),
-            *m.output_and_rejects(),
-        )
-    )
-    return to_board(runs.drop("session_window"), board)
-
-
-def top_rejection_sources(records: DataFrame, board: Board, places: int = 5) -> DataStreamWriter:
-    """Keep each month's list of the employees and machines with the most rejects.
-
-    The state holds every code's total, since a correction can push a leader below any other code.
-    """
-
-    def lists(totals: DataFrame) -> DataFrame:
-        return worst_sources(totals.where(F.col("total_rejected") > 0), ["month_start"], places)
-
-    return to_board(rejects_per_source(records, month_start()), board, lists)

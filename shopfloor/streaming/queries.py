@@ -1,6 +1,8 @@
-"""The live jobs, each run over the whole of a data folder's table, in increments with restarts.
+"""The live jobs, each run until it has caught up and then asked for what it has written.
 
-Each returns what it has written to ``target``, by default a new folder in ``spark.checkpoint.dir``.
+With an ``inbox``, a job takes the files that have arrived there since its last run on the same
+``target``. Without one, the data folder's whole table is sent through it in increments, with a stop
+and a restart after each. The target defaults to a new folder in ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -11,74 +13,101 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from shopfloor.schema import RECORDS, STAGING
+from shopfloor.schema import RECORDS, STAGING, Table
 from shopfloor.sources.scratch import new_folder
 from shopfloor.sources.tables import read_table
 from shopfloor.streaming import jobs
-from shopfloor.streaming.inbox import backfill
+from shopfloor.streaming.inbox import catch_up, deliver_in_increments, read_inbox
 from shopfloor.streaming.sinks import Board
 from shopfloor.warehouse.accounts import customer_totals
-from shopfloor.warehouse.summary import DailySummary
+from shopfloor.warehouse.rollups import DailySummary, MachineRuns, TopSources
 from shopfloor.warehouse.tables import Warehouse, open_star
 
 
 def stream_ingest(
-    spark: SparkSession, data_dir: str, target: str | None = None, database: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    inbox: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Keep a star current from arriving staging rows, and total the written star by customer."""
     warehouse = Warehouse(spark, target or new_folder(spark, "warehouse"))
     job = partial(jobs.ingest, warehouse=warehouse, database=database)
-    backfill(read_table(spark, data_dir, STAGING), STAGING, job)
+    _run(spark, job, STAGING, data_dir, warehouse.root, inbox)
     return customer_totals(warehouse.star())
 
 
-def stream_daily_summary(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_daily_summary(
+    spark: SparkSession, data_dir: str, target: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Keep the daily summary by customer and department live, from arriving staging rows."""
     summary = DailySummary(spark, target or new_folder(spark, "daily-summary"))
-    job = partial(jobs.daily_summary, summary=summary)
-    backfill(read_table(spark, data_dir, STAGING), STAGING, job)
+    _run(spark, partial(jobs.merge_staging, rollup=summary), STAGING, data_dir, summary.root, inbox)
     return summary.rows().drop("outcome")
 
 
-def stream_drop_resends(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Pass each arriving booking on only once, so that resent rows don't double the fact."""
-    path = target or new_folder(spark, "bookings")
-    backfill(read_table(spark, data_dir, STAGING), STAGING, partial(jobs.drop_resends, path=path))
-    return spark.read.parquet(path)
+def stream_machine_runs(
+    spark: SparkSession, data_dir: str, target: str | None = None, inbox: str | None = None
+) -> DataFrame:
+    """Track each machine's unbroken production runs, so that stoppages show."""
+    runs = MachineRuns(spark, target or new_folder(spark, "machine-runs"))
+    _run(spark, partial(jobs.merge_records, rollup=runs), RECORDS, data_dir, runs.root, inbox)
+    return runs.rows()
 
 
-def stream_critical_alerts(
-    spark: SparkSession, data_dir: str, target: str | None = None
+def stream_top_rejection_sources(
+    spark: SparkSession, data_dir: str, target: str | None = None, inbox: str | None = None
 ) -> DataFrame:
-    """Raise one alert for each arriving record of critical quality."""
-    star, path = open_star(spark, data_dir), target or new_folder(spark, "alerts")
-    backfill(star.records, RECORDS, partial(jobs.critical_alerts, star=star, path=path))
-    return spark.read.parquet(path)
+    """Keep each month's five employees and five machines with the most rejected units."""
+    lists = TopSources(spark, target or new_folder(spark, "top-sources"))
+    _run(spark, partial(jobs.merge_records, rollup=lists), RECORDS, data_dir, lists.root, inbox)
+    return lists.rows()
 
 
-def stream_plant_kpis(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_plant_kpis(
+    spark: SparkSession, data_dir: str, target: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Keep the plant-wide key figures live, exact distinct counts included."""
-    return _on_board(spark, data_dir, target, jobs.plant_kpis)
+    board = Board(spark, target or new_folder(spark, "plant-kpis"))
+    _run(spark, partial(jobs.plant_kpis, board=board), RECORDS, data_dir, board.root, inbox)
+    return board.figures()
 
 
-def stream_machine_runs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Track each machine's unbroken production runs, so that stoppages show."""
-    return _on_board(spark, data_dir, target, jobs.machine_runs)
+def stream_critical_alerts(
+    spark: SparkSession, data_dir: str, target: str | None = None, inbox: str | None = None
+) -> DataFrame:
+    """Raise one alert for each arriving record of critical quality."""
+    target = target or new_folder(spark, "alerts")
+    job = partial(jobs.critical_alerts, star=open_star(spark, data_dir), path=f"{target}/alerts")
+    _run(spark, job, RECORDS, data_dir, target, inbox)
+    return spark.read.parquet(f"{target}/alerts")
 
 
-def stream_top_rejection_sources(
-    spark: SparkSession, data_dir: str, target: str | None = None
+def stream_drop_resends(
+    spark: SparkSession, data_dir: str, target: str | None = None, inbox: str | None = None
 ) -> DataFrame:
-    """Keep each month's five employees and five machines with the most rejected units."""
-    return _on_board(spark, data_dir, target, jobs.top_rejection_sources)
+    """Pass each arriving booking on only once, so that resent rows don't double the fact."""
+    target = target or new_folder(spark, "bookings")
+    job = partial(jobs.drop_resends, path=f"{target}/bookings")
+    _run(spark, job, STAGING, data_dir, target, inbox)
+    return spark.read.parquet(f"{target}/bookings")
 
 
-def _on_board(
+def _run(
     spark: SparkSession,
+    job: Callable[[DataFrame], DataStreamWriter],
+    table: Table,
     data_dir: str,
-    target: str | None,
-    job: Callable[[DataFrame, Board], DataStreamWriter],
-) -> DataFrame:
-    board = Board(spark, target or new_folder(spark, "board"))
-    backfill(open_star(spark, data_dir).records, RECORDS, lambda records: job(records, board))
-    return board.figures()
+    target: str,
+    inbox: str | None,
+) -> None:
+    def resume(folder: str) -> None:
+        catch_up(job(read_inbox(spark, folder, table)), f"{target}/checkpoint")
+
+    if inbox is not None:
+        resume(inbox)
+        return
+    stored = open_star(spark, data_dir).records if table is RECORDS else read_table(spark, data_dir, table)
+    for _ in deliver_in_increments(stored, f"{target}/inbox"):
+        resume(f"{target}/inbox")

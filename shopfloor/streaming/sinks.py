@@ -47,7 +47,7 @@ class Board(Store):
 
 
 def to_board(
-    totals: DataFrame, board: Board, report: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    totals: DataFrame, board: Board, report: Callable[[DataFrame], DataFrame]
 ) -> DataStreamWriter:
     """After each increment, publish the report on the whole state of a streaming aggregation."""
     writer = totals.writeStream.outputMode("complete")

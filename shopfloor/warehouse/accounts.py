@@ -23,9 +23,10 @@ from shopfloor.warehouse.tables import FACT, LEDGER, QUARANTINE, Warehouse
 _AMOUNT_COLUMNS = {RECORDS: "total_value", MACHINES: "per_day_cost"}
 
 
-def table_totals(star: Star, quarantine: DataFrame) -> DataFrame:
+def table_totals(warehouse: Warehouse) -> DataFrame:
     """The rows of each table and of the quarantine, with the money column's sum if there is one."""
-    tables = {**{table: star[table] for table in STAR_TABLES}, QUARANTINE: quarantine}
+    star = warehouse.star()
+    tables = {table: star[table] for table in STAR_TABLES} | {QUARANTINE: warehouse.read(QUARANTINE)}
     return union_all(
         rows.agg(
             F.lit(table.name).alias("table_name"),

@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import hashlib
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopfloor.reports.views import PUBLISHED_VIEWS
-from shopfloor.schema import DIMENSIONS, Dimension
+from shopfloor.schema import DIMENSIONS, RECORDS, Dimension, Table
 from shopfloor.sources import files
 from shopfloor.star import Star
 from shopfloor.warehouse.records import MONTH
 from shopfloor.warehouse.tables import FACT, STORED, Warehouse
 
+# A dimension's table has this one partition, which is pointed at the newest version. Spark looks
+# up partitions anew for each query, so views follow it without being published again.
+_CURRENT = "version = 'current'"
+
 
 def publish_views(star: Star) -> None:
     """Publish the reporting views in the session, replacing earlier ones of the same names.
@@ -24,51 +30,71 @@ def publish_views(star: Star) -> None:
 
 
 def refresh_views(spark: SparkSession) -> None:
-    """Let the views see files that another program has added to their tables' folders."""
+    """Let views over a plain data folder see the files that have been added to its tables."""
     for name in PUBLISHED_VIEWS:
         spark.catalog.refreshTable(name)
 
 
-def publish_warehouse(warehouse: Warehouse, database: str | None = None) -> Star:
-    """Point a database's seven tables at the finished loads, and publish the views over them.
+def register_tables(warehouse: Warehouse, database: str | None = None) -> str:
+    """Create or update the warehouse's database, so that its tables show all finished loads.
 
-    The tables are external, so dropping one deletes nothing. Without a name, the database is named
-    after the warehouse's path.
+    The tables are external, so dropping one deletes nothing. Returns the database's name, which by
+    default is derived from the warehouse's path.
     """
     spark = warehouse.spark
     database = database or f"shopfloor_{hashlib.sha256(warehouse.root.encode()).hexdigest()[:12]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(warehouse.root)}")
+    location = files.qualified(spark, unquote(spark.catalog.getDatabase(database).locationUri))
+    if location != warehouse.root:
+        raise ValueError(f"database {database} belongs to {location}, not to {warehouse.root}")
     for dimension in DIMENSIONS:
-        _register_dimension(warehouse, f"{database}.{dimension.name}", dimension)
-    _register_fact(warehouse, f"{database}.{FACT.name}")
-    star = Star.from_catalog(spark, database)
-    publish_views(star)
-    return star
+        _register_dimension(warehouse, database, dimension)
+    _register_fact(warehouse, database)
+    return database
+
+
+def live_star(spark: SparkSession, database: str) -> Star:
+    """The star in a warehouse's database. Each query on it sees the loads registered by then."""
 
+    def open_table(table: Table) -> DataFrame:
+        rows = spark.table(f"{database}.{table.name}")
+        return (rows if table is RECORDS else rows.where(_CURRENT)).select(table.columns)
 
-def _register_dimension(warehouse: Warehouse, name: str, dimension: Dimension) -> None:
-    folders = warehouse.current_folders(STORED[dimension])
-    location = _quoted(folders[0] if folders else warehouse.folder(dimension, "none"))
-    columns = dimension.schema.toDDL()
-    warehouse.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {location}")
-    warehouse.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+    return Star(open_table)
 
 
-def _register_fact(warehouse: Warehouse, name: str) -> None:
+def _register_dimension(warehouse: Warehouse, database: str, dimension: Dimension) -> None:
+    name = _create_table(warehouse, database, dimension, "version STRING")
+    for folder in warehouse.current_folders(STORED[dimension]):
+        partition, location = f"PARTITION ({_CURRENT})", f"LOCATION {_quoted(folder)}"
+        warehouse.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} {location}")
+        warehouse.spark.sql(f"ALTER TABLE {name} {partition} SET {location}")
+
+
+def _register_fact(warehouse: Warehouse, database: str) -> None:
     """Partitions are named one by one; discovering them would also find unfinished loads."""
-    warehouse.spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({FACT.schema.toDDL()}, load_id STRING) USING parquet "
-        f"PARTITIONED BY (load_id, {MONTH}) LOCATION {_quoted(f'{warehouse.root}/{FACT.name}')}"
-    )
+    name = _create_table(warehouse, database, RECORDS, f"load_id STRING, {MONTH} DATE")
+    registered = warehouse.spark.sql(f"SHOW PARTITIONS {name}")
+    newest = registered.select(F.max(F.regexp_extract("partition", "load_id=(.*)/", 1))).first()[0]
     partitions = [
         f"PARTITION (load_id = '{_value_of(folder)}', {MONTH} = '{_value_of(month)}')"
         for folder in warehouse.current_folders(FACT)
+        if _value_of(folder) >= (newest or "")
         for month in warehouse.partitions_in(folder)
     ]
     if partitions:
         warehouse.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions)}")
 
 
+def _create_table(warehouse: Warehouse, database: str, table: Table, partitioned_by: str) -> str:
+    name, location = f"{database}.{table.name}", f"{warehouse.root}/{table.name}"
+    warehouse.spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}) USING parquet "
+        f"PARTITIONED BY ({partitioned_by}) LOCATION {_quoted(location)}"
+    )
+    return name
+
+
 def _value_of(partition_folder: str) -> str:
     return partition_folder.rpartition("=")[2]
 

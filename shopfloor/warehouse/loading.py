@@ -48,21 +48,14 @@ def load_staging(
     quarantined; with ``strict``, their whole delivery is refused and may be offered again.
     """
     rows = new_deliveries(warehouse, with_delivery(staging, delivery))
-    if not rows.isEmpty():
-        with start_load(warehouse, rules.classify(rows), strict) as load:
-            load.run(dimensions)
+    with start_load(warehouse, rules.classify(rows), strict) as load:
+        load.run(dimensions)
 
 
 def load_exports(warehouse: Warehouse, lines: DataFrame) -> None:
     """Load the export files whose name is new to the warehouse, quarantining malformed lines."""
-    lines = new_deliveries(warehouse, lines.withColumn("delivery", F.col("file_name")))
-    if lines.isEmpty():
-        return
-    staging = (
-        parse_lines(lines)
-        .withColumnsRenamed({"line_id": "src_seq", "file_name": "delivery"})
-        .withColumn("batch_id", F.lit(None).cast("bigint"))
-    )
+    parsed = parse_lines(lines).withColumnsRenamed({"line_id": "src_seq", "file_name": "delivery"})
+    staging = new_deliveries(warehouse, parsed).withColumn("batch_id", F.lit(None).cast("bigint"))
     verdict_if_malformed = {"reasons": "line_text:malformed", "outcome": rules.QUARANTINED}
     classified = rules.classify(staging).withColumns(
         {
@@ -84,7 +77,7 @@ def adopt_star(warehouse: Warehouse, star: Star, tables: Sequence[Table] = STAR_
         if table is RECORDS:
             write_by_month(rows, warehouse.folder(table, load_id))
         else:
-            rows.write.parquet(warehouse.folder(table, load_id))
+            warehouse.write(table, load_id, rows)
 
     entry = star.records.agg(F.lit(LOADED).alias("status"), *_record_totals())
     copies = [partial(copy, table, star[table]) for table in tables]
@@ -98,6 +91,11 @@ def with_delivery(staging: DataFrame, delivery: str | None = None) -> DataFrame:
     return staging.withColumn("delivery", name)
 
 
+def delivered_records(staging: DataFrame, delivery: str | None = None) -> DataFrame:
+    """The sound records among staging rows, in the fact's form and with their ``delivery``."""
+    return to_records(rules.sound_records(with_delivery(staging, delivery)), "delivery")
+
+
 def new_deliveries(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """The rows whose ``delivery`` hasn't been loaded yet."""
     loaded = warehouse.read(LEDGER).where(F.col("status") == LOADED)
@@ -126,7 +124,9 @@ class Load:
             self._accepted = self._accepted.join(refused, "delivery", "left_anti")
 
     def run(self, dimensions: Sequence[Dimension] = DIMENSIONS) -> None:
-        """All steps, dimensions before the records that refer to them."""
+        """All steps, dimensions before the records that refer to them; none without rows."""
+        if self._checked.isEmpty():
+            return
         steps = [self.number_records, self.write_faults, partial(self.write_dimensions, dimensions)]
         records, *_ = run_together(self._warehouse.spark, steps)
         write_by_month(records, self._warehouse.folder(FACT, self._id))
@@ -186,7 +186,7 @@ class Load:
         self._warehouse.finish(self._id)
 
     def _write(self, table: Table, rows: DataFrame) -> None:
-        rows.write.parquet(self._warehouse.folder(table, self._id))
+        self._warehouse.write(table, self._id, rows)
 
 
 def _record_totals() -> list[Column]:

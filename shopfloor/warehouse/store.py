@@ -53,6 +53,10 @@ class Store:
         """Where a load writes its rows of a table."""
         return f"{self.root}/{table.name}/load_id={load_id}"
 
+    def write(self, table: Table, load_id: str, rows: DataFrame, *partition_by: str) -> None:
+        """Write a load's rows of a table. They stay invisible until the load is finished."""
+        rows.write.partitionBy(*partition_by).parquet(self.folder(table, load_id))
+
     def finish(self, load_id: str) -> None:
         """Show everything that the load wrote to readers, all at once."""
         if not load_id.startswith(self._next_number()):
