@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import re
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.functions.dates import Quarter
 from shopfloor.models import queries as models
@@ -16,8 +17,12 @@ from shopfloor.plans import loads, publishing, staging, upserts
 from shopfloor.quality import queries as quality
 from shopfloor.reports import queries as reports
 from shopfloor.session import create_session
+from shopfloor.sources.sheets import read_sheet
 from shopfloor.streaming import queries as streaming
+from shopfloor.warehouse.catalog import publish_views
+from shopfloor.warehouse.tables import open_star
 
+# Every public function of these modules takes a session and a data folder.
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
     for module in (loads, staging, upserts, publishing, quality, reports, streaming, models)
@@ -26,6 +31,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
+def sql(spark: SparkSession, data_dir: str, query: str) -> DataFrame:
+    """Run your own SQL query on the reporting views."""
+    publish_views(open_star(spark, data_dir))
+    return spark.sql(query)
+
+
 def quarter(text: str) -> Quarter:
     """Read a quarter written as 2024Q3."""
     match = re.fullmatch(r"(\d{4})Q([1-4])", text)
@@ -34,10 +45,11 @@ def quarter(text: str) -> Quarter:
     return int(match[1]), int(match[2])
 
 
-# A job that has a parameter of one of these names gets the option.
-_OPTIONS = {
+# A command takes those of these arguments for which its function has a parameter.
+_ARGUMENTS = {
+    "data_dir": {"help": "folder of NAME.parquet tables, or a warehouse"},
     "target": {"help": "folder to write to (default: a new one in spark.checkpoint.dir)"},
-    "database": {"help": "catalog database in which to publish the star's tables"},
+    "database": {"help": "catalog database that shows the warehouse's tables"},
     "exports": {"help": "CSV files to read instead of the table of export lines"},
     "inbox": {"help": "folder in which the stream's Parquet files arrive"},
     "categories": {"nargs": "+", "help": "product categories"},
@@ -45,14 +57,21 @@ _OPTIONS = {
     "codes": {"nargs": "+", "help": "codes to watch"},
     "column": {"help": "column that holds the codes"},
     "start": {"type": date.fromisoformat, "help": "first day to predict, such as 2024-10-01"},
+    "query": {"help": "a SELECT statement in Spark SQL"},
+    "path": {"help": "files with the spreadsheet's column headings"},
+    "file_format": {"choices": ["csv", "json", "orc", "parquet"]},
+    "batch_id": {"type": int, "help": "number of the batch that the rows become"},
+    "after": {"type": int, "help": "highest src_seq given out so far"},
 }
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and print the start of its result or save all of it."""
-    options = vars(_parser().parse_args(argv))
-    job, output = JOBS[options.pop("job")], options.pop("output")
-    result = job(create_session(), **options)
+    """Run one command, and print the start of its result or save all of it."""
+    arguments = vars(_parser().parse_args(argv))
+    command, output = arguments.pop("command"), arguments.pop("output")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("shopfloor").setLevel(logging.INFO)
+    result = command(create_session(), **arguments)
     if output is None:
         result.show(truncate=False)
     else:
@@ -61,14 +80,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shopfloor", description="Factory production analytics.")
-    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
-        purpose = inspect.getdoc(job)
+    subparsers = parser.add_subparsers(metavar="JOB", required=True)
+    for name, command in (JOBS | {"sql": sql, "read_sheet": read_sheet}).items():
+        purpose = inspect.getdoc(command)
         summary = purpose.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=purpose)
-        command.add_argument("data_dir", help="folder of NAME.parquet tables, or a warehouse")
-        command.add_argument("--output", help="new folder in which to save the result as Parquet")
-        for parameter in inspect.signature(job).parameters:
-            if parameter in _OPTIONS:
-                command.add_argument(f"--{parameter}", default=argparse.SUPPRESS, **_OPTIONS[parameter])
+        subparser = subparsers.add_parser(name, help=summary, description=purpose)
+        subparser.set_defaults(command=command)
+        subparser.add_argument("--output", help="new folder in which to save the result as Parquet")
+        for argument, parameter in inspect.signature(command).parameters.items():
+            if argument in _ARGUMENTS:
+                flag = argument if parameter.default is parameter.empty else f"--{argument}"
+                subparser.add_argument(flag, default=argparse.SUPPRESS, **_ARGUMENTS[argument])
     return parser

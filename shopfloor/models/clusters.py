@@ -13,7 +13,7 @@ from shopfloor.sources.scratch import materialize
 
 def cluster_machines(records: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
     """Each machine's figures and ``cluster_no``, which counts up from the fewest rejects."""
-    usable = (F.col("processed_qty") > 0) & (F.col("produced_qty") > 0) & (F.col("rejected_qty") >= 0)
+    usable = (F.least("processed_qty", "produced_qty") > 0) & (F.col("rejected_qty") >= 0)
     machines = materialize(
         records.where(F.col("machine_code").isNotNull() & usable)
         .groupBy("machine_code")

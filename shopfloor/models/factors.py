@@ -18,12 +18,16 @@ from shopfloor.sources.scratch import materialize
 _ITERATIONS_PER_WRITE = 2
 
 
-def rejection_factors(records: DataFrame, iterations: int = 10, prior_rejects: int = 100) -> DataFrame:
+def rejection_factors(
+    records: DataFrame, iterations: int = 10, prior_rejects: int = 100
+) -> DataFrame:
     """Each machine's and employee's ``factor``; above 1 means more rejects than expected.
 
     ``prior_rejects`` is added to both seen and expected rejects, which keeps the factor of a code
     with little work near 1. The records are read once; iterations see only totals per pair.
     """
+    if iterations < 1:
+        raise ValueError("fitting needs at least one iteration")
     pairs = materialize(
         records.where(m.has_plain_units())
         .dropna(subset=list(RESOURCE_CODES.values()))

@@ -16,7 +16,7 @@ _PATTERN_DECAY = 0.97
 
 
 def department_output(records: DataFrame, start: date, days: int = 28) -> DataFrame:
-    """The forecast for ``days`` days from ``start``, learned before it, beside the actual output."""
+    """Forecast and actual output for ``days`` days from ``start``, learned from earlier days."""
     last = start + timedelta(days - 1)
     daily = (
         records.where(F.col("department_name").isNotNull() & (F.col("doc_date") <= last))

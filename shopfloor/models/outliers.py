@@ -46,11 +46,11 @@ def unusual_records(records: DataFrame) -> DataFrame:
     """The records with a ratio outside its tolerance, each with its worst ``relation``.
 
     ``score`` is that ratio's distance from ``usual_ratio`` in tolerances, so always above 1, and
-    ``relations`` lists all that are off. A figure of 0 is taken as not entered, and isn't judged.
+    ``relations`` lists all that are off. A figure of 0 is taken as not entered, and isn't checked.
     """
-    findings = union_all(_findings(records, peers, ratios) for peers, ratios in _relations().items())
     return (
-        findings.groupBy(*_IDENTITY)
+        union_all(_findings(records, peers, ratios) for peers, ratios in _relations().items())
+        .groupBy(*_IDENTITY)
         .agg(
             F.max(F.struct("score", "relation", "ratio", "usual_ratio")).alias("worst"),
             F.array_join(F.sort_array(F.collect_list("relation")), ",").alias("relations"),
@@ -82,7 +82,8 @@ def _findings(records: DataFrame, peers: str, ratios: dict[str, Column]) -> Data
     # One error would stretch the range of a small group, so a relation's groups pool theirs.
     tolerance = F.greatest(_MARGIN * F.percentile_approx("reach", 0.5), F.lit(_MIN_TOLERANCE))
     tolerances = norms.groupBy("relation").agg(tolerance.alias("tolerance"))
-    distance = F.abs(F.log(F.abs(ratio) / F.col("usual_ratio"))) + F.when(ratio < 0, _SIGN_ERROR).otherwise(0)
+    wrong_sign = F.when(ratio < 0, _SIGN_ERROR).otherwise(0)
+    distance = F.abs(F.log(F.abs(ratio) / F.col("usual_ratio"))) + wrong_sign
     off_norm = (
         observed.join(norms, [peers, "relation"])
         .withColumn("distance", distance)

@@ -45,12 +45,12 @@ def expected_wastage(records: DataFrame, cutoff: date) -> DataFrame:
 
     The model learns from earlier records only. Without any, the prediction is 0.
     """
-    labelled = records.where((F.col("processed_qty") > 0) & (F.col("produced_qty") >= 0)).withColumn(
-        "wastage_percent", m.percent(m.wastage(), "processed_qty")
-    )
+    worked = records.where((F.col("processed_qty") > 0) & (F.col("produced_qty") >= 0))
+    labelled = worked.withColumn("wastage_percent", m.percent(m.wastage(), "processed_qty"))
     learner = LinearRegression(regParam=_RIDGE_PENALTY, standardization=False, solver="normal")
     scored = _predict(labelled, "wastage_percent", cutoff, learner, _percentage, untrained=0.0)
-    return scored.select("record_id", "wastage_percent", F.col("prediction").alias("predicted_percent"))
+    predicted = F.col("prediction").alias("predicted_percent")
+    return scored.select("record_id", "wastage_percent", predicted)
 
 
 def _predict(
@@ -64,19 +64,17 @@ def _predict(
     """The records from ``cutoff`` on with a ``prediction`` of the label, learned before it."""
     # Null is a value with an effect of its own, so each feature is joined on by its hash.
     records = records.withColumns({feature: F.xxhash64(feature) for feature in FEATURES})
-    past = records.where(F.col("doc_date") < cutoff).withColumn("label", F.col(label).cast("double"))
-    future = records.where(F.col("doc_date") >= cutoff)
+    is_past = F.col("doc_date") < cutoff
+    past = records.where(is_past).withColumn("label", F.col(label).cast("double"))
+    future = records.where(~is_past)
     mean, spread = past.select(F.avg("label"), F.stddev_pop("label")).first()
     if not spread:
         return future.withColumn("prediction", F.lit(untrained if mean is None else mean))
 
     past = past.withColumn("deviation", (F.col("label") - mean) / spread)
-    history = materialize(
-        past.unpivot("deviation", list(FEATURES), "feature", "value")
-        .groupBy("feature", "value")
-        .agg(F.struct(F.sum("deviation").alias("total"), F.count("*").alias("records")).alias("seen")),
-        "feature",
-    )
+    seen = F.struct(F.sum("deviation").alias("total"), F.count("*").alias("records"))
+    values = past.unpivot("deviation", list(FEATURES), "feature", "value")
+    history = materialize(values.groupBy("feature", "value").agg(seen.alias("seen")), "feature")
 
     # A training record is left out of its own codes' effects, as a future record will be.
     own_effects = F.array(*(_effect(f, F.col("deviation"), 1) for f in FEATURES)).alias("effects")

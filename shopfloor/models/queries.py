@@ -39,7 +39,9 @@ def predict_rejection_risk(
     return prediction.rejection_risk(open_star(spark, data_dir).records, start)
 
 
-def predict_wastage(spark: SparkSession, data_dir: str, start: date = PREDICTION_START) -> DataFrame:
+def predict_wastage(
+    spark: SparkSession, data_dir: str, start: date = PREDICTION_START
+) -> DataFrame:
     """The share of its material that each booking from ``start`` on is expected to waste."""
     return prediction.expected_wastage(open_star(spark, data_dir).records, start)
 

@@ -11,9 +11,11 @@ named AS (
     WHERE cust_code <> ''
 ),
 links(one, other) AS (
-    SELECT a.cust_code, b.cust_code FROM named a JOIN named b USING (plain_code) WHERE plain_code <> ''
+    SELECT a.cust_code, b.cust_code FROM named a JOIN named b USING (plain_code)
+    WHERE plain_code <> ''
     UNION
-    SELECT a.cust_code, b.cust_code FROM named a JOIN named b USING (plain_name) WHERE plain_name <> ''
+    SELECT a.cust_code, b.cust_code FROM named a JOIN named b USING (plain_name)
+    WHERE plain_name <> ''
 ),
 reach(cust_code, reached) AS (
     SELECT cust_code, cust_code FROM named

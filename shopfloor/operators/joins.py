@@ -14,7 +14,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def join_back(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def join_back(
+    rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Join rows to their group's one row in ``totals``; null keys match each other.
 
     Adaptive execution splits a hot key only when both sides come straight out of a shuffle. A

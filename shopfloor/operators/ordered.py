@@ -8,17 +8,16 @@ must cross a cut is one value per range.
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MIN_ROWS_PER_RANGE = 1_000
+MIN_ROWS_PER_RANGE = 100
 # Several ranges per shuffle partition even out the partitions that they are hashed to.
 RANGES_PER_PARTITION = 4
-# Together these bound what is ever collected, whatever the size of the table.
+# Together these bound what is ever collected or broadcast, whatever the size of the table.
 MAX_RANGES = 50_000
 SAMPLES_PER_RANGE = 20
 
@@ -63,33 +62,34 @@ class Ordering:
     def with_running_sums(self, **amounts: Column) -> DataFrame:
         """The rows with a column per keyword: its integer amount summed up to and over the row."""
         rows = self.rows.withColumns(amounts)
-        carried = self._carried_over_cuts(rows, list(amounts))
-        continues_group = self._in_group_of(self._cut(F.col(_RANGE) - 1))
         so_far = self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        continues_group = self._in_group_of(self._cut(F.col(_RANGE) - 1))
         running = {}
-        for name in amounts:
-            before_range = F.get(_array_literal(carried[name], T.LongType()), _RANGE)
-            running[name] = F.sum(name).over(so_far) + F.when(continues_group, before_range).otherwise(0)
+        for name, carried in self._carried_over_cuts(rows, list(amounts)).items():
+            earlier = F.when(continues_group, F.get(_array_literal(carried, T.LongType()), _RANGE))
+            running[name] = earlier.otherwise(0) + F.sum(name).over(so_far)
         return rows.withColumns(running).drop(_RANGE)
 
     def _carried_over_cuts(self, rows: DataFrame, names: list[str]) -> dict[str, list[int]]:
         """For each range, what the group that runs into it has summed in the ranges before."""
         carried = {name: [0] for name in names}
-        if not self._cuts:
-            return carried
-        if self._group is not None:
-            cuts = rows.sparkSession.range(1).select(F.explode(self._all_cuts()).alias("_cut"))
-            rows = rows.join(cuts, self._in_group_of(F.col("_cut")), "left_semi")
-        runs_on = self._in_group_of(self._cut(F.col(_RANGE)))
-        sums = [F.sum(F.when(runs_on, F.col(name)).otherwise(0)).alias(name) for name in names]
-        tails = {tail[_RANGE]: tail for tail in rows.groupBy(_RANGE).agg(*sums).collect()}
         groups = [json.loads(cut).get(self._group) for cut in self._cuts]
+        tails = self._tail_sums(rows, names) if self._cuts else {}
         for index, group in enumerate(groups):
-            spans_range = index > 0 and groups[index - 1] == group
-            for name, values in carried.items():
-                values.append(tails[index][name] + (values[-1] if spans_range else 0))
+            fills_range = index > 0 and groups[index - 1] == group
+            for name, sums in carried.items():
+                sums.append(tails[index][name] + (sums[-1] if fills_range else 0))
         return carried
 
+    def _tail_sums(self, rows: DataFrame, names: list[str]) -> dict[int, Row]:
+        """For each range, the sums over the group that it ends in."""
+        if self._group is not None:
+            cuts = rows.sparkSession.range(1).select(F.explode(self._all_cuts()).alias("_cut"))
+            rows = rows.join(F.broadcast(cuts), self._in_group_of(F.col("_cut")), "left_semi")
+        in_tail = self._in_group_of(self._cut(F.col(_RANGE)))
+        sums = [F.sum(F.when(in_tail, F.col(name))).alias(name) for name in names]
+        return {tail[_RANGE]: tail for tail in rows.groupBy(_RANGE).agg(*sums).collect()}
+
     def _with_range(self, rows: DataFrame) -> DataFrame:
         """Find each row's range by binary search: every step adds one bit of its number."""
         rows = rows.withColumn(_RANGE, F.lit(0))
@@ -127,10 +127,10 @@ def _sample_cuts(keys: DataFrame) -> list[str]:
     if ranges < 2:
         return []
     sample = keys.sample(min(1.0, ranges * SAMPLES_PER_RANGE / total), seed=0)
-    ascending = F.transform(F.sort_array(F.collect_list("key")), lambda key: F.to_json(key))
-    sampled = sample.select(ascending).first()[0]
-    step = max(1, math.ceil(len(sampled) / ranges))
-    return sampled[step - 1 : -1 : step]
+    ascending = sample.select(F.sort_array(F.collect_list("key")).alias("keys"))
+    step = F.ceil(F.size("keys") / ranges)
+    cuts = F.filter("keys", lambda _, index: (index > 0) & (index % step == 0))
+    return ascending.select(F.transform(cuts, lambda key: F.to_json(key))).first()[0]
 
 
 def _array_literal(json_values: Sequence[str | int], element: T.DataType) -> Column:

@@ -89,12 +89,13 @@ def resume_interrupted_load(
     staging = read_table(spark, data_dir, STAGING)
     batch = F.col("batch_id")
     low, high = staging.select(F.percentile_approx(batch, [1 / 3, 2 / 3])).first()[0] or (0, 0)
-    first, second, third = (
-        staging.where(part) for part in (batch <= low, (batch > low) & (batch <= high), batch > high)
-    )
+    first = staging.where(batch <= low)
+    second = staging.where((batch > low) & (batch <= high))
+    third = staging.where(batch > high)
 
     loading.load_staging(warehouse, first)
     with loading.start_load(warehouse, rules.classify(loading.with_delivery(second))) as stopped:
+        stopped.write_faults()
         stopped.write_dimensions()
 
     restarted = Warehouse(spark, warehouse.root)
@@ -133,7 +134,9 @@ def merge_daily_summary(spark: SparkSession, data_dir: str, target: str | None =
     return summary.rows()
 
 
-def _build(spark: SparkSession, data_dir: str, target: str | None, database: str | None) -> Warehouse:
+def _build(
+    spark: SparkSession, data_dir: str, target: str | None, database: str | None
+) -> Warehouse:
     warehouse = _warehouse(spark, target)
     loading.load_staging(warehouse, read_table(spark, data_dir, STAGING))
     catalog.publish_views(catalog.live_star(spark, catalog.register_tables(warehouse, database)))

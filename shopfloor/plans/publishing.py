@@ -54,7 +54,9 @@ def write_dashboard_extract(
     return extract.control_totals(extract.write_extract(open_star(spark, data_dir), path, quarters))
 
 
-def assign_surrogate_ids(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def assign_surrogate_ids(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Copy the seven tables with a gapless ``id`` in front, and list each key with its id."""
     star = open_star(spark, data_dir)
     folder = target or new_folder(spark, "numbered")

@@ -1,4 +1,4 @@
-"""Jobs that upsert one dimension from staging, judging rows by that dimension's rules alone.
+"""Jobs that upsert one dimension from staging, checking rows by that dimension's rules alone.
 
 Each writes the merged dimension and its quarantine to a new ``target`` folder, and returns the
 members with their ``outcome``: inserted, updated or unchanged.
@@ -58,13 +58,16 @@ def upsert_departments(spark: SparkSession, data_dir: str, target: str | None =
     return _upsert(spark, data_dir, target, DEPARTMENTS)
 
 
-def _upsert(spark: SparkSession, data_dir: str, target: str | None, dimension: Dimension) -> DataFrame:
+def _upsert(
+    spark: SparkSession, data_dir: str, target: str | None, dimension: Dimension
+) -> DataFrame:
     target = target or new_folder(spark, dimension.name)
     staging = read_table(spark, data_dir, STAGING)
     mentions = staging.select("src_seq", "batch_id", dimension.key, *dimension.attributes)
     checked = rules.with_reasons(mentions, rules.dimension_rules(dimension))
     sound = F.col("reasons").isNull()
-    merged = merge_dimension(dimension, read_table(spark, data_dir, dimension), checked.where(sound))
+    stored = read_table(spark, data_dir, dimension)
+    merged = merge_dimension(dimension, stored, checked.where(sound))
     written, _ = run_together(
         spark,
         [

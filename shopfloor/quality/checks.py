@@ -45,7 +45,7 @@ def broken_unique_keys(tables: Mapping[Table, DataFrame]) -> DataFrame:
 
 
 def key_conflicts(staging: DataFrame) -> DataFrame:
-    """The codes that arrive with several sets of attributes, of which a load keeps only the last."""
+    """Codes that arrive with several sets of attributes, of which a load keeps only the last."""
     mentions = [
         F.struct(
             F.lit(dimension.key).alias("code_column"),
@@ -87,9 +87,9 @@ def idle_members(star: Star) -> DataFrame:
     by_table = [F.col(dimension.key).alias(dimension.name) for dimension in DIMENSIONS]
     uses = star.records.unpivot([], by_table, *member).withColumn("used", F.lit(True))
     members = union_all(
-        star[dimension].select(F.lit(dimension.name), dimension.key, F.lit(False)).toDF(*uses.columns)
+        star[dimension].select(F.lit(dimension.name), dimension.key).toDF(*member)
         for dimension in DIMENSIONS
-    )
+    ).withColumn("used", F.lit(False))
     # An anti-join would be pushed into each branch of the union, and read the fact six times.
     seen = members.unionByName(uses).groupBy(*member).agg(F.bool_or("used").alias("used"))
     return seen.where(~F.col("used")).select(*member)

@@ -112,7 +112,8 @@ def _repaired_dates(staging: DataFrame) -> DataFrame:
     dated = staging.where(is_filled("doc_date")).withColumns(
         {"column_name": F.lit("doc_date"), "day": day.cast("string")}
     )
-    rewritten = dated.where(F.col("day") != F.col("doc_date")).withColumnRenamed("day", "replacement")
+    misspelled = dated.where(F.col("day") != F.col("doc_date"))
+    rewritten = misspelled.withColumnRenamed("day", "replacement")
 
     order = ["doc_num", "batch_id"]
     busiest_days = (
@@ -139,8 +140,8 @@ def _apply(staging: DataFrame, changes: DataFrame, columns: Sequence[str]) -> Da
     )
     changed = F.col("changes")
     repaired = {
-        column: F.when(F.map_contains_key(changed, column), changed[column]).otherwise(F.col(column))
-        for column in columns
+        name: F.when(F.map_contains_key(changed, name), changed[name]).otherwise(F.col(name))
+        for name in columns
     }
     joined = staging.join(by_row, "src_seq", "left")
     return joined.withColumns(repaired).select(*staging.columns, "repairs")

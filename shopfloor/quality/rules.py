@@ -100,7 +100,7 @@ def sound_records(staging: DataFrame) -> DataFrame:
 
 
 def violations(checked: DataFrame, *keep: str) -> DataFrame:
-    """One row per fault of rows that have ``reasons``: the kept columns, the column and the rule."""
+    """One row per fault in ``reasons``: the kept columns, the faulty column and the rule."""
     faults = checked.select(*keep, F.explode(F.split("reasons", ",")).alias("fault"))
     return faults.select(
         *keep,

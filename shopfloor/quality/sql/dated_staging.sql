@@ -5,7 +5,8 @@ SELECT *,
         WHEN doc_date LIKE '0000%' THEN NULL
         WHEN regexp_full_match(doc_date, '\d{4}-\d\d?-\d\d?( ([01]\d|2[0-3])(:[0-5]\d){2})?')
             THEN try_strptime(split_part(doc_date, ' ', 1), '%Y-%m-%d')
-        WHEN regexp_full_match(doc_date, '\d{4}/\d\d?/\d\d?') THEN try_strptime(doc_date, '%Y/%m/%d')
+        WHEN regexp_full_match(doc_date, '\d{4}/\d\d?/\d\d?')
+            THEN try_strptime(doc_date, '%Y/%m/%d')
         WHEN regexp_full_match(doc_date, '\d{8}') THEN try_strptime(doc_date, '%Y%m%d')
     END::DATE AS booking_day
 FROM raw_production

@@ -83,7 +83,8 @@ def slicer_cube(records: DataFrame, item_categories: DataFrame) -> DataFrame:
         (F.grouping("department_name") == 0).alias("by_department"),
         *(F.sum(card).alias(card) for card in _cards()),
     )
-    return cube.select("by_category", "by_quarter", "by_department", "category", *optional, *_cards())
+    flags = ["by_category", "by_quarter", "by_department"]
+    return cube.select(*flags, "category", *optional, *_cards())
 
 
 def production_comparison(records: DataFrame, by: Sequence[str] = COMPARED_COLUMNS) -> DataFrame:

@@ -16,15 +16,15 @@ def attribute_history(staging: DataFrame, dimension: Dimension) -> DataFrame:
     ``version`` numbers a code's runs. A run holds from ``from_seq`` until ``to_seq``, where the
     next one starts. Null is a value like any other, since the load would store it.
     """
-    key, attributes = dimension.key, dimension.attributes
-    mentions = staging.where(is_filled(key)).select(key, "src_seq", F.struct(*attributes).alias("state"))
+    key, state = dimension.key, F.struct(*dimension.attributes).alias("state")
+    mentions = staging.where(is_filled(key)).select(key, "src_seq", state)
     arrivals = Ordering(mentions, group=key, order=["src_seq"], carry=["state"])
     starts_run = ~arrivals.previous()["state"].eqNullSafe(F.col("state"))
     versioned = arrivals.with_running_sums(version=starts_run.cast("int"))
     runs = versioned.groupBy(key, "version", "state").agg(
         F.min("src_seq").alias("from_seq"), F.count("*").alias("staged_rows")
     )
-    ends = runs.select(key, (F.col("version") - 1).alias("version"), F.col("from_seq").alias("to_seq"))
+    ends = runs.select(key, F.col("version") - 1, "from_seq").toDF(key, "version", "to_seq")
     return runs.join(ends, [key, "version"], "left").select(
         key, "version", "state.*", "from_seq", "to_seq", "staged_rows"
     )

@@ -21,7 +21,8 @@ PATTERN_COLUMNS = ("emp_code", "machine_code", "item_code", "operation_code")
 
 def rejections_by(records: DataFrame, *keys: Column | str) -> DataFrame:
     """Output, rejects and pooled rejection rate for each value of the keys, null included."""
-    return records.groupBy(*keys).agg(*m.output_and_rejects()).select("*", m.pooled_rejection_rate())
+    totals = records.groupBy(*keys).agg(*m.output_and_rejects())
+    return totals.select("*", m.pooled_rejection_rate())
 
 
 def rejections_by_member(star: Star, dimension: Dimension) -> DataFrame:
@@ -99,7 +100,7 @@ def hot_spots(records: DataFrame, min_records: int = 20, min_lift: int = 2) -> D
     A pattern fixes one to four of the codes and shows null for the others. ``lift`` is its share
     of critical records over the plant's.
     """
-    graded = records.where(m.is_graded()).select(*PATTERN_COLUMNS, m.is_critical().alias("critical"))
+    graded = records.where(m.is_graded()).withColumn("critical", m.is_critical())
     counts = [F.count("*").alias("records"), F.count_if("critical").alias("critical_records")]
     plant = graded.select(F.struct(*counts)).scalar()
 

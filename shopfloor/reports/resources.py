@@ -75,9 +75,8 @@ def machine_cost_per_unit(star: Star) -> DataFrame:
 
 def rolling_rejection_rate(records: DataFrame, days: int = 28) -> DataFrame:
     """On each of a machine's working days, its pooled rate over the trailing calendar days."""
-    trailing = (
-        Window.partitionBy("machine_code").orderBy(F.unix_date("doc_date")).rangeBetween(1 - days, 0)
-    )
+    by_day = Window.partitionBy("machine_code").orderBy(F.unix_date("doc_date"))
+    trailing = by_day.rangeBetween(1 - days, 0)
     totals = {name: F.sum(name).over(trailing) for name in ("total_produced", "total_rejected")}
     return _machine_days(records).withColumns(totals).select("*", m.pooled_rejection_rate())
 
@@ -93,7 +92,7 @@ def rejection_control_chart(records: DataFrame, min_days: int = 20, sigmas: floa
     return (
         _machine_days(records)
         .where(day_units > 0)
-        .select("machine_code", "doc_date", m.percent("total_rejected", day_units).alias("daily_rate"))
+        .withColumn("daily_rate", m.percent("total_rejected", day_units))
         .withColumns(
             {
                 "mean_rate": mean,
@@ -102,7 +101,7 @@ def rejection_control_chart(records: DataFrame, min_days: int = 20, sigmas: floa
             }
         )
         .where(F.col("charted") & (rate > F.col("upper_limit")))
-        .drop("charted")
+        .select("machine_code", "doc_date", "daily_rate", "mean_rate", "upper_limit")
     )
 
 

@@ -6,5 +6,7 @@ SELECT month_start, department_name,
     sum(if(late, 0, bad))::BIGINT AS rejected_at_close,
     sum(good)::BIGINT AS produced_now,
     sum(bad)::BIGINT AS rejected_now
-FROM (SELECT *, created_at >= month_start + INTERVAL '1 month 5 days' AS late FROM $measured_records)
+FROM (
+    SELECT *, created_at >= month_start + INTERVAL '1 month 5 days' AS late FROM $measured_records
+)
 GROUP BY ALL

@@ -9,8 +9,10 @@ SELECT *,
     if(good > 0, 100 * bad / good, 0) AS bad_per_good,
     if(wo_qty > 0, 100 * good / wo_qty, 0) AS efficiency,
     greatest(good, bad) > 0 AS is_graded,
-    len([share FOR share IN [5, 10, 20] IF units <> 0 AND 100 * bad * sign(units) <= share * abs(units)])
-        AS limits_kept,
+    len([
+        share FOR share IN [5, 10, 20]
+        IF units <> 0 AND 100 * bad * sign(units) <= share * abs(units)
+    ]) AS limits_kept,
     if(bad = 0, 'Perfect', ['Critical', 'Needs Improvement', 'Good', 'Excellent'][limits_kept + 1])
         AS quality_grade,
     is_graded AND quality_grade = 'Critical' AS is_critical

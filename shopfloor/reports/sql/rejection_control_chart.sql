@@ -6,4 +6,5 @@ SELECT machine_code, doc_date,
 FROM $machine_days
 WHERE good + bad > 0
 WINDOW machine AS (PARTITION BY machine_code)
-QUALIFY count(*) OVER machine >= 20 AND daily_rate > greatest(upper_limit, min(daily_rate) OVER machine)
+QUALIFY count(*) OVER machine >= 20
+    AND daily_rate > greatest(upper_limit, min(daily_rate) OVER machine)

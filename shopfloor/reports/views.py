@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from shopfloor.functions import measures as m
 from shopfloor.functions.dates import month_start
 from shopfloor.schema import (
-    CODED_DIMENSIONS,
     CUSTOMERS,
     EMPLOYEES,
     FREE_TEXTS,
@@ -81,7 +80,9 @@ def dashboard_records_null_ratios(star: Star) -> DataFrame:
 
 
 def _described_records(star: Star, ratios: list[Column]) -> DataFrame:
-    return with_attributes(star.records, star, CODED_DIMENSIONS).select(
+    # Short attributes come first, since each join may have to shuffle what those before it added.
+    dimensions = (MACHINES, EMPLOYEES, ITEMS, CUSTOMERS, OPERATIONS)
+    return with_attributes(star.records, star, dimensions).select(
         "record_id",
         "doc_num",
         "doc_date",

@@ -24,12 +24,6 @@ def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.globStatus(hadoop_path) or ())
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create the folder and its parents, unless they exist."""
-    system, hadoop_path = resolve(spark, folder)
-    system.mkdirs(hadoop_path)
-
-
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file that must not exist yet."""
     system, hadoop_path = resolve(spark, path)
@@ -38,7 +32,9 @@ def create_marker(spark: SparkSession, path: str) -> None:
 
 
 def move(spark: SparkSession, source: str, destination: str) -> None:
-    """Rename a file or folder within one file system."""
-    system, hadoop_path = resolve(spark, source)
-    if not system.rename(hadoop_path, resolve(spark, destination)[1]):
+    """Give a file or folder a path that is still free, within one file system."""
+    system, old = resolve(spark, source)
+    _, new = resolve(spark, destination)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
         raise OSError(f"could not move {source} to {destination}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,6 +41,14 @@ HEADINGS = {
 }
 
 
+def read_sheet(
+    spark: SparkSession, path: str, batch_id: int, after: int = 0, file_format: str = "csv"
+) -> DataFrame:
+    """Read files that have the spreadsheet's column headings as one batch of staging."""
+    sheet = spark.read.load(path, file_format, header=True, escape='"', enforceSchema=False)
+    return stage_sheet(sheet, batch_id, after)
+
+
 def stage_sheet(sheet: DataFrame, batch_id: int, after: int = 0) -> DataFrame:
     """Turn a table with spreadsheet headings, from any Spark source, into one batch of staging.
 

@@ -19,7 +19,9 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     return spark.createDataFrame([], table.schema).limit(0)
 
 
-def save(rows: DataFrame, path: str, *partition_by: str, options: Mapping[str, str] | None = None) -> DataFrame:
+def save(
+    rows: DataFrame, path: str, *partition_by: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Write the rows to a path that doesn't exist yet, and return them as read back from it."""
     rows.write.options(**(options or {})).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,20 +24,23 @@ def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def deliver_in_increments(rows: DataFrame, inbox: str, increments: int = 3) -> Iterator[str]:
-    """Backfill an inbox with all of a stored table, pausing after each increment to name it.
+def backfill(rows: DataFrame, inbox: str, resume: Callable[[], None], increments: int = 3) -> None:
+    """Deliver all of a stored table to an inbox in increments, and ``resume`` the job after each.
 
     Rows are dealt to the increments by a hash of their first column, so they arrive in no
-    particular order. An inbox can be backfilled only once.
+    particular order. Called again, a backfill carries on where it stopped.
     """
     spark, waiting = rows.sparkSession, f"{inbox}-waiting"
-    increment = F.pmod(F.xxhash64(rows.columns[0]), F.lit(increments))
-    dealt = rows.withColumn("increment", increment)
-    dealt.write.options(**SHORT_LIVED).partitionBy("increment").parquet(waiting)
-    if not files.names_in(spark, waiting, "increment=*"):
-        rows.write.parquet(f"{waiting}/increment=empty")
-
-    files.make_folder(spark, inbox)
-    for name in files.names_in(spark, waiting, "increment=*"):
+    if not files.names_in(spark, waiting, "_SUCCESS"):
+        increment = F.pmod(F.xxhash64(rows.columns[0]), F.lit(increments))
+        dealt = rows.withColumn("increment", increment)
+        dealt.write.options(**SHORT_LIVED).partitionBy("increment").parquet(waiting)
+    # An empty file makes a job publish its figures even for a table without rows.
+    rows.limit(0).write.mode("ignore").parquet(inbox)
+
+    undelivered = files.names_in(spark, waiting, "increment=*")
+    for name in undelivered:
         files.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
-        yield name
+        resume()
+    if not undelivered:
+        resume()

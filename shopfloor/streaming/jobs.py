@@ -24,7 +24,9 @@ from shopfloor.warehouse.rollups import Rollup
 from shopfloor.warehouse.tables import Warehouse
 
 
-def ingest(staging: DataFrame, warehouse: Warehouse, database: str | None = None) -> DataStreamWriter:
+def ingest(
+    staging: DataFrame, warehouse: Warehouse, database: str | None = None
+) -> DataStreamWriter:
     """Load each increment into the star. Views over ``database``, if one is named, keep up."""
 
     def load(increment: DataFrame, delivery: str) -> None:
@@ -48,8 +50,8 @@ def merge_records(records: DataFrame, rollup: Rollup) -> DataStreamWriter:
 def plant_kpis(records: DataFrame, board: Board) -> DataStreamWriter:
     """Keep the plant-wide key figures live.
 
-    A stream can't count distinct values directly, so the state has a row of totals per customer,
-    item and employee. Counting those rows is exact, and the customers' totals add up to the plant's.
+    A stream can't count distinct values directly, so its state has a row of totals per customer,
+    item and employee. Counting those rows is exact, and the customers' rows add up to the plant.
     """
     amounts = {
         "total_orders": F.lit(1),
@@ -62,21 +64,23 @@ def plant_kpis(records: DataFrame, board: Board) -> DataStreamWriter:
         .groupBy("code_column", "code")
         .agg(*(F.sum(name).alias(name) for name in amounts))
     )
+    return to_board(by_code, board, _plant_figures)
+
 
+def _plant_figures(by_code: DataFrame) -> DataFrame:
     def among(code_column: str, value: str) -> Column:
         return F.when(F.col("code_column") == code_column, F.col(value))
 
-    def plant_total(name: str) -> Column:
+    def total(name: str) -> Column:
         return F.sum(among("cust_code", name))
 
-    figures = [
-        F.coalesce(plant_total("total_orders"), F.lit(0)).alias("total_orders"),
-        *(F.count(among(column, "code")).alias(name) for name, column in KPI_DISTINCT_COUNTS.items()),
-        *(plant_total(name).alias(name) for name in KPI_SUMS),
-        *(m.ratio(plant_total(name), plant_total("total_orders")).alias(name) for name in KPI_MEANS),
-    ]
-    revenue = F.col("total_revenue").cast(MONEY_TOTAL)
-    return to_board(by_code, board, lambda state: state.agg(*figures).withColumn("total_revenue", revenue))
+    figures = by_code.agg(
+        F.coalesce(total("total_orders"), F.lit(0)).alias("total_orders"),
+        *(F.count(among(code, "code")).alias(name) for name, code in KPI_DISTINCT_COUNTS.items()),
+        *(total(name).alias(name) for name in KPI_SUMS),
+        *(m.ratio(total(name), total("total_orders")).alias(name) for name in KPI_MEANS),
+    )
+    return figures.withColumn("total_revenue", F.col("total_revenue").cast(MONEY_TOTAL))
 
 
 def critical_alerts(
@@ -102,9 +106,13 @@ def drop_resends(staging: DataFrame, path: str, lanes: int = 1_024) -> DataStrea
     """Append each distinct booking once, however late its copies come.
 
     The state holds fingerprints, not bookings. Streaming deduplication doesn't combine rows before
-    its shuffle, so copies are first thinned out in ``lanes`` separate lanes. However often a booking
-    is sent, at most that many copies reach the task that decides on it.
+    its shuffle, so copies are first thinned out in separate ``lanes``. However often a booking is
+    sent, at most one copy per lane reaches the task that decides on it.
     """
-    keys = {"booking": fingerprint(BOOKINGS.columns), "lane": F.pmod(F.hash("src_seq"), F.lit(lanes))}
-    thinned = staging.withColumns(keys).dropDuplicates(["booking", "lane"])
-    return to_table(thinned.dropDuplicates(["booking"]).select(BOOKINGS.columns), path)
+    firsts = (
+        staging.withColumn("booking", fingerprint(BOOKINGS.columns))
+        .withColumn("lane", F.pmod(F.hash("src_seq"), F.lit(lanes)))
+        .dropDuplicates(["booking", "lane"])
+        .dropDuplicates(["booking"])
+    )
+    return to_table(firsts.select(BOOKINGS.columns), path)

@@ -17,7 +17,7 @@ from shopfloor.schema import RECORDS, STAGING, Table
 from shopfloor.sources.scratch import new_folder
 from shopfloor.sources.tables import read_table
 from shopfloor.streaming import jobs
-from shopfloor.streaming.inbox import catch_up, deliver_in_increments, read_inbox
+from shopfloor.streaming.inbox import backfill, catch_up, read_inbox
 from shopfloor.streaming.sinks import Board
 from shopfloor.warehouse.accounts import customer_totals
 from shopfloor.warehouse.rollups import DailySummary, MachineRuns, TopSources
@@ -102,12 +102,14 @@ def _run(
     target: str,
     inbox: str | None,
 ) -> None:
-    def resume(folder: str) -> None:
+    folder = inbox or f"{target}/inbox"
+
+    def resume() -> None:
         catch_up(job(read_inbox(spark, folder, table)), f"{target}/checkpoint")
 
     if inbox is not None:
-        resume(inbox)
-        return
-    stored = open_star(spark, data_dir).records if table is RECORDS else read_table(spark, data_dir, table)
-    for _ in deliver_in_increments(stored, f"{target}/inbox"):
-        resume(f"{target}/inbox")
+        resume()
+    elif table is RECORDS:
+        backfill(open_star(spark, data_dir).records, folder, resume)
+    else:
+        backfill(read_table(spark, data_dir, table), folder, resume)

@@ -1,6 +1,7 @@
 -- A run starts at each record that follows its machine's previous one by more than three days.
 WITH marked AS (
-    SELECT *, doc_date - lag(doc_date) OVER (PARTITION BY machine_code ORDER BY doc_date) > 3 AS starts
+    SELECT *,
+        doc_date - lag(doc_date) OVER (PARTITION BY machine_code ORDER BY doc_date) > 3 AS starts
     FROM production_records
     WHERE machine_code IS NOT NULL
 ),

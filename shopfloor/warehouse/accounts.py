@@ -26,7 +26,8 @@ _AMOUNT_COLUMNS = {RECORDS: "total_value", MACHINES: "per_day_cost"}
 def table_totals(warehouse: Warehouse) -> DataFrame:
     """The rows of each table and of the quarantine, with the money column's sum if there is one."""
     star = warehouse.star()
-    tables = {table: star[table] for table in STAR_TABLES} | {QUARANTINE: warehouse.read(QUARANTINE)}
+    tables = {table: star[table] for table in STAR_TABLES}
+    tables[QUARANTINE] = warehouse.read(QUARANTINE)
     return union_all(
         rows.agg(
             F.lit(table.name).alias("table_name"),
@@ -88,7 +89,11 @@ def batch_months(warehouse: Warehouse) -> DataFrame:
     return (
         warehouse.read(FACT)
         .groupBy("batch_id", F.col(MONTH).alias("month_start"))
-        .agg(F.count("*").alias("records"), *m.output_and_rejects(), *m.sums(total_value="total_value"))
+        .agg(
+            F.count("*").alias("records"),
+            *m.output_and_rejects(),
+            F.sum("total_value").alias("total_value"),
+        )
     )
 
 

@@ -26,12 +26,12 @@ def merge_dimension(dimension: Dimension, stored: DataFrame, staging: DataFrame)
     mentions = staging.where(is_filled(dimension.key))
     if dimension is DEPARTMENTS:
         return _add_departments(stored, mentions)
-    return _overwrite_attributes(dimension, stored, mentions)
+    return _upsert(dimension, stored, mentions)
 
 
-def _overwrite_attributes(dimension: Dimension, stored: DataFrame, mentions: DataFrame) -> DataFrame:
-    key = dimension.key
-    attributes = [F.col(name).cast(dimension.types[name]).alias(name) for name in dimension.attributes]
+def _upsert(dimension: Dimension, stored: DataFrame, mentions: DataFrame) -> DataFrame:
+    key, types = dimension.key, dimension.types
+    attributes = [F.col(name).cast(types[name]).alias(name) for name in dimension.attributes]
     version = F.struct("src_seq", F.struct(*attributes).alias("attributes"))
     latest = mentions.groupBy(key).agg(F.max_by(version, "src_seq").alias("new"))
 

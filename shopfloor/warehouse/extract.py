@@ -2,36 +2,56 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.functions import measures as m
 from shopfloor.functions.dates import Quarter
 from shopfloor.reports.dashboard import slice_star
 from shopfloor.reports.views import dashboard_records
+from shopfloor.sources import files
 from shopfloor.star import Star
 
-_QUARTER = ("production_year", "production_quarter")
+_YEAR, _QUARTER = "production_year", "production_quarter"
 
 
 def write_extract(star: Star, path: str, quarters: Sequence[Quarter] | None = None) -> DataFrame:
     """Write the given quarters, or all, to a folder each, and return the extract as read back.
 
-    A quarter that is written replaces its earlier files; all others stay.
+    A quarter is replaced only once its new files are complete, and all other quarters stay. What it
+    held before is kept under ``_rewrites``, which Parquet readers skip, so a rewrite can be undone.
     """
     rows = dashboard_records(slice_star(star, quarters=quarters))
-    rows = rows.withColumn("production_quarter", F.quarter("doc_date"))
-    writer = rows.hint("rebalance", *_QUARTER).write.partitionBy(*_QUARTER)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows = rows.withColumn(_QUARTER, F.quarter("doc_date"))
+    spark, rewrite = rows.sparkSession, f"{path}/_rewrites/{uuid.uuid4().hex}"
+    by_quarter = rows.hint("rebalance", _YEAR, _QUARTER)
+    by_quarter.write.partitionBy(_YEAR, _QUARTER).parquet(f"{rewrite}/after")
+
+    existing, written = _quarters_in(spark, path), _quarters_in(spark, f"{rewrite}/after")
+    requested = {f"{_YEAR}={year}/{_QUARTER}={quarter}" for year, quarter in quarters or ()}
+    for folder in sorted(written | requested):
+        if folder in existing:
+            files.move(spark, f"{path}/{folder}", f"{rewrite}/before/{folder}")
+        if folder in written:
+            files.move(spark, f"{rewrite}/after/{folder}", f"{path}/{folder}")
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def control_totals(extract: DataFrame) -> DataFrame:
     """Counts and sums per quarter, by which a reader of the extract can check its import."""
-    return extract.groupBy(*_QUARTER).agg(
+    return extract.groupBy(_YEAR, _QUARTER).agg(
         F.count("*").alias("records"),
         *m.distinct_counts(customer_names="cust_name", item_names="item_name"),
         *m.sums(total_produced="produced_qty", total_value="total_value"),
     )
+
+
+def _quarters_in(spark: SparkSession, folder: str) -> set[str]:
+    return {
+        f"{year}/{quarter}"
+        for year in files.names_in(spark, folder, f"{_YEAR}=*")
+        for quarter in files.names_in(spark, f"{folder}/{year}", f"{_QUARTER}=*")
+    }

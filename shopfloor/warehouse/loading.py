@@ -6,6 +6,7 @@ therefore be repeated or restarted at any point without losing or doubling a rec
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -33,6 +34,8 @@ from shopfloor.warehouse.tables import (
     Warehouse,
 )
 
+_log = logging.getLogger(__name__)
+
 
 def load_staging(
     warehouse: Warehouse,
@@ -47,15 +50,14 @@ def load_staging(
     Each batch is a delivery, unless ``delivery`` names all the rows as one. Faulty rows are
     quarantined; with ``strict``, their whole delivery is refused and may be offered again.
     """
-    rows = new_deliveries(warehouse, with_delivery(staging, delivery))
-    with start_load(warehouse, rules.classify(rows), strict) as load:
+    with start_load(warehouse, rules.classify(with_delivery(staging, delivery)), strict) as load:
         load.run(dimensions)
 
 
 def load_exports(warehouse: Warehouse, lines: DataFrame) -> None:
     """Load the export files whose name is new to the warehouse, quarantining malformed lines."""
     parsed = parse_lines(lines).withColumnsRenamed({"line_id": "src_seq", "file_name": "delivery"})
-    staging = new_deliveries(warehouse, parsed).withColumn("batch_id", F.lit(None).cast("bigint"))
+    staging = parsed.withColumn("batch_id", F.lit(None).cast("bigint"))
     verdict_if_malformed = {"reasons": "line_text:malformed", "outcome": rules.QUARANTINED}
     classified = rules.classify(staging).withColumns(
         {
@@ -96,25 +98,24 @@ def delivered_records(staging: DataFrame, delivery: str | None = None) -> DataFr
     return to_records(rules.sound_records(with_delivery(staging, delivery)), "delivery")
 
 
-def new_deliveries(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    """The rows whose ``delivery`` hasn't been loaded yet."""
-    loaded = warehouse.read(LEDGER).where(F.col("status") == LOADED)
-    return rows.join(loaded, "delivery", "left_anti").select(rows.columns)
-
-
 @contextmanager
 def start_load(warehouse: Warehouse, classified: DataFrame, strict: bool = False) -> Iterator[Load]:
-    """Validate the rows once, so that each step of the load reads only the columns it needs."""
-    with temporary_table(classified, "outcome") as checked:
-        yield Load(warehouse, checked, strict)
+    """Begin to load the classified rows whose ``delivery`` the ledger doesn't list as loaded.
+
+    They are validated once into a temporary table, so that each step reads only its own columns.
+    """
+    load_id = warehouse.new_load_id()
+    loaded = warehouse.read(LEDGER).where(F.col("status") == LOADED)
+    with temporary_table(classified.join(loaded, "delivery", "left_anti"), "outcome") as checked:
+        yield Load(warehouse, load_id, checked, strict)
 
 
 class Load:
     """One attempt to load validated rows. Nothing that it writes shows until ``finish``."""
 
-    def __init__(self, warehouse: Warehouse, checked: DataFrame, strict: bool):
+    def __init__(self, warehouse: Warehouse, load_id: str, checked: DataFrame, strict: bool):
         self._warehouse = warehouse
-        self._id = warehouse.new_load_id()
+        self._id = load_id
         self._strict = strict
         self._checked = checked
         self._faulty = checked.where(F.col("outcome") == rules.QUARANTINED).drop("outcome")
@@ -126,6 +127,7 @@ class Load:
     def run(self, dimensions: Sequence[Dimension] = DIMENSIONS) -> None:
         """All steps, dimensions before the records that refer to them; none without rows."""
         if self._checked.isEmpty():
+            _log.info("nothing new to load into %s", self._warehouse.root)
             return
         steps = [self.number_records, self.write_faults, partial(self.write_dimensions, dimensions)]
         records, *_ = run_together(self._warehouse.spark, steps)

@@ -32,12 +32,12 @@ class Rollup(Store, ABC):
 
     def merge(self, records: DataFrame) -> None:
         """Take in the records whose ``delivery`` hasn't been merged before."""
+        load_id = self.new_load_id()
         new = records.join(self.read(MERGED_DELIVERIES), "delivery", "left_anti")
         with temporary_table(self._summarize(new, "delivery")) as added:
             months = added.select(F.collect_set(F.col(_MONTH).cast(TEXT))).first()[0]
             if not months:
                 return
-            load_id = self.new_load_id()
             touched = self.read(self.table).where(F.col(_MONTH).cast(TEXT).isin(months))
             self._write(self._combine(touched.unionByName(added.drop("delivery"))), load_id)
             self.write(MERGED_DELIVERIES, load_id, added.select("delivery").distinct())
@@ -56,7 +56,8 @@ class Rollup(Store, ABC):
         """Unite the rows that describe the same thing."""
 
     def _write(self, rows: DataFrame, load_id: str) -> None:
-        self.write(self.table, load_id, rows.to(self.table.schema).hint("rebalance", _MONTH), _MONTH)
+        by_month = rows.to(self.table.schema).hint("rebalance", _MONTH)
+        self.write(self.table, load_id, by_month, _MONTH)
 
 
 class DailySummary(Rollup):
@@ -96,8 +97,8 @@ class DailySummary(Rollup):
         return summary.drop(_MONTH, "merged_records")
 
     def _summarize(self, records: DataFrame, *within: str) -> DataFrame:
-        merged_records = F.col("total_records").alias("merged_records")
-        return daily_totals(records, *within).select("*", month_start("production_date"), merged_records)
+        totals = daily_totals(records, *within).select("*", month_start("production_date"))
+        return totals.withColumn("merged_records", F.col("total_records"))
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         return _add_up(rows, list(self._GROUP))
@@ -146,7 +147,9 @@ class TopSources(Rollup):
     """
 
     _SOURCE = {_MONTH: DATE, "source_type": TEXT, "code": TEXT}
-    table = StoredTable("source_totals", {**_SOURCE, "total_rejected": BIGINT}, Change.REPLACE_PARTITIONS)
+    table = StoredTable(
+        "source_totals", {**_SOURCE, "total_rejected": BIGINT}, Change.REPLACE_PARTITIONS
+    )
     lists = StoredTable(
         "top_sources",
         {_MONTH: DATE, "source_type": TEXT, "place": INT, "code": TEXT, "total_rejected": BIGINT},

@@ -7,6 +7,7 @@ only loads with a marker: one that stops halfway is invisible, and its retry tak
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from shopfloor.sources.tables import empty_table
 
 _MARKERS = "_finished"
 
+_log = logging.getLogger(__name__)
+
 
 class Change(Enum):
     """What a load's rows mean for the rows that earlier loads wrote to a table."""
@@ -62,6 +65,7 @@ class Store:
         if not load_id.startswith(self._next_number()):
             raise RuntimeError(f"another load finished in {self.root} while {load_id} was running")
         files.create_marker(self.spark, f"{self.root}/{_MARKERS}/{load_id}")
+        _log.info("finished load %s in %s", load_id, self.root)
 
     def current_folders(self, table: StoredTable, loads: Sequence[str] | None = None) -> list[str]:
         """The folders that hold the table's rows after the given loads, by default all finished."""
@@ -73,6 +77,15 @@ class Store:
             return [f"{folder}/{part}" for part, folder in newest.items()]
         return folders if table.change is Change.APPEND else folders[-1:]
 
+    def unused_folders(self, table: StoredTable) -> list[str]:
+        """The table's folders from superseded or unfinished loads.
+
+        Nothing here deletes them, as only the operator knows when no job is using them any more.
+        """
+        base = f"{self.root}/{table.name}/"
+        in_use = {path.removeprefix(base).split("/")[0] for path in self.current_folders(table)}
+        return [base + name for name in self.partitions_in(base) if name not in in_use]
+
     def partitions_in(self, folder: str) -> list[str]:
         """The ``column=value`` folders in a folder."""
         return files.names_in(self.spark, folder, "*=*")
@@ -82,8 +95,8 @@ class Store:
         folders = self.current_folders(table, loads)
         if not folders:
             return empty_table(self.spark, table)
-        reader = self.spark.read.schema(table.schema).option("basePath", f"{self.root}/{table.name}")
-        return reader.parquet(*folders).select(table.columns)
+        reader = self.spark.read.option("basePath", f"{self.root}/{table.name}")
+        return reader.schema(table.schema).parquet(*folders).select(table.columns)
 
     def _next_number(self) -> str:
         return f"{len(self.finished_loads()) + 1:09d}"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.schema import BIGINT, DATE, DIMENSIONS, INT, MONEY_TOTAL, RECORDS, STAGING, TEXT
@@ -15,12 +15,11 @@ from shopfloor.warehouse.store import Change, Store, StoredTable
 LINEAGE = {"src_seq": BIGINT, "batch_id": BIGINT, "delivery": TEXT}
 
 FACT = StoredTable(RECORDS.name, {**RECORDS.types, **LINEAGE, MONTH: DATE}, Change.APPEND)
-STORED = {
-    **{
-        dimension: StoredTable(dimension.name, {**dimension.types, "src_seq": BIGINT}, Change.REPLACE)
-        for dimension in DIMENSIONS
-    },
-    RECORDS: FACT,
+
+# How each table of the star is stored. A member keeps the src_seq of the row that last named it.
+STORED = {RECORDS: FACT} | {
+    dimension: StoredTable(dimension.name, {**dimension.types, "src_seq": BIGINT}, Change.REPLACE)
+    for dimension in DIMENSIONS
 }
 
 # Faulty staging rows. A malformed export line stands here with its number and text.

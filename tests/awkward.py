@@ -9,6 +9,7 @@ from __future__ import annotations
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import product
 
 from shopfloor.schema import (
     BOOKINGS,
@@ -55,7 +56,10 @@ BAD_DATES = [
     *(None, "", " ", "2025", "2025-02-29", "2025-01-31 24:00:00", "2025/01/31 10:00:00"),
     *("2025-01-31\n", " 2025-01-31", "0000-01-01", "2025131", "２０２５-01-31", "31/03/2025"),
 ]
-CORRUPT_FIELDS = ['"', 'a"b', '"a"b', ' "a"', "1,200", '"1,200"', "12.5", "1.234", "+1", "1e3", "#N/A"]
+CORRUPT_FIELDS = [
+    *('"', 'a"b', '"a"b', ' "a"'),
+    *("1,200", '"1,200"', "12.5", "1.234", "+1", "1e3", "#N/A"),
+]
 TRICKY_FIELDS = [
     *('""', '""""', '"007"', "-0", " 1", "9" * 19, "2147483648", "\\", '"\\"', "null", "#x"),
     *('""","""', '"a\rb"', "a\rb", "\t", "\x00", '" "', "٣", "1" * 15),
@@ -154,7 +158,7 @@ def _limit_cases():
     """Single values just inside and just outside each rule."""
     return [
         *((column, "𝒜" * (most + over)) for column, most in MAX_LENGTHS.items() for over in (0, 1)),
-        *((column, value) for column in QUANTITIES for value in (INT_MIN, INT_MIN - 1, INT_MAX + 1)),
+        *product(QUANTITIES, (INT_MIN, INT_MIN - 1, INT_MAX + 1)),
         *((column, None) for column in BOOKINGS.columns),
         *((column, "") for column in ("doc_num", *CODES)),
         *(("doc_date", text) for text in BAD_DATES),
@@ -187,10 +191,11 @@ def _export_lines(chance, staging):
 
 
 def _members(chance, dimension):
-    pools = {"per_day_cost": COSTS, "buyer": [None, "Pat"]}
-    codes = [*USUAL_CODES[dimension.key][:-1], "X1", "ｚ", "𝒜", "idle"]
+    def attribute(name, code):
+        pools = {"per_day_cost": COSTS, "buyer": [None, "Pat"]}
+        return chance.choice(pools.get(name, NAMES + [code] * 20))
+
     return [
-        {dimension.key: code}
-        | {name: chance.choice(pools.get(name, [*NAMES, *[code] * 20])) for name in dimension.attributes}
-        for code in codes
+        {dimension.key: code} | {name: attribute(name, code) for name in dimension.attributes}
+        for code in (*USUAL_CODES[dimension.key][:-1], "X1", "ｚ", "𝒜", "idle")
     ]

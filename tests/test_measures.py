@@ -61,8 +61,9 @@ def evaluated(spark, expression, texts):
 
 def test_booking_dates_must_be_real_and_well_spelled(spark):
     leap_day = ["2024-02-29", "2024-2-29 23:59:59", "2024/2/29", "20240229"]
-    refused = ["2025-02-29", "2024", "2024-02", " 2024-02-29", "2024-02-29\n", "2024-02-29 24:00:00"]
-    expected = dict.fromkeys(leap_day, date(2024, 2, 29)) | dict.fromkeys(refused)
+    unreal = ["2025-02-29", "2024-02-29 24:00:00", "0000-01-01"]
+    misspelled = ["2024", "2024-02", " 2024-02-29", "2024-02-29\n"]
+    expected = dict.fromkeys(leap_day, date(2024, 2, 29)) | dict.fromkeys(unreal + misspelled)
     assert evaluated(spark, booking_date(), expected) == expected
 
 

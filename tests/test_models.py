@@ -1,8 +1,8 @@
-"""Learned analyses are judged on held-out data, planted errors or a brute-force version."""
+"""Learned analyses are tested on held-out data, planted errors or a brute-force version."""
 
 import random
 from collections import Counter
-from datetime import date, timedelta
+from datetime import timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -33,7 +33,7 @@ def brute_force_factors(rows):
             expected[row[side]] += row[2] * rate * factors[1 - side].get(row[1 - side], 1)
         factors[side] = {code: (100 + seen[code]) / (100 + expected[code]) for code in units}
         kind = ("machine", "employee")[side]
-        result[kind] = [(kind, code, units[code], seen[code], factors[side][code]) for code in units]
+        result[kind] = [(kind, c, units[c], seen[c], f) for c, f in factors[side].items()]
     return result["machine"] + result["employee"]
 
 
@@ -78,8 +78,10 @@ def test_predictions_ignore_the_outcomes_they_predict_and_cover_unseen_codes(spa
     ]
 
     def predictions(rejected):
-        future = [run(n, code, rejected, START) for n, code in enumerate(["good", "new", None, "bad"])]
-        return [row[2] for row in sorted(tuples(model(frame(spark, RECORDS, past + future), START)))]
+        machines = ["good", "new", None, "bad"]
+        future = [run(n, machine, rejected, START) for n, machine in enumerate(machines)]
+        scored = model(frame(spark, RECORDS, past + future), START)
+        return [prediction for *_, prediction in sorted(tuples(scored))]
 
     good, unseen, missing, bad = predictions(rejected=0)
     assert good < unseen == missing < bad
@@ -104,8 +106,8 @@ def test_the_forecast_beats_a_flat_one(spark, large_sample_dir):
     """
     days = queries.forecast_department_output(spark, large_sample_dir).toPandas()
     flat = days.department_name.map(dict(run_sql(large_sample_dir, recent).fetchall())).fillna(0)
-    errors = [((days.actual_produced - guess) ** 2).sum() for guess in (days.forecast_produced, flat)]
-    assert errors[0] < 0.5 * errors[1]
+    flat_error = ((days.actual_produced - flat) ** 2).sum()
+    assert ((days.actual_produced - days.forecast_produced) ** 2).sum() < 0.5 * flat_error
 
 
 def test_the_forecast_repeats_a_steady_week_and_never_sees_its_own_days(spark):
@@ -134,7 +136,8 @@ def test_clusters_explain_most_of_the_differences_between_machines(spark, sample
     assert_same_rows(result.drop("cluster_no"), run_sql(sample_dir, figures).fetchall())
 
     machines = result.toPandas()
-    features = machines[["rejection_percent", "wastage_percent"]].assign(load=np.log(machines.records))
+    machines["workload"] = np.log(machines.records)
+    features = machines[["rejection_percent", "wastage_percent", "workload"]]
     features = (features - features.mean()) / features.std(ddof=0)
     within = features - features.groupby(machines.cluster_no).transform("mean")
     assert (within**2).values.sum() < 0.4 * (features**2).values.sum()

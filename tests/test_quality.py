@@ -49,7 +49,8 @@ def test_departments_take_their_commonest_tidy_spelling(spark):
 
 
 def test_a_missing_name_is_the_last_one_of_its_code(spark):
-    names = cleaned(spark, "emp_name", ["Kim", "Kim Lee", "Kim Lee", "KIM LEE", None, " "], emp_code="E1")
+    typed = ["Kim", "Kim Lee", "Kim Lee", "KIM LEE", None, " "]
+    names = cleaned(spark, "emp_name", typed, emp_code="E1")
     assert names[0] == ("Kim", None)
     assert names[4:] == [("Kim Lee", "emp_name:filled")] * 2
     assert cleaned(spark, "emp_name", ["", None], emp_code="E1") == [("", None), (None, None)]

@@ -89,7 +89,8 @@ def test_an_import_sets_malformed_lines_aside_with_their_place(spark, empty_dir,
     staged = import_export_files(spark, empty_dir, str(tmp_path / "out"), exports)
     assert tuples(staged.select("line_id", "doc_num")) == [(2, "W1")]
     [footer] = spark.read.parquet(str(tmp_path / "out/table=quarantine")).collect()
-    assert (Path(footer.file_name).name, footer.line_no, footer.line_text) == ("a.csv", 4, "Total: 1")
+    assert Path(footer.file_name).name == "a.csv"
+    assert (footer.line_no, footer.line_text) == (4, "Total: 1")
 
 
 def test_a_scheduled_refresh_takes_only_new_files(spark, empty_dir, tmp_path):

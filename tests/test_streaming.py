@@ -92,3 +92,8 @@ def test_each_critical_record_raises_one_alert(arrive):
     arrive(queries.stream_critical_alerts, RECORDS, first)
     alerts = arrive(queries.stream_critical_alerts, RECORDS, [record(3, rejected_qty=1)])
     assert_same_rows(alerts.select("record_id", "watched"), [(1, True), (3, False)])
+
+
+def test_a_backfill_that_is_run_again_adds_nothing(spark, awkward_dir, tmp_path):
+    first = tuples(queries.stream_critical_alerts(spark, awkward_dir, str(tmp_path)))
+    assert_same_rows(queries.stream_critical_alerts(spark, awkward_dir, str(tmp_path)), first)

@@ -19,19 +19,19 @@ from tests.support import assert_same_rows, booking, frame, star_of, tuples
 
 # A dash is null and an underscore is empty text.
 SHEET = """
-doc_num doc_date   cust_code cust_name buyer emp item machine cost op department good bad lot wo value
-W1      2024-01-01 C1        Alder     Ola   E1  I1   M1      100  O1 Weaving    100  0   100 100 250
-W1      2024-01-01 C1        Alder     Ola   E2  I2   M1      100  O1 Weaving    95   5   100 100 100.01
-W2      2024/1/31  C2        Birch     Pat   E1  I1   M2      -    O2 Weaving    90   10  100 80  300
-W3      20240229   C3        Birch     Pat   E3  I3   M2      -    O2 Printing   80   20  100 0   50
-W4      2024-04-01 C1        Aspen     -     E3  I3   M1      120  O1 Printing   137  23  160 160 10
-W5      2024-04-01 C2        Birch     Pat   E1  I1   M1      120  O1 Printing   0    7   0   10  0.01
-W6      2025-01-01 -         -         -     -   -    -       -    -  -          -    -   -   -   -
-W7      2025-01-01 C2        Birch     Pat   E2  I2   M2      -    O2 _          3    1   3   9   10
-W7      2025-01-01 C2        Birch     Pat   E2  I2   M2      -    O2 _          3    1   3   9   10
-_       2024-01-01 C4        Cedar     Rue   -   -    M3      80   -  Packing    50   5   55  50  99
-W8      _          C4        Cedar     Rue   -   -    -       -    -  -          50   5   55  50  99
--       -          _         Ghost     -     _   _    _       -    _  -          1    1   2   1   1
+doc date       cust name  buyer emp item machine cost op department good bad lot wo  value
+W1  2024-01-01 C1   Alder Ola   E1  I1   M1      100  O1 Weaving    100  0   100 100 250
+W1  2024-01-01 C1   Alder Ola   E2  I2   M1      100  O1 Weaving    95   5   100 100 100.01
+W2  2024/1/31  C2   Birch Pat   E1  I1   M2      -    O2 Weaving    90   10  100 80  300
+W3  20240229   C3   Birch Pat   E3  I3   M2      -    O2 Printing   80   20  100 0   50
+W4  2024-04-01 C1   Aspen -     E3  I3   M1      120  O1 Printing   137  23  160 160 10
+W5  2024-04-01 C2   Birch Pat   E1  I1   M1      120  O1 Printing   0    7   0   10  0.01
+W6  2025-01-01 -    -     -     -   -    -       -    -  -          -    -   -   -   -
+W7  2025-01-01 C2   Birch Pat   E2  I2   M2      -    O2 _          3    1   3   9   10
+W7  2025-01-01 C2   Birch Pat   E2  I2   M2      -    O2 _          3    1   3   9   10
+_   2024-01-01 C4   Cedar Rue   -   -    M3      80   -  Packing    50   5   55  50  99
+W8  _          C4   Cedar Rue   -   -    -       -    -  -          50   5   55  50  99
+-   -          _    Ghost -     _   _    _       -    _  -          1    1   2   1   1
 """
 COLUMNS = {
     **dict.fromkeys(["doc_num", "doc_date", "cust_code", "cust_name", "buyer"], str),
@@ -62,7 +62,12 @@ def star(spark, tmp_path_factory):
 def test_the_latest_row_names_each_member_even_without_a_record(star):
     assert_same_rows(
         star[CUSTOMERS],
-        [("C1", "Aspen", None), ("C2", "Birch", "Pat"), ("C3", "Birch", "Pat"), ("C4", "Cedar", "Rue")],
+        [
+            ("C1", "Aspen", None),
+            ("C2", "Birch", "Pat"),
+            ("C3", "Birch", "Pat"),
+            ("C4", "Cedar", "Rue"),
+        ],
     )
     assert_same_rows(star[MACHINES], [("M1", 120), ("M2", None), ("M3", 80)])
     assert_same_rows(star[DEPARTMENTS], [(1, "Packing"), (2, "Printing"), (3, "Weaving")])
@@ -183,5 +188,8 @@ def test_the_watchlist_can_watch_machines(star):
     watched = rejections.watchlist(star.records, ["M1"], "machine_code")
     assert_same_rows(
         watched,
-        [("M1", date(2024, 1, 1), 195, 5, Decimal("2.50")), ("M1", date(2024, 4, 1), 137, 30, Decimal("17.96"))],
+        [
+            ("M1", date(2024, 1, 1), 195, 5, Decimal("2.50")),
+            ("M1", date(2024, 4, 1), 137, 30, Decimal("17.96")),
+        ],
     )

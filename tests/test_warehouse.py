@@ -23,7 +23,7 @@ from shopfloor.warehouse.accounts import batch_accounts
 from shopfloor.warehouse.extract import write_extract
 from shopfloor.warehouse.records import find_records, read_by_month, write_by_month
 from shopfloor.warehouse.rollups import DailySummary
-from shopfloor.warehouse.tables import QUARANTINE, VIOLATIONS, Warehouse, open_star
+from shopfloor.warehouse.tables import QUARANTINE, STORED, VIOLATIONS, Warehouse, open_star
 from tests.support import (
     assert_same_rows,
     booking,
@@ -101,10 +101,15 @@ def test_a_load_that_fails_after_writing_everything_leaves_no_trace(warehouse, m
     load(warehouse, JANUARY)
     assert record_ids(warehouse) == [1, 2, 3, 4]
     assert warehouse.read(QUARANTINE).count() == 1
+    assert len(warehouse.unused_folders(STORED[RECORDS])) == 1
+    assert len(warehouse.unused_folders(STORED[CUSTOMERS])) == 2
 
 
 def test_a_load_that_loses_a_record_is_not_finished(warehouse, monkeypatch):
-    monkeypatch.setattr(loading, "write_by_month", lambda rows, to: write_by_month(rows.limit(1), to))
+    def write_only_one(records, path):
+        write_by_month(records.limit(1), path)
+
+    monkeypatch.setattr(loading, "write_by_month", write_only_one)
     with pytest.raises(PySparkException, match="delivery 1 don't match staging"):
         load(warehouse, JANUARY)
     assert warehouse.finished_loads() == []
@@ -155,6 +160,8 @@ def test_views_published_once_follow_later_loads(spark, warehouse):
     load(warehouse, FEBRUARY)
     catalog.register_tables(warehouse, "followed")
     assert_same_rows(names(), [(1, "Aspen"), (2, "Birch"), (3, None), (4, "Aspen")])
+    elsewhere = Star.from_catalog(spark.newSession(), "followed")
+    assert_same_rows(elsewhere[CUSTOMERS], warehouse.star()[CUSTOMERS])
 
 
 def test_a_database_of_another_folder_is_not_taken_over(warehouse):
@@ -200,6 +207,11 @@ def test_rewriting_a_quarter_of_the_extract_leaves_the_others(spark, tmp_path):
     extract = write_extract(star_with(""), str(tmp_path), quarters=[(2024, 2)])
     assert len(extract.drop("production_quarter").columns) == 29
     assert_same_rows(extract.select("production_quarter", "designer"), [(1, 'Zoë, "商"'), (2, "")])
+    [replaced] = tmp_path.glob("_rewrites/*/before")
+    assert tuples(spark.read.parquet(str(replaced)).select("designer")) == [('Zoë, "商"',)]
+
+    emptied = write_extract(star_of(spark, {}), str(tmp_path), quarters=[(2024, 1)])
+    assert tuples(emptied.select("production_quarter")) == [(2,)]
 
 
 def test_a_lookup_reads_only_the_months_in_its_range(spark, tmp_path):
@@ -217,7 +229,7 @@ def test_a_lookup_reads_only_the_months_in_its_range(spark, tmp_path):
         find_records(stored, wo_qty="1")
 
 
-def test_an_upsert_judges_rows_by_its_own_dimension_alone(spark, tmp_path):
+def test_an_upsert_checks_rows_by_its_own_dimension_alone(spark, tmp_path):
     rows = [*JANUARY, booking(60, cust_code="C1", cust_name=None)]
     folder = write_folder(tmp_path / "in", {STAGING: rows})
     members = upserts.upsert_customers(spark, folder, str(tmp_path / "out"))
