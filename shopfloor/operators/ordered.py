@@ -92,6 +92,9 @@ class Ordering:
 
     def _with_range(self, rows: DataFrame) -> DataFrame:
         """Find each row's range by binary search: every step adds one bit of its number."""
+        if not self._cuts:
+            # The rows were counted and are too few to cut, so one partition is their only range.
+            return rows.repartition(1).withColumn(_RANGE, F.spark_partition_id())
         rows = rows.withColumn(_RANGE, F.lit(0))
         for bit in reversed(range(len(self._cuts).bit_length())):
             midpoints = _array_literal(self._cuts[2**bit - 1 :: 2 ** (bit + 1)], self._key_type)

@@ -12,21 +12,31 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.functions.dates import booking_date, spreadsheet_date
+from shopfloor.functions.dates import spreadsheet_date
 from shopfloor.functions.text import is_blank, is_filled, tidy_spaces
 from shopfloor.operators.joins import join_back, union_all
-from shopfloor.schema import KEYS, MAX_LENGTHS, REQUIRED_NAMES
-from shopfloor.sources.scratch import materialize
+from shopfloor.schema import DIMENSIONS, KEYS, MAX_LENGTHS, REQUIRED_NAMES
+from shopfloor.sources.scratch import materialize, temporary_table
+from shopfloor.star import Star
 
 _NAMES = tuple(REQUIRED_NAMES.values())
 _TYPED_TEXTS = (*KEYS, *_NAMES, "buyer", "designer", "delivery_period")
 _CELL = ["column_name", "value"]
+_BEFORE_ALL_ROWS = -(2**63)
 
 
-def canonicalize_keys(staging: DataFrame, columns: Sequence[str] = KEYS) -> DataFrame:
-    """Give values that differ only in case the spelling that arrived first."""
-    spellings = _spellings(staging, columns, tidy=F.col, preference=F.col("first_seq"))
-    return _apply(staging, _respelled(staging, columns, spellings), columns).drop("repairs")
+def canonicalize_keys(
+    staging: DataFrame, stored: Star | None = None, ignore_accents: bool = False
+) -> DataFrame:
+    """Give codes and departments that differ only in case the spelling that arrived first.
+
+    The members of a ``stored`` star arrived before any staging row, so their spellings win.
+    """
+    cells = _cells(staging, KEYS)
+    seen = cells if stored is None else cells.unionByName(_stored_keys(stored))
+    folded = F.collate("value", "UNICODE_CI_AI") if ignore_accents else F.lower("value")
+    spellings = _spellings(seen, F.col("value"), folded, preference=F.col("first_seq"))
+    return _apply(staging, _respelled(cells, spellings), KEYS).drop("repairs")
 
 
 def clean_staging(staging: DataFrame) -> DataFrame:
@@ -39,45 +49,50 @@ def clean_staging(staging: DataFrame) -> DataFrame:
     - ``estimated``: an unreadable date is the day on which most of its work order was booked in the
       same batch. Without such a day it stays, and the load quarantines the row.
     """
+    cells = _cells(staging, _TYPED_TEXTS)
+    tidied = F.nullif(tidy_spaces("value"), F.lit(""))
     commonest = F.struct(-F.col("uses"), "first_seq")
-    spellings = _spellings(staging, _TYPED_TEXTS, tidy=_tidy_or_null, preference=commonest)
+    spellings = _spellings(cells, tidied, F.lower(tidied), preference=commonest)
     spellings = spellings.where(is_filled("replacement") | ~F.col("column_name").isin(*_NAMES))
     changes = [
-        _respelled(staging, _TYPED_TEXTS, spellings),
+        _respelled(cells, spellings),
         _filled_names(staging, spellings),
         _repaired_dates(staging),
     ]
     return _apply(staging, union_all(changes), (*_TYPED_TEXTS, "doc_date"))
 
 
-def _spellings(
-    staging: DataFrame, columns: Sequence[str], tidy: Callable[[str], Column], preference: Column
-) -> DataFrame:
-    """The ``replacement`` of each value that isn't the preferred one among its case variants."""
-    candidates = (
-        _cells(staging, columns)
-        .groupBy(*_CELL)
-        .agg(F.count("*").alias("uses"), F.min("src_seq").alias("first_seq"))
-        .withColumn("tidied", tidy("value"))
-        .withColumn("folded", F.lower("tidied"))
-    )
-    variants = ["column_name", "folded"]
-    best = F.min_by("tidied", preference).alias("replacement")
-    decided = join_back(candidates, candidates.groupBy(*variants).agg(best), variants)
-    changed = decided.where(~F.col("value").eqNullSafe(F.col("replacement")))
-    return materialize(changed.select(*_CELL, "replacement"))
+def _cells(staging: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return staging.unpivot("src_seq", list(columns), *_CELL).where(F.col("value").isNotNull())
 
 
-def _tidy_or_null(column: str) -> Column:
-    return F.nullif(tidy_spaces(column), F.lit(""))
+def _stored_keys(star: Star) -> DataFrame:
+    keys = union_all(star[d].select(F.lit(d.key), d.key).toDF(*_CELL) for d in DIMENSIONS)
+    return keys.withColumn("src_seq", F.lit(_BEFORE_ALL_ROWS))
 
 
-def _cells(staging: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return staging.unpivot("src_seq", list(columns), *_CELL).where(F.col("value").isNotNull())
+def _spellings(cells: DataFrame, tidied: Column, folded: Column, preference: Column) -> DataFrame:
+    """Each ``value`` that is to change, with its ``replacement``.
 
+    Values with the same ``folded`` form all become the ``tidied`` form of the one among them whose
+    ``preference`` is lowest. That may look at a value's ``uses`` and ``first_seq``.
+    """
+    candidates = (
+        cells.groupBy(*_CELL)
+        .agg(F.count("*").alias("uses"), F.min("src_seq").alias("first_seq"))
+        .select(*_CELL, tidied, folded, preference)
+        .toDF(*_CELL, "tidied", "folded", "preference")
+    )
+    variants = ["column_name", "folded"]
+    best = F.min_by("tidied", F.struct("preference", "value")).alias("replacement")
+    with temporary_table(candidates) as values:
+        decided = join_back(values, values.groupBy(*variants).agg(best), variants)
+        changed = decided.where(~F.col("value").eqNullSafe(F.col("replacement")))
+        return materialize(changed.select(*_CELL, "replacement"))
 
-def _respelled(staging: DataFrame, columns: Sequence[str], spellings: DataFrame) -> DataFrame:
-    return _as_changes(_cells(staging, columns).join(spellings, _CELL), "respelled")
+
+def _respelled(cells: DataFrame, spellings: DataFrame) -> DataFrame:
+    return _as_changes(cells.join(spellings, _CELL), "respelled")
 
 
 def _filled_names(staging: DataFrame, spellings: DataFrame) -> DataFrame:
@@ -108,10 +123,10 @@ def _filled_names(staging: DataFrame, spellings: DataFrame) -> DataFrame:
 
 
 def _repaired_dates(staging: DataFrame) -> DataFrame:
-    day = F.coalesce(booking_date(), spreadsheet_date(tidy_spaces("doc_date")))
-    dated = staging.where(is_filled("doc_date")).withColumns(
-        {"column_name": F.lit("doc_date"), "day": day.cast("string")}
-    )
+    typed = staging.where(is_filled("doc_date")).select("doc_date").distinct()
+    readings = typed.withColumn("day", spreadsheet_date(tidy_spaces("doc_date")).cast("string"))
+    dated = staging.join(materialize(readings), "doc_date")
+    dated = dated.withColumn("column_name", F.lit("doc_date"))
     misspelled = dated.where(F.col("day") != F.col("doc_date"))
     rewritten = misspelled.withColumnRenamed("day", "replacement")
 

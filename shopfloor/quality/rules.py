@@ -59,23 +59,16 @@ def dimension_rules(dimension: Dimension) -> list[Rule]:
 
 
 def record_rules() -> list[Rule]:
-    """What the fact demands of a record.
+    """What the fact demands of a row that is a record.
 
     Every other code on a sound row enters its dimension, so only '' can break a foreign key.
     """
     own_columns = ("doc_num", "designer", "delivery_period", *QUANTITIES, "total_value")
-    rules = [
+    return [
         Rule("doc_date", "bad_date", booking_date().isNull()),
         *(Rule(code, "empty_code", F.col(code) == "") for code in CODES),
         *(_must_fit(RECORDS, column) for column in own_columns),
     ]
-    applies = is_record()
-    return [rule.only_where(applies) for rule in rules]
-
-
-def star_rules() -> list[Rule]:
-    """The rules of the fact and of all six dimensions."""
-    return record_rules() + [rule for each in DIMENSIONS for rule in dimension_rules(each)]
 
 
 def with_reasons(staging: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
@@ -96,7 +89,7 @@ def classify(staging: DataFrame) -> DataFrame:
 
 def sound_records(staging: DataFrame) -> DataFrame:
     """The staging rows that are records and break no rule."""
-    return staging.where(is_record() & (_star_faults() == ""))
+    return staging.where(_is_sound_record())
 
 
 def violations(checked: DataFrame, *keep: str) -> DataFrame:
@@ -111,8 +104,22 @@ def violations(checked: DataFrame, *keep: str) -> DataFrame:
 
 @cache
 def _star_faults() -> Column:
-    """Built once, since a stream needs this large expression for every increment."""
-    return _faults(star_rules())
+    """Built only once, since a stream needs this large expression for every increment."""
+    applies = is_record()
+    return _faults([rule.only_where(applies) for rule in record_rules()] + _all_dimension_rules())
+
+
+@cache
+def _is_sound_record() -> Column:
+    """As a filter, the list of faults would compile to a method too long for the JIT compiler."""
+    sound = is_record()
+    for rule in record_rules() + _all_dimension_rules():
+        sound &= ~rule.broken.eqNullSafe(True)
+    return sound
+
+
+def _all_dimension_rules() -> list[Rule]:
+    return [rule for dimension in DIMENSIONS for rule in dimension_rules(dimension)]
 
 
 def _faults(rules: Sequence[Rule]) -> Column:

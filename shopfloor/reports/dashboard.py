@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shopfloor.functions import measures as m
 from shopfloor.functions.dates import Quarter, in_quarters, quarter_start
 from shopfloor.functions.text import is_filled
+from shopfloor.operators.joins import join_back
 from shopfloor.star import Star
 
 COMPARED_COLUMNS = ("department_name", "operation_code", "designer", "delivery_period")
@@ -55,8 +56,8 @@ def slice_star(
     if categories is not None:
         if item_categories is None:
             raise ValueError("slicing by category needs the item_categories table")
-        chosen = item_categories.where(F.col("category").isin(*categories))
-        records = records.join(chosen, "item_code", "left_semi").select(records.columns)
+        chosen = item_categories.where(F.col("category").isin(*categories)).select("item_code")
+        records = join_back(records, chosen.dropna().distinct(), ["item_code"], "left_semi")
     return star.with_records(records)
 
 

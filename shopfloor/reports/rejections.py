@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import combinations
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -100,24 +103,41 @@ def hot_spots(records: DataFrame, min_records: int = 20, min_lift: int = 2) -> D
     A pattern fixes one to four of the codes and shows null for the others. ``lift`` is its share
     of critical records over the plant's.
     """
-    graded = records.where(m.is_graded()).withColumn("critical", m.is_critical())
-    counts = [F.count("*").alias("records"), F.count_if("critical").alias("critical_records")]
-    plant = graded.select(F.struct(*counts)).scalar()
-
-    # A missing code is no value to fix, so a pattern's nulls must all be columns left open.
-    fixes_null = [F.col(column).isNull() & (F.grouping(column) == 0) for column in PATTERN_COLUMNS]
-    patterns = (
-        graded.cube(*PATTERN_COLUMNS)
-        .agg(*counts, F.greatest(*fixes_null).alias("fixes_null"))
-        .where(~F.col("fixes_null") & F.coalesce(*PATTERN_COLUMNS).isNotNull())
-        .drop("fixes_null")
+    graded = records.where(m.is_graded()).withColumns(
+        {"records": F.lit(1), "critical_records": m.is_critical().cast("int")}
     )
+    plant = graded.select(F.struct(*_pattern_counts())).scalar()
+    # Products vary most. Summing them away first leaves few rows for the patterns without one.
+    with_or_without_item = _also_left_open(graded, ["item_code"])
+    patterns = _also_left_open(with_or_without_item, ["emp_code", "machine_code", "operation_code"])
 
     # Cross-multiplied as decimals, so that a lift exactly on the limit is decided exactly.
     observed = F.col("critical_records").cast("decimal(19,0)") * plant["records"]
     expected = F.col("records").cast("decimal(19,0)") * plant["critical_records"]
     return (
-        patterns.where((F.col("records") >= min_records) & (F.col("critical_records") > 0))
+        patterns.dropna(how="all", subset=PATTERN_COLUMNS)
+        .where((F.col("records") >= min_records) & (F.col("critical_records") > 0))
         .where(observed >= expected * min_lift)
         .withColumn("lift", m.ratio(observed, expected))
     )
+
+
+def _also_left_open(patterns: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The patterns summed for every choice of the columns to leave open."""
+    choices = [
+        [column for column in PATTERN_COLUMNS if column not in left_open]
+        for size in range(len(columns) + 1)
+        for left_open in combinations(columns, size)
+    ]
+    # A missing code is no value to fix: it counts only where its column is left open.
+    fixes_null = reduce(or_, (F.col(c).isNull() & (F.grouping(c) == 0) for c in columns))
+    return (
+        patterns.groupingSets(choices, *PATTERN_COLUMNS)
+        .agg(*_pattern_counts(), fixes_null.alias("fixes_null"))
+        .where(~F.col("fixes_null"))
+        .drop("fixes_null")
+    )
+
+
+def _pattern_counts() -> list[Column]:
+    return m.sums(records="records", critical_records="critical_records")

@@ -39,11 +39,13 @@ def quarterly_production(records: DataFrame) -> DataFrame:
     quarters = records.groupBy(quarter_start()).agg(
         F.sum("today_manufactured_qty").alias("total_manufactured"), *m.output_and_rejects()
     )
-    # This window has no partitions, but sees only four rows a year.
-    quarter_before = Window.orderBy(quarter_number("quarter_start")).rangeBetween(-1, -1)
-    before = F.sum("total_produced").over(quarter_before)
-    change = m.percent(F.col("total_produced") - before, before)
-    return quarters.select("*", m.pooled_rejection_rate(), change.alias("change_percent"))
+    # Each quarter also appears beside the next, which finds it there unless there is a gap.
+    offered = quarters.withColumn("ahead", F.explode(F.lit([0, 1])))
+    neighbours = Window.partitionBy(quarter_number("quarter_start") + F.col("ahead"))
+    before = F.max(F.when(F.col("ahead") == 1, F.col("total_produced"))).over(neighbours)
+    change = m.percent(F.col("total_produced") - before, before).alias("change_percent")
+    compared = offered.select("*", m.pooled_rejection_rate(), change)
+    return compared.where(F.col("ahead") == 0).drop("ahead")
 
 
 def quarterly_stability(records: DataFrame) -> DataFrame:

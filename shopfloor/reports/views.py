@@ -110,13 +110,20 @@ def quality_metrics(star: Star) -> DataFrame:
 
     The mean rate skips records that produced nothing.
     """
+    rate = m.percent("rejected_qty", "produced_qty")
+    codes = ["cust_code", "item_code", "operation_code"]
+    by_codes = star.records.groupBy(*codes, "department_name").agg(
+        *m.sums(produced_qty="produced_qty", rejected_qty="rejected_qty", rates=rate),
+        F.count(rate).alias("rated_records"),
+        F.count("*").alias("records"),
+    )
     return (
-        with_attributes(star.records, star, (CUSTOMERS, ITEMS, OPERATIONS))
+        with_attributes(by_codes, star, (CUSTOMERS, ITEMS, OPERATIONS))
         .groupBy("cust_name", "item_name", "operation_name", "department_name")
         .agg(
             *m.output_and_rejects(),
-            F.avg(m.percent("rejected_qty", "produced_qty")).alias("avg_rejection_rate"),
-            F.count("*").alias("total_orders"),
+            m.ratio(F.sum("rates"), F.sum("rated_records")).alias("avg_rejection_rate"),
+            F.sum("records").alias("total_orders"),
         )
     )
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.functions.dates import month_start
+from shopfloor.operators.concurrent import run_together
 from shopfloor.reports.rejections import rejects_per_source, worst_sources
 from shopfloor.reports.resources import join_runs, one_day_runs
 from shopfloor.reports.views import daily_totals, with_mean_value
@@ -39,8 +41,10 @@ class Rollup(Store, ABC):
             if not months:
                 return
             touched = self.read(self.table).where(F.col(_MONTH).cast(TEXT).isin(months))
-            self._write(self._combine(touched.unionByName(added.drop("delivery"))), load_id)
-            self.write(MERGED_DELIVERIES, load_id, added.select("delivery").distinct())
+            combined = self._combine(touched.unionByName(added.drop("delivery")))
+            deliveries = added.select("delivery").distinct()
+            note_deliveries = partial(self.write, MERGED_DELIVERIES, load_id, deliveries)
+            run_together(self.spark, [partial(self._write, combined, load_id), note_deliveries])
         self.finish(load_id)
 
     @abstractmethod

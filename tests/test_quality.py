@@ -7,10 +7,10 @@ from shopfloor.quality import rules
 from shopfloor.quality.cleaning import canonicalize_keys, clean_staging
 from shopfloor.quality.queries import clean_for_reporting, validate_staging
 from shopfloor.quality.sampling import audit_sample
-from shopfloor.schema import QUANTITIES, RECORDS, STAGING
+from shopfloor.schema import CUSTOMERS, QUANTITIES, RECORDS, STAGING
 from shopfloor.sources.scratch import materialize
 from shopfloor.sources.tables import read_table
-from tests.support import assert_same_rows, booking, frame, record, tuples
+from tests.support import assert_same_rows, booking, frame, record, star_of, tuples
 
 
 def cleaned(spark, column, values, **shared):
@@ -35,6 +35,18 @@ def test_keys_take_the_first_spelling_but_keep_spaces_and_accents(spark):
     assert [row.cust_code for row in result] == ["éa", "éa", "éa", "ÉA ", "ea", "", None]
 
 
+def test_keys_can_follow_the_stored_spelling_and_ignore_accents(spark):
+    staging = frame(spark, STAGING, [booking(1, cust_code="éa"), booking(2, cust_code="ea")])
+    stored = star_of(spark, {CUSTOMERS: [{"cust_code": "EA"}]})
+
+    def codes(**options):
+        return tuples(canonicalize_keys(staging, **options).orderBy("src_seq").select("cust_code"))
+
+    assert codes(stored=stored) == [("éa",), ("EA",)]
+    assert codes(ignore_accents=True) == [("éa",), ("éa",)]
+    assert codes(stored=stored, ignore_accents=True) == [("EA",), ("EA",)]
+
+
 def test_departments_take_their_commonest_tidy_spelling(spark):
     typed = ["TOOL ROOM", "Tool Room", "Tool Room", " Tool\xa0 Room", "", None]
     respelled = "department_name:respelled"
