@@ -133,7 +133,8 @@ def _sample_cuts(keys: DataFrame) -> list[str]:
     ascending = sample.select(F.sort_array(F.collect_list("key")).alias("keys"))
     step = F.ceil(F.size("keys") / ranges)
     cuts = F.filter("keys", lambda _, index: (index > 0) & (index % step == 0))
-    return ascending.select(F.transform(cuts, lambda key: F.to_json(key))).first()[0]
+    as_json = ascending.select(F.transform(cuts, lambda key: F.to_json(key))).first()[0]
+    return list(dict.fromkeys(as_json))
 
 
 def _array_literal(json_values: Sequence[str | int], element: T.DataType) -> Column:

@@ -34,9 +34,13 @@ def _cards() -> dict[str, Column | str]:
     }
 
 
-def quantity_cards(records: DataFrame) -> DataFrame:
-    """One row: the number of records and their manufactured, processed, rejected and lost units."""
-    return records.agg(*m.sums(**_cards())).fillna({"records": 0})
+def quantity_cards(records: DataFrame, wastage: Column | None = None) -> DataFrame:
+    """One row: the number of records and their manufactured, processed, rejected and lost units.
+
+    A plant that measures its losses in another way passes that as ``wastage``.
+    """
+    cards = _cards() if wastage is None else _cards() | {"total_wastage": wastage}
+    return records.agg(*m.sums(**cards)).fillna({"records": 0})
 
 
 def slice_star(
@@ -92,7 +96,8 @@ def production_comparison(records: DataFrame, by: Sequence[str] = COMPARED_COLUM
     """Output and its share of the plant's for each value of each of the ``by`` columns."""
     plant_output = records.select(F.sum("produced_qty")).scalar()
     return (
-        records.unpivot("produced_qty", list(by), "compared_by", "group_value")
+        records.withColumns({column: F.col(column).cast("string") for column in by})
+        .unpivot("produced_qty", list(by), "compared_by", "group_value")
         .groupBy("compared_by", "group_value")
         .agg(F.sum("produced_qty").alias("total_produced"))
         .withColumn("share_percent", m.percent("total_produced", plant_output))

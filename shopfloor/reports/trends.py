@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from shopfloor.functions import measures as m
 from shopfloor.functions.dates import month_start, quarter_number, quarter_start
 
+GRAINS = ("day", "week", "month", "quarter", "year")
+
 
 def manufactured_vs_rejected(
     records: DataFrame, grains: Sequence[str] = ("day", "month")
 ) -> DataFrame:
     """Manufactured, processed and rejected units per day, week, month, quarter or year."""
+    if unknown := sorted(set(grains) - set(GRAINS)):
+        raise ValueError(f"unknown grains {unknown}; choose from {GRAINS}")
     amounts = {
         "total_manufactured": "today_manufactured_qty",
         "total_processed": "processed_qty",

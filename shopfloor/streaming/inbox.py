@@ -28,7 +28,7 @@ def backfill(rows: DataFrame, inbox: str, resume: Callable[[], None], increments
     """Deliver all of a stored table to an inbox in increments, and ``resume`` the job after each.
 
     Rows are dealt to the increments by a hash of their first column, so they arrive in no
-    particular order. Called again, a backfill carries on where it stopped.
+    particular order. Once they are dealt, a backfill that is called again carries on where it was.
     """
     spark, waiting = rows.sparkSession, f"{inbox}-waiting"
     if not files.names_in(spark, waiting, "_SUCCESS"):

@@ -33,7 +33,9 @@ def _upsert(dimension: Dimension, stored: DataFrame, mentions: DataFrame) -> Dat
     key, types = dimension.key, dimension.types
     attributes = [F.col(name).cast(types[name]).alias(name) for name in dimension.attributes]
     version = F.struct("src_seq", F.struct(*attributes).alias("attributes"))
-    latest = mentions.groupBy(key).agg(F.max_by(version, "src_seq").alias("new"))
+    # Picking text by a maximum makes Spark sort, so repeats are first collapsed by hashing.
+    variants = mentions.groupBy(*dimension.columns).agg(F.max("src_seq").alias("src_seq"))
+    latest = variants.groupBy(key).agg(F.max_by(version, "src_seq").alias("new"))
 
     old, new, kept = F.col("old"), F.col("new"), F.col("kept")
     stays = new.isNull() | (old["src_seq"] > new["src_seq"])

@@ -23,6 +23,7 @@ from shopfloor.star import Star
 from shopfloor.statements import statement
 
 INPUT_TABLES = (*STAR_TABLES, STAGING, EXPORT_LINES, ITEM_CATEGORIES)
+SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int"}
 
 
 def booking(src_seq, **values):
@@ -107,7 +108,8 @@ def run_sql(folder, sql):
 
 def assert_matches_statement(result, name, folder):
     expected = run_sql(folder, statement(name))
-    assert result.columns == [column[0] for column in expected.description]
+    types = [(column, str(kind).lower()) for column, kind, *_ in expected.description]
+    assert result.dtypes == [(column, SPARK_TYPE_NAMES.get(kind, kind)) for column, kind in types]
     assert_same_rows(result, expected.fetchall())
 
 

@@ -9,7 +9,7 @@ from shopfloor.cli import JOBS
 from shopfloor.operators.joins import join_back
 from shopfloor.quality import checks, cleaning
 from shopfloor.reports import dashboard, queries, views
-from shopfloor.schema import ITEM_CATEGORIES, STAGING
+from shopfloor.schema import CODES, ITEM_CATEGORIES, STAGING
 from shopfloor.sources.scratch import materialize
 from shopfloor.sources.tables import read_table
 from shopfloor.star import Star
@@ -21,6 +21,7 @@ REPORTS = [name for name, job in JOBS.items() if job.__module__ == queries.__nam
 AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1,
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1,
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1,
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -28,10 +29,15 @@ AS_IF_HUGE = {
 
 
 @pytest.fixture(scope="module")
-def skewed(spark, awkward_dir):
-    """A star with a hot key in every code column, whose fact is read by several tasks."""
-    star = Star.from_folder(spark, awkward_dir)
-    return star.with_records(materialize(star.records.repartition(4)))
+def skewed(spark, sample_dir):
+    """A star in which each key column has its own hot third, which no aggregation collapses."""
+    star = Star.from_folder(spark, sample_dir)
+    example = star.records.dropna().first()
+    hot = {
+        code: F.when(F.rand(seed) < 1 / 3, example[code]).otherwise(F.col(code))
+        for seed, code in enumerate([*CODES, "doc_num"])
+    }
+    return star.with_records(materialize(star.records.withColumns(hot).repartition(4)))
 
 
 @pytest.mark.parametrize("name", REPORTS)

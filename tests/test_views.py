@@ -4,6 +4,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopfloor.reports import dashboard, rejections, trends, views
 from shopfloor.schema import (
@@ -193,3 +194,31 @@ def test_the_watchlist_can_watch_machines(star):
             ("M1", date(2024, 4, 1), 137, 30, Decimal("17.96")),
         ],
     )
+
+
+def test_every_view_accounts_for_the_same_output(star):
+    output_columns = {
+        views.dashboard_records: "produced_qty",
+        views.quality_metrics: "total_produced",
+        views.production_summary: "daily_production",
+        views.machine_utilization: "total_units_produced",
+        views.daily_department_summary: "daily_production",
+        views.customer_summary: "total_production",
+        views.daily_production_summary: "total_produced",
+    }
+    for view, column in output_columns.items():
+        assert view(star).agg(F.sum(column)).first()[0] == 508, view.__name__
+
+
+def test_dashboard_figures_take_other_definitions(star):
+    assert dashboard.quantity_cards(star.records, F.col("rejected_qty")).first().total_wastage == 67
+    by_kind = dashboard.production_comparison(star.records, ["repeat_order", "designer"])
+    assert_same_rows(by_kind.drop("compared_by"), [("false", 508, 100.0), (None, 508, 100.0)])
+    funnel = dashboard.production_funnel(star.records, {"lot": "total_qty", "good": "produced_qty"})
+    assert_same_rows(funnel, [(1, "lot", 566, 100.0), (2, "good", 508, 50_800 / 566)])
+
+    years = trends.manufactured_vs_rejected(star.records, ["year"])
+    rejected = years.select("period_start", "total_rejected")
+    assert_same_rows(rejected, [(date(2024, 1, 1), 65), (date(2025, 1, 1), 2)])
+    with pytest.raises(ValueError, match="fortnight"):
+        trends.manufactured_vs_rejected(star.records, ["fortnight"])

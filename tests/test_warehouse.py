@@ -1,5 +1,6 @@
 """Loads are all-or-nothing and repeatable, and what they store can be found and published."""
 
+import shutil
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -238,6 +239,14 @@ def test_an_upsert_checks_rows_by_its_own_dimension_alone(spark, tmp_path):
     assert tuples(quarantine.select("src_seq", "reasons")) == [(60, "cust_name:missing_name")]
 
 
+@pytest.mark.parametrize("upsert", [upserts.upsert_customers, upserts.upsert_departments])
+def test_an_upsert_of_the_same_rows_into_its_own_result_changes_nothing(spark, tmp_path, upsert):
+    folder = write_folder(tmp_path / "in", {STAGING: JANUARY + FEBRUARY})
+    once = tuples(upsert(spark, folder, str(tmp_path / "once")).drop("outcome"))
+    shutil.copy(f"{folder}/raw_production.parquet", tmp_path / "once")
+    assert_same_rows(upsert(spark, str(tmp_path / "once")), [(*row, "unchanged") for row in once])
+
+
 def test_quarantine_splits_staging_into_two_tables_of_whole_rows(spark, awkward_dir, tmp_path):
     staging.quarantine_staging(spark, awkward_dir, str(tmp_path / "split"))
     accepted, quarantined = (
