@@ -16,7 +16,7 @@ from shopfloor.operators.ordered import number_rows
 from shopfloor.reports.views import PUBLISHED_VIEWS
 from shopfloor.schema import STAR_TABLES, Table
 from shopfloor.sources.scratch import new_folder
-from shopfloor.sources.tables import save
+from shopfloor.sources.tables import save, table_path
 from shopfloor.warehouse import catalog, extract, records
 from shopfloor.warehouse.tables import open_star
 
@@ -63,7 +63,7 @@ def assign_surrogate_ids(
 
     def write_numbered(table: Table) -> DataFrame:
         key = table.columns[0]
-        written = save(number_rows(star[table], [key], "id"), f"{folder}/{table.name}.parquet")
+        written = save(number_rows(star[table], [key], "id"), table_path(folder, table))
         natural_key = F.col(key).cast("string").alias("natural_key")
         return written.select(F.lit(table.name).alias("table_name"), natural_key, "id")
 

@@ -24,7 +24,7 @@ from shopfloor.schema import (
     Dimension,
 )
 from shopfloor.sources.scratch import new_folder
-from shopfloor.sources.tables import read_table, save
+from shopfloor.sources.tables import read_table, save, table_path
 from shopfloor.warehouse.dimensions import merge_dimension
 
 
@@ -71,7 +71,7 @@ def _upsert(
     written, _ = run_together(
         spark,
         [
-            partial(save, merged.drop("src_seq"), f"{target}/{dimension.name}.parquet"),
+            partial(save, merged.drop("src_seq"), table_path(target, dimension)),
             partial(save, checked.where(~sound), f"{target}/{dimension.name}_quarantine.parquet"),
         ],
     )

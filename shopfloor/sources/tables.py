@@ -9,9 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from shopfloor.schema import Table
 
 
+def table_path(folder: str, table: Table) -> str:
+    """Where a data folder keeps a table, as one file or as a directory of them."""
+    return f"{folder}/{table.name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read ``folder/NAME.parquet``, which may be one file or a directory of them."""
-    return spark.read.schema(table.schema).parquet(f"{folder}/{table.name}.parquet")
+    """Read one table of a data folder."""
+    return spark.read.schema(table.schema).parquet(table_path(folder, table))
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:

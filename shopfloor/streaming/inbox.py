@@ -2,45 +2,63 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shopfloor.schema import Table
 from shopfloor.sources import files
 from shopfloor.sources.scratch import SHORT_LIVED
 
+LiveJob = Callable[[DataFrame], DataStreamWriter]
 
-def read_inbox(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
-    """The stream of the table's rows that arrive anywhere under the folder."""
-    return spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(inbox)
+BACKFILL_INCREMENTS = 3
 
+# By default Spark ignores a file that is a week older than the newest one it has seen.
+_EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
-def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Resume a job from its checkpoint, process all that has arrived, and stop."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
 
+@dataclass(frozen=True)
+class Inbox:
+    """A folder that holds, and goes on receiving, Parquet files of one table."""
 
-def backfill(rows: DataFrame, inbox: str, resume: Callable[[], None], increments: int = 3) -> None:
-    """Deliver all of a stored table to an inbox in increments, and ``resume`` the job after each.
+    spark: SparkSession
+    folder: str
+    table: Table
 
-    Rows are dealt to the increments by a hash of their first column, so they arrive in no
-    particular order. Once they are dealt, a backfill that is called again carries on where it was.
-    """
-    spark, waiting = rows.sparkSession, f"{inbox}-waiting"
-    if not files.names_in(spark, waiting, "_SUCCESS"):
-        increment = F.pmod(F.xxhash64(rows.columns[0]), F.lit(increments))
-        dealt = rows.withColumn("increment", increment)
-        dealt.write.options(**SHORT_LIVED).partitionBy("increment").parquet(waiting)
-    # An empty file makes a job publish its figures even for a table without rows.
-    rows.limit(0).write.mode("ignore").parquet(inbox)
+    @classmethod
+    def filled_with(cls, rows: DataFrame, folder: str, table: Table) -> Inbox:
+        """An inbox with the rows in several files. If it has been filled before, it is reused."""
+        spark = rows.sparkSession
+        if not files.names_in(spark, folder, "_SUCCESS"):
+            rows_per_file = math.ceil(rows.count() / BACKFILL_INCREMENTS)
+            rows.write.options(**SHORT_LIVED, maxRecordsPerFile=rows_per_file).parquet(folder)
+        return cls(spark, folder, table)
 
-    undelivered = files.names_in(spark, waiting, "increment=*")
-    for name in undelivered:
-        files.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
-        resume()
-    if not undelivered:
-        resume()
+    def file_names(self) -> list[str]:
+        """The Parquet files that lie directly in the folder."""
+        return files.names_in(self.spark, self.folder, "*.parquet")
+
+    def stream(self, **options: str | int) -> DataFrame:
+        """The arriving rows, read with the table's declared schema and any file source options."""
+        reader = self.spark.readStream.schema(self.table.schema)
+        return reader.options(**_EVERY_FILE, **options).parquet(self.folder)
+
+    def catch_up(self, job: LiveJob, checkpoint: str, **options: str | int) -> None:
+        """Resume the job from its checkpoint, process all that has arrived since, and stop."""
+        writer = job(self.stream(**options)).option("checkpointLocation", checkpoint)
+        writer.trigger(availableNow=True).start().awaitTermination()
+
+    def backfill(self, job: LiveJob, checkpoint: str) -> None:
+        """Work through a full inbox in several increments, so that a failure loses only one.
+
+        The job first runs on a single file and stops, which shows a wrong setup cheaply. It then
+        resumes from its checkpoint for all the other files.
+        """
+        first, *others = self.file_names()
+        self.catch_up(job, checkpoint, pathGlobFilter=first)
+        files_per_increment = max(1, math.ceil(len(others) / (BACKFILL_INCREMENTS - 1)))
+        self.catch_up(job, checkpoint, maxFilesPerTrigger=files_per_increment)

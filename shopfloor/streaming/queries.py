@@ -2,22 +2,20 @@
 
 With an ``inbox``, a job takes the files that have arrived there since its last run on the same
 ``target``. Without one, the data folder's whole table is sent through it in increments, with a stop
-and a restart after each. The target defaults to a new folder in ``spark.checkpoint.dir``.
+and a restart on the way. The target defaults to a new folder in ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from shopfloor.schema import RECORDS, STAGING, Table
 from shopfloor.sources.scratch import new_folder
-from shopfloor.sources.tables import read_table
+from shopfloor.sources.tables import read_table, table_path
 from shopfloor.streaming import jobs
-from shopfloor.streaming.inbox import backfill, catch_up, read_inbox
+from shopfloor.streaming.inbox import BACKFILL_INCREMENTS, Inbox, LiveJob
 from shopfloor.streaming.sinks import Board
 from shopfloor.warehouse.accounts import customer_totals
 from shopfloor.warehouse.rollups import DailySummary, MachineRuns, TopSources
@@ -95,21 +93,22 @@ def stream_drop_resends(
 
 
 def _run(
-    spark: SparkSession,
-    job: Callable[[DataFrame], DataStreamWriter],
-    table: Table,
-    data_dir: str,
-    target: str,
-    inbox: str | None,
+    spark: SparkSession, job: LiveJob, table: Table, data_dir: str, target: str, inbox: str | None
 ) -> None:
-    folder = inbox or f"{target}/inbox"
+    checkpoint = f"{target}/checkpoint"
+    if inbox is None:
+        _table_as_inbox(spark, table, data_dir, target).backfill(job, checkpoint)
+    else:
+        Inbox(spark, inbox, table).catch_up(job, checkpoint)
 
-    def resume() -> None:
-        catch_up(job(read_inbox(spark, folder, table)), f"{target}/checkpoint")
 
-    if inbox is not None:
-        resume()
-    elif table is RECORDS:
-        backfill(open_star(spark, data_dir).records, folder, resume)
+def _table_as_inbox(spark: SparkSession, table: Table, data_dir: str, target: str) -> Inbox:
+    """A table of many files is streamed where it lies. Any other is first split into files."""
+    in_place = Inbox(spark, table_path(data_dir, table), table)
+    if len(in_place.file_names()) >= BACKFILL_INCREMENTS:
+        return in_place
+    if table is RECORDS:
+        rows = open_star(spark, data_dir).records
     else:
-        backfill(read_table(spark, data_dir, table), folder, resume)
+        rows = read_table(spark, data_dir, table)
+    return Inbox.filled_with(rows, f"{target}/inbox", table)

@@ -1,5 +1,6 @@
 """Live jobs are right after every increment, and after an increment that is run twice."""
 
+import os
 from datetime import date
 
 import pytest
@@ -97,3 +98,14 @@ def test_each_critical_record_raises_one_alert(arrive):
 def test_a_backfill_that_is_run_again_adds_nothing(spark, awkward_dir, tmp_path):
     first = tuples(queries.stream_critical_alerts(spark, awkward_dir, str(tmp_path)))
     assert_same_rows(queries.stream_critical_alerts(spark, awkward_dir, str(tmp_path)), first)
+
+
+def test_a_table_of_many_files_is_streamed_in_place_however_old_they_are(spark, tmp_path):
+    table, target = tmp_path / "production_records.parquet", tmp_path / "target"
+    frame(spark, RECORDS, map(record, range(50))).repartition(5).write.parquet(str(table))
+    os.utime(max(table.glob("*.parquet")), (0, 0))
+
+    figures = queries.stream_plant_kpis(spark, str(tmp_path), str(target))
+    assert figures.first().total_orders == 50
+    assert len(Store(spark, str(target)).finished_loads()) == 3
+    assert not (target / "inbox").exists()
