@@ -8,6 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_SALT = 1_000
+MAX_SALTS = 10_000
+# This bounds the broadcast. Any group beyond the largest thousand has under 0.1% of the rows.
+MAX_SALTED_GROUPS = 1_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same columns."""
@@ -26,3 +31,19 @@ def join_back(
     theirs = {key: f"_their_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(their)) for key, their in theirs.items()]
     return rows.join(totals.withColumnsRenamed(theirs), same_group, how).drop(*theirs.values())
+
+
+def salted_join(
+    rows: DataFrame, groups: DataFrame, key: str, size: str, row_id: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows to their group's one row in ``groups``, spreading each group by its ``size``.
+
+    Adaptive execution goes by compressed bytes, so it can overlook a group of nearly equal rows.
+    Here such a group's rows are dealt out by ``row_id``, and its own row is repeated to meet them.
+    """
+    salts = F.least(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(MAX_SALTS))
+    largest = groups.where(salts > 1).orderBy(F.desc(size), key).limit(MAX_SALTED_GROUPS)
+    dealt = rows.join(F.broadcast(largest.select(key, salts.alias("_salts"))), key, "left")
+    dealt = dealt.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.coalesce("_salts", F.lit(1))))
+    repeated = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(repeated, [key, "_salt"], how).drop("_salt", "_salts")

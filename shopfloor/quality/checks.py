@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions.text import is_filled
-from shopfloor.operators.joins import join_back, union_all
+from shopfloor.operators.joins import salted_join, union_all
 from shopfloor.schema import (
     BOOKINGS,
     CODED_DIMENSIONS,
@@ -103,12 +103,11 @@ def double_loads(records: DataFrame) -> DataFrame:
     millions of times is still spread over many tasks.
     """
     hashed = records.withColumn("hash", F.xxhash64(*RECORD_FIELDS))
+    shared_hashes = materialize(repeated_keys(hashed, "hash"))
+    sharing_one = salted_join(hashed, shared_hashes, "hash", "row_count", "record_id", "left_semi")
     booking = F.to_json(F.struct(*RECORD_FIELDS)).alias("booking")
-    suspects = materialize(
-        hashed.join(materialize(repeated_keys(hashed, "hash")), "hash", "left_semi").select(
-            "record_id", "created_at", booking
-        )
-    )
+    suspects = materialize(sharing_one.select("record_id", "created_at", booking))
+
     groups = suspects.groupBy("booking").agg(
         F.min("record_id").alias("original_id"),
         F.min_by("created_at", "record_id").alias("first_loaded_at"),
@@ -116,7 +115,7 @@ def double_loads(records: DataFrame) -> DataFrame:
     )
     same_load = F.col("created_at") == F.col("first_loaded_at")
     return (
-        join_back(suspects, groups, ["booking"])
+        salted_join(suspects, materialize(groups), "booking", "copies", "record_id")
         .where(F.col("record_id") != F.col("original_id"))
         .select("record_id", "original_id", "copies", same_load.alias("same_load"))
     )
@@ -129,11 +128,9 @@ def profile(rows: DataFrame, table: Table = BOOKINGS) -> DataFrame:
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
-    def cells(source: DataFrame) -> DataFrame:
-        return source.unpivot([], table.columns, "column_name", "value")
-
     as_text = rows.select(*(F.col(column).cast(TEXT) for column in table.columns))
-    frequencies = cells(as_text).groupBy("column_name", "value").count()
+    cells = as_text.unpivot([], table.columns, "column_name", "value")
+    frequencies = cells.groupBy("column_name", "value").count()
     # A count of no nulls for each column keeps it in the profile of an empty table.
     no_nulls = rows.sparkSession.range(1).select(
         F.explode(F.lit(table.columns)), F.lit(None).cast(TEXT), F.lit(0)

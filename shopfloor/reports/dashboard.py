@@ -71,25 +71,27 @@ def slicer_cube(records: DataFrame, item_categories: DataFrame) -> DataFrame:
     An item may have several categories, so totals over all categories can't be added up from the
     single ones. They are taken before the categories are joined on.
     """
-    periods = [quarter_start(), "department_name"]
+    cards = _cards()
+    add_up = [F.sum(card).alias(card) for card in cards]
+    fixed, optional = ["by_category", "category"], ["quarter_start", "department_name"]
+    by_item = records.groupBy("item_code", quarter_start(), "department_name").agg(*m.sums(**cards))
     listed = item_categories.where(is_filled("category")).distinct()
-    by_category = records.join(listed, "item_code", "left").groupBy("category", *periods)
-    overall = records.groupBy(F.lit(None).cast("string").alias("category"), *periods)
-    finest = (
-        by_category.agg(*m.sums(**_cards()))
-        .withColumn("by_category", F.lit(True))
-        .unionByName(overall.agg(*m.sums(**_cards())).withColumn("by_category", F.lit(False)))
-    )
-    fixed = ["by_category", "category"]
-    optional = ["quarter_start", "department_name"]
+    categorised = by_item.join(listed, "item_code", "left").withColumn("by_category", F.lit(True))
+    overall = by_item.withColumn("by_category", F.lit(False))
+
     subsets = [fixed + subset for subset in ([], optional[:1], optional[1:], optional)]
-    cube = finest.groupingSets(subsets, *fixed, *optional).agg(
-        (F.grouping("quarter_start") == 0).alias("by_quarter"),
-        (F.grouping("department_name") == 0).alias("by_department"),
-        *(F.sum(card).alias(card) for card in _cards()),
+    return (
+        categorised.unionByName(overall, allowMissingColumns=True)
+        .groupBy(*fixed, *optional)
+        .agg(*add_up)
+        .groupingSets(subsets, *fixed, *optional)
+        .agg(
+            (F.grouping("quarter_start") == 0).alias("by_quarter"),
+            (F.grouping("department_name") == 0).alias("by_department"),
+            *add_up,
+        )
+        .select("by_category", "by_quarter", "by_department", "category", *optional, *cards)
     )
-    flags = ["by_category", "by_quarter", "by_department"]
-    return cube.select(*flags, "category", *optional, *_cards())
 
 
 def production_comparison(records: DataFrame, by: Sequence[str] = COMPARED_COLUMNS) -> DataFrame:

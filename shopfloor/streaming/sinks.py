@@ -35,7 +35,7 @@ class Board(Store):
     def publish(self, figures: DataFrame) -> None:
         """Replace what the board shows."""
         load_id = self.new_load_id()
-        figures.write.parquet(self.folder(_FIGURES, load_id))
+        self.write(_FIGURES, load_id, figures)
         self.finish(load_id)
 
     def figures(self) -> DataFrame:

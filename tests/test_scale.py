@@ -1,6 +1,7 @@
 """The plans keep the properties that let them run on very large, skewed tables."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,11 +10,11 @@ from shopfloor.cli import JOBS
 from shopfloor.operators.joins import join_back
 from shopfloor.quality import checks, cleaning
 from shopfloor.reports import dashboard, queries, views
-from shopfloor.schema import CODES, ITEM_CATEGORIES, STAGING
+from shopfloor.schema import CODES, ITEM_CATEGORIES, RECORDS, STAGING
 from shopfloor.sources.scratch import materialize
 from shopfloor.sources.tables import read_table
 from shopfloor.star import Star
-from tests.support import assert_same_rows, executed_plan, settings, tuples
+from tests.support import assert_same_rows, executed_plan, frame, record, settings, tuples
 
 REPORTS = [name for name, job in JOBS.items() if job.__module__ == queries.__name__]
 
@@ -72,6 +73,14 @@ def test_a_hot_group_is_split_when_its_totals_are_joined_back(spark, skewed):
         assert "skew=true" in executed_plan(join_back(skewed.records, totals, ["doc_num"]))
 
 
+def test_copies_of_one_booking_are_spread_even_without_adaptive_execution(spark):
+    copies = frame(spark, RECORDS, map(record, range(40_000)))
+    with settings(spark, AS_IF_HUGE | {"spark.sql.adaptive.enabled": "false"}):
+        found = tuples(checks.double_loads(copies).withColumn("task", F.spark_partition_id()))
+    assert sorted(row[:3] for row in found) == [(n, 0, 40_000) for n in range(1, 40_000)]
+    assert max(Counter(row[-1] for row in found).values()) < 40_000 / 3
+
+
 def test_repairs_shuffle_whole_rows_only_by_their_unique_number(spark, awkward_dir):
     with settings(spark, AS_IF_HUGE):
         plan = executed_plan(cleaning.canonicalize_keys(read_table(spark, awkward_dir, STAGING)))
