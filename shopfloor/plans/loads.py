@@ -31,9 +31,7 @@ def staging_to_dashboard(
     return spark.table("dashboard_records")
 
 
-def refresh_star(
-    spark: SparkSession, data_dir: str, target: str | None = None, database: str | None = None
-) -> DataFrame:
+def refresh_star(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load staging into the existing star, and report what changed in each table.
 
     A new target starts as a copy of the star in ``data_dir``, which is never written to.
@@ -42,17 +40,11 @@ def refresh_star(
     loading.adopt_star(warehouse, open_star(spark, data_dir))
     before = warehouse.star()
     loading.load_staging(warehouse, read_table(spark, data_dir, STAGING))
-    if database is not None:
-        catalog.register_tables(warehouse, database)
     return accounts.star_changes(before, warehouse.star())
 
 
 def refresh_from_exports(
-    spark: SparkSession,
-    data_dir: str,
-    target: str | None = None,
-    database: str | None = None,
-    exports: str | None = None,
+    spark: SparkSession, data_dir: str, target: str | None = None, exports: str | None = None
 ) -> DataFrame:
     """Load new CSV exports into the existing star, and return the refreshed department report.
 
@@ -65,8 +57,6 @@ def refresh_from_exports(
     else:
         lines = read_export_files(spark, exports, after=warehouse.highest("last_src_seq"))
     loading.load_exports(warehouse, lines)
-    if database is not None:
-        catalog.register_tables(warehouse, database)
     return department_performance(warehouse.star())
 
 
@@ -139,7 +129,7 @@ def _build(
 ) -> Warehouse:
     warehouse = _warehouse(spark, target)
     loading.load_staging(warehouse, read_table(spark, data_dir, STAGING))
-    catalog.publish_views(catalog.live_star(spark, catalog.register_tables(warehouse, database)))
+    catalog.publish_warehouse(warehouse, database)
     return warehouse
 
 

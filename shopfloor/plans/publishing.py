@@ -18,7 +18,7 @@ from shopfloor.schema import STAR_TABLES, Table
 from shopfloor.sources.scratch import new_folder
 from shopfloor.sources.tables import save, table_path
 from shopfloor.warehouse import catalog, extract, records
-from shopfloor.warehouse.tables import open_star
+from shopfloor.warehouse.tables import Warehouse, open_star
 
 # The lookups that are answered unless others are asked for, as arguments of ``find_records``.
 STANDING_LOOKUPS = {
@@ -33,9 +33,17 @@ STANDING_LOOKUPS = {
 }
 
 
-def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the eleven reporting views in the session, and count each one's rows by SQL."""
-    catalog.publish_views(open_star(spark, data_dir))
+def publish_views(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Publish the eleven reporting views in the session, and count each one's rows by SQL.
+
+    Over a warehouse they follow each load. Over a plain folder, ``catalog.refresh_views`` shows
+    them files that were added since.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.finished_loads():
+        catalog.publish_warehouse(warehouse, database)
+    else:
+        catalog.publish_views(open_star(spark, data_dir))
     counts = (
         f"SELECT '{name}' AS view_name, count(*) AS row_count FROM {name}"
         for name in PUBLISHED_VIEWS

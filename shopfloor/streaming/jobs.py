@@ -18,23 +18,14 @@ from shopfloor.reports.views import KPI_DISTINCT_COUNTS, KPI_MEANS, KPI_SUMS, wi
 from shopfloor.schema import BOOKINGS, EMPLOYEES, ITEMS, MONEY_TOTAL
 from shopfloor.star import Star
 from shopfloor.streaming.sinks import Board, to_board, to_deliveries, to_table
-from shopfloor.warehouse.catalog import register_tables
 from shopfloor.warehouse.loading import delivered_records, load_staging, with_delivery
 from shopfloor.warehouse.rollups import Rollup
 from shopfloor.warehouse.tables import Warehouse
 
 
-def ingest(
-    staging: DataFrame, warehouse: Warehouse, database: str | None = None
-) -> DataStreamWriter:
-    """Load each increment into the star. Views over ``database``, if one is named, keep up."""
-
-    def load(increment: DataFrame, delivery: str) -> None:
-        load_staging(warehouse, increment, delivery=delivery)
-        if database is not None:
-            register_tables(warehouse, database)
-
-    return to_deliveries(staging, load)
+def ingest(staging: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Load each increment into the star, with all the steps and guarantees of a batch load."""
+    return to_deliveries(staging, lambda rows, name: load_staging(warehouse, rows, delivery=name))
 
 
 def merge_staging(staging: DataFrame, rollup: Rollup) -> DataStreamWriter:

@@ -18,6 +18,7 @@ from shopfloor.streaming import jobs
 from shopfloor.streaming.inbox import BACKFILL_INCREMENTS, Inbox, LiveJob
 from shopfloor.streaming.sinks import Board
 from shopfloor.warehouse.accounts import customer_totals
+from shopfloor.warehouse.catalog import publish_warehouse
 from shopfloor.warehouse.rollups import DailySummary, MachineRuns, TopSources
 from shopfloor.warehouse.tables import Warehouse, open_star
 
@@ -29,10 +30,10 @@ def stream_ingest(
     inbox: str | None = None,
     database: str | None = None,
 ) -> DataFrame:
-    """Keep a star current from arriving staging rows, and total the written star by customer."""
+    """Keep a star and its views current from arriving staging rows, and total it by customer."""
     warehouse = Warehouse(spark, target or new_folder(spark, "warehouse"))
-    job = partial(jobs.ingest, warehouse=warehouse, database=database)
-    _run(spark, job, STAGING, data_dir, warehouse.root, inbox)
+    publish_warehouse(warehouse, database)
+    _run(spark, partial(jobs.ingest, warehouse=warehouse), STAGING, data_dir, warehouse.root, inbox)
     return customer_totals(warehouse.star())
 
 

@@ -19,6 +19,9 @@ from shopfloor.warehouse.tables import FACT, STORED, Warehouse
 # up partitions anew for each query, so views follow it without being published again.
 _CURRENT = "version = 'current'"
 
+# The folder in which a warehouse notes the names of its databases.
+_DATABASES = "_databases"
+
 
 def publish_views(star: Star) -> None:
     """Publish the reporting views in the session, replacing earlier ones of the same names.
@@ -35,32 +38,51 @@ def refresh_views(spark: SparkSession) -> None:
         spark.catalog.refreshTable(name)
 
 
-def register_tables(warehouse: Warehouse, database: str | None = None) -> str:
-    """Create or update the warehouse's database, so that its tables show all finished loads.
+def publish_warehouse(warehouse: Warehouse, database: str | None = None) -> Star:
+    """Give the warehouse a database of seven tables, and publish the views over them.
 
-    The tables are external, so dropping one deletes nothing. Returns the database's name, which by
-    default is derived from the warehouse's path.
+    Tables, views and the returned star all follow later loads. The tables are external, so dropping
+    one deletes nothing. By default the database's name is derived from the warehouse's path.
     """
     spark = warehouse.spark
     database = database or f"shopfloor_{hashlib.sha256(warehouse.root.encode()).hexdigest()[:12]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(warehouse.root)}")
-    location = files.qualified(spark, unquote(spark.catalog.getDatabase(database).locationUri))
-    if location != warehouse.root:
-        raise ValueError(f"database {database} belongs to {location}, not to {warehouse.root}")
-    for dimension in DIMENSIONS:
-        _register_dimension(warehouse, database, dimension)
-    _register_fact(warehouse, database)
-    return database
-
-
-def live_star(spark: SparkSession, database: str) -> Star:
-    """The star in a warehouse's database. Each query on it sees the loads registered by then."""
+    if not _belongs_to(warehouse, database):
+        raise ValueError(f"database {database} belongs to another folder than {warehouse.root}")
+    if database not in _databases_of(warehouse):
+        files.create_marker(spark, f"{warehouse.root}/{_DATABASES}/{database}")
+    _register_tables(warehouse, database)
 
     def open_table(table: Table) -> DataFrame:
         rows = spark.table(f"{database}.{table.name}")
         return (rows if table is RECORDS else rows.where(_CURRENT)).select(table.columns)
 
-    return Star(open_table)
+    star = Star(open_table)
+    publish_views(star)
+    return star
+
+
+def update_databases(warehouse: Warehouse) -> None:
+    """Show all finished loads in the databases that the warehouse was published to."""
+    for database in _databases_of(warehouse):
+        if warehouse.spark.catalog.databaseExists(database) and _belongs_to(warehouse, database):
+            _register_tables(warehouse, database)
+
+
+def _databases_of(warehouse: Warehouse) -> list[str]:
+    return files.names_in(warehouse.spark, f"{warehouse.root}/{_DATABASES}")
+
+
+def _belongs_to(warehouse: Warehouse, database: str) -> bool:
+    location = unquote(warehouse.spark.catalog.getDatabase(database).locationUri)
+    return files.qualified(warehouse.spark, location) == warehouse.root
+
+
+def _register_tables(warehouse: Warehouse, database: str) -> None:
+    """Dimensions come first, so that no query meets a record before its members."""
+    for dimension in DIMENSIONS:
+        _register_dimension(warehouse, database, dimension)
+    _register_fact(warehouse, database)
 
 
 def _register_dimension(warehouse: Warehouse, database: str, dimension: Dimension) -> None:

@@ -20,6 +20,7 @@ from shopfloor.schema import DIMENSIONS, RECORDS, STAR_TABLES, Dimension, Table
 from shopfloor.sources.exports import parse_lines
 from shopfloor.sources.scratch import materialize, temporary_table
 from shopfloor.star import Star
+from shopfloor.warehouse.catalog import update_databases
 from shopfloor.warehouse.dimensions import merge_dimension
 from shopfloor.warehouse.records import to_records, with_ids, write_by_month
 from shopfloor.warehouse.tables import (
@@ -103,11 +104,13 @@ def start_load(warehouse: Warehouse, classified: DataFrame, strict: bool = False
     """Begin to load the classified rows whose ``delivery`` the ledger doesn't list as loaded.
 
     They are validated once into a temporary table, so that each step reads only its own columns.
+    At the end of the block, published tables catch up with all finished loads.
     """
     load_id = warehouse.new_load_id()
     loaded = warehouse.read(LEDGER).where(F.col("status") == LOADED)
     with temporary_table(classified.join(loaded, "delivery", "left_anti"), "outcome") as checked:
         yield Load(warehouse, load_id, checked, strict)
+    update_databases(warehouse)
 
 
 class Load:

@@ -95,7 +95,7 @@ def test_a_load_that_fails_after_writing_everything_leaves_no_trace(warehouse, m
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(warehouse, "finish", lose_the_connection)
         load(warehouse, JANUARY)
-    registered = catalog.live_star(warehouse.spark, catalog.register_tables(warehouse))
+    registered = catalog.publish_warehouse(warehouse)
     for star in (warehouse.star(), registered):
         assert (star.records.count(), star[CUSTOMERS].count()) == (2, 1)
 
@@ -153,21 +153,28 @@ def test_views_published_once_follow_later_loads(spark, warehouse):
     def names():
         return spark.sql("SELECT record_id, cust_name FROM dashboard_records")
 
-    catalog.publish_views(catalog.live_star(spark, catalog.register_tables(warehouse, "followed")))
+    catalog.publish_warehouse(warehouse, "followed")
     assert names().isEmpty()
     load(warehouse, JANUARY)
-    catalog.register_tables(warehouse, "followed")
     assert_same_rows(names(), [(1, "Alder"), (2, "Birch")])
     load(warehouse, FEBRUARY)
-    catalog.register_tables(warehouse, "followed")
     assert_same_rows(names(), [(1, "Aspen"), (2, "Birch"), (3, None), (4, "Aspen")])
     elsewhere = Star.from_catalog(spark.newSession(), "followed")
     assert_same_rows(elsewhere[CUSTOMERS], warehouse.star()[CUSTOMERS])
 
 
+def test_an_analysts_session_sees_the_loads_of_another(spark, warehouse):
+    load(warehouse, JANUARY)
+    analyst = spark.newSession()
+    assert ("dashboard_records", 2) in tuples(publishing.publish_views(analyst, warehouse.root))
+    load(warehouse, FEBRUARY)
+    customers = analyst.sql("SELECT cust_name, total_orders FROM customer_analysis")
+    assert_same_rows(customers, [("Aspen", 2), ("Birch", 1)])
+
+
 def test_a_database_of_another_folder_is_not_taken_over(warehouse):
     with pytest.raises(ValueError, match="belongs to"):
-        catalog.register_tables(warehouse, "default")
+        catalog.publish_warehouse(warehouse, "default")
 
 
 def test_views_over_a_plain_folder_follow_it_after_a_refresh(spark, tmp_path):
