@@ -35,7 +35,8 @@ def _roots(edges: DataFrame) -> DataFrame | None:
     steps = []
     edges = materialize(_proper(edges))
     while not edges.isEmpty():
-        moves = materialize(_lowest_neighbours(edges, seed=len(steps)))
+        # Hashes last two steps: a hub takes on the lowest around it, and then draws in the rest.
+        moves = materialize(_lowest_neighbours(edges, seed=len(steps) // 2))
         edges = materialize(_proper(_follow(_follow(edges, "one", moves), "other", moves)))
         steps.append(moves)
 

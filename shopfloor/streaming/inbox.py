@@ -34,7 +34,8 @@ class Inbox:
         """An inbox with the rows in several files. If it has been filled before, it is reused."""
         spark = rows.sparkSession
         if not files.names_in(spark, folder, "_SUCCESS"):
-            rows_per_file = math.ceil(rows.count() / BACKFILL_INCREMENTS)
+            file_count = BACKFILL_INCREMENTS * spark.sparkContext.defaultParallelism
+            rows_per_file = math.ceil(rows.count() / file_count)
             rows.write.options(**SHORT_LIVED, maxRecordsPerFile=rows_per_file).parquet(folder)
         return cls(spark, folder, table)
 
