@@ -39,10 +39,12 @@ def with_ids(records: DataFrame, after: int = 0) -> DataFrame:
 def write_by_month(records: DataFrame, path: str) -> None:
     """Write records to a new path, with a folder per month and each file sorted by date.
 
-    Rebalancing gives a quiet month one file, and shares a busy one between many tasks.
+    Tasks get even ranges of date and id. A quiet month then has a file or two, even one busy day
+    is shared between tasks, and each file covers few days, so that lookups can skip it.
     """
     bloom_filters = {f"parquet.bloom.filter.enabled#{column}": "true" for column in _MANY_VALUED}
-    by_month = records.withColumn(MONTH, F.trunc("doc_date", "month")).hint("rebalance", MONTH)
+    in_ranges = records.repartitionByRange("doc_date", "record_id")
+    by_month = in_ranges.withColumn(MONTH, F.trunc("doc_date", "month"))
     writer = by_month.sortWithinPartitions(MONTH, "doc_date").write
     writer.options(**bloom_filters).partitionBy(MONTH).parquet(path)
 

@@ -14,6 +14,7 @@ from shopfloor.schema import CODES, ITEM_CATEGORIES, RECORDS, STAGING
 from shopfloor.sources.scratch import materialize
 from shopfloor.sources.tables import read_table
 from shopfloor.star import Star
+from shopfloor.warehouse.records import write_by_month
 from tests.support import assert_same_rows, executed_plan, frame, record, settings, tuples
 
 REPORTS = [name for name, job in JOBS.items() if job.__module__ == queries.__name__]
@@ -81,6 +82,12 @@ def test_copies_of_one_booking_are_spread_even_without_adaptive_execution(spark)
     assert max(Counter(row[-1] for row in found).values()) < 40_000 / 3
 
 
+def test_one_busy_day_is_written_by_many_tasks(spark, tmp_path):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        write_by_month(frame(spark, RECORDS, map(record, range(800))), str(tmp_path / "fact"))
+    assert len(list(tmp_path.glob("fact/doc_month=2024-01-01/*.parquet"))) == 8
+
+
 def test_repairs_shuffle_whole_rows_only_by_their_unique_number(spark, awkward_dir):
     with settings(spark, AS_IF_HUGE):
         plan = executed_plan(cleaning.canonicalize_keys(read_table(spark, awkward_dir, STAGING)))

@@ -237,7 +237,7 @@ def test_a_lookup_reads_only_the_months_in_its_range(spark, tmp_path):
         find_records(stored, wo_qty="1")
 
 
-def test_an_upsert_checks_rows_by_its_own_dimension_alone(spark, tmp_path):
+def test_an_upsert_applies_only_its_own_dimensions_rules(spark, tmp_path):
     rows = [*JANUARY, booking(60, cust_code="C1", cust_name=None)]
     folder = write_folder(tmp_path / "in", {STAGING: rows})
     members = upserts.upsert_customers(spark, folder, str(tmp_path / "out"))
