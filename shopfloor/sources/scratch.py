@@ -37,9 +37,18 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, purpose: str, until_exit: bool = False) -> str:
+    """A path in the shared folder that nothing else uses.
+
+    With ``until_exit``, what is written there goes when the application ends.
+    """
+    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    if not until_exit:
+        return folder
+    system, path = files.resolve(spark, folder)
+    system.mkdirs(path)
+    _remove_at_exit(spark, folder)
+    return f"{folder}/{purpose}"
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
