@@ -65,10 +65,10 @@ class Mix:
         )
 
     def documents(self) -> DataFrame:
-        """The mixed corpus: each row once per ``epoch`` that takes it, with all its columns.
+        """The mixed corpus: each row once per epoch that takes it, with all its columns.
 
-        The text in which a source's budget ends is cut after the last word taken. An ``epoch`` in
-        the input is replaced. Texts meet one row per source, so they need not be sorted or moved.
+        The text in which a source's budget ends is cut after the last word taken. Texts meet only
+        one row per source, so they need not be sorted or moved.
         """
         ending = (F.col("last_words") > 0) & (F.col("rest") <= F.col("words_before") + F.col("tied"))
         ends = self._in_order().where(ending).select("source", "place", "last_words", "tied")
@@ -86,7 +86,7 @@ class Mix:
         words = F.split("row.text", f"(?<={NOT_SPACE})(?={SPACE})")
         start = F.array_join(F.slice(words, 1, F.col("words").cast("int")), "")
         text = F.when(F.col("words").isNull(), F.col("row.text")).otherwise(start)
-        row = F.col("row").withField("text", text).withField("epoch", F.col("epoch"))
+        row = F.col("row").withField("text", text)
         return repeated.where(~F.col("words").eqNullSafe(0)).select(row.alias("row")).select("row.*")
 
     def _place(self) -> Column:

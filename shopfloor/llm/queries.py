@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import archive, exact_dedup, recipe, sharding
+from shopfloor.llm import (
+    archive,
+    cross_entropy,
+    exact_dedup,
+    near_dedup,
+    packing,
+    quality,
+    recipe,
+    sharding,
+    toxicity,
+    vector_dedup,
+)
 from shopfloor.llm.recipe import read
 from shopfloor.llm.texts import text_bytes
 from shopfloor.sources.scratch import new_folder
@@ -34,6 +45,51 @@ def find_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.find_copies(read(spark, data_dir, "documents"))
 
 
+def find_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose three-word shingles overlap by 85 percent or more."""
+    documents = read(spark, data_dir, "documents")
+    return near_dedup.find_near_copies(documents, shingle_words=3, threshold=0.85)
+
+
+def find_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of each label whose cosine is 0.98 or more."""
+    return vector_dedup.find_similar_vectors(read(spark, data_dir, "embeddings"), threshold=0.98)
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from the labelled documents, and score all of them."""
+    documents = read(spark, data_dir, "documents")
+    model = toxicity.train(documents, recipe.TOXIC.for_training(spark, data_dir))
+    return _predictions(documents, model.score(), recipe.TOXIC)
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality from the labelled documents, and score all of them."""
+    documents = read(spark, data_dir, "documents")
+    model = quality.train(documents, recipe.GOOD.for_training(spark, data_dir))
+    return _predictions(documents, model.score(), recipe.GOOD)
+
+
+def score_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more each document reads like those labelled good than like the whole corpus."""
+    good = recipe.GOOD.for_training(spark, data_dir).where("label = 1").distinct()
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    return cross_entropy.score_documents(documents.join(good, "doc_id", "left"), F.col("label") == 1)
+
+
+def pack_sequences(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Cut all documents into token sequences of binary lengths, and describe each as stored."""
+    return packing.pack_documents(read(spark, data_dir, "documents"), target).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        F.lit(0).cast("long").alias("offset"),
+    )
+
+
 def shard_documents(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
     """Each document's place in a uniform shuffle into shards of equally many rows."""
     documents = read(spark, data_dir, "documents").select("doc_id", "text")
@@ -46,3 +102,8 @@ def shard_documents(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def _predictions(documents: DataFrame, score: Column, labelling: recipe.Labelling) -> DataFrame:
+    scored = documents.select("doc_id", labelling.held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= recipe.DECISION_THRESHOLD).cast("int"))

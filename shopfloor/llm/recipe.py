@@ -2,13 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopfloor.llm.mixing import Mix, cycled_weights
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_VOLUME = 1.5
 MAX_EPOCHS = 2
+# The score from which a classifier's label counts as given.
+DECISION_THRESHOLD = 0.7
+
+
+@dataclass(frozen=True)
+class Labelling:
+    """A column of the labels table, and the fold of documents that no model may learn it from."""
+
+    column: str
+    folds: int
+    held_out_fold: int
+
+    def held_out(self) -> Column:
+        """Whether the row's ``doc_id`` is kept back for measuring accuracy."""
+        return F.crc32(F.col("doc_id").cast("string")) % self.folds == self.held_out_fold
+
+    def for_training(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The ``doc_id`` and ``label`` of the other folds."""
+        labels = read(spark, data_dir, "labels").where(~self.held_out())
+        return labels.select("doc_id", F.col(self.column).alias("label"))
+
+
+TOXIC = Labelling("toxic", folds=3, held_out_fold=1)
+GOOD = Labelling("quality", folds=4, held_out_fold=2)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shopfloor.llm.arrays import GOLDEN_GAMMA, bounds_of, chunks_of, scramble, spans
+from shopfloor.llm.arrays import GOLDEN_GAMMA, chunks_of, scramble, spans
 
 SPACE = r"[\x20\x09-\x0D]"
 NOT_SPACE = r"[^\x20\x09-\x0D]"
@@ -107,5 +107,6 @@ class Words(NamedTuple):
 
     def numbers(self) -> np.ndarray:
         """A number for each word that it shares exactly with the words of the same bytes."""
-        words = binary_array(self.data[spans(self.starts, self.lengths)], bounds_of(self.lengths))
+        edges = np.append(np.column_stack((self.starts, self.starts + self.lengths)), len(self.data))
+        words = binary_array(self.data, edges).take(2 * np.arange(len(self.starts)))
         return words.dictionary_encode().indices.to_numpy()
