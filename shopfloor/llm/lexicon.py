@@ -52,7 +52,7 @@ class Spellings(NamedTuple):
 class Embedding:
     """Vectors for a bounded set of features, found by their 64-bit hashes. Others have none."""
 
-    def __init__(self, hashes: np.ndarray, counts: np.ndarray, generator: np.random.Generator):
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray):
         """Keep the features whose ``counts`` under labels 0 and 1 differ most significantly."""
         significance, evidence = _evidence(counts)
         ranked = np.argsort(-significance, kind="stable")[:MAX_FEATURES]
@@ -61,7 +61,7 @@ class Embedding:
         self._rows = np.zeros(_SLOTS, np.int16)
         self._rows[slots] = np.arange(1, len(kept) + 1)
         self._hashes = np.insert(hashes[kept], 0, 0)
-        self.vectors = generator.normal(0, 0.01, (len(kept) + 1, EMBEDDING_SIZE)).astype(np.float32)
+        self.vectors = np.zeros((len(kept) + 1, EMBEDDING_SIZE), np.float32)
         self.vectors[1:, 0] = evidence[kept]
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

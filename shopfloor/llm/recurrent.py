@@ -31,6 +31,17 @@ def initial_weights(features: int, units: int, generator: np.random.Generator) -
     }
 
 
+def stabilise(weights: Weights) -> None:
+    """Shrink each gate's recurrent matrix to a spectral norm of at most 1 (Miller and Hardt, 2019).
+
+    Unchecked, training drives the network to where it amplifies a faint input into certainty. That
+    hardly ever shows in one window, but it does among the thousands of a long text.
+    """
+    units = weights["recurrent"].shape[2]
+    gates = weights["recurrent"].reshape(-1, units, units)
+    gates /= np.maximum(np.linalg.norm(gates, 2, axis=(1, 2), keepdims=True), 1)
+
+
 class Pass:
     """One run of the network over windows: their ``logits`` and, on request, the gradients.
 

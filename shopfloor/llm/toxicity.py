@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.llm.arrays import bounds_of, owners_of, scramble, spans
 from shopfloor.llm.lexicon import EMBEDDING_SIZE, Embedding, Lookup, Spellings, count_features
-from shopfloor.llm.recurrent import Adam, Pass, Weights, initial_weights
+from shopfloor.llm.recurrent import Adam, Pass, Weights, initial_weights, stabilise
 from shopfloor.llm.shingles import hashed_sets
 from shopfloor.llm.texts import Words, text_bytes, text_chunks
 from shopfloor.llm.training import LABELS, Sample, labelled_sample, sigmoid
@@ -82,6 +82,7 @@ class ToxicityModel:
         d_logits = (sigmoid(run.logits) - labels) / len(labels)
         d_weights, d_inputs = run.gradients(d_logits.astype(np.float32))
         optimiser.step(d_weights, _LEARNING_RATE * pace)
+        stabilise(self.weights)
         d_vectors = d_inputs.swapaxes(1, 2).reshape(worst.size, -1)
         lookup.descend(worst.ravel(), vectors[worst.ravel()], d_vectors * _EMBEDDING_RATE * pace)
 
@@ -105,7 +106,7 @@ def train_on(sample: Sample, seed: int = 0) -> ToxicityModel:
     """Learn from texts that are already drawn."""
     generator = np.random.default_rng(seed)
     novelty = _novelty(sample)
-    embeddings = (Embedding(*counted, generator) for counted in count_features(sample, novelty))
+    embeddings = (Embedding(*counted) for counted in count_features(sample, novelty))
     model = ToxicityModel(*embeddings, initial_weights(2 * EMBEDDING_SIZE, HIDDEN_UNITS, generator))
     per_label = np.bincount(sample.labels, novelty, len(LABELS))
     if not per_label.all():
