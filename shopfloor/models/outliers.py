@@ -2,6 +2,8 @@
 
 A booking's figures stand in steady ratios: an item has its price, and an operation its allowance
 and yield. The usual ratios are learned as medians, which the errors themselves barely move.
+The fewer peers a record has, the more it is held to the plant's norm and its wider tolerance, so
+that one-off items and records without a code are checked too.
 """
 
 from __future__ import annotations
@@ -12,11 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions import measures as m
-from shopfloor.operators.joins import join_back, union_all
+from shopfloor.operators.joins import union_all
 from shopfloor.sources.scratch import materialize
 
-# Fewer peers than this set no norm.
-_MIN_PEERS = 5
 # The usual range of a ratio leaves out this share of records at either end.
 _TAIL = 0.02
 # A ratio is tolerated this far beyond its usual range, in logarithms, and always within 25%.
@@ -42,14 +42,16 @@ def _relations() -> dict[str, dict[str, Column]]:
     }
 
 
-def unusual_records(records: DataFrame) -> DataFrame:
+def unusual_records(records: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """The records with a ratio outside its tolerance, each with its worst ``relation``.
 
     ``score`` is that ratio's distance from ``usual_ratio`` in tolerances, so always above 1, and
     ``relations`` lists all that are off. A figure of 0 is taken as not entered, and isn't checked.
+    The norms are learned from the records themselves and from any ``history``.
     """
+    evidence = records if history is None else records.unionByName(history)
     return (
-        union_all(_findings(records, peers, ratios) for peers, ratios in _relations().items())
+        union_all(_findings(records, evidence, *relation) for relation in _relations().items())
         .groupBy(*_IDENTITY)
         .agg(
             F.max(F.struct("score", "relation", "ratio", "usual_ratio")).alias("worst"),
@@ -59,39 +61,51 @@ def unusual_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _findings(records: DataFrame, peers: str, ratios: dict[str, Column]) -> DataFrame:
-    ratio = F.col("ratio")
-    observed = (
-        records.where(F.col(peers).isNotNull())
-        .withColumns(ratios)
-        .unpivot([*_IDENTITY, peers], list(ratios), "relation", "ratio")
-        .where(ratio != 0)
-    )
-    low, median, high = (F.col("quantiles")[index] for index in range(3))
-    norms = materialize(
-        observed.where(ratio > 0)
-        .groupBy(peers, "relation")
-        .agg(
-            F.count("*").alias("peers"),
-            F.percentile_approx(ratio, [_TAIL, 0.5, 1 - _TAIL], 1_000).alias("quantiles"),
+def _findings(
+    records: DataFrame, evidence: DataFrame, peers: str, ratios: dict[str, Column]
+) -> DataFrame:
+    def observed(rows: DataFrame) -> DataFrame:
+        long = rows.withColumns(ratios).unpivot(
+            [*_IDENTITY, peers], list(ratios), "relation", "ratio"
         )
-        .where(F.col("peers") >= _MIN_PEERS)
-        .withColumn("usual_ratio", median)
-        .withColumn("reach", F.log(F.greatest(high / median, median / low)))
-    )
+        return long.where(F.col("ratio") != 0)
+
+    positive = observed(evidence).where(F.col("ratio") > 0)
+    groups = materialize(_norms(positive.dropna(subset=peers), peers, "relation"))
+    # Two records can't tell which of them is wrong. From three on, their own median soon prevails.
+    trust = F.greatest(1 - (2 / F.col("peers")) ** 3, F.lit(0))
     # One error would stretch the range of a small group, so a relation's groups pool theirs.
-    tolerance = F.greatest(_MARGIN * F.percentile_approx("reach", 0.5), F.lit(_MIN_TOLERANCE))
-    tolerances = norms.groupBy("relation").agg(tolerance.alias("tolerance"))
-    wrong_sign = F.when(ratio < 0, _SIGN_ERROR).otherwise(0)
-    distance = F.abs(F.log(F.abs(ratio) / F.col("usual_ratio"))) + wrong_sign
-    off_norm = (
-        observed.join(norms, [peers, "relation"])
-        .withColumn("distance", distance)
-        .where(F.col("distance") > _MIN_TOLERANCE)
+    pooled = groups.where(trust > 0).groupBy("relation")
+    pooled = pooled.agg(F.percentile_approx("reach", 0.5).alias("group_reach"))
+    plant = _norms(positive, "relation").selectExpr(
+        "relation", "level plant_level", "reach plant_reach"
     )
+    plant = materialize(plant.join(pooled, "relation", "left"))
+
+    def blend(own: str, plants: str) -> Column:
+        return F.coalesce(trust * F.col(own), F.lit(0)) + (1 - trust) * F.col(plants)
+
+    level = blend("level", "plant_level")
+    tolerance = F.greatest(_MARGIN * blend("group_reach", "plant_reach"), F.lit(_MIN_TOLERANCE))
+    wrong_sign = F.when(F.col("ratio") < 0, _SIGN_ERROR).otherwise(0)
+    score = (F.abs(F.log(F.abs("ratio")) - level) + wrong_sign) / tolerance
     return (
-        join_back(off_norm, tolerances, ["relation"])
-        .withColumn("score", F.col("distance") / F.col("tolerance"))
+        observed(records)
+        .join(groups, [peers, "relation"], "left")
+        .join(plant, "relation")
+        .select(
+            *_IDENTITY, score.alias("score"), "relation", "ratio", F.exp(level).alias("usual_ratio")
+        )
         .where(F.col("score") > 1)
-        .select(*_IDENTITY, "score", "relation", "ratio", "usual_ratio")
+    )
+
+
+def _norms(observed: DataFrame, *by: str) -> DataFrame:
+    """The median ``level`` of the ratios' logarithms, and the ``reach`` of their usual range."""
+    quantiles = F.percentile_approx(F.log("ratio"), [_TAIL, 0.5, 1 - _TAIL], 1_000)
+    low, median, high = (quantiles[index] for index in range(3))
+    return observed.groupBy(*by).agg(
+        F.count("*").alias("peers"),
+        median.alias("level"),
+        F.greatest(high - median, median - low).alias("reach"),
     )

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.models import clusters, factors, forecast, groups, outliers, prediction
-from shopfloor.schema import CUSTOMERS, STAGING
+from shopfloor.schema import CUSTOMERS, KEYED_RECORDS, STAGING
 from shopfloor.sources.tables import read_table
 from shopfloor.warehouse.tables import open_star
 
@@ -61,3 +61,9 @@ def cluster_machines(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_unusual_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose quantities and value don't fit together, and so are likely entry errors."""
     return outliers.unusual_records(open_star(spark, data_dir).records)
+
+
+def screen_keyed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand-typed records to check against their job cards, judged by the norms of the star."""
+    keyed = read_table(spark, data_dir, KEYED_RECORDS)
+    return outliers.unusual_records(keyed, history=open_star(spark, data_dir).records)

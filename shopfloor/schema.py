@@ -92,6 +92,12 @@ RECORDS = Table(
 # What a record says about its booking, without the id and time that the load adds.
 RECORD_FIELDS = tuple(name for name in RECORDS.columns if name not in ("record_id", "created_at"))
 
+# Further records, typed in by hand from job cards. They are not part of the star.
+KEYED_RECORDS = Table("keyed_records", RECORDS.types)
+
+# The first day of a record's month, by which a stored fact is partitioned.
+MONTH = "doc_month"
+
 STAR_TABLES = (*DIMENSIONS, RECORDS)
 
 # A booking as it is typed in, in the column order of the spreadsheet exports.

@@ -18,6 +18,7 @@ from shopfloor.schema import (
     DEPARTMENTS,
     EXPORT_LINES,
     ITEM_CATEGORIES,
+    KEYED_RECORDS,
     MAX_LENGTHS,
     QUANTITIES,
     RECORDS,
@@ -85,6 +86,7 @@ def awkward_tables():
             }
             for _ in range(30)
         ],
+        KEYED_RECORDS: _records(chance, 800),
     }
 
 

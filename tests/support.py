@@ -6,6 +6,7 @@ import math
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from shopfloor.schema import (
     EXPORT_LINES,
     ITEM_CATEGORIES,
+    KEYED_RECORDS,
     QUANTITIES,
     STAGING,
     STAR_TABLES,
@@ -22,7 +24,7 @@ from shopfloor.schema import (
 from shopfloor.star import Star
 from shopfloor.statements import statement
 
-INPUT_TABLES = (*STAR_TABLES, STAGING, EXPORT_LINES, ITEM_CATEGORIES)
+INPUT_TABLES = (*STAR_TABLES, STAGING, EXPORT_LINES, ITEM_CATEGORIES, KEYED_RECORDS)
 SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int"}
 
 
@@ -67,6 +69,11 @@ def write_folder(path, tables):
     return str(path)
 
 
+def files_under(folder):
+    """Every file below a folder, with the time at which it was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def tuples(result):
     """The result's rows in its own order."""
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))

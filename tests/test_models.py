@@ -173,3 +173,22 @@ def test_planted_entry_errors_are_found_and_little_else(spark, sample_dir):
     for _, planted, relation in errors.values():
         assert [flagged.get(record_id) for record_id in planted] == [relation] * 10
     assert len(flagged) < records.count() / 100
+
+
+def test_wrong_prices_are_found_on_rare_items_and_without_an_item(spark, sample_dir):
+    records = read_table(spark, sample_dir, RECORDS)
+    priced = records.where(F.least("total_value", "total_qty") > 0)
+    items = priced.groupBy("item_code").agg(F.count("*").alias("n"), F.min("record_id").alias("id"))
+    rare = {
+        size: [row.id for row in items.where(F.col("n") == size).collect()] for size in (1, 2, 4)
+    }
+    rare[None] = [row.record_id for row in priced.where("item_code IS NULL").take(20)]
+    slip = F.when(F.col("record_id").isin(sum(rare.values(), [])), 100).otherwise(1)
+
+    found = (
+        unusual_records(records.withColumn("total_value", F.col("total_value") * slip)).collect()
+    )
+    flagged = {row.record_id for row in found if row.relation == "value_per_unit"}
+    assert set(rare[4]) <= flagged
+    assert all(len(flagged & set(planted)) >= 0.9 * len(planted) > 0 for planted in rare.values())
+    assert len(flagged.difference(*rare.values())) < records.count() / 200
