@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from functools import reduce
+from fractions import Fraction
 from itertools import combinations
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -102,41 +102,69 @@ def hot_spots(records: DataFrame, min_records: int = 20, min_lift: int = 2) -> D
 
     A pattern fixes one to four of the codes and shows null for the others. ``lift`` is its share
     of critical records over the plant's.
+
+    A pattern can't qualify without a certain number of critical records, and has no more of them
+    than any of its parts. The few critical records thus rule out most patterns before any is
+    counted.
     """
-    graded = records.where(m.is_graded()).withColumns(
-        {"records": F.lit(1), "critical_records": m.is_critical().cast("int")}
+    graded = records.where(m.is_graded()).select(
+        *PATTERN_COLUMNS,
+        F.lit(1).alias("records"),
+        m.is_critical().cast("int").alias("critical_records"),
     )
-    plant = graded.select(F.struct(*_pattern_counts())).scalar()
-    # Products vary most. Summing them away first leaves few rows for the patterns without one.
-    with_or_without_item = _also_left_open(graded, ["item_code"])
-    patterns = _also_left_open(with_or_without_item, ["emp_code", "machine_code", "operation_code"])
+    # Products vary most. Summing them away leaves few rows for the patterns without one.
+    others = [column for column in PATTERN_COLUMNS if column != "item_code"]
+    crews = materialize(graded.groupBy(*others).agg(*_pattern_counts()))
+    total, critical = (count or 0 for count in crews.select(*_pattern_counts()).first())
+    least_critical = max(1, math.ceil(Fraction(min_lift * min_records * critical) / (total or 1)))
+
+    without_item = _patterns(crews, others).dropna(how="all", subset=others)
+    with_item = _patterns(_viable_with_item(graded, least_critical), others, fixed=["item_code"])
+    counted = without_item.unionByName(with_item).groupBy(*PATTERN_COLUMNS).agg(*_pattern_counts())
 
     # Cross-multiplied as decimals, so that a lift exactly on the limit is decided exactly.
-    observed = F.col("critical_records").cast("decimal(19,0)") * plant["records"]
-    expected = F.col("records").cast("decimal(19,0)") * plant["critical_records"]
+    observed = F.col("critical_records").cast("decimal(19,0)") * total
+    expected = F.col("records").cast("decimal(19,0)") * critical
     return (
-        patterns.dropna(how="all", subset=PATTERN_COLUMNS)
-        .where((F.col("records") >= min_records) & (F.col("critical_records") > 0))
+        counted.where((F.col("records") >= min_records) & (F.col("critical_records") > 0))
         .where(observed >= expected * min_lift)
         .withColumn("lift", m.ratio(observed, expected))
     )
 
 
-def _also_left_open(patterns: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The patterns summed for every choice of the columns to leave open."""
+def _viable_with_item(graded: DataFrame, least_critical: int) -> DataFrame:
+    """Drop products, and blank the codes beside a product, that are too seldom critical."""
+    partners = ["emp_code", "machine_code", "operation_code"]
+    critical = graded.where(F.col("critical_records") > 0).withColumn("alone", F.lit(""))
+    pairs = critical.unpivot("item_code", ["alone", *partners], "partner", "code").dropna()
+    viable = materialize(
+        pairs.groupBy(pairs.columns).count().where(F.col("count") >= least_critical)
+    )
+
+    def beside(partner: str) -> DataFrame:
+        own = viable.where(F.col("partner") == partner)
+        return own.select("item_code", F.col("code").alias(partner), "count")
+
+    rows = graded.join(beside("alone"), "item_code", "left_semi")
+    for partner in partners:
+        rows = rows.join(beside(partner), ["item_code", partner], "left")
+        rows = rows.withColumn(partner, F.when(F.col("count") > 0, F.col(partner))).drop("count")
+    return rows
+
+
+def _patterns(rows: DataFrame, optional: Sequence[str], fixed: Sequence[str] = ()) -> DataFrame:
+    """Each row once for every choice of optional codes to fix. A missing code can't be fixed."""
+
+    def pattern(chosen: Sequence[str]) -> Column:
+        shown = (c if c in (*fixed, *chosen) else f"string(NULL) AS {c}" for c in PATTERN_COLUMNS)
+        complete = " AND ".join(["true", *(f"{column} IS NOT NULL" for column in chosen)])
+        return F.expr(f"if({complete}, struct({', '.join(shown)}), NULL)")
+
     choices = [
-        [column for column in PATTERN_COLUMNS if column not in left_open]
-        for size in range(len(columns) + 1)
-        for left_open in combinations(columns, size)
+        chosen for size in range(len(optional) + 1) for chosen in combinations(optional, size)
     ]
-    # A missing code is no value to fix: it counts only where its column is left open.
-    fixes_null = reduce(or_, (F.col(c).isNull() & (F.grouping(c) == 0) for c in columns))
-    return (
-        patterns.groupingSets(choices, *PATTERN_COLUMNS)
-        .agg(*_pattern_counts(), fixes_null.alias("fixes_null"))
-        .where(~F.col("fixes_null"))
-        .drop("fixes_null")
-    )
+    repeated = rows.withColumn("pattern", F.explode(F.array(*map(pattern, choices))))
+    return repeated.dropna(subset="pattern").select("pattern.*", "records", "critical_records")
 
 
 def _pattern_counts() -> list[Column]:
