@@ -12,6 +12,7 @@ from shopfloor.operators.joins import salted_join, union_all
 from shopfloor.schema import (
     BOOKINGS,
     CODED_DIMENSIONS,
+    CODES,
     DEPARTMENTS,
     DIMENSIONS,
     RECORD_FIELDS,
@@ -21,15 +22,17 @@ from shopfloor.schema import (
 from shopfloor.sources.scratch import materialize
 from shopfloor.star import Star
 
+CODE = ["column_name", "code"]
+
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The non-null values of a column that should be unique but stand on several rows."""
-    counts = rows.dropna(subset=key).groupBy(key).agg(F.count("*").alias("row_count"))
-    return counts.where(F.col("row_count") > 1)
+    """The values that break a key column: those on several rows, and null on any."""
+    counts = rows.groupBy(key).agg(F.count("*").alias("row_count"))
+    return counts.where((F.col("row_count") > 1) | F.isnull(key))
 
 
 def broken_unique_keys(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """The repeated values in each table's first column, and among the department names."""
+    """The repeated or null values in each table's first column, and among the department names."""
     unique = [(table, table.columns[0]) for table in tables]
     if DEPARTMENTS in tables:
         unique.append((DEPARTMENTS, DEPARTMENTS.key))
@@ -67,20 +70,38 @@ def key_conflicts(staging: DataFrame) -> DataFrame:
     )
 
 
-def orphan_codes(star: Star) -> DataFrame:
-    """One row per record and code that its dimension lacks. Null passes; '' doesn't."""
+def record_codes(records: DataFrame) -> DataFrame:
+    """One row for each non-null code of each record."""
+    return records.unpivot("record_id", list(CODES), *CODE).where(F.col("code").isNotNull())
+
+
+def member_codes(star: Star) -> DataFrame:
+    """The codes of the five dimensions that records refer to."""
     return union_all(
-        star.records.where(F.col(dimension.key).isNotNull())
-        .join(star[dimension], dimension.key, "left_anti")
-        .select(
-            "record_id",
-            F.lit(dimension.key).alias("column_name"),
-            F.col(dimension.key).alias("code"),
-        )
+        star[dimension].select(F.lit(dimension.key), dimension.key).toDF(*CODE)
         for dimension in CODED_DIMENSIONS
     )
 
 
+def missing_codes(star: Star) -> DataFrame:
+    """The distinct codes that records have and their dimension lacks."""
+    used = record_codes(star.records).select(*CODE, F.lit(False).alias("known"))
+    seen = used.unionByName(member_codes(star).withColumn("known", F.lit(True)))
+    return (
+        seen.groupBy(*CODE).agg(F.bool_or("known").alias("known")).where("NOT known").select(*CODE)
+    )
+
+
+def orphan_codes(star: Star) -> DataFrame:
+    """One row per record and code that its dimension lacks. Null passes; '' doesn't.
+
+    One scan finds the missing codes and a second their records. Those codes are usually few, so
+    Spark broadcasts them, and however large the dimensions are, no record is shuffled.
+    """
+    orphans = record_codes(star.records).join(materialize(missing_codes(star)), CODE)
+    return orphans.select("record_id", *CODE)
+
+
 def idle_members(star: Star) -> DataFrame:
     """The members of all six dimensions that no record refers to."""
     member = ["table_name", "member_key"]

@@ -5,12 +5,21 @@ from collections import Counter
 
 from shopfloor.quality import rules
 from shopfloor.quality.cleaning import canonicalize_keys, clean_staging
-from shopfloor.quality.queries import clean_for_reporting, validate_staging
+from shopfloor.quality.queries import check_unique_keys, clean_for_reporting, validate_staging
 from shopfloor.quality.sampling import audit_sample
-from shopfloor.schema import CUSTOMERS, QUANTITIES, RECORDS, STAGING
+from shopfloor.schema import (
+    CUSTOMERS,
+    DEPARTMENTS,
+    EXPORT_LINES,
+    QUANTITIES,
+    RECORDS,
+    STAGING,
+    STAR_TABLES,
+    TEXT,
+)
 from shopfloor.sources.scratch import materialize
 from shopfloor.sources.tables import read_table
-from tests.support import assert_same_rows, booking, frame, record, star_of, tuples
+from tests.support import assert_same_rows, booking, frame, record, star_of, tuples, write_folder
 
 
 def cleaned(spark, column, values, **shared):
@@ -103,3 +112,16 @@ def test_the_audit_sample_is_stratified_and_independent_of_order_and_split(spark
         assert abs(size - 10_000 / weight) < 4 * math.sqrt(10_000 / weight)
     assert_same_rows(audit_sample(frame(spark, RECORDS, rows[::-1]).repartition(7)), sample)
     assert set(tuples(audit_sample(frame(spark, RECORDS, rows), seed=1))) != set(sample)
+
+
+def test_every_unique_key_is_checked_for_repeats_and_nulls(spark, tmp_path):
+    tables, expected = {}, []
+    for table in (*STAR_TABLES, STAGING, EXPORT_LINES):
+        keys = table.columns[: 2 if table is DEPARTMENTS else 1]
+        sound = [
+            {key: str(n) if table.types[key] == TEXT else n for key in keys} for n in (7, 7, 8)
+        ]
+        tables[table] = [*sound, {}]
+        expected += [(table.name, key, *found) for key in keys for found in (("7", 2), (None, 1))]
+    assert len(expected) == 20
+    assert_same_rows(check_unique_keys(spark, write_folder(tmp_path, tables)), expected)
