@@ -6,29 +6,40 @@ import argparse
 import inspect
 import logging
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.functions.dates import Quarter
 from shopfloor.models import queries as models
-from shopfloor.plans import loads, publishing, staging, upserts
+from shopfloor.plans import corrections, loads, publishing, staging, upserts
 from shopfloor.quality import queries as quality
 from shopfloor.reports import queries as reports
+from shopfloor.schema import DIMENSIONS
 from shopfloor.session import create_session
 from shopfloor.sources.sheets import read_sheet
 from shopfloor.streaming import queries as streaming
 from shopfloor.warehouse.catalog import publish_views
 from shopfloor.warehouse.tables import open_star
 
-# Every public function of these modules takes a session and a data folder.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in (loads, staging, upserts, publishing, quality, reports, streaming, models)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+Job = Callable[..., DataFrame]
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions of the modules; each takes a session and a data folder."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+JOBS = jobs_in(
+    loads, corrections, staging, upserts, publishing, quality, reports, streaming, models
+)
 
 
 def sql(spark: SparkSession, data_dir: str, query: str) -> DataFrame:
@@ -45,6 +56,18 @@ def quarter(text: str) -> Quarter:
     return int(match[1]), int(match[2])
 
 
+class Conditions(argparse.Action):
+    """Gather arguments written COLUMN=VALUE; a column that is named again gets a further value."""
+
+    def __call__(self, parser, namespace, values, option_string=None):
+        wanted = getattr(namespace, self.dest, {})
+        for column, equals, value in (text.partition("=") for text in values):
+            if not equals:
+                parser.error(f"{option_string} takes COLUMN=VALUE, not {column}")
+            wanted.setdefault(column, []).append(value)
+        setattr(namespace, self.dest, wanted)
+
+
 # A command takes those of these arguments for which its function has a parameter.
 _ARGUMENTS = {
     "data_dir": {"help": "folder of NAME.parquet tables, or a warehouse"},
@@ -52,6 +75,13 @@ _ARGUMENTS = {
     "database": {"help": "catalog database that shows the warehouse's tables"},
     "exports": {"help": "CSV files to read instead of the table of export lines"},
     "inbox": {"help": "folder in which the stream's Parquet files arrive"},
+    "max_bytes": {"type": int, "help": "most bytes of files that one increment takes"},
+    "case_blind": {"action": "store_true", "help": "let keys match that differ only in case"},
+    "dimension": {"choices": [dimension.name for dimension in DIMENSIONS]},
+    "batch_ids": {"nargs": "+", "type": int, "required": True, "help": "batches to withdraw"},
+    "first": {"type": date.fromisoformat, "help": "first day to search, such as 2024-03-01"},
+    "last": {"type": date.fromisoformat, "help": "last day to search"},
+    "where": {"nargs": "+", "action": Conditions, "metavar": "COLUMN=VALUE"},
     "categories": {"nargs": "+", "help": "product categories"},
     "quarters": {"nargs": "+", "type": quarter, "help": "quarters, such as 2024Q3"},
     "codes": {"nargs": "+", "help": "codes to watch"},
@@ -59,6 +89,7 @@ _ARGUMENTS = {
     "start": {"type": date.fromisoformat, "help": "first day to predict, such as 2024-10-01"},
     "query": {"help": "a SELECT statement in Spark SQL"},
     "path": {"help": "files with the spreadsheet's column headings"},
+    "quarantine": {"help": "new folder for the rows with unreadable numbers"},
     "file_format": {"choices": ["csv", "json", "orc", "parquet"]},
     "batch_id": {"type": int, "help": "number of the batch that the rows become"},
     "after": {"type": int, "help": "highest src_seq given out so far"},
@@ -66,8 +97,17 @@ _ARGUMENTS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one of the production jobs."""
+    parser = argparse.ArgumentParser(prog="shopfloor", description="Factory production analytics.")
+    run_command(parser, JOBS | {"sql": sql, "read_sheet": read_sheet}, argv)
+
+
+def run_command(
+    parser: argparse.ArgumentParser, commands: Mapping[str, Job], argv: Sequence[str] | None = None
+) -> None:
     """Run one command, and print the start of its result or save all of it."""
-    arguments = vars(_parser().parse_args(argv))
+    _add_commands(parser, commands)
+    arguments = vars(parser.parse_args(argv))
     command, output = arguments.pop("command"), arguments.pop("output")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("shopfloor").setLevel(logging.INFO)
@@ -78,10 +118,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.write.parquet(output)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shopfloor", description="Factory production analytics.")
+def _add_commands(parser: argparse.ArgumentParser, commands: Mapping[str, Job]) -> None:
     subparsers = parser.add_subparsers(metavar="JOB", required=True)
-    for name, command in (JOBS | {"sql": sql, "read_sheet": read_sheet}).items():
+    for name, command in commands.items():
         purpose = inspect.getdoc(command)
         summary = purpose.splitlines()[0].replace("%", "%%")
         subparser = subparsers.add_parser(name, help=summary, description=purpose)
@@ -91,4 +130,3 @@ def _parser() -> argparse.ArgumentParser:
             if argument in _ARGUMENTS:
                 flag = argument if parameter.default is parameter.empty else f"--{argument}"
                 subparser.add_argument(flag, default=argparse.SUPPRESS, **_ARGUMENTS[argument])
-    return parser

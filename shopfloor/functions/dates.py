@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A calendar quarter as its year and its number from 1 to 4.
 Quarter = tuple[int, int]
+# A first and a last day, both included. None leaves that end open.
+Period = tuple[date | None, date | None]
 
 # The spellings that the load accepts: yyyy-M-d with an optional time, yyyy/M/d and yyyyMMdd.
 _YEAR = r"(?!0000)\d{4}"
@@ -61,11 +63,17 @@ def quarter_number(day: Column | str) -> Column:
     return F.year(day) * 4 + F.quarter(day)
 
 
-def in_quarters(quarters: Iterable[Quarter], day: str = "doc_date") -> Column:
-    """Whether the day lies in one of the quarters, as date ranges that reach the Parquet scan."""
+def quarter_period(quarter: Quarter) -> Period:
+    """The first and the last day of a quarter."""
+    year, number = quarter
+    after = date(year + number // 4, 3 * number % 12 + 1, 1)
+    return date(year, 3 * number - 2, 1), after - timedelta(days=1)
+
+
+def in_periods(day: str, periods: Iterable[Period]) -> Column:
+    """Whether the day lies in one of the periods, as date ranges that reach the Parquet scan."""
     inside = F.lit(False)
-    for year, quarter in quarters:
-        first = date(year, 3 * quarter - 2, 1)
-        after = date(year + quarter // 4, 3 * quarter % 12 + 1, 1)
-        inside |= (F.col(day) >= first) & (F.col(day) < after)
+    for first, last in periods:
+        begun = F.lit(True) if first is None else F.col(day) >= first
+        inside |= begun if last is None else begun & (F.col(day) <= last)
     return inside

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from shopfloor.quality import rules
 from shopfloor.reports.views import department_performance
-from shopfloor.schema import EXPORT_LINES, RECORDS, STAGING
-from shopfloor.sources.exports import read_export_files
-from shopfloor.sources.scratch import new_folder
+from shopfloor.schema import EXPORT_LINES, STAGING
+from shopfloor.sources.scratch import materialize, new_folder
 from shopfloor.sources.tables import read_table
-from shopfloor.warehouse import accounts, catalog, loading
+from shopfloor.warehouse import accounts, catalog, export_files, loading
 from shopfloor.warehouse.rollups import DailySummary
-from shopfloor.warehouse.tables import Warehouse, open_star
+from shopfloor.warehouse.tables import FACT, Warehouse, open_star, target_warehouse
 
 
 def build_star(
@@ -31,38 +30,59 @@ def staging_to_dashboard(
     return spark.table("dashboard_records")
 
 
-def refresh_star(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def refresh_star(
+    spark: SparkSession, data_dir: str, target: str | None = None, case_blind: bool = False
+) -> DataFrame:
     """Load staging into the existing star, and report what changed in each table.
 
     A new target starts as a copy of the star in ``data_dir``, which is never written to.
     """
-    warehouse = _warehouse(spark, target)
+    warehouse = target_warehouse(spark, target)
     loading.adopt_star(warehouse, open_star(spark, data_dir))
     before = warehouse.star()
-    loading.load_staging(warehouse, read_table(spark, data_dir, STAGING))
+    loading.load_staging(warehouse, read_table(spark, data_dir, STAGING), case_blind=case_blind)
     return accounts.star_changes(before, warehouse.star())
 
 
+def load_case_blind(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load staging into the existing star with keys that ignore case; list members and new records.
+
+    A mistyped code thus makes no second member. A new target starts as in ``refresh_star``.
+    """
+    warehouse, staging = target_warehouse(spark, target), read_table(spark, data_dir, STAGING)
+    loading.adopt_star(warehouse, open_star(spark, data_dir))
+    loading.load_staging(warehouse, staging, case_blind=True)
+    batches = materialize(staging.select("batch_id").distinct())
+    appended = warehouse.read(FACT).join(batches, "batch_id", "left_semi")
+    usage = accounts.member_usage(warehouse.star(), appended)
+    return usage.withColumnRenamed("records", "new_records").drop("last_record_id")
+
+
 def refresh_from_exports(
-    spark: SparkSession, data_dir: str, target: str | None = None, exports: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    exports: str | None = None,
+    case_blind: bool = False,
 ) -> DataFrame:
     """Load new CSV exports into the existing star, and return the refreshed department report.
 
-    The exports are the files at the path ``exports``, or else the table of export lines.
+    The exports are the files at the path ``exports``, or else the table of export lines. Lines
+    added to a file that was loaded before are loaded too; if its loaded lines have changed, the job
+    fails.
     """
-    warehouse = _warehouse(spark, target)
+    warehouse = target_warehouse(spark, target)
     loading.adopt_star(warehouse, open_star(spark, data_dir))
     if exports is None:
-        lines = read_table(spark, data_dir, EXPORT_LINES)
+        export_files.load_exports(warehouse, read_table(spark, data_dir, EXPORT_LINES), case_blind)
     else:
-        lines = read_export_files(spark, exports, after=warehouse.highest("last_src_seq"))
-    loading.load_exports(warehouse, lines)
+        export_files.load_export_files(warehouse, exports, case_blind)
     return department_performance(warehouse.star())
 
 
 def load_batches_strict(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load each batch whole or, if it has a faulty row, not at all; account for every row."""
-    warehouse = _warehouse(spark, target)
+    warehouse = target_warehouse(spark, target)
     loading.load_staging(warehouse, read_table(spark, data_dir, STAGING), strict=True)
     return accounts.batch_accounts(warehouse)
 
@@ -72,21 +92,23 @@ def resume_interrupted_load(
 ) -> DataFrame:
     """Rehearse a recovery, and report the fact by batch and month.
 
-    Staging is loaded in three deliveries of whole batches. The second stops after its dimensions,
-    and the restart is offered everything from the beginning.
+    The batches are loaded in three deliveries. The second, which is never empty, stops after its
+    dimensions and half of its records. The restart is offered everything from the beginning.
     """
-    warehouse = _warehouse(spark, target)
+    warehouse = target_warehouse(spark, target)
     staging = read_table(spark, data_dir, STAGING)
     batch = F.col("batch_id")
-    low, high = staging.select(F.percentile_approx(batch, [1 / 3, 2 / 3])).first()[0] or (0, 0)
-    first = staging.where(batch <= low)
-    second = staging.where((batch > low) & (batch <= high))
+    middle = F.percentile_approx(batch, [0.4, 2 / 3])
+    low, high = staging.select(batch).distinct().select(middle).first()[0] or (0, 0)
+    first = staging.where(batch < low)
+    second = staging.where(batch.between(low, high))
     third = staging.where(batch > high)
 
     loading.load_staging(warehouse, first)
     with loading.start_load(warehouse, rules.classify(loading.with_delivery(second))) as stopped:
         stopped.write_faults()
         stopped.write_dimensions()
+        stopped.write_records(stopped.number_records().where(F.col("record_id") % 2 == 0))
 
     restarted = Warehouse(spark, warehouse.root)
     for delivery in (first, second, third):
@@ -98,7 +120,7 @@ def load_production_records(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Load only the fact from staging, and return its typed and numbered records."""
-    return _append_records(_warehouse(spark, target), read_table(spark, data_dir, STAGING))
+    return _append_records(target_warehouse(spark, target), read_table(spark, data_dir, STAGING))
 
 
 def append_production_records(
@@ -108,8 +130,8 @@ def append_production_records(
 
     A new target starts as a copy of the fact in ``data_dir``, which is never written to.
     """
-    warehouse = _warehouse(spark, target)
-    loading.adopt_star(warehouse, open_star(spark, data_dir), tables=[RECORDS])
+    warehouse = target_warehouse(spark, target)
+    loading.adopt_star(warehouse, open_star(spark, data_dir), fact_only=True)
     return _append_records(warehouse, read_table(spark, data_dir, STAGING))
 
 
@@ -127,16 +149,12 @@ def merge_daily_summary(spark: SparkSession, data_dir: str, target: str | None =
 def _build(
     spark: SparkSession, data_dir: str, target: str | None, database: str | None
 ) -> Warehouse:
-    warehouse = _warehouse(spark, target)
+    warehouse = target_warehouse(spark, target)
     loading.load_staging(warehouse, read_table(spark, data_dir, STAGING))
     catalog.publish_warehouse(warehouse, database)
     return warehouse
 
 
 def _append_records(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
-    loading.load_staging(warehouse, staging, dimensions=())
+    loading.load_staging(warehouse, staging, fact_only=True)
     return warehouse.star().records.drop("created_at")
-
-
-def _warehouse(spark: SparkSession, target: str | None) -> Warehouse:
-    return Warehouse(spark, target or new_folder(spark, "warehouse"))

@@ -10,15 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.functions.dates import Quarter
+from shopfloor.functions.measures import WATCHED_ITEMS
 from shopfloor.operators.concurrent import run_together
 from shopfloor.operators.joins import union_all
 from shopfloor.operators.ordered import number_rows
-from shopfloor.reports.views import PUBLISHED_VIEWS
-from shopfloor.schema import STAR_TABLES, Table
+from shopfloor.reports.views import PUBLISHED_VIEWS, with_attributes
+from shopfloor.schema import CODED_DIMENSIONS, CUSTOMERS, STAR_TABLES, Table
 from shopfloor.sources.scratch import new_folder
 from shopfloor.sources.tables import save, table_path
-from shopfloor.warehouse import catalog, extract, records
-from shopfloor.warehouse.tables import Warehouse, open_star
+from shopfloor.star import Star
+from shopfloor.warehouse import catalog, extract, loading
+from shopfloor.warehouse.search import Wanted, find_records
+from shopfloor.warehouse.tables import Warehouse, open_star, target_warehouse
 
 # The lookups that are answered unless others are asked for, as arguments of ``find_records``.
 STANDING_LOOKUPS = {
@@ -36,14 +39,14 @@ STANDING_LOOKUPS = {
 def publish_views(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Publish the eleven reporting views in the session, and count each one's rows by SQL.
 
-    Over a warehouse they follow each load. Over a plain folder, ``catalog.refresh_views`` shows
-    them files that were added since.
+    They store no rows, and follow the loads of a warehouse or the appends to a plain folder's
+    tables.
     """
     warehouse = Warehouse(spark, data_dir)
-    if warehouse.finished_loads():
+    if warehouse.tables():
         catalog.publish_warehouse(warehouse, database)
     else:
-        catalog.publish_views(open_star(spark, data_dir))
+        catalog.publish_folder(spark, data_dir, database)
     counts = (
         f"SELECT '{name}' AS view_name, count(*) AS row_count FROM {name}"
         for name in PUBLISHED_VIEWS
@@ -82,13 +85,71 @@ def lookup_records(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
-    lookups: Mapping[str, Mapping[str, date | str]] = STANDING_LOOKUPS,
+    first: date | None = None,
+    last: date | None = None,
+    where: Mapping[str, Wanted] | None = None,
 ) -> DataFrame:
-    """Store the fact for selective reads, and answer the named lookups from that copy."""
-    path = target or new_folder(spark, "records-by-month")
-    records.write_by_month(open_star(spark, data_dir).records, path)
-    stored = records.read_by_month(spark, path)
+    """Fetch records by date range and column values; without any, answer the standing lookups.
+
+    A warehouse is read as it is. A plain folder's fact is first stored by month in ``target``,
+    once.
+    """
+    star = _stored_star(spark, data_dir, target, fact_only=True)
+    asked = {"first": first, "last": last, **(where or {})}
+    lookups = {"lookup": asked} if first or last or where else STANDING_LOOKUPS
     return union_all(
-        records.find_records(stored, **lookup).select(F.lit(name).alias("lookup_name"), "*")
+        find_records(star, **lookup).select(F.lit(name).alias("lookup_name"), "*")
         for name, lookup in lookups.items()
     ).drop("created_at")
+
+
+def search_stored_star(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    first: date | None = None,
+    last: date | None = None,
+    where: Mapping[str, Wanted] | None = None,
+) -> DataFrame:
+    """Drill down to records and their members' names; by default in three standing searches.
+
+    A warehouse is read as it is. A plain folder's star is first stored in ``target``, once.
+    """
+    star = _stored_star(spark, data_dir, target, fact_only=False)
+    if first or last or where:
+        searches = {"search": find_records(star, first, last, **(where or {}))}
+    else:
+        searches = _standing_searches(star)
+    found = union_all(
+        rows.withColumn("search_name", F.lit(name)) for name, rows in searches.items()
+    )
+    return with_attributes(found, star, CODED_DIMENSIONS).select(
+        *("search_name", "record_id", "doc_num", "doc_date"),
+        *("cust_name", "emp_name", "item_name", "operation_name", "machine_code"),
+        F.col("per_day_cost").alias("machine_cost"),
+        *("department_name", "designer", "produced_qty", "rejected_qty", "total_value"),
+    )
+
+
+def _standing_searches(star: Star) -> dict[str, DataFrame]:
+    """One operation, the main customer under all its codes, and orders with watched rejects."""
+    main_customer = star[CUSTOMERS].where(F.col("cust_code") == "C00000001")
+    watched = find_records(star, date(2024, 4, 1), date(2024, 6, 30), item_code=WATCHED_ITEMS)
+    return {
+        "operation": find_records(star, date(2024, 3, 1), date(2024, 3, 31), operation_name="Trim"),
+        "customer": find_records(
+            star, date(2024, 7, 1), date(2024, 12, 31), cust_name=main_customer
+        ),
+        "work_orders": find_records(star, doc_num=watched.where(F.col("rejected_qty") > 0)),
+    }
+
+
+def _stored_star(spark: SparkSession, data_dir: str, target: str | None, fact_only: bool) -> Star:
+    """The star whose fact lies by month. Tables that the target lacks come from ``data_dir``."""
+    source = open_star(spark, data_dir)
+    if target is None and Warehouse(spark, data_dir).tables():
+        return source
+    warehouse = target_warehouse(spark, target)
+    loading.adopt_star(warehouse, source, fact_only)
+    stored, held = warehouse.star(), warehouse.tables()
+    return Star(lambda table: (stored if table in held else source).as_stored(table))

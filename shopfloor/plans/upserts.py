@@ -1,21 +1,19 @@
 """Jobs that upsert one dimension from staging, checking rows by that dimension's rules alone.
 
-Each writes the merged dimension and its quarantine to a new ``target`` folder, and returns the
-members with their ``outcome``: inserted, updated or unchanged.
+The ``target`` is a warehouse, which may be used again and again. Where it lacks the dimension, that
+starts as in ``data_dir``. The six simple jobs return the members with their ``outcome``: inserted,
+updated or unchanged.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.operators.concurrent import run_together
-from shopfloor.quality import rules
 from shopfloor.schema import (
     CUSTOMERS,
     DEPARTMENTS,
+    DIMENSIONS,
     EMPLOYEES,
     ITEMS,
     MACHINES,
@@ -23,9 +21,9 @@ from shopfloor.schema import (
     STAGING,
     Dimension,
 )
-from shopfloor.sources.scratch import new_folder
-from shopfloor.sources.tables import read_table, save, table_path
-from shopfloor.warehouse.dimensions import merge_dimension
+from shopfloor.sources.tables import read_table
+from shopfloor.warehouse.tables import STORED, open_star, target_warehouse
+from shopfloor.warehouse.upserting import StoredDimension
 
 
 def upsert_customers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -58,21 +56,31 @@ def upsert_departments(spark: SparkSession, data_dir: str, target: str | None =
     return _upsert(spark, data_dir, target, DEPARTMENTS)
 
 
+def upsert_stored_dimension(
+    spark: SparkSession, data_dir: str, target: str | None = None, dimension: str = ITEMS.name
+) -> DataFrame:
+    """Keep any one dimension current batch by batch, and tell which batches changed each member.
+
+    The earlier half of the batches is applied first, so that a long backlog has a point to resume
+    from. Then all are offered, and those already applied are skipped.
+    """
+    [table] = [each for each in DIMENSIONS if each.name == dimension]
+    warehouse, staging = target_warehouse(spark, target), read_table(spark, data_dir, STAGING)
+    if table not in warehouse.tables():
+        load_id = warehouse.new_load_id()
+        warehouse.write(STORED[table], load_id, open_star(spark, data_dir)[table])
+        warehouse.finish(load_id)
+    stored = StoredDimension(warehouse, table)
+    middle = staging.select("batch_id").distinct().select(F.percentile_approx("batch_id", 0.5))
+    stored.apply_batches(staging.where(F.col("batch_id") <= middle.first()[0]))
+    stored.apply_batches(staging)
+    return stored.history()
+
+
 def _upsert(
     spark: SparkSession, data_dir: str, target: str | None, dimension: Dimension
 ) -> DataFrame:
-    target = target or new_folder(spark, dimension.name)
-    staging = read_table(spark, data_dir, STAGING)
-    mentions = staging.select("src_seq", "batch_id", dimension.key, *dimension.attributes)
-    checked = rules.with_reasons(mentions, rules.dimension_rules(dimension))
-    sound = F.col("reasons").isNull()
-    stored = read_table(spark, data_dir, dimension)
-    merged = merge_dimension(dimension, stored, checked.where(sound))
-    written, _ = run_together(
-        spark,
-        [
-            partial(save, merged.drop("src_seq"), table_path(target, dimension)),
-            partial(save, checked.where(~sound), f"{target}/{dimension.name}_quarantine.parquet"),
-        ],
+    stored = StoredDimension(target_warehouse(spark, target), dimension)
+    return stored.upsert(
+        read_table(spark, data_dir, STAGING), open_star(spark, data_dir)[dimension]
     )
-    return written

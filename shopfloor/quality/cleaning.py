@@ -1,8 +1,8 @@
 """Repairs to staging rows, so that one customer, department or day is reported as one.
 
-The loads compare text exactly and repair nothing; run these first where the input needs it. Each
-repair is worked out on a narrow table of changed cells. Whole rows then meet their changes in one
-join on the unique ``src_seq``, which no hot value can unbalance.
+By default a load compares text exactly and repairs nothing; run these where the input needs it.
+Each repair is worked out on a narrow table of changed cells. Whole rows then meet their changes in
+one join on the unique ``src_seq``, which no hot value can unbalance.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shopfloor.functions.dates import spreadsheet_date
 from shopfloor.functions.text import is_blank, is_filled, tidy_spaces
 from shopfloor.operators.joins import join_back, union_all
-from shopfloor.schema import DIMENSIONS, KEYS, MAX_LENGTHS, REQUIRED_NAMES
+from shopfloor.schema import CODES, DIMENSIONS, KEYS, MAX_LENGTHS, REQUIRED_NAMES
 from shopfloor.sources.scratch import materialize, temporary_table
 from shopfloor.star import Star
 
@@ -62,6 +62,31 @@ def clean_staging(staging: DataFrame) -> DataFrame:
     return _apply(staging, union_all(changes), (*_TYPED_TEXTS, "doc_date"))
 
 
+def repair_faults(faulty: DataFrame, star: Star, loaded: DataFrame) -> DataFrame:
+    """Mend quarantined rows from what has been loaded; some may still be faulty afterwards.
+
+    Dates are repaired as in ``clean_staging``, with the ``loaded`` records as the rest of their
+    work orders. An empty code becomes null, and a null name that which the star has for its code.
+    """
+    rows = materialize(faulty.withColumn("row", F.monotonically_increasing_id()))
+    order = ["doc_num", "batch_id"]
+    siblings = join_back(loaded, materialize(rows.select(order).distinct()), order, "left_semi")
+    dated = rows.select(F.col("row").alias("src_seq"), *order, "doc_date").unionByName(
+        siblings.select(*order, F.col("doc_date").cast("string")), allowMissingColumns=True
+    )
+    dates = _repaired_dates(dated).select(F.col("src_seq").alias("row"), "replacement")
+    rows = rows.join(dates, "row", "left").withColumn(
+        "doc_date", F.coalesce("replacement", "doc_date")
+    )
+    rows = rows.withColumns({code: F.nullif(code, F.lit("")) for code in CODES})
+    for dimension in DIMENSIONS:
+        if name := REQUIRED_NAMES.get(dimension.key):
+            stored = star[dimension].select(dimension.key, F.col(name).alias("stored"))
+            rows = rows.join(stored, dimension.key, "left")
+            rows = rows.withColumn(name, F.coalesce(name, "stored")).drop("stored")
+    return rows.select(faulty.columns)
+
+
 def _cells(staging: DataFrame, columns: Sequence[str]) -> DataFrame:
     return staging.unpivot("src_seq", list(columns), *_CELL).where(F.col("value").isNotNull())
 

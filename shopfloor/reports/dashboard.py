@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions import measures as m
-from shopfloor.functions.dates import Quarter, in_quarters, quarter_start
+from shopfloor.functions.dates import Quarter, quarter_period, quarter_start
 from shopfloor.functions.text import is_filled
 from shopfloor.operators.joins import join_back
 from shopfloor.star import Star
@@ -56,7 +56,7 @@ def slice_star(
     """
     records = star.records
     if quarters is not None:
-        records = records.where(in_quarters(quarters))
+        records = star.records_in([quarter_period(quarter) for quarter in quarters])
     if categories is not None:
         if item_categories is None:
             raise ValueError("slicing by category needs the item_categories table")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,15 +17,27 @@ from shopfloor.sources.scratch import materialize
 _ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 
-def read_export_files(spark: SparkSession, path: str, after: int = 0) -> DataFrame:
-    """Read CSV files as export lines, with a ``line_id`` that counts on from ``after``.
+def file_stamps(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``file_name`` at the path with a ``stamp`` of its size and time; no file is opened."""
+    stamp = F.format_string("%d bytes at %d", "length", F.unix_millis("modificationTime"))
+    listing = spark.read.format("binaryFile").load(path)
+    return listing.select(F.col("_metadata.file_path").alias("file_name"), stamp.alias("stamp"))
+
+
+def read_export_files(
+    spark: SparkSession, path: str, after: int = 0, only: Sequence[str] | None = None
+) -> DataFrame:
+    """Read CSV files, or ``only`` some, as export lines whose ``line_id`` counts on from ``after``.
 
     Files are read in splits, so a huge one is shared between tasks. A line's number is its place in
     its split plus the sizes of the splits before it.
     """
     split = ["file_name", "split_start"]
+    text = spark.read.text(path)
+    if only is not None:
+        text = text.where(F.col("_metadata.file_path").isin(*only))
     lines = materialize(
-        spark.read.text(path).select(
+        text.select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("tick"),

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -24,6 +27,34 @@ def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.globStatus(hadoop_path) or ())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, hadoop_path = resolve(spark, path)
+    return system.exists(hadoop_path)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
+    system, hadoop_path = resolve(spark, path)
+    return system.isDirectory(hadoop_path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, hadoop_path = resolve(spark, path)
+    with closing(system.open(hadoop_path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that must not exist yet. It appears whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    system, hadoop_path = resolve(spark, draft)
+    with closing(system.create(hadoop_path)) as stream:
+        stream.write(text.encode())
+    move(spark, draft, path)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file that must not exist yet."""
     system, hadoop_path = resolve(spark, path)

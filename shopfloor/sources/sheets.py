@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,7 +11,7 @@ from pyspark.sql import types as T
 from shopfloor.functions.dates import booking_date
 from shopfloor.operators.ordered import number_rows
 from shopfloor.schema import BOOKINGS, STAGING
-from shopfloor.sources.scratch import materialize
+from shopfloor.sources.scratch import materialize, new_folder
 
 # The heading of each staging column in the plant's spreadsheets, as its exports spell them.
 HEADINGS = {
@@ -40,36 +42,62 @@ HEADINGS = {
     "repeat_flag": "Repeat",
 }
 
+_log = logging.getLogger(__name__)
+
 
 def read_sheet(
-    spark: SparkSession, path: str, batch_id: int, after: int = 0, file_format: str = "csv"
+    spark: SparkSession,
+    path: str,
+    batch_id: int,
+    after: int = 0,
+    file_format: str = "csv",
+    quarantine: str | None = None,
 ) -> DataFrame:
     """Read files that have the spreadsheet's column headings as one batch of staging."""
     sheet = spark.read.load(path, file_format, header=True, escape='"', enforceSchema=False)
-    return stage_sheet(sheet, batch_id, after)
+    return stage_sheet(sheet, batch_id, after, quarantine)
 
 
-def stage_sheet(sheet: DataFrame, batch_id: int, after: int = 0) -> DataFrame:
+def stage_sheet(
+    sheet: DataFrame, batch_id: int, after: int = 0, quarantine: str | None = None
+) -> DataFrame:
     """Turn a table with spreadsheet headings, from any Spark source, into one batch of staging.
 
     Such a table has no arrival order, so ``src_seq`` counts on from ``after`` by booking date and
     then by content. The newest booking thus names each code, however the input is split.
+
+    A row with an unreadable number, such as ``#N/A``, is written as it is, with its ``reasons``, to
+    the new folder ``quarantine`` or else to one in the shared folder. A warning names the folder.
     """
-    bookings = sheet.select(
-        *(_typed(sheet[HEADINGS[name]], kind).alias(name) for name, kind in BOOKINGS.types.items())
-    )
+    cells = {name: sheet[heading] for name, heading in HEADINGS.items()}
+    typed = {name: _typed(cells[name], kind) for name, kind in BOOKINGS.types.items()}
+    faults = [
+        F.when((cells[name].cast("string") != "") & typed[name].isNull(), f"{name}:bad_number")
+        for name in sorted(typed)
+    ]
+    reasons = F.nullif(F.concat_ws(",", *faults), F.lit(""))
+    faulty = F.when(reasons.isNotNull(), F.struct(*cells.values(), reasons.alias("reasons")))
+    bookings = sheet.select(*(typed[name].alias(name) for name in typed), faulty.alias("faulty"))
     order = {
         "day": booking_date(),
         "content": F.xxhash64(F.to_json(F.struct(*BOOKINGS.columns))),
         "copy": F.monotonically_increasing_id(),
     }
-    numbered = number_rows(materialize(bookings.withColumns(order)), list(order), "src_seq", after)
+    bookings = materialize(bookings.withColumns(order))
+    _set_aside(bookings.dropna(subset="faulty").select("faulty.*"), quarantine)
+    numbered = number_rows(bookings.where(F.isnull("faulty")), list(order), "src_seq", after)
     return numbered.withColumn("batch_id", F.lit(batch_id).cast("bigint")).select(STAGING.columns)
 
 
+def _set_aside(faulty: DataFrame, folder: str | None) -> None:
+    if not faulty.isEmpty():
+        folder = folder or new_folder(faulty.sparkSession, "sheet-quarantine")
+        faulty.write.parquet(folder)
+        _log.warning("rows with unreadable numbers are set aside in %s", folder)
+
+
 def _typed(cell: Column, kind: T.DataType) -> Column:
     """Numbers are rounded to the column's scale, where a bare cast would cut them off."""
     if isinstance(kind, T.StringType):
         return cell.cast(kind)
-    number = F.when(cell.cast("string") != "", cell.cast("decimal(38,10)"))
-    return F.round(number, getattr(kind, "scale", 0)).cast(kind)
+    return F.round(cell.try_cast("decimal(38,10)"), getattr(kind, "scale", 0)).try_cast(kind)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.schema import RECORDS, Table
+from shopfloor.functions.dates import Period, in_periods
+from shopfloor.schema import MONTH, RECORDS, Table
 from shopfloor.sources.tables import read_table
 
 
@@ -15,10 +16,11 @@ class Star:
     """Six dimensions and the fact, as in ``star[CUSTOMERS]`` and ``star.records``.
 
     A table is opened on first use, so a report never lists the files of one it doesn't read.
+    ``as_stored`` gives it with any further columns that it is kept with, such as the fact's month.
     """
 
     def __init__(self, open_table: Callable[[Table], DataFrame]):
-        self._open_table = cache(open_table)
+        self.as_stored = cache(open_table)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Star:
@@ -28,15 +30,24 @@ class Star:
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Star:
         """The star in a catalog database, whatever format its tables have."""
-        return cls(lambda table: spark.table(f"{database}.{table.name}").select(table.columns))
+        return cls(lambda table: spark.table(f"{database}.{table.name}"))
 
     def __getitem__(self, table: Table) -> DataFrame:
-        return self._open_table(table)
+        stored = self.as_stored(table)
+        return stored if stored.columns == table.columns else stored.select(table.columns)
 
     @property
     def records(self) -> DataFrame:
         return self[RECORDS]
 
+    def records_in(self, periods: Sequence[Period]) -> DataFrame:
+        """The records dated in any of the periods. A fact stored by month opens no other month."""
+        stored = self.as_stored(RECORDS)
+        if MONTH in stored.columns:
+            months = [(first and first.replace(day=1), last) for first, last in periods]
+            stored = stored.where(in_periods(MONTH, months))
+        return stored.where(in_periods("doc_date", periods)).select(RECORDS.columns)
+
     def with_records(self, records: DataFrame) -> Star:
         """The same dimensions around other records, such as a slice of the fact."""
         return Star(lambda table: records if table is RECORDS else self[table])

@@ -1,65 +1,125 @@
-"""Feeding the live jobs from a folder into which Parquet files arrive."""
+"""Feeding the live jobs from Parquet files that arrive in a folder or a table."""
 
 from __future__ import annotations
 
-import math
+import json
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shopfloor.schema import Table
+from shopfloor.schema import RECORDS, Table
+from shopfloor.session import STREAM_SETTINGS, configured
 from shopfloor.sources import files
 from shopfloor.sources.scratch import SHORT_LIVED
+from shopfloor.warehouse.tables import Warehouse
 
 LiveJob = Callable[[DataFrame], DataStreamWriter]
 
-BACKFILL_INCREMENTS = 3
-
-# By default Spark ignores a file that is a week older than the newest one it has seen.
-_EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+MAX_INCREMENT_BYTES = 64 << 30
+# Even a small backlog is taken in about so many increments, so that a failure loses only part of
+# it.
+MIN_INCREMENTS = 3
 
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder that holds, and goes on receiving, Parquet files of one table."""
+    """A path that holds, and may go on receiving, Parquet files of one table.
+
+    Files may lie in partition folders or in any subfolders. They are known by their paths, and must
+    not change once they have arrived.
+    """
 
     spark: SparkSession
-    folder: str
+    path: str
     table: Table
 
-    @classmethod
-    def filled_with(cls, rows: DataFrame, folder: str, table: Table) -> Inbox:
-        """An inbox with the rows in several files. If it has been filled before, it is reused."""
-        spark = rows.sparkSession
-        if not files.names_in(spark, folder, "_SUCCESS"):
-            file_count = BACKFILL_INCREMENTS * spark.sparkContext.defaultParallelism
-            rows_per_file = math.ceil(rows.count() / file_count)
-            rows.write.options(**SHORT_LIVED, maxRecordsPerFile=rows_per_file).parquet(folder)
-        return cls(spark, folder, table)
-
-    def file_names(self) -> list[str]:
-        """The Parquet files that lie directly in the folder."""
-        return files.names_in(self.spark, self.folder, "*.parquet")
-
-    def stream(self, **options: str | int) -> DataFrame:
-        """The arriving rows, read with the table's declared schema and any file source options."""
-        reader = self.spark.readStream.schema(self.table.schema)
-        return reader.options(**_EVERY_FILE, **options).parquet(self.folder)
-
-    def catch_up(self, job: LiveJob, checkpoint: str, **options: str | int) -> None:
-        """Resume the job from its checkpoint, process all that has arrived since, and stop."""
-        writer = job(self.stream(**options)).option("checkpointLocation", checkpoint)
-        writer.trigger(availableNow=True).start().awaitTermination()
-
-    def backfill(self, job: LiveJob, checkpoint: str) -> None:
-        """Work through a full inbox in several increments, so that a failure loses only one.
-
-        The job first runs on a single file and stops, which shows a wrong setup cheaply. It then
-        resumes from its checkpoint for all the other files.
+    def catch_up(self, job: LiveJob, folder: str, max_bytes: int = MAX_INCREMENT_BYTES) -> None:
+        """Resume the job from its progress in ``folder``, process all that has arrived, and stop.
+
+        An increment takes whole files up to ``max_bytes``, and at least one. The others wait for
+        the next, so the limit delays rows but never drops them.
+        """
+        rows = self._stream(max_bytes)
+        split = self._split_once(folder, max_bytes)
+        if split["files"]:
+            parts = Inbox(self.spark, f"{folder}/{split['into']}", self.table)._stream(max_bytes)
+            rows = rows.where(~F.col("_metadata.file_path").isin(split["files"]))
+            rows = rows.select(self.table.columns).unionByName(parts)
+        with configured(self.spark, STREAM_SETTINGS):
+            writer = job(rows.select(self.table.columns)).trigger(availableNow=True)
+            query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
+        query.awaitTermination()
+
+    def _stream(self, max_bytes: int) -> DataFrame:
+        backlog = self._files().select(F.sum("length")).first()[0] or 0
+        limit = min(max_bytes, backlog // MIN_INCREMENTS + 1)
+        # By default Spark ignores a file that is a week older than the newest one it has seen.
+        options = {**self._layout(), "maxBytesPerTrigger": limit, "maxFileAge": "36500d"}
+        return self.spark.readStream.schema(self.table.schema).options(**options).parquet(self.path)
+
+    def _split_once(self, folder: str, max_bytes: int) -> dict[str, list[str] | str]:
+        """Before the first start, copy into parts each file that is too large or the whole backlog.
+
+        A note of them stays with the checkpoint, so that every start has the same sources.
         """
-        first, *others = self.file_names()
-        self.catch_up(job, checkpoint, pathGlobFilter=first)
-        files_per_increment = max(1, math.ceil(len(others) / (BACKFILL_INCREMENTS - 1)))
-        self.catch_up(job, checkpoint, maxFilesPerTrigger=files_per_increment)
+        note = f"{folder}/split.json"
+        if not files.exists(self.spark, note):
+            present, size = self._files(), F.col("length")
+            large = present.where(
+                (size > max_bytes) | (size == present.select(F.sum(size)).scalar())
+            )
+            names, total = large.agg(F.collect_list("file_path"), F.sum(size)).first()
+            into = f"parts-{uuid.uuid4().hex}"
+            if names:
+                self._copy(names, max(MIN_INCREMENTS, 2 * total // max_bytes), f"{folder}/{into}")
+            files.write_text(self.spark, note, json.dumps({"files": names, "into": into}))
+        return json.loads(files.read_text(self.spark, note))
+
+    def _copy(self, names: list[str], parts: int, into: str) -> None:
+        rows = (
+            self.spark.read.schema(self.table.schema).options(**self._layout()).parquet(self.path)
+        )
+        rows = rows.where(F.col("_metadata.file_path").isin(names))
+        rows.write.options(**SHORT_LIVED, maxRecordsPerFile=-(-rows.count() // parts)).parquet(into)
+
+    def _files(self) -> DataFrame:
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return reader.load(self.path).select("_metadata.file_path", "length")
+
+    def _layout(self) -> dict[str, bool]:
+        """Partition folders hold column values, which a plain recursive lookup would lose."""
+        return {"recursiveFileLookup": not files.names_in(self.spark, self.path, "*=*")}
+
+
+@dataclass(frozen=True)
+class LoadedRecords(Inbox):
+    """The fact of a warehouse, streamed where it lies from the folders of its finished loads."""
+
+    warehouse: Warehouse
+    loads: int
+
+    @classmethod
+    def of(cls, warehouse: Warehouse) -> LoadedRecords:
+        snapshot = warehouse.snapshot()
+        folders = f"{warehouse.root}/{RECORDS.name}/{{{','.join(snapshot[RECORDS])}}}"
+        return cls(warehouse.spark, folders, RECORDS, warehouse, snapshot.loads)
+
+    def catch_up(self, job: LiveJob, folder: str, max_bytes: int = MAX_INCREMENT_BYTES) -> None:
+        """As for any inbox, but it fails if records that the job has seen were withdrawn since."""
+        notes = f"{folder}/loads-seen"
+        seen = max(map(int, files.names_in(self.spark, notes)), default=0)
+        then, now = (set(self.warehouse.snapshot_after(n)[RECORDS]) for n in (seen, self.loads))
+        if then - now:
+            raise RuntimeError(
+                f"deliveries have left {self.warehouse.root}; stream to a new target"
+            )
+        if seen < self.loads:
+            files.create_marker(self.spark, f"{notes}/{self.loads}")
+        super().catch_up(job, folder, max_bytes)
+
+    def _layout(self) -> dict[str, bool]:
+        return {"recursiveFileLookup": True}

@@ -1,23 +1,26 @@
 """The live jobs. Each takes a stream and returns a writer that lacks only trigger and checkpoint.
 
 Bookings arrive months late and must still count, so no job sets a watermark. Where a job keeps
-Spark state, that state lives for good; use the RocksDB state store on a cluster.
+Spark state, that state lives for good, and ``Inbox.catch_up`` keeps it on disk.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shopfloor.functions import measures as m
 from shopfloor.functions.text import fingerprint
-from shopfloor.reports.views import KPI_DISTINCT_COUNTS, KPI_MEANS, KPI_SUMS, with_attributes
-from shopfloor.schema import BOOKINGS, EMPLOYEES, ITEMS, MONEY_TOTAL
+from shopfloor.reports.views import with_attributes
+from shopfloor.schema import BOOKINGS, EMPLOYEES, ITEMS
 from shopfloor.star import Star
-from shopfloor.streaming.sinks import Board, to_board, to_deliveries, to_table
+from shopfloor.streaming.board import Board, running_totals
+from shopfloor.streaming.sinks import to_deliveries, to_table
 from shopfloor.warehouse.loading import delivered_records, load_staging, with_delivery
 from shopfloor.warehouse.rollups import Rollup
 from shopfloor.warehouse.tables import Warehouse
@@ -39,39 +42,8 @@ def merge_records(records: DataFrame, rollup: Rollup) -> DataStreamWriter:
 
 
 def plant_kpis(records: DataFrame, board: Board) -> DataStreamWriter:
-    """Keep the plant-wide key figures live.
-
-    A stream can't count distinct values directly, so its state has a row of totals per customer,
-    item and employee. Counting those rows is exact, and the customers' rows add up to the plant.
-    """
-    amounts = {
-        "total_orders": F.lit(1),
-        **{name: F.col(column) for name, column in KPI_SUMS.items()},
-        **{name: rate() for name, rate in KPI_MEANS.items()},
-    }
-    by_code = (
-        records.withColumns(amounts)
-        .unpivot(list(amounts), list(KPI_DISTINCT_COUNTS.values()), "code_column", "code")
-        .groupBy("code_column", "code")
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-    )
-    return to_board(by_code, board, _plant_figures)
-
-
-def _plant_figures(by_code: DataFrame) -> DataFrame:
-    def among(code_column: str, value: str) -> Column:
-        return F.when(F.col("code_column") == code_column, F.col(value))
-
-    def total(name: str) -> Column:
-        return F.sum(among("cust_code", name))
-
-    figures = by_code.agg(
-        F.coalesce(total("total_orders"), F.lit(0)).alias("total_orders"),
-        *(F.count(among(code, "code")).alias(name) for name, code in KPI_DISTINCT_COUNTS.items()),
-        *(total(name).alias(name) for name in KPI_SUMS),
-        *(m.ratio(total(name), total("total_orders")).alias(name) for name in KPI_MEANS),
-    )
-    return figures.withColumn("total_revenue", F.col("total_revenue").cast(MONEY_TOTAL))
+    """Keep the plant-wide key figures live; an increment touches only the codes that it names."""
+    return to_deliveries(running_totals(records), board.update).outputMode("update")
 
 
 def critical_alerts(
@@ -93,17 +65,18 @@ def critical_alerts(
     return to_table(alerts, path)
 
 
-def drop_resends(staging: DataFrame, path: str, lanes: int = 1_024) -> DataStreamWriter:
+def drop_resends(staging: DataFrame, path: str) -> DataStreamWriter:
     """Append each distinct booking once, however late its copies come.
 
-    The state holds fingerprints, not bookings. Streaming deduplication doesn't combine rows before
-    its shuffle, so copies are first thinned out in separate ``lanes``. However often a booking is
-    sent, at most one copy per lane reaches the task that decides on it.
+    The state holds one fingerprint per booking. Streaming deduplication doesn't combine rows before
+    its shuffle, so each task first drops the copies within its own batches of rows.
     """
-    firsts = (
-        staging.withColumn("booking", fingerprint(BOOKINGS.columns))
-        .withColumn("lane", F.pmod(F.hash("src_seq"), F.lit(lanes)))
-        .dropDuplicates(["booking", "lane"])
-        .dropDuplicates(["booking"])
-    )
-    return to_table(firsts.select(BOOKINGS.columns), path)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = batch["booking"].dictionary_encode().indices
+            yield batch.take(np.unique(numbers, return_index=True)[1])
+
+    bookings = staging.select(*BOOKINGS.columns, fingerprint(BOOKINGS.columns).alias("booking"))
+    firsts = bookings.mapInArrow(thin_out, bookings.schema).dropDuplicates(["booking"])
+    return to_table(firsts.drop("booking"), path)

@@ -1,8 +1,8 @@
 """The live jobs, each run until it has caught up and then asked for what it has written.
 
-With an ``inbox``, a job takes the files that have arrived there since its last run on the same
-``target``. Without one, the data folder's whole table is sent through it in increments, with a stop
-and a restart on the way. The target defaults to a new folder in ``spark.checkpoint.dir``.
+A job takes the files that have arrived since its last run on the same ``target``: in the ``inbox``
+or, without one, in the data folder's table. It works through them in increments of ``max_bytes``.
+The target defaults to a new folder in ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.schema import RECORDS, STAGING, Table
 from shopfloor.sources.scratch import new_folder
-from shopfloor.sources.tables import read_table, table_path
+from shopfloor.sources.tables import table_path
 from shopfloor.streaming import jobs
-from shopfloor.streaming.inbox import BACKFILL_INCREMENTS, Inbox, LiveJob
-from shopfloor.streaming.sinks import Board
+from shopfloor.streaming.board import Board
+from shopfloor.streaming.inbox import MAX_INCREMENT_BYTES, Inbox, LoadedRecords
 from shopfloor.warehouse.accounts import customer_totals
 from shopfloor.warehouse.catalog import publish_warehouse
 from shopfloor.warehouse.rollups import DailySummary, MachineRuns, TopSources
@@ -28,88 +28,103 @@ def stream_ingest(
     data_dir: str,
     target: str | None = None,
     inbox: str | None = None,
+    max_bytes: int = MAX_INCREMENT_BYTES,
     database: str | None = None,
 ) -> DataFrame:
     """Keep a star and its views current from arriving staging rows, and total it by customer."""
     warehouse = Warehouse(spark, target or new_folder(spark, "warehouse"))
     publish_warehouse(warehouse, database)
-    _run(spark, partial(jobs.ingest, warehouse=warehouse), STAGING, data_dir, warehouse.root, inbox)
+    job = partial(jobs.ingest, warehouse=warehouse)
+    _arrivals(spark, STAGING, data_dir, inbox).catch_up(job, warehouse.root, max_bytes)
     return customer_totals(warehouse.star())
 
 
 def stream_daily_summary(
-    spark: SparkSession, data_dir: str, target: str | None = None, inbox: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    inbox: str | None = None,
+    max_bytes: int = MAX_INCREMENT_BYTES,
 ) -> DataFrame:
     """Keep the daily summary by customer and department live, from arriving staging rows."""
     summary = DailySummary(spark, target or new_folder(spark, "daily-summary"))
-    _run(spark, partial(jobs.merge_staging, rollup=summary), STAGING, data_dir, summary.root, inbox)
+    job = partial(jobs.merge_staging, rollup=summary)
+    _arrivals(spark, STAGING, data_dir, inbox).catch_up(job, summary.root, max_bytes)
     return summary.rows().drop("outcome")
 
 
 def stream_machine_runs(
-    spark: SparkSession, data_dir: str, target: str | None = None, inbox: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    inbox: str | None = None,
+    max_bytes: int = MAX_INCREMENT_BYTES,
 ) -> DataFrame:
     """Track each machine's unbroken production runs, so that stoppages show."""
     runs = MachineRuns(spark, target or new_folder(spark, "machine-runs"))
-    _run(spark, partial(jobs.merge_records, rollup=runs), RECORDS, data_dir, runs.root, inbox)
+    job = partial(jobs.merge_records, rollup=runs)
+    _arrivals(spark, RECORDS, data_dir, inbox).catch_up(job, runs.root, max_bytes)
     return runs.rows()
 
 
 def stream_top_rejection_sources(
-    spark: SparkSession, data_dir: str, target: str | None = None, inbox: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    inbox: str | None = None,
+    max_bytes: int = MAX_INCREMENT_BYTES,
 ) -> DataFrame:
     """Keep each month's five employees and five machines with the most rejected units."""
     lists = TopSources(spark, target or new_folder(spark, "top-sources"))
-    _run(spark, partial(jobs.merge_records, rollup=lists), RECORDS, data_dir, lists.root, inbox)
+    job = partial(jobs.merge_records, rollup=lists)
+    _arrivals(spark, RECORDS, data_dir, inbox).catch_up(job, lists.root, max_bytes)
     return lists.rows()
 
 
 def stream_plant_kpis(
-    spark: SparkSession, data_dir: str, target: str | None = None, inbox: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    inbox: str | None = None,
+    max_bytes: int = MAX_INCREMENT_BYTES,
 ) -> DataFrame:
     """Keep the plant-wide key figures live, exact distinct counts included."""
     board = Board(spark, target or new_folder(spark, "plant-kpis"))
-    _run(spark, partial(jobs.plant_kpis, board=board), RECORDS, data_dir, board.root, inbox)
+    job = partial(jobs.plant_kpis, board=board)
+    _arrivals(spark, RECORDS, data_dir, inbox).catch_up(job, board.root, max_bytes)
     return board.figures()
 
 
 def stream_critical_alerts(
-    spark: SparkSession, data_dir: str, target: str | None = None, inbox: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    inbox: str | None = None,
+    max_bytes: int = MAX_INCREMENT_BYTES,
 ) -> DataFrame:
     """Raise one alert for each arriving record of critical quality."""
     target = target or new_folder(spark, "alerts")
     job = partial(jobs.critical_alerts, star=open_star(spark, data_dir), path=f"{target}/alerts")
-    _run(spark, job, RECORDS, data_dir, target, inbox)
+    _arrivals(spark, RECORDS, data_dir, inbox).catch_up(job, target, max_bytes)
     return spark.read.parquet(f"{target}/alerts")
 
 
 def stream_drop_resends(
-    spark: SparkSession, data_dir: str, target: str | None = None, inbox: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    inbox: str | None = None,
+    max_bytes: int = MAX_INCREMENT_BYTES,
 ) -> DataFrame:
     """Pass each arriving booking on only once, so that resent rows don't double the fact."""
     target = target or new_folder(spark, "bookings")
     job = partial(jobs.drop_resends, path=f"{target}/bookings")
-    _run(spark, job, STAGING, data_dir, target, inbox)
+    _arrivals(spark, STAGING, data_dir, inbox).catch_up(job, target, max_bytes)
     return spark.read.parquet(f"{target}/bookings")
 
 
-def _run(
-    spark: SparkSession, job: LiveJob, table: Table, data_dir: str, target: str, inbox: str | None
-) -> None:
-    checkpoint = f"{target}/checkpoint"
-    if inbox is None:
-        _table_as_inbox(spark, table, data_dir, target).backfill(job, checkpoint)
-    else:
-        Inbox(spark, inbox, table).catch_up(job, checkpoint)
-
-
-def _table_as_inbox(spark: SparkSession, table: Table, data_dir: str, target: str) -> Inbox:
-    """A table of many files is streamed where it lies. Any other is first split into files."""
-    in_place = Inbox(spark, table_path(data_dir, table), table)
-    if len(in_place.file_names()) >= BACKFILL_INCREMENTS:
-        return in_place
-    if table is RECORDS:
-        rows = open_star(spark, data_dir).records
-    else:
-        rows = read_table(spark, data_dir, table)
-    return Inbox.filled_with(rows, f"{target}/inbox", table)
+def _arrivals(spark: SparkSession, table: Table, data_dir: str, inbox: str | None) -> Inbox:
+    warehouse = Warehouse(spark, data_dir)
+    if inbox is None and table in warehouse.tables():
+        return LoadedRecords.of(warehouse)
+    return Inbox(spark, inbox or table_path(data_dir, table), table)

@@ -7,10 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from shopfloor.warehouse.store import Change, Store, StoredTable
-
-_FIGURES = StoredTable("figures", {}, Change.REPLACE)
-
 
 def to_deliveries(stream: DataFrame, load: Callable[[DataFrame, str], None]) -> DataStreamWriter:
     """Hand each increment to ``load`` with a delivery name that is the same when it is run again.
@@ -26,34 +22,6 @@ def to_deliveries(stream: DataFrame, load: Callable[[DataFrame, str], None]) ->
     return stream.writeStream.foreachBatch(deliver)
 
 
-class Board(Store):
-    """A folder that shows the latest complete result of a live report.
-
-    Readers get either the result before an increment or the one after it, never a mixture.
-    """
-
-    def publish(self, figures: DataFrame) -> None:
-        """Replace what the board shows."""
-        load_id = self.new_load_id()
-        self.write(_FIGURES, load_id, figures)
-        self.finish(load_id)
-
-    def figures(self) -> DataFrame:
-        """What was published last."""
-        folders = self.current_folders(_FIGURES)
-        if not folders:
-            raise LookupError(f"nothing has been published to {self.root} yet")
-        return self.spark.read.parquet(*folders)
-
-
-def to_board(
-    totals: DataFrame, board: Board, report: Callable[[DataFrame], DataFrame]
-) -> DataStreamWriter:
-    """After each increment, publish the report on the whole state of a streaming aggregation."""
-    writer = totals.writeStream.outputMode("complete")
-    return writer.foreachBatch(lambda state, _: board.publish(report(state)))
-
-
 def to_table(stream: DataFrame, path: str) -> DataStreamWriter:
     """Append to a Parquet table whose log makes each increment's files count exactly once."""
     return stream.writeStream.format("parquet").option("path", path)

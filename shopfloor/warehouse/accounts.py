@@ -7,18 +7,21 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions import measures as m
 from shopfloor.operators.joins import union_all
+from shopfloor.reports.views import with_attributes
 from shopfloor.schema import (
     CUSTOMERS,
     DIMENSIONS,
+    ITEMS,
     MACHINES,
     MONEY_TOTAL,
+    MONTH,
     RECORDS,
     STAR_TABLES,
     Dimension,
 )
 from shopfloor.star import Star
-from shopfloor.warehouse.records import MONTH
-from shopfloor.warehouse.tables import FACT, LEDGER, QUARANTINE, Warehouse
+from shopfloor.warehouse.dimensions import IDENTITY, members_of
+from shopfloor.warehouse.tables import FACT, LEDGER, QUARANTINE, REPAIRS, Warehouse
 
 _AMOUNT_COLUMNS = {RECORDS: "total_value", MACHINES: "per_day_cost"}
 
@@ -79,7 +82,7 @@ def batch_accounts(warehouse: Warehouse) -> DataFrame:
         .withColumn("batch_id", F.col("delivery").try_cast("bigint"))
         .where(F.col("batch_id").isNotNull())
         .groupBy("batch_id")
-        .agg(F.max_by(account, "load_id").alias("account"))
+        .agg(F.max_by(account, "entered_by").alias("account"))
         .select("batch_id", "account.*")
     )
 
@@ -106,3 +109,23 @@ def customer_totals(star: Star) -> DataFrame:
     )
     named = totals.join(star[CUSTOMERS], "cust_code", "left")
     return named.select(*CUSTOMERS.columns, *totals.columns[1:])
+
+
+def member_usage(star: Star, records: DataFrame) -> DataFrame:
+    """Every dimension member, with how many of the records name it and their last id."""
+    keys = [F.col(dimension.key).alias(dimension.name) for dimension in DIMENSIONS]
+    uses = records.unpivot("record_id", keys, *IDENTITY).groupBy(*IDENTITY)
+    uses = uses.agg(F.count("*").alias("records"), F.max("record_id").alias("last_record_id"))
+    return members_of(star).join(uses, IDENTITY, "left").fillna(0, "records")
+
+
+def repaired_rows(warehouse: Warehouse) -> DataFrame:
+    """What became of each repaired row and, if it is a record now, how the star shows it."""
+    row, shown = ["delivery", "src_seq"], ["doc_date", "cust_code", "total_value"]
+    repairs = warehouse.read(REPAIRS)
+    records = warehouse.read(FACT).join(repairs, row, "left_semi")
+    records = with_attributes(records, warehouse.star(), (CUSTOMERS, ITEMS))
+    described = repairs.join(records, row, "left")
+    return described.select(
+        "src_seq", "outcome", "reasons", *shown, "cust_name", "buyer", "item_name"
+    )

@@ -6,14 +6,15 @@ import hashlib
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopfloor.reports.views import PUBLISHED_VIEWS
-from shopfloor.schema import DIMENSIONS, RECORDS, Dimension, Table
+from shopfloor.schema import DIMENSIONS, MONTH, RECORDS, Table
+from shopfloor.session import configured
 from shopfloor.sources import files
+from shopfloor.sources.tables import read_table, table_path
 from shopfloor.star import Star
-from shopfloor.warehouse.records import MONTH
-from shopfloor.warehouse.tables import FACT, STORED, Warehouse
+from shopfloor.warehouse.store import Snapshot
+from shopfloor.warehouse.tables import Warehouse
 
 # A dimension's table has this one partition, which is pointed at the newest version. Spark looks
 # up partitions anew for each query, so views follow it without being published again.
@@ -21,6 +22,8 @@ _CURRENT = "version = 'current'"
 
 # The folder in which a warehouse notes the names of its databases.
 _DATABASES = "_databases"
+# The property in which a fact's table notes how many loads its database shows.
+_LOADS_SHOWN = "shopfloor.loads"
 
 
 def publish_views(star: Star) -> None:
@@ -32,8 +35,33 @@ def publish_views(star: Star) -> None:
         view(star).createOrReplaceTempView(name)
 
 
+def publish_folder(spark: SparkSession, folder: str, database: str | None = None) -> Star:
+    """Publish the views over a plain data folder, so that they see whatever is added to its tables.
+
+    A table that is a folder of files becomes an external table whose files Spark lists anew for
+    each query. Any other is read directly: nothing can be added to a single file, and a table with
+    partition folders of its own shows new files after ``refresh_views``.
+    """
+    folder = files.qualified(spark, folder)
+    database = database or _default_database(folder)
+
+    def open_table(table: Table) -> DataFrame:
+        path, name = table_path(folder, table), f"{database}.{table.name}"
+        if not files.is_folder(spark, path) or files.names_in(spark, path, "*=*"):
+            return read_table(spark, folder, table)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        with configured(spark, {"spark.sql.hive.filesourcePartitionFileCacheSize": "0"}):
+            _create_table(spark, name, table, "version STRING", path)
+            _point_at(spark, name, path)
+            return spark.table(name).where(_CURRENT)
+
+    star = Star(open_table)
+    publish_views(star)
+    return star
+
+
 def refresh_views(spark: SparkSession) -> None:
-    """Let views over a plain data folder see the files that have been added to its tables."""
+    """Let the views see changes to the tables that ``publish_folder`` reads directly."""
     for name in PUBLISHED_VIEWS:
         spark.catalog.refreshTable(name)
 
@@ -45,17 +73,21 @@ def publish_warehouse(warehouse: Warehouse, database: str | None = None) -> Star
     one deletes nothing. By default the database's name is derived from the warehouse's path.
     """
     spark = warehouse.spark
-    database = database or f"shopfloor_{hashlib.sha256(warehouse.root.encode()).hexdigest()[:12]}"
+    database = database or _default_database(warehouse.root)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(warehouse.root)}")
     if not _belongs_to(warehouse, database):
         raise ValueError(f"database {database} belongs to another folder than {warehouse.root}")
     if database not in _databases_of(warehouse):
         files.create_marker(spark, f"{warehouse.root}/{_DATABASES}/{database}")
+    for table in (*DIMENSIONS, RECORDS):
+        partitions = f"load_id STRING, {MONTH} DATE" if table is RECORDS else "version STRING"
+        name, location = f"{database}.{table.name}", f"{warehouse.root}/{table.name}"
+        _create_table(spark, name, table, partitions, location)
     _register_tables(warehouse, database)
 
     def open_table(table: Table) -> DataFrame:
         rows = spark.table(f"{database}.{table.name}")
-        return (rows if table is RECORDS else rows.where(_CURRENT)).select(table.columns)
+        return rows if table is RECORDS else rows.where(_CURRENT)
 
     star = Star(open_table)
     publish_views(star)
@@ -78,43 +110,52 @@ def _belongs_to(warehouse: Warehouse, database: str) -> bool:
     return files.qualified(warehouse.spark, location) == warehouse.root
 
 
-def _register_tables(warehouse: Warehouse, database: str) -> None:
-    """Dimensions come first, so that no query meets a record before its members."""
-    for dimension in DIMENSIONS:
-        _register_dimension(warehouse, database, dimension)
-    _register_fact(warehouse, database)
+def _default_database(folder: str) -> str:
+    return f"shopfloor_{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
 
 
-def _register_dimension(warehouse: Warehouse, database: str, dimension: Dimension) -> None:
-    name = _create_table(warehouse, database, dimension, "version STRING")
-    for folder in warehouse.current_folders(STORED[dimension]):
-        partition, location = f"PARTITION ({_CURRENT})", f"LOCATION {_quoted(folder)}"
-        warehouse.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} {location}")
-        warehouse.spark.sql(f"ALTER TABLE {name} {partition} SET {location}")
+def _register_tables(warehouse: Warehouse, database: str) -> None:
+    """Apply what has changed since the database last caught up.
+
+    Records leave before the dimensions change and enter afterwards, so that no query meets a record
+    without its members.
+    """
+    spark, fact = warehouse.spark, f"{database}.{RECORDS.name}"
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {fact}").collect())
+    shown, now = (
+        warehouse.snapshot_after(int(properties.get(_LOADS_SHOWN, 0))), warehouse.snapshot()
+    )
+    if gone := _fact_partitions(warehouse, shown, without=now):
+        spark.sql(f"ALTER TABLE {fact} DROP IF EXISTS {', '.join(gone)}")
+    for dimension in DIMENSIONS:
+        for folder in set(now[dimension]) - set(shown[dimension]):
+            location = f"{warehouse.root}/{dimension.name}/{folder}"
+            _point_at(spark, f"{database}.{dimension.name}", location)
+    if added := _fact_partitions(warehouse, now, without=shown):
+        spark.sql(f"ALTER TABLE {fact} ADD IF NOT EXISTS {' '.join(added)}")
+    spark.sql(f"ALTER TABLE {fact} SET TBLPROPERTIES ('{_LOADS_SHOWN}' = '{now.loads}')")
 
 
-def _register_fact(warehouse: Warehouse, database: str) -> None:
+def _fact_partitions(warehouse: Warehouse, snapshot: Snapshot, without: Snapshot) -> list[str]:
     """Partitions are named one by one; discovering them would also find unfinished loads."""
-    name = _create_table(warehouse, database, RECORDS, f"load_id STRING, {MONTH} DATE")
-    registered = warehouse.spark.sql(f"SHOW PARTITIONS {name}")
-    newest = registered.select(F.max(F.regexp_extract("partition", "load_id=(.*)/", 1))).first()[0]
-    partitions = [
+    return [
         f"PARTITION (load_id = '{_value_of(folder)}', {MONTH} = '{_value_of(month)}')"
-        for folder in warehouse.current_folders(FACT)
-        if _value_of(folder) >= (newest or "")
-        for month in warehouse.partitions_in(folder)
+        for folder in sorted(set(snapshot[RECORDS]) - set(without[RECORDS]))
+        for month in warehouse.partitions_in(f"{warehouse.root}/{RECORDS.name}/{folder}")
     ]
-    if partitions:
-        warehouse.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions)}")
 
 
-def _create_table(warehouse: Warehouse, database: str, table: Table, partitioned_by: str) -> str:
-    name, location = f"{database}.{table.name}", f"{warehouse.root}/{table.name}"
-    warehouse.spark.sql(
+def _create_table(spark: SparkSession, name: str, table: Table, partitions: str, path: str) -> None:
+    spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}) USING parquet "
-        f"PARTITIONED BY ({partitioned_by}) LOCATION {_quoted(location)}"
+        f"PARTITIONED BY ({partitions}) LOCATION {_quoted(path)}"
     )
-    return name
+
+
+def _point_at(spark: SparkSession, name: str, folder: str) -> None:
+    partition, location = f"PARTITION ({_CURRENT})", f"LOCATION {_quoted(folder)}"
+    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} {location}")
+    spark.sql(f"ALTER TABLE {name} {partition} SET {location}")
 
 
 def _value_of(partition_folder: str) -> str:

@@ -1,62 +1,105 @@
-"""Merging staged codes and names into the dimensions."""
+"""Merging staged codes and names into the dimensions.
+
+Members of all six dimensions share one shape here, so that a load works out what it changes in one
+pass, and then rewrites only the dimensions concerned.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions.text import is_filled
+from shopfloor.operators.joins import union_all
 from shopfloor.operators.ordered import number_rows
-from shopfloor.schema import DEPARTMENTS, Dimension
+from shopfloor.schema import DEPARTMENTS, DIMENSIONS, MACHINES, REQUIRED_NAMES, TEXT, Dimension
+from shopfloor.star import Star
 
 # What a merge did to a member.
 INSERTED = "inserted"
 UPDATED = "updated"
 UNCHANGED = "unchanged"
 
+# A member of any dimension. An attribute that its dimension lacks is null.
+MEMBER = {
+    "table_name": TEXT,
+    "member_key": TEXT,
+    "member_name": TEXT,
+    "buyer": TEXT,
+    "per_day_cost": MACHINES.types["per_day_cost"],
+}
+IDENTITY, ATTRIBUTES = list(MEMBER)[:2], list(MEMBER)[2:]
+
 
-def merge_dimension(dimension: Dimension, stored: DataFrame, staging: DataFrame) -> DataFrame:
-    """The dimension after taking in validated staging rows, with each member's ``outcome``.
-
-    ``src_seq`` names the staging row that a member's attributes came from. Where ``stored`` has it,
-    older rows that arrive later can't overwrite newer values, so the order of loads doesn't matter.
-    """
-    if "src_seq" not in stored.columns:
-        stored = stored.withColumn("src_seq", F.lit(None).cast("bigint"))
-    mentions = staging.where(is_filled(dimension.key))
-    if dimension is DEPARTMENTS:
-        return _add_departments(stored, mentions)
-    return _upsert(dimension, stored, mentions)
-
-
-def _upsert(dimension: Dimension, stored: DataFrame, mentions: DataFrame) -> DataFrame:
-    key, types = dimension.key, dimension.types
-    attributes = [F.col(name).cast(types[name]).alias(name) for name in dimension.attributes]
-    version = F.struct("src_seq", F.struct(*attributes).alias("attributes"))
-    # Picking text by a maximum makes Spark sort, so repeats are first collapsed by hashing.
-    variants = mentions.groupBy(*dimension.columns).agg(F.max("src_seq").alias("src_seq"))
-    latest = variants.groupBy(key).agg(F.max_by(version, "src_seq").alias("new"))
-
-    old, new, kept = F.col("old"), F.col("new"), F.col("kept")
-    stays = new.isNull() | (old["src_seq"] > new["src_seq"])
-    outcome = (
-        F.when(old.isNull(), INSERTED)
-        .when(kept["attributes"] == old["attributes"], UNCHANGED)
-        .otherwise(UPDATED)
+def members_of(star: Star, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
+    """The stored members of the dimensions, in one table."""
+    return union_all(
+        star[dimension].select(_as_member(dimension).alias("member")).select("member.*")
+        for dimension in dimensions
     )
+
+
+def mentions_in(staging: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
+    """Each form in which a batch of validated rows names a member, with its last ``src_seq``."""
+    named = F.inline(F.array(*map(_as_member, dimensions)))
+    mentions = staging.select(named, "batch_id", "src_seq").where(is_filled("member_key"))
+    return mentions.groupBy(*MEMBER, "batch_id").agg(F.max("src_seq").alias("src_seq"))
+
+
+def latest(mentions: DataFrame, *within: str) -> DataFrame:
+    """Each member's mention with the highest ``src_seq``, for each value of ``within``."""
+    newest = F.max(F.struct("src_seq", *ATTRIBUTES)).alias("newest")
+    return mentions.groupBy(*IDENTITY, *within).agg(newest).select(*IDENTITY, *within, "newest.*")
+
+
+def differing(members: DataFrame, others: DataFrame) -> DataFrame:
+    """The members that ``others`` lacks, or has with other attributes."""
+    whole = F.struct(*MEMBER).alias("whole")
+    return members.select("*", whole).join(others.select(whole), "whole", "left_anti").drop("whole")
+
+
+def merge_members(dimension: Dimension, stored: DataFrame, members: DataFrame) -> DataFrame:
+    """The dimension after taking in its own among the ``members``, with each row's ``outcome``."""
+    own = members.where(F.col("table_name") == dimension.name)
+    own = own.select(*(own[shared].alias(name) for shared, name in own_columns(dimension).items()))
+    return (
+        _add_departments(stored, own)
+        if dimension is DEPARTMENTS
+        else _upsert(dimension, stored, own)
+    )
+
+
+def own_columns(dimension: Dimension) -> dict[str, str]:
+    """What the dimension calls those columns of a member that it has."""
+    name = REQUIRED_NAMES.get(dimension.key)
+    attributes = {"member_name" if own == name else own: own for own in dimension.attributes}
+    return {"member_key": dimension.key, **attributes}
+
+
+def _as_member(dimension: Dimension) -> Column:
+    values = {shared: F.col(name) for shared, name in own_columns(dimension).items()}
+    values["table_name"] = F.lit(dimension.name)
+    return F.struct(*(values.get(c, F.lit(None)).cast(kind).alias(c) for c, kind in MEMBER.items()))
+
+
+def _upsert(dimension: Dimension, stored: DataFrame, members: DataFrame) -> DataFrame:
+    key, attributes = dimension.key, F.struct(*dimension.attributes)
+    old, new = F.col("old"), F.col("new")
+    outcome = F.when(old.isNull(), INSERTED).when(old != new, UPDATED).otherwise(UNCHANGED)
     return (
-        stored.select(key, version.alias("old"))
-        .join(latest, key, "full")
-        .withColumn("kept", F.when(stays, old).otherwise(new))
-        .select(key, "kept.attributes.*", "kept.src_seq", outcome.alias("outcome"))
+        stored.select(key, attributes.alias("old"))
+        .join(members.select(key, attributes.alias("new")), key, "full")
+        .withColumn("kept", F.coalesce(new, old))
+        .select(key, "kept.*", outcome.alias("outcome"))
     )
 
 
-def _add_departments(stored: DataFrame, mentions: DataFrame) -> DataFrame:
+def _add_departments(stored: DataFrame, names: DataFrame) -> DataFrame:
     """Known names keep their ids; new ones are numbered on from the highest, by name."""
-    names = mentions.select("department_name").distinct()
     new_names = names.join(stored, "department_name", "left_anti")
     highest_id = stored.select(F.coalesce(F.max("department_id"), F.lit(0))).scalar()
     added = number_rows(new_names, ["department_name"], "department_id", after=highest_id)
-    known = stored.select(*DEPARTMENTS.columns, "src_seq", F.lit(UNCHANGED).alias("outcome"))
-    return known.unionByName(added.withColumn("outcome", F.lit(INSERTED)), allowMissingColumns=True)
+    known = stored.withColumn("outcome", F.lit(UNCHANGED))
+    return known.unionByName(added.withColumn("outcome", F.lit(INSERTED)))

@@ -7,7 +7,7 @@ therefore be repeated or restarted at any point without losing or doubling a rec
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 
@@ -16,18 +16,20 @@ from pyspark.sql import functions as F
 
 from shopfloor.operators.concurrent import run_together
 from shopfloor.quality import rules
+from shopfloor.quality.cleaning import canonicalize_keys
 from shopfloor.schema import DIMENSIONS, RECORDS, STAR_TABLES, Dimension, Table
-from shopfloor.sources.exports import parse_lines
 from shopfloor.sources.scratch import materialize, temporary_table
 from shopfloor.star import Star
+from shopfloor.warehouse import dimensions as d
 from shopfloor.warehouse.catalog import update_databases
-from shopfloor.warehouse.dimensions import merge_dimension
 from shopfloor.warehouse.records import to_records, with_ids, write_by_month
+from shopfloor.warehouse.store import StoredTable
 from shopfloor.warehouse.tables import (
     FACT,
     LEDGER,
     LINEAGE,
     LOADED,
+    MENTIONS,
     QUARANTINE,
     REFUSED,
     STORED,
@@ -35,6 +37,9 @@ from shopfloor.warehouse.tables import (
     Warehouse,
 )
 
+# The src_seq of the members that a warehouse starts with.
+_BEFORE_ALL_ROWS = -(2**63)
+
 _log = logging.getLogger(__name__)
 
 
@@ -44,50 +49,82 @@ def load_staging(
     *,
     delivery: str | None = None,
     strict: bool = False,
-    dimensions: Sequence[Dimension] = DIMENSIONS,
+    case_blind: bool = False,
+    fact_only: bool = False,
 ) -> None:
     """Load the staging rows whose delivery is new to the warehouse.
 
     Each batch is a delivery, unless ``delivery`` names all the rows as one. Faulty rows are
-    quarantined; with ``strict``, their whole delivery is refused and may be offered again.
+    quarantined; with ``strict``, their whole delivery is refused and may be offered again. With
+    ``case_blind``, a key takes the spelling of a stored member or an earlier sound row that differs
+    from it only in case. A warehouse that is loaded ``fact_only`` must always be.
     """
-    with start_load(warehouse, rules.classify(with_delivery(staging, delivery)), strict) as load:
-        load.run(dimensions)
-
-
-def load_exports(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Load the export files whose name is new to the warehouse, quarantining malformed lines."""
-    parsed = parse_lines(lines).withColumnsRenamed({"line_id": "src_seq", "file_name": "delivery"})
-    staging = parsed.withColumn("batch_id", F.lit(None).cast("bigint"))
-    verdict_if_malformed = {"reasons": "line_text:malformed", "outcome": rules.QUARANTINED}
-    classified = rules.classify(staging).withColumns(
-        {
-            column: F.when(F.col("well_formed"), F.col(column)).otherwise(verdict)
-            for column, verdict in verdict_if_malformed.items()
-        }
-    )
-    with start_load(warehouse, classified.drop("well_formed")) as load:
+    classified = rules.classify(with_delivery(staging, delivery))
+    options = {"strict": strict, "case_blind": case_blind, "fact_only": fact_only}
+    with start_load(warehouse, classified, **options) as load:
         load.run()
 
 
-def adopt_star(warehouse: Warehouse, star: Star, tables: Sequence[Table] = STAR_TABLES) -> None:
+def adopt_star(warehouse: Warehouse, star: Star, fact_only: bool = False) -> None:
     """Start an empty warehouse with a copy of an existing star. One in use is left as it is."""
-    if warehouse.finished_loads():
+    if warehouse.tables():
         return
     load_id = warehouse.new_load_id()
-
-    def copy(table: Table, rows: DataFrame) -> None:
-        if table is RECORDS:
-            write_by_month(rows, warehouse.folder(table, load_id))
-        else:
-            warehouse.write(table, load_id, rows)
-
+    # Even ranges of date and id give a quiet month a file or two, and share out one busy day.
+    in_ranges = star.records.repartitionByRange("doc_date", "record_id")
     entry = star.records.agg(F.lit(LOADED).alias("status"), *_record_totals())
-    copies = [partial(copy, table, star[table]) for table in tables]
-    run_together(warehouse.spark, [*copies, partial(copy, LEDGER, entry)])
+    writes = [
+        partial(write_by_month, in_ranges, warehouse.new_folder(FACT, load_id)),
+        partial(warehouse.enter, load_id, entry),
+    ]
+    if not fact_only:
+        members = d.members_of(star).withColumn("src_seq", F.lit(_BEFORE_ALL_ROWS))
+        writes.append(partial(warehouse.write, MENTIONS, load_id, members))
+        writes += [
+            partial(warehouse.write, STORED[each], load_id, star[each]) for each in DIMENSIONS
+        ]
+    run_together(warehouse.spark, writes)
     warehouse.finish(load_id)
 
 
+def require_tables(warehouse: Warehouse, tables: Sequence[Table]) -> None:
+    """Refuse a warehouse in use that has other tables: its ledger would not speak for these."""
+    if warehouse.tables() not in ([], list(tables)):
+        held, needed = (
+            ", ".join(table.name for table in each) for each in (warehouse.tables(), tables)
+        )
+        raise ValueError(f"{warehouse.root} holds {held}, but this job keeps {needed}")
+
+
+def newest_members(warehouse: Warehouse, mentions: DataFrame) -> DataFrame:
+    """Each mentioned member's latest attributes, unless an earlier load brought later ones."""
+    members = d.latest(mentions)
+    if MENTIONS not in warehouse.snapshot():
+        return members
+    first = mentions.select(F.min("src_seq")).first()[0]
+    if first is None or first > warehouse.highest("last_src_seq"):
+        return members
+    logged = warehouse.read(MENTIONS).where(F.col("src_seq") > first)
+    logged = logged.groupBy(*d.IDENTITY).agg(F.max("src_seq").alias("logged"))
+    outdated = (F.col("logged") > F.col("src_seq")).eqNullSafe(True)
+    return members.join(logged, d.IDENTITY, "left").where(~outdated).drop("logged")
+
+
+def write_dimensions(
+    warehouse: Warehouse, load_id: str, changed: DataFrame, always: Sequence[Dimension] = ()
+) -> None:
+    """Write the next version of the dimensions that have ``changed`` members; the others stay."""
+    star = warehouse.star()
+    touched = {row.table_name for row in changed.select("table_name").distinct().collect()}
+
+    def write(dimension: Dimension) -> None:
+        merged = d.merge_members(dimension, star[dimension], changed)
+        warehouse.write(STORED[dimension], load_id, merged.select(dimension.columns))
+
+    due = [each for each in DIMENSIONS if each.name in touched or each in always]
+    run_together(warehouse.spark, [partial(write, dimension) for dimension in due])
+
+
 def with_delivery(staging: DataFrame, delivery: str | None = None) -> DataFrame:
     """Add ``delivery``: the given name, or else the row's batch."""
     name = F.col("batch_id").cast("string") if delivery is None else F.lit(delivery)
@@ -100,7 +137,7 @@ def delivered_records(staging: DataFrame, delivery: str | None = None) -> DataFr
 
 
 @contextmanager
-def start_load(warehouse: Warehouse, classified: DataFrame, strict: bool = False) -> Iterator[Load]:
+def start_load(warehouse: Warehouse, classified: DataFrame, **options: bool) -> Iterator[Load]:
     """Begin to load the classified rows whose ``delivery`` the ledger doesn't list as loaded.
 
     They are validated once into a temporary table, so that each step reads only its own columns.
@@ -109,33 +146,48 @@ def start_load(warehouse: Warehouse, classified: DataFrame, strict: bool = False
     load_id = warehouse.new_load_id()
     loaded = warehouse.read(LEDGER).where(F.col("status") == LOADED)
     with temporary_table(classified.join(loaded, "delivery", "left_anti"), "outcome") as checked:
-        yield Load(warehouse, load_id, checked, strict)
+        yield Load(warehouse, load_id, checked, **options)
     update_databases(warehouse)
 
 
 class Load:
-    """One attempt to load validated rows. Nothing that it writes shows until ``finish``."""
-
-    def __init__(self, warehouse: Warehouse, load_id: str, checked: DataFrame, strict: bool):
+    """One attempt to load validated rows. Nothing that it writes shows unless all of it does."""
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        load_id: str,
+        checked: DataFrame,
+        strict: bool = False,
+        case_blind: bool = False,
+        fact_only: bool = False,
+    ):
+        require_tables(warehouse, [RECORDS] if fact_only else STAR_TABLES)
         self._warehouse = warehouse
         self._id = load_id
         self._strict = strict
+        self._fact_only = fact_only
         self._checked = checked
         self._faulty = checked.where(F.col("outcome") == rules.QUARANTINED).drop("outcome")
         self._accepted = checked.where(F.col("outcome") != rules.QUARANTINED)
         if strict:
             refused = materialize(self._faulty.select("delivery").distinct())
             self._accepted = self._accepted.join(refused, "delivery", "left_anti")
+        if case_blind:
+            self._accepted = materialize(canonicalize_keys(self._accepted, warehouse.star()))
 
-    def run(self, dimensions: Sequence[Dimension] = DIMENSIONS) -> None:
+    def run(self, further_tables: Mapping[StoredTable, DataFrame] | None = None) -> None:
         """All steps, dimensions before the records that refer to them; none without rows."""
         if self._checked.isEmpty():
             _log.info("nothing new to load into %s", self._warehouse.root)
             return
-        steps = [self.number_records, self.write_faults, partial(self.write_dimensions, dimensions)]
+        steps = [self.number_records, self.write_faults]
+        steps += [] if self._fact_only else [self.write_dimensions]
+        steps += [partial(self._write, *table) for table in (further_tables or {}).items()]
         records, *_ = run_together(self._warehouse.spark, steps)
-        write_by_month(records, self._warehouse.folder(FACT, self._id))
-        self.finish()
+        self.write_records(records)
+        self._warehouse.enter(self._id, self.accounts())
+        self._warehouse.finish(self._id)
 
     def write_faults(self) -> None:
         """Quarantine the faulty rows or, in a strict load, list their violations."""
@@ -144,15 +196,15 @@ class Load:
         else:
             self._write(QUARANTINE, self._faulty)
 
-    def write_dimensions(self, dimensions: Sequence[Dimension] = DIMENSIONS) -> None:
-        """Write the next version of each dimension."""
-
-        def write(dimension: Dimension) -> None:
-            stored = self._warehouse.read(STORED[dimension])
-            merged = merge_dimension(dimension, stored, self._accepted)
-            self._write(dimension, merged.drop("outcome"))
-
-        run_together(self._warehouse.spark, [partial(write, each) for each in dimensions])
+    def write_dimensions(self) -> None:
+        """Note the members that the rows name, and rewrite the dimensions in which any changes."""
+        warehouse = self._warehouse
+        self._write(MENTIONS, d.mentions_in(self._accepted))
+        members = newest_members(warehouse, warehouse.written(MENTIONS, self._id))
+        if held := warehouse.tables():
+            members = d.differing(members, d.members_of(warehouse.star()))
+        with temporary_table(members, "table_name") as changed:
+            write_dimensions(warehouse, self._id, changed, always=() if held else DIMENSIONS)
 
     def number_records(self) -> DataFrame:
         """The new records, with ids that follow those of all finished loads."""
@@ -160,10 +212,15 @@ class Load:
         numbered = with_ids(records, after=self._warehouse.highest("last_record_id"))
         return numbered.select(*RECORDS.columns, *LINEAGE)
 
-    def finish(self) -> None:
-        """Account for every staged row in the ledger, and make the load visible.
+    def write_records(self, records: DataFrame) -> None:
+        """Write numbered records as this load's part of the fact."""
+        write_by_month(records, self._warehouse.new_folder(FACT, self._id))
 
-        It fails instead if the written records don't add up to the staged ones in number and value.
+    def accounts(self) -> DataFrame:
+        """The ledger's entries, which account for every staged row.
+
+        They fail instead if the written records don't add up to the staged ones in number and
+        value.
         """
         outcome = F.col("outcome")
         staged = self._checked.groupBy("delivery").agg(
@@ -174,23 +231,22 @@ class Load:
             F.sum(F.when(outcome == rules.RECORD, F.col("total_value"))).alias("value_due"),
             F.max("src_seq").alias("last_src_seq"),
         )
-        written = self._warehouse.read(FACT, [self._id]).groupBy("delivery").agg(*_record_totals())
+        written = self._warehouse.written(FACT, self._id).groupBy("delivery").agg(*_record_totals())
         refused = F.lit(self._strict) & (F.col("faulty_rows") > 0)
         adds_up = (F.col("records_loaded") == F.col("records_due")) & (
             F.col("value_loaded") == F.col("value_due")
         )
         mismatch = F.format_string("the records of delivery %s don't match staging", "delivery")
         status = F.when(refused, REFUSED).when(adds_up, LOADED).otherwise(F.raise_error(mismatch))
-        entries = (
+        return (
             staged.join(written, "delivery", "left")
             .fillna(0, ["records_loaded", "value_loaded", "value_due"])
             .withColumn("status", status)
             .withColumn("rows_skipped", F.when(refused, 0).otherwise(F.col("rows_skipped")))
+            .drop("records_due", "value_due")
         )
-        self._write(LEDGER, entries.drop("records_due", "value_due"))
-        self._warehouse.finish(self._id)
 
-    def _write(self, table: Table, rows: DataFrame) -> None:
+    def _write(self, table: StoredTable, rows: DataFrame) -> None:
         self._warehouse.write(table, self._id, rows)
 
 

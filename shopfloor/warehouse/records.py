@@ -1,18 +1,13 @@
-"""The fact: making records from staging rows, storing them by month and finding them again."""
+"""The fact: making records from staging rows, and storing them by month."""
 
 from __future__ import annotations
 
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions.dates import booking_date
 from shopfloor.operators.ordered import number_rows
-from shopfloor.schema import CODES, DATE, QUANTITIES, RECORD_FIELDS, RECORDS
-
-MONTH = "doc_month"
-LOOKUP_COLUMNS = ("doc_num", "department_name", "designer", *CODES)
+from shopfloor.schema import MONTH, QUANTITIES, RECORD_FIELDS, RECORDS
 
 # Parquet skips row groups by their dictionaries, but gives those up for columns with this many
 # different values. A Bloom filter takes over there.
@@ -39,34 +34,10 @@ def with_ids(records: DataFrame, after: int = 0) -> DataFrame:
 def write_by_month(records: DataFrame, path: str) -> None:
     """Write records to a new path, with a folder per month and each file sorted by date.
 
-    Tasks get even ranges of date and id. A quiet month then has a file or two, even one busy day
-    is shared between tasks, and each file covers few days, so that lookups can skip it.
+    Each task writes the records that it holds, so they should be close in time. Those that were
+    just numbered are, as bookings arrive roughly by date, and so a load shuffles them only once.
     """
     bloom_filters = {f"parquet.bloom.filter.enabled#{column}": "true" for column in _MANY_VALUED}
-    in_ranges = records.repartitionByRange("doc_date", "record_id")
-    by_month = in_ranges.withColumn(MONTH, F.trunc("doc_date", "month"))
+    by_month = records.withColumn(MONTH, F.trunc("doc_date", "month"))
     writer = by_month.sortWithinPartitions(MONTH, "doc_date").write
     writer.options(**bloom_filters).partitionBy(MONTH).parquet(path)
-
-
-def read_by_month(spark: SparkSession, path: str) -> DataFrame:
-    """Read what ``write_by_month`` wrote, with the month that ``find_records`` needs."""
-    return spark.read.schema(RECORDS.schema.add(MONTH, DATE)).parquet(path)
-
-
-def find_records(
-    stored: DataFrame, first: date | None = None, last: date | None = None, **equal_to: str
-) -> DataFrame:
-    """The records from ``first`` to ``last`` whose columns exactly equal the given values.
-
-    ``stored`` is a fact stored by month, of which only the months in the range are read.
-    """
-    if unknown := sorted(set(equal_to) - set(LOOKUP_COLUMNS)):
-        raise ValueError(f"can't look up by {unknown}; choose from {LOOKUP_COLUMNS}")
-    if first is not None:
-        stored = stored.where((F.col(MONTH) >= first.replace(day=1)) & (F.col("doc_date") >= first))
-    if last is not None:
-        stored = stored.where((F.col(MONTH) <= last) & (F.col("doc_date") <= last))
-    for column, value in equal_to.items():
-        stored = stored.where(F.col(column) == value)
-    return stored.select(RECORDS.columns)

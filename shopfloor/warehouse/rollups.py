@@ -20,7 +20,7 @@ from shopfloor.warehouse.dimensions import INSERTED, UNCHANGED, UPDATED
 from shopfloor.warehouse.store import Change, Store, StoredTable
 
 _MONTH = "month_start"
-MERGED_DELIVERIES = StoredTable("merged_deliveries", {"delivery": TEXT}, Change.APPEND)
+MERGED_DELIVERIES = StoredTable("merged_deliveries", {"delivery": TEXT}, Change.REPLACE)
 
 
 class Rollup(Store, ABC):
@@ -34,15 +34,18 @@ class Rollup(Store, ABC):
 
     def merge(self, records: DataFrame) -> None:
         """Take in the records whose ``delivery`` hasn't been merged before."""
-        load_id = self.new_load_id()
-        new = records.join(self.read(MERGED_DELIVERIES), "delivery", "left_anti")
+        load_id, merged = self.new_load_id(), self.read(MERGED_DELIVERIES)
+        new = records.join(merged, "delivery", "left_anti")
         with temporary_table(self._summarize(new, "delivery")) as added:
             months = added.select(F.collect_set(F.col(_MONTH).cast(TEXT))).first()[0]
             if not months:
                 return
-            touched = self.read(self.table).where(F.col(_MONTH).cast(TEXT).isin(months))
+            stored = self.snapshot()[self.table]
+            touched = self.read(
+                self.table, [part for part in stored if part.endswith(tuple(months))]
+            )
             combined = self._combine(touched.unionByName(added.drop("delivery")))
-            deliveries = added.select("delivery").distinct()
+            deliveries = added.select("delivery").union(merged).distinct()
             note_deliveries = partial(self.write, MERGED_DELIVERIES, load_id, deliveries)
             run_together(self.spark, [partial(self._write, combined, load_id), note_deliveries])
         self.finish(load_id)
@@ -84,7 +87,7 @@ class DailySummary(Rollup):
 
     def build(self, records: DataFrame) -> None:
         """Start an empty summary from stored records. One in use is left as it is."""
-        if not self.finished_loads():
+        if not self.snapshot().loads:
             load_id = self.new_load_id()
             self._write(self._summarize(records).withColumn("merged_records", F.lit(0)), load_id)
             self.finish(load_id)
@@ -177,7 +180,7 @@ class TopSources(Rollup):
     def _write(self, rows: DataFrame, load_id: str) -> None:
         """Write the touched months' totals, and rank those months anew."""
         super()._write(rows, load_id)
-        totals = self.read(self.table, [load_id])
+        totals = self.written(self.table, load_id)
         renewed = worst_sources(totals.where(F.col("total_rejected") > 0), [_MONTH], self._places)
         untouched = self.rows().join(totals.select(_MONTH).distinct(), _MONTH, "left_anti")
         self.write(self.lists, load_id, untouched.unionByName(renewed))

@@ -1,16 +1,18 @@
 """Parquet tables that change by whole loads.
 
 Plain Parquet has no transactions, so a load never touches existing files. It writes each table's
-new rows to ``ROOT/TABLE/load_id=ID`` and then leaves the marker ``ROOT/_finished/ID``. Readers see
-only loads with a marker: one that stops halfway is invisible, and its retry takes a new id.
+new rows to ``ROOT/TABLE/load_id=ID`` and then leaves a numbered marker in ``ROOT/_finished`` that
+names the folders which count from now on. Readers go by the newest marker alone: a load that stops
+halfway is invisible, and no past load is ever listed.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field
 from enum import Enum, auto
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +21,6 @@ from shopfloor.schema import Table
 from shopfloor.sources import files
 from shopfloor.sources.tables import empty_table
 
-_MARKERS = "_finished"
-
 _log = logging.getLogger(__name__)
 
 
@@ -37,66 +37,107 @@ class StoredTable(Table):
     change: Change
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    """A marker: how many loads have finished, and the folders that make up each table."""
+
+    loads: int = 0
+    folders: dict[str, list[str]] = field(default_factory=dict)
+
+    def __contains__(self, table: Table) -> bool:
+        return table.name in self.folders
+
+    def __getitem__(self, table: Table) -> list[str]:
+        return self.folders.get(table.name, [])
+
+
 class Store:
     """The tables under one root folder. Only one job may write to it at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = files.qualified(spark, root)
-
-    def finished_loads(self) -> list[str]:
-        """The ids of the loads that readers see, oldest first."""
-        return files.names_in(self.spark, f"{self.root}/{_MARKERS}")
+        self._seen = Snapshot()
+        self._written: dict[str, list[StoredTable]] = {}
+
+    def snapshot(self) -> Snapshot:
+        """What readers see now. Marker numbers have no gaps, so a few probes find the last."""
+        newest, stride = self._seen.loads, 1
+        while stride:
+            if files.exists(self.spark, self._marker(newest + stride)):
+                newest, stride = newest + stride, stride * 2
+            else:
+                stride //= 2
+        if newest > self._seen.loads:
+            self._seen = self.snapshot_after(newest)
+        return self._seen
+
+    def snapshot_after(self, loads: int) -> Snapshot:
+        """What readers saw when so many loads had finished."""
+        if not loads:
+            return Snapshot()
+        return Snapshot(**json.loads(files.read_text(self.spark, self._marker(loads))))
 
     def new_load_id(self) -> str:
         """The next load's number, with a suffix that keeps repeated attempts apart."""
-        return f"{self._next_number()}-{uuid.uuid4().hex[:8]}"
+        return f"{self.snapshot().loads + 1:09d}-{uuid.uuid4().hex[:8]}"
 
-    def folder(self, table: Table, load_id: str) -> str:
-        """Where a load writes its rows of a table."""
+    def new_folder(self, table: StoredTable, load_id: str) -> str:
+        """Where a load is to write its rows of a table."""
+        self._written.setdefault(load_id, []).append(table)
         return f"{self.root}/{table.name}/load_id={load_id}"
 
-    def write(self, table: Table, load_id: str, rows: DataFrame, *partition_by: str) -> None:
+    def write(self, table: StoredTable, load_id: str, rows: DataFrame, *partition_by: str) -> None:
         """Write a load's rows of a table. They stay invisible until the load is finished."""
-        rows.write.partitionBy(*partition_by).parquet(self.folder(table, load_id))
+        rows.write.partitionBy(*partition_by).parquet(self.new_folder(table, load_id))
 
-    def finish(self, load_id: str) -> None:
-        """Show everything that the load wrote to readers, all at once."""
-        if not load_id.startswith(self._next_number()):
+    def written(self, table: StoredTable, load_id: str) -> DataFrame:
+        """What a load has written to a table, whether or not it is finished."""
+        return self.read(table, [f"load_id={load_id}"])
+
+    def finish(self, load_id: str, retired: Collection[tuple[Table, str]] = ()) -> None:
+        """Show all that the load wrote to readers at once, in place of any ``retired`` folders."""
+        before = self.snapshot()
+        if int(load_id.partition("-")[0]) != before.loads + 1:
             raise RuntimeError(f"another load finished in {self.root} while {load_id} was running")
-        files.create_marker(self.spark, f"{self.root}/{_MARKERS}/{load_id}")
+        folders = dict(before.folders)
+        for table in self._written.pop(load_id, []):
+            kept = [folder for folder in before[table] if (table, folder) not in retired]
+            folders[table.name] = self._folders_after(table, kept, f"load_id={load_id}")
+        after = Snapshot(before.loads + 1, folders)
+        files.write_text(self.spark, self._marker(after.loads), json.dumps(asdict(after)))
         _log.info("finished load %s in %s", load_id, self.root)
 
-    def current_folders(self, table: StoredTable, loads: Sequence[str] | None = None) -> list[str]:
-        """The folders that hold the table's rows after the given loads, by default all finished."""
-        loads = self.finished_loads() if loads is None else loads
-        written = set(self.partitions_in(f"{self.root}/{table.name}"))
-        folders = [self.folder(table, load) for load in loads if f"load_id={load}" in written]
-        if table.change is Change.REPLACE_PARTITIONS:
-            newest = {part: folder for folder in folders for part in self.partitions_in(folder)}
-            return [f"{folder}/{part}" for part, folder in newest.items()]
-        return folders if table.change is Change.APPEND else folders[-1:]
-
-    def unused_folders(self, table: StoredTable) -> list[str]:
+    def read(self, table: Table, folders: Sequence[str] | None = None) -> DataFrame:
+        """The rows in some of a table's folders, by default the current ones. They never change."""
+        folders = self.snapshot()[table] if folders is None else folders
+        if not folders:
+            return empty_table(self.spark, table)
+        base = f"{self.root}/{table.name}"
+        reader = self.spark.read.option("basePath", base).schema(table.schema)
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(table.columns)
+
+    def unused_folders(self, table: Table) -> list[str]:
         """The table's folders from superseded or unfinished loads.
 
         Nothing here deletes them, as only the operator knows when no job is using them any more.
         """
-        base = f"{self.root}/{table.name}/"
-        in_use = {path.removeprefix(base).split("/")[0] for path in self.current_folders(table)}
-        return [base + name for name in self.partitions_in(base) if name not in in_use]
+        base = f"{self.root}/{table.name}"
+        in_use = {folder.split("/")[0] for folder in self.snapshot()[table]}
+        return [f"{base}/{name}" for name in self.partitions_in(base) if name not in in_use]
 
     def partitions_in(self, folder: str) -> list[str]:
         """The ``column=value`` folders in a folder."""
         return files.names_in(self.spark, folder, "*=*")
 
-    def read(self, table: StoredTable, loads: Sequence[str] | None = None) -> DataFrame:
-        """The table's rows after the given loads, by default all finished. They never change."""
-        folders = self.current_folders(table, loads)
-        if not folders:
-            return empty_table(self.spark, table)
-        reader = self.spark.read.option("basePath", f"{self.root}/{table.name}")
-        return reader.schema(table.schema).parquet(*folders).select(table.columns)
-
-    def _next_number(self) -> str:
-        return f"{len(self.finished_loads()) + 1:09d}"
+    def _folders_after(self, table: StoredTable, kept: list[str], new: str) -> list[str]:
+        if table.change is Change.REPLACE:
+            return [new]
+        if table.change is Change.APPEND:
+            return [*kept, new]
+        parts = self.partitions_in(f"{self.root}/{table.name}/{new}")
+        untouched = [folder for folder in kept if folder.split("/")[1] not in parts]
+        return untouched + [f"{new}/{part}" for part in parts]
+
+    def _marker(self, number: int) -> str:
+        return f"{self.root}/_finished/{number:09d}.json"

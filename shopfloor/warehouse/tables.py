@@ -2,32 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.schema import BIGINT, DATE, DIMENSIONS, INT, MONEY_TOTAL, RECORDS, STAGING, TEXT
+from shopfloor.schema import (
+    BIGINT,
+    DATE,
+    DIMENSIONS,
+    INT,
+    MONEY_TOTAL,
+    MONTH,
+    RECORDS,
+    STAGING,
+    STAR_TABLES,
+    TEXT,
+    Table,
+)
+from shopfloor.sources.scratch import new_folder
 from shopfloor.star import Star
-from shopfloor.warehouse.records import MONTH
+from shopfloor.warehouse.dimensions import MEMBER
 from shopfloor.warehouse.store import Change, Store, StoredTable
 
-# Where a record came from. A delivery is what may be loaded only once: a batch, an export file or
-# an increment of a stream.
+# Where a record came from. A delivery is what may be loaded only once: a batch, the new lines of an
+# export file or an increment of a stream.
 LINEAGE = {"src_seq": BIGINT, "batch_id": BIGINT, "delivery": TEXT}
 
 FACT = StoredTable(RECORDS.name, {**RECORDS.types, **LINEAGE, MONTH: DATE}, Change.APPEND)
 
-# How each table of the star is stored. A member keeps the src_seq of the row that last named it.
+# How each table of the star is stored.
 STORED = {RECORDS: FACT} | {
-    dimension: StoredTable(dimension.name, {**dimension.types, "src_seq": BIGINT}, Change.REPLACE)
+    dimension: StoredTable(dimension.name, dimension.types, Change.REPLACE)
     for dimension in DIMENSIONS
 }
 
+# What each batch last said about each member. It is read only to keep a late row from overwriting
+# newer values, and to restore the values that a withdrawn batch overwrote.
+MENTIONS = StoredTable("mentions", {**MEMBER, "batch_id": BIGINT, "src_seq": BIGINT}, Change.APPEND)
+
 # Faulty staging rows. A malformed export line stands here with its number and text.
 QUARANTINE = StoredTable(
     "quarantine",
     {**STAGING.types, "delivery": TEXT, "reasons": TEXT, "line_no": INT, "line_text": TEXT},
     Change.APPEND,
 )
+# What became of each quarantined row that has been through a repair.
+REPAIRS = StoredTable("repairs", {**LINEAGE, "outcome": TEXT, "reasons": TEXT}, Change.APPEND)
 # Why a strict load refused a delivery, each time it was offered.
 VIOLATIONS = StoredTable(
     "violations", {"load_id": TEXT, **LINEAGE, "column_name": TEXT, "rule": TEXT}, Change.APPEND
@@ -36,11 +55,12 @@ VIOLATIONS = StoredTable(
 # The status of a delivery in the ledger.
 LOADED = "loaded"
 REFUSED = "refused"
+WITHDRAWN = "withdrawn"
 
 LEDGER = StoredTable(
     "ledger",
     {
-        "load_id": TEXT,
+        "entered_by": TEXT,
         "delivery": TEXT,
         "status": TEXT,
         "staged_rows": BIGINT,
@@ -51,7 +71,7 @@ LEDGER = StoredTable(
         "last_src_seq": BIGINT,
         "last_record_id": BIGINT,
     },
-    Change.APPEND,
+    Change.REPLACE,
 )
 
 
@@ -60,15 +80,33 @@ class Warehouse(Store):
 
     def star(self) -> Star:
         """The seven tables as they are now, without the columns that only loads need."""
-        loads = self.finished_loads()
-        return Star(lambda table: self.read(STORED[table], loads).select(table.columns))
+        snapshot = self.snapshot()
+        return Star(lambda table: self.read(STORED[table], snapshot[table]))
+
+    def tables(self) -> list[Table]:
+        """Which of the star's tables it holds: none yet, all, or those of single-table jobs."""
+        snapshot = self.snapshot()
+        return [table for table in STAR_TABLES if table in snapshot]
 
     def highest(self, ledger_column: str) -> int:
         """The highest ``last_record_id`` or ``last_src_seq`` so far, without reading the fact."""
+        if LEDGER not in self.snapshot():
+            return 0
         return self.read(LEDGER).select(F.max(ledger_column)).first()[0] or 0
 
+    def enter(self, load_id: str, entries: DataFrame) -> None:
+        """Write the ledger with further entries; columns that they lack are null."""
+        entries = entries.withColumn("entered_by", F.lit(load_id))
+        ledger = self.read(LEDGER).unionByName(entries, allowMissingColumns=True)
+        self.write(LEDGER, load_id, ledger.to(LEDGER.schema).hint("rebalance"))
+
 
 def open_star(spark: SparkSession, folder: str) -> Star:
     """The star in a warehouse, or in a plain folder of ``NAME.parquet`` tables."""
     warehouse = Warehouse(spark, folder)
-    return warehouse.star() if warehouse.finished_loads() else Star.from_folder(spark, folder)
+    return warehouse.star() if warehouse.tables() else Star.from_folder(spark, folder)
+
+
+def target_warehouse(spark: SparkSession, target: str | None) -> Warehouse:
+    """The warehouse that a job writes to; by default a new one in the shared folder."""
+    return Warehouse(spark, target or new_folder(spark, "warehouse"))

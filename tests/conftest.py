@@ -32,12 +32,12 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The supplied tables, at a size where every job has work to do."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _supplied("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _supplied("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -48,3 +48,9 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("empty"), {})
+
+
+def _supplied(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)

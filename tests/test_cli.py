@@ -5,7 +5,7 @@ import pytest
 from shopfloor import cli
 from shopfloor.reports.queries import sliced_kpis
 from shopfloor.sources.sheets import HEADINGS
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, files_under, run_sql
 
 
 def test_help_lists_every_job(capsys):
@@ -39,3 +39,18 @@ def test_from_a_spreadsheet_to_an_answer_in_sql(tmp_path, capsys):
     cli.main(["build_star", str(tmp_path), "--target", star])
     cli.main(["sql", star, "SELECT total_production FROM plant_kpis"])
     assert "4711" in capsys.readouterr().out
+
+
+def test_a_second_lookup_on_the_same_target_writes_nothing(spark, sample_dir, tmp_path):
+    target, output = tmp_path / "stored", str(tmp_path / "found")
+    cli.main(["lookup_records", sample_dir, "--target", str(target)])
+    written = files_under(target)
+    conditions = ["--first", "2024-03-05", "--where", "item_code=MC026", "item_code=MC027"]
+    cli.main(
+        ["lookup_records", sample_dir, "--target", str(target), "--output", output, *conditions]
+    )
+
+    assert files_under(target) == written
+    wanted = "doc_date >= '2024-03-05' AND item_code IN ('MC026', 'MC027')"
+    expected = run_sql(sample_dir, f"SELECT record_id FROM production_records WHERE {wanted}")
+    assert_same_rows(spark.read.parquet(output).select("record_id"), expected.fetchall())

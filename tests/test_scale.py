@@ -14,8 +14,9 @@ from shopfloor.schema import CODES, ITEM_CATEGORIES, RECORDS, STAGING
 from shopfloor.sources.scratch import materialize
 from shopfloor.sources.tables import read_table
 from shopfloor.star import Star
-from shopfloor.warehouse.records import write_by_month
-from tests.support import assert_same_rows, executed_plan, frame, record, settings, tuples
+from shopfloor.warehouse.loading import adopt_star
+from shopfloor.warehouse.tables import Warehouse
+from tests.support import assert_same_rows, executed_plan, frame, record, settings, star_of, tuples
 
 REPORTS = [name for name, job in JOBS.items() if job.__module__ == queries.__name__]
 
@@ -55,7 +56,6 @@ def test_reports_stay_in_the_jvm_and_out_of_single_tasks(spark, sample_dir, name
         (views.dashboard_records, 5),
         (views.quality_metrics, 3),
         (views.production_summary, 1),
-        (checks.orphan_codes, 5),
     ],
 )
 def test_every_join_to_a_large_dimension_splits_its_hot_code(spark, skewed, report, joins):
@@ -68,6 +68,22 @@ def test_every_join_to_a_large_dimension_splits_its_hot_code(spark, skewed, repo
         assert_same_rows(result, with_broadcasts)
 
 
+def test_orphans_are_fetched_in_one_scan_and_a_hot_missing_code_is_split(spark, skewed):
+    unknown = (
+        F.when(F.col("record_id") % 2 == 0, "unknown").otherwise(F.col("record_id").cast("string"))
+    )
+    nulls = dict.fromkeys(CODES, F.lit(None).cast("string"))
+    star = skewed.with_records(skewed.records.withColumns(nulls | {"cust_code": unknown}))
+    assert (
+        executed_plan(checks.missing_codes(star)).split("Initial Plan")[0].count("record_id:") == 1
+    )
+    with settings(spark, AS_IF_HUGE):
+        orphans = checks.orphan_codes(star)
+        plan = executed_plan(orphans).split("Initial Plan")[0]
+    assert "SortMergeJoin(skew=true)" in plan and plan.count("record_id:") == 1
+    assert orphans.count() == star.records.count()
+
+
 def test_a_hot_group_is_split_when_its_totals_are_joined_back(spark, skewed):
     totals = skewed.records.groupBy("doc_num").agg(F.count("*").alias("records"))
     with settings(spark, AS_IF_HUGE):
@@ -84,8 +100,10 @@ def test_copies_of_one_booking_are_spread_even_without_adaptive_execution(spark)
 
 def test_one_busy_day_is_written_by_many_tasks(spark, tmp_path):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        write_by_month(frame(spark, RECORDS, map(record, range(800))), str(tmp_path / "fact"))
-    assert len(list(tmp_path.glob("fact/doc_month=2024-01-01/*.parquet"))) == 8
+        adopt_star(
+            Warehouse(spark, str(tmp_path)), star_of(spark, {RECORDS: map(record, range(800))})
+        )
+    assert len(list(tmp_path.glob("production_records/*/doc_month=2024-01-01/*.parquet"))) == 8
 
 
 def test_repairs_shuffle_whole_rows_only_by_their_unique_number(spark, awkward_dir):
@@ -104,6 +122,6 @@ def test_scans_read_only_the_needed_columns_and_rows(spark, awkward_dir, skewed)
         watchlist = executed_plan(queries.product_watchlist(spark, awkward_dir))
         categories = read_table(spark, awkward_dir, ITEM_CATEGORIES)
         sliced = dashboard.slice_star(skewed, categories, ["Care Label"], [(2024, 1)])
-        assert "LessThan(doc_date,2024-04-01)" in executed_plan(sliced.records)
+        assert "LessThanOrEqual(doc_date,2024-03-31)" in executed_plan(sliced.records)
     assert "PushedFilters: [In(item_code, [MC026,MC027])]" in watchlist
     assert "struct<doc_date:date,item_code:string,produced_qty:int,rejected_qty:int>" in watchlist

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import os
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -17,9 +18,9 @@ from shopfloor.plans.staging import import_export_files
 from shopfloor.schema import BOOKINGS, EXPORT_LINES, STAGING, TEXT
 from shopfloor.sources import scratch
 from shopfloor.sources.exports import parse_lines, read_export_files
-from shopfloor.sources.sheets import HEADINGS, stage_sheet
+from shopfloor.sources.sheets import HEADINGS, read_sheet, stage_sheet
 from shopfloor.warehouse.tables import FACT, QUARANTINE, Warehouse
-from tests.support import assert_same_rows, frame, settings, tuples
+from tests.support import assert_same_rows, files_under, frame, settings, tuples
 
 HEADER = ",".join(HEADINGS.values())
 TEXT_COLUMNS = [column for column, kind in BOOKINGS.types.items() if kind == TEXT]
@@ -108,6 +109,41 @@ def test_a_scheduled_refresh_takes_only_new_files(spark, empty_dir, tmp_path):
     assert tuples(footers) == [(3, "Total: 1", "line_text:malformed")] * 2
 
 
+def test_an_export_that_grows_is_loaded_on_and_one_that_changes_is_refused(
+    spark, empty_dir, tmp_path
+):
+    path, target = tmp_path / "in/the export.csv", tmp_path / "star"
+    booked = {"doc_num": "W1", "doc_date": "2026-01-05", "department_name": "Cutting"}
+    lines = [csv_line(**booked, produced_qty=units) for units in (1, 10, 100)]
+
+    def produced():
+        report = refresh_from_exports(spark, empty_dir, str(target), exports=str(path.parent))
+        return report.first().total_produced
+
+    write_export(path, lines[0])
+    assert produced() == 1
+    write_export(path, *lines)
+    assert produced() == 111
+
+    written, unchanged = files_under(target), path.stat()
+    write_export(path, *reversed(lines))
+    with pytest.raises(ValueError, match="have changed in .*export.csv"):
+        produced()
+    os.utime(path, ns=(unchanged.st_atime_ns, unchanged.st_mtime_ns))
+    assert produced() == 111, "a file of the same size and time is not opened"
+    write_export(path, *lines)
+    assert produced() == 111 and files_under(target) == written
+
+
+def test_a_sheet_row_with_an_unreadable_number_is_quarantined(spark, tmp_path):
+    rows = [{"wo_qty": "5"}, {"wo_qty": "#N/A", "total_value": "1e20"}]
+    folder = write_export(tmp_path / "in/a.csv", *(csv_line(doc_num="W1", **row) for row in rows))
+    staged = read_sheet(spark, folder, batch_id=1, quarantine=str(tmp_path / "aside"))
+    assert tuples(staged.select("src_seq", "wo_qty")) == [(1, 5)]
+    aside = spark.read.parquet(str(tmp_path / "aside")).select("WO Qty", "reasons")
+    assert tuples(aside) == [("#N/A", "total_value:bad_number,wo_qty:bad_number")]
+
+
 def test_a_sheet_is_renamed_typed_and_ordered_by_date(spark, tmp_path):
     later = csv_line(doc_num="W2", doc_date="2025-10-1", wo_qty="12.5", total_value="1.005")
     folder = write_export(tmp_path / "in/a.csv", later, later, csv_line(doc_date="2025-9-1"))

@@ -7,9 +7,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shopfloor.schema import RECORDS, STAGING
+from shopfloor.session import STREAM_SETTINGS
+from shopfloor.sources import files
 from shopfloor.streaming import queries
+from shopfloor.streaming.inbox import Inbox
+from shopfloor.warehouse.corrections import withdraw_batches
+from shopfloor.warehouse.loading import load_staging
 from shopfloor.warehouse.store import Store
-from tests.support import assert_same_rows, booking, frame, record, tuples
+from shopfloor.warehouse.tables import Warehouse
+from tests.support import assert_matches_statement, assert_same_rows, booking, frame, record, tuples
+
+STREAMS = [name for name in vars(queries) if name.startswith("stream_")]
 
 
 @pytest.fixture
@@ -19,7 +27,7 @@ def arrive(spark, empty_dir, tmp_path):
     def run(job, table, rows, **options):
         inbox = str(tmp_path / "inbox")
         if rows:
-            frame(spark, table, rows).write.mode("append").parquet(inbox)
+            frame(spark, table, rows).coalesce(1).write.mode("append").parquet(inbox)
         return job(spark, empty_dir, str(tmp_path / "target"), inbox, **options)
 
     return run
@@ -107,5 +115,107 @@ def test_a_table_of_many_files_is_streamed_in_place_however_old_they_are(spark,
 
     figures = queries.stream_plant_kpis(spark, str(tmp_path), str(target))
     assert figures.first().total_orders == 50
-    assert len(Store(spark, str(target)).finished_loads()) == 3
-    assert not (target / "inbox").exists()
+    assert Store(spark, str(target)).snapshot().loads >= 3
+    assert not list(target.glob("parts-*"))
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_failure_before_the_second_increment_is_written_loses_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch, name
+):
+    second_increment, catch_up = str(tmp_path / "checkpoint/offsets/1"), Inbox.catch_up
+
+    def lose_the_executor(batches):
+        if os.path.exists(second_increment):
+            raise ConnectionError
+        yield from batches
+
+    def catch_up_and_fail(inbox, job, *arguments):
+        catch_up(
+            inbox, lambda rows: job(rows.mapInArrow(lose_the_executor, rows.schema)), *arguments
+        )
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Inbox, "catch_up", catch_up_and_fail)
+        getattr(queries, name)(spark, awkward_dir, str(tmp_path))
+    assert [path.name for path in tmp_path.glob("checkpoint/commits/[0-9]")] == ["0"]
+    assert_matches_statement(
+        getattr(queries, name)(spark, awkward_dir, str(tmp_path)), name, awkward_dir
+    )
+
+
+def test_a_table_that_grows_from_one_file_to_four_is_counted_once(spark, tmp_path):
+    totals = []
+    for number in range(4):
+        rows = frame(
+            spark, RECORDS, [record(n, cust_code=f"C{n % 3 + number}") for n in range(100)]
+        )
+        rows.coalesce(1).write.mode("append").parquet(str(tmp_path / "production_records.parquet"))
+        figures = queries.stream_plant_kpis(spark, str(tmp_path), str(tmp_path / "target"))
+        totals += tuples(figures.select("total_orders", "unique_customers"))
+    assert totals == [(100, 3), (200, 4), (300, 5), (400, 6)]
+
+
+def test_a_partitioned_table_streams_in_place_and_a_byte_limit_only_delays(spark, tmp_path):
+    rows = frame(spark, RECORDS, [record(n, cust_code=f"C{n % 4}") for n in range(20)]).coalesce(1)
+    rows.write.partitionBy("cust_code").parquet(str(tmp_path / "production_records.parquet"))
+    one_file = max(path.stat().st_size for path in tmp_path.rglob("part-*"))
+    target = tmp_path / "target"
+
+    figures = queries.stream_plant_kpis(spark, str(tmp_path), str(target), max_bytes=one_file)
+    assert tuples(figures.select("total_orders", "unique_customers")) == [(20, 4)]
+    assert Store(spark, str(target)).snapshot().loads == 4 and not list(target.glob("parts-*"))
+
+
+def test_a_warehouse_streams_its_finished_loads_until_one_is_withdrawn(
+    spark, tmp_path, monkeypatch
+):
+    warehouse = Warehouse(spark, str(tmp_path / "star"))
+
+    def orders_after(batch):
+        load_staging(warehouse, frame(spark, STAGING, [booking(batch, batch_id=batch)]))
+        return queries.stream_plant_kpis(spark, warehouse.root, str(tmp_path / "live")).first()[0]
+
+    assert orders_after(1) == 1
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse, "finish", lambda load_id: None)
+        assert orders_after(2) == 1
+    assert orders_after(2) == 2
+    withdraw_batches(warehouse, [1])
+    with pytest.raises(RuntimeError, match="new target"):
+        orders_after(2)
+
+
+def test_resend_state_is_kept_once_and_on_disk_in_a_plain_session(spark, awkward_dir, tmp_path):
+    plain = spark.newSession()
+    for setting in STREAM_SETTINGS:
+        plain.conf.unset(setting)
+    bookings = queries.stream_drop_resends(plain, awkward_dir, str(tmp_path))
+    assert len(list(tmp_path.glob("checkpoint/state/*"))) == 1
+    assert "RocksDB" in (tmp_path / "checkpoint/offsets/0").read_text()
+    assert (
+        spark.read.format("statestore")
+        .load(str(tmp_path / "checkpoint"))
+        .count() == bookings.count()
+    )
+
+
+@pytest.mark.parametrize("job", [queries.stream_ingest, queries.stream_daily_summary])
+def test_an_increment_lists_no_more_folders_as_loads_pile_up(arrive, monkeypatch, job):
+    listed, names_in, read = [], files.names_in, Store.read
+
+    def counting_names(*arguments):
+        names = names_in(*arguments)
+        listed[-1] += 1 + len(names)
+        return names
+
+    def counting_read(store, table, folders=None):
+        listed[-1] += 0 if table.name == RECORDS.name else len(folders or store.snapshot()[table])
+        return read(store, table, folders)
+
+    monkeypatch.setattr(files, "names_in", counting_names)
+    monkeypatch.setattr(Store, "read", counting_read)
+    for number in range(1, 4):
+        listed.append(0)
+        arrive(job, STAGING, [booking(number, department_name="Cutting")])
+    assert listed[2] == listed[1]

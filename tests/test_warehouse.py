@@ -1,19 +1,22 @@
 """Loads are all-or-nothing and repeatable, and what they store can be found and published."""
 
+import re
 import shutil
 from datetime import date
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
 from shopfloor.plans import loads, publishing, staging, upserts
 from shopfloor.quality import rules
+from shopfloor.reports.dashboard import quantity_cards, slice_star
 from shopfloor.reports.views import daily_production_summary
 from shopfloor.schema import (
     CUSTOMERS,
     DEPARTMENTS,
+    DIMENSIONS,
+    ITEMS,
     RECORDS,
     STAGING,
     STAR_TABLES,
@@ -22,12 +25,16 @@ from shopfloor.star import Star
 from shopfloor.warehouse import catalog, loading
 from shopfloor.warehouse.accounts import batch_accounts
 from shopfloor.warehouse.extract import write_extract
-from shopfloor.warehouse.records import find_records, read_by_month, write_by_month
+from shopfloor.warehouse.records import write_by_month
 from shopfloor.warehouse.rollups import DailySummary
+from shopfloor.warehouse.search import find_records
 from shopfloor.warehouse.tables import QUARANTINE, STORED, VIOLATIONS, Warehouse, open_star
+from shopfloor.warehouse.upserting import StoredDimension
 from tests.support import (
     assert_same_rows,
     booking,
+    executed_plan,
+    files_under,
     frame,
     record,
     star_of,
@@ -59,10 +66,6 @@ def record_ids(warehouse):
     return sorted(row.record_id for row in warehouse.star().records.collect())
 
 
-def files_under(folder):
-    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
-
-
 def test_batches_load_once_and_ids_run_on(warehouse, tmp_path):
     load(warehouse, JANUARY)
     after_january = warehouse.star()
@@ -87,6 +90,51 @@ def test_an_older_batch_that_comes_later_overwrites_nothing(warehouse):
     assert ("C1", "Aspen", None) in tuples(warehouse.star()[CUSTOMERS])
 
 
+def test_a_dimension_without_changes_stays_and_still_resists_older_rows(warehouse):
+    load(warehouse, JANUARY)
+    before = warehouse.snapshot()
+    load(
+        warehouse,
+        [JANUARY[0] | {"src_seq": 90, "batch_id": 3, "item_code": "I1", "item_name": "Tag"}],
+    )
+    assert [each for each in DIMENSIONS if warehouse.snapshot()[each] != before[each]] == [ITEMS]
+    load(warehouse, FEBRUARY)
+    assert ("C1", "Alder", "Ola") in tuples(warehouse.star()[CUSTOMERS])
+
+
+def test_keys_ignore_case_only_on_request(warehouse):
+    load(warehouse, JANUARY)
+    spellings = [("c9", None), ("C9", "Elm"), ("c9", "Fir"), ("c1", "Aspen")]
+    rows = [
+        booking(n, batch_id=2, cust_code=c, cust_name=name)
+        for n, (c, name) in enumerate(spellings, 40)
+    ]
+    load(warehouse, rows, case_blind=True)
+    load(warehouse, [booking(50, batch_id=3, cust_code="c2", cust_name="Birch")])
+    members = [("C1", "Aspen"), ("C2", "Birch"), ("C9", "Fir"), ("c2", "Birch")]
+    assert_same_rows(warehouse.star()[CUSTOMERS].drop("buyer"), members)
+    uses = warehouse.star().records.groupBy("cust_code").count()
+    assert_same_rows(uses, [("C1", 2), ("C2", 1), ("C9", 2), ("c2", 1)])
+
+
+@pytest.mark.parametrize("fact_only", [True, False])
+def test_loads_of_the_fact_alone_and_of_the_star_do_not_mix(warehouse, fact_only):
+    load(warehouse, JANUARY, fact_only=fact_only)
+    with pytest.raises(ValueError, match="but this job keeps"):
+        load(warehouse, JANUARY, fact_only=not fact_only)
+
+
+def test_the_rehearsed_stop_hits_a_real_delivery_when_one_batch_is_hot(spark, warehouse, tmp_path):
+    rows = [booking(n, batch_id=1 if n < 90 else 2 + n % 2) for n in range(100)]
+    months = loads.resume_interrupted_load(
+        spark, write_folder(tmp_path / "in", {STAGING: rows}), warehouse.root
+    )
+    assert_same_rows(months.select("batch_id", "records"), [(1, 90), (2, 5), (3, 5)])
+    [unfinished] = warehouse.unused_folders(RECORDS)
+    assert 0 < spark.read.parquet(unfinished).count() < 5
+    assert record_ids(warehouse) == list(range(1, 101))
+
+
 def test_a_load_that_fails_after_writing_everything_leaves_no_trace(warehouse, monkeypatch):
     def lose_the_connection(_load_id):
         raise ConnectionError
@@ -113,7 +161,7 @@ def test_a_load_that_loses_a_record_is_not_finished(warehouse, monkeypatch):
     monkeypatch.setattr(loading, "write_by_month", write_only_one)
     with pytest.raises(PySparkException, match="delivery 1 don't match staging"):
         load(warehouse, JANUARY)
-    assert warehouse.finished_loads() == []
+    assert warehouse.snapshot().loads == 0
 
 
 def test_of_two_overlapping_loads_only_the_first_finishes(warehouse):
@@ -177,18 +225,24 @@ def test_a_database_of_another_folder_is_not_taken_over(warehouse):
         catalog.publish_warehouse(warehouse, "default")
 
 
-def test_views_over_a_plain_folder_follow_it_after_a_refresh(spark, tmp_path):
+def test_views_over_a_plain_folder_follow_appends_and_files_from_outside(spark, tmp_path):
     def append(table, rows):
         path = str(tmp_path / f"{table.name}.parquet")
         frame(spark, table, rows).write.mode("append").parquet(path)
 
     for table in STAR_TABLES:
         append(table, [])
-    catalog.publish_views(Star.from_folder(spark, str(tmp_path)))
-    append(RECORDS, [record(1), record(2)])
-    catalog.refresh_views(spark)
+    assert ("dashboard_records", 0) in tuples(publishing.publish_views(spark, str(tmp_path)))
+    append(RECORDS, [record(1, cust_code="C1"), record(2)])
+    append(CUSTOMERS, [{"cust_code": "C1", "cust_name": "Alder"}])
     assert tuples(spark.sql("SELECT total_orders FROM plant_kpis")) == [(2,)]
 
+    outside = write_folder(tmp_path / "outside", {RECORDS: [record(3, cust_code="C1")]})
+    shutil.copy(f"{outside}/production_records.parquet", tmp_path / "production_records.parquet")
+    assert (
+        tuples(spark.sql("SELECT cust_name, total_orders FROM customer_analysis")) == [("Alder", 2)]
+    )
+
 
 def test_a_merge_rewrites_only_its_months_and_equals_a_rebuild(spark, tmp_path):
     in_january = record(2, doc_date=date(2025, 1, 15), cust_code="C1")
@@ -197,7 +251,7 @@ def test_a_merge_rewrites_only_its_months_and_equals_a_rebuild(spark, tmp_path):
     summary.build(frame(spark, RECORDS, stored))
     summary.merge(loading.delivered_records(frame(spark, STAGING, FEBRUARY)))
 
-    rewritten = summary.partitions_in(summary.folder(summary.table, summary.finished_loads()[-1]))
+    rewritten = sorted(path.name for path in tmp_path.glob("daily_totals/load_id=000000002-*/*=*"))
     assert rewritten == ["month_start=2025-01-01", "month_start=2025-02-01"]
     added = [record(3, doc_date=date(2025, 2, 1), department_name="Cutting"), in_january]
     rebuilt = daily_production_summary(star_of(spark, {RECORDS: stored + added}))
@@ -222,36 +276,73 @@ def test_rewriting_a_quarter_of_the_extract_leaves_the_others(spark, tmp_path):
     assert tuples(emptied.select("production_quarter")) == [(2,)]
 
 
-def test_a_lookup_reads_only_the_months_in_its_range(spark, tmp_path):
-    days = [date(2024, 1, 31), date(2024, 2, 1), date(2024, 2, 29), date(2024, 3, 1)]
+def test_lookups_slices_and_extracts_read_only_their_months(spark, warehouse, tmp_path):
+    days = [date(2024, 3, 31), date(2024, 4, 1), date(2024, 4, 30), date(2024, 5, 1)]
     rows = [record(n, doc_date=day, designer=f"D{n}") for n, day in enumerate(days)]
-    write_by_month(frame(spark, RECORDS, rows), str(tmp_path / "fact"))
-    for path in tmp_path.glob("fact/doc_month=2024-01-01/*.parquet"):
-        # Deliberately corrupted, so that reading January would fail the test.
-        path.write_bytes(b"not Parquet")
-    stored = read_by_month(spark, str(tmp_path / "fact"))
-
-    assert_same_rows(find_records(stored, days[2], days[3]).select("record_id"), [(2,), (3,)])
-    assert tuples(find_records(stored, days[1], designer="D1").select("record_id")) == [(1,)]
+    loading.adopt_star(warehouse, star_of(spark, {RECORDS: rows}))
+    [march] = tmp_path.rglob("doc_month=2024-03-01/*.parquet")
+    # Deliberately corrupted, so that reading March would fail the test.
+    march.write_bytes(b"not Parquet")
+
+    for star in (warehouse.star(), catalog.publish_warehouse(warehouse)):
+        assert_same_rows(find_records(star, days[2], days[3]).select("record_id"), [(2,), (3,)])
+        assert tuples(find_records(star, days[1], designer="D1").select("record_id")) == [(1,)]
+        cards = quantity_cards(slice_star(star, quarters=[(2024, 2)]).records)
+        assert re.search(r"PartitionFilters: \[[^]]*doc_month", executed_plan(cards))
+        assert write_extract(star, str(tmp_path / "extract"), [(2024, 2)]).count() == 3
     with pytest.raises(ValueError, match="wo_qty"):
-        find_records(stored, wo_qty="1")
+        find_records(star, wo_qty="1")
 
 
-def test_an_upsert_applies_only_its_own_dimensions_rules(spark, tmp_path):
+def test_a_search_writes_nothing_and_sees_later_loads(spark, warehouse, tmp_path):
+    def found():
+        wanted = {"cust_name": ["Alder", "Aspen"]}
+        return (
+            publishing.search_stored_star(spark, warehouse.root, where=wanted).select("record_id")
+        )
+
+    load(warehouse, JANUARY)
+    written = files_under(tmp_path)
+    assert tuples(found()) == [(1,)] and files_under(tmp_path) == written
+    load(warehouse, FEBRUARY)
+    assert_same_rows(found(), [(1,), (4,)])
+
+
+def test_an_upsert_applies_only_its_own_dimensions_rules(spark, warehouse, tmp_path):
     rows = [*JANUARY, booking(60, cust_code="C1", cust_name=None)]
     folder = write_folder(tmp_path / "in", {STAGING: rows})
-    members = upserts.upsert_customers(spark, folder, str(tmp_path / "out"))
+    for _ in range(2):
+        members = upserts.upsert_customers(spark, folder, warehouse.root)
     assert_same_rows(members.select("cust_name"), [("Alder",), ("Birch",), ("Cedar",)])
-    quarantine = spark.read.parquet(str(tmp_path / "out/dim_customers_quarantine.parquet"))
+    quarantine = warehouse.read(StoredDimension(warehouse, CUSTOMERS).quarantine)
     assert tuples(quarantine.select("src_seq", "reasons")) == [(60, "cust_name:missing_name")]
 
 
 @pytest.mark.parametrize("upsert", [upserts.upsert_customers, upserts.upsert_departments])
 def test_an_upsert_of_the_same_rows_into_its_own_result_changes_nothing(spark, tmp_path, upsert):
-    folder = write_folder(tmp_path / "in", {STAGING: JANUARY + FEBRUARY})
-    once = tuples(upsert(spark, folder, str(tmp_path / "once")).drop("outcome"))
-    shutil.copy(f"{folder}/raw_production.parquet", tmp_path / "once")
-    assert_same_rows(upsert(spark, str(tmp_path / "once")), [(*row, "unchanged") for row in once])
+    folder, target = (
+        write_folder(tmp_path / "in", {STAGING: JANUARY + FEBRUARY}), str(tmp_path / "out")
+    )
+    once = tuples(upsert(spark, folder, target).drop("outcome"))
+    assert_same_rows(upsert(spark, folder, target), [(*row, "unchanged") for row in once])
+
+
+def test_upserts_into_a_whole_star_touch_only_their_dimension(spark, warehouse, tmp_path):
+    load(warehouse, JANUARY)
+    published, before = catalog.publish_warehouse(warehouse), warehouse.snapshot()
+    upserts.upsert_customers(
+        spark, write_folder(tmp_path / "in", {STAGING: FEBRUARY}), warehouse.root
+    )
+    assert ("C1", "Aspen", None) in tuples(published[CUSTOMERS])
+
+    customers = StoredDimension(warehouse, CUSTOMERS)
+    renamed = [booking(99 - n, batch_id=n, cust_code="C2", cust_name=f"Name {n}") for n in (5, 6)]
+    for rows in (renamed[:1], renamed[1:], renamed[:1]):
+        customers.apply_batches(frame(spark, STAGING, rows))
+    assert ("C2", "Name 6", None, None, 2, 6) in tuples(customers.history())
+    assert (
+        [each for each in STAR_TABLES if warehouse.snapshot()[each] != before[each]] == [CUSTOMERS]
+    )
 
 
 def test_quarantine_splits_staging_into_two_tables_of_whole_rows(spark, awkward_dir, tmp_path):
