@@ -10,12 +10,13 @@ settles the vocabulary, and a second fetches both models' counts for each block'
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.llm.arrays import bounds_of, owners_of, spans
@@ -30,22 +31,19 @@ TOKENS_PER_SHARD = 2_000_000
 # Every document ends in the boundary, which also stands before its first word.
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
 
-_CONTENTS = (
-    "doc_ids array<long>, in_target array<boolean>, lengths array<long>, "
-    "words binary, numbers binary"
-)
+_CONTENTS = "doc_ids array<long>, lengths array<long>, words binary, numbers binary"
 _SCORES = "doc_id long, in_target boolean, n_tokens long, target_loss double, background_loss double"
 
 
 def score_documents(
     documents: DataFrame,
-    in_target: Column,
+    target: DataFrame,
     order: int = 2,
     min_count: int = 2,
     prior: float = 200.0,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Score every row of ``doc_id`` and ``text`` against those for which ``in_target`` is true.
+    """Score every row of ``doc_id`` and ``text`` against those whose ``doc_id`` is in ``target``.
 
     Returns ``doc_id``, ``in_target``, ``n_tokens``, the ``target_loss`` and ``background_loss`` in
     bits per token, and ``score``, their difference: the lower, the more like the target.
@@ -53,41 +51,52 @@ def score_documents(
     Words end at ASCII white space, with A to Z lower-cased. The vocabulary is every word that the
     target has ``min_count`` times; all others are one unknown word. Each order is smoothed by the
     one below with the weight of ``prior`` observations, and single words by adding one. A document's
-    own n-grams are left out of the counts that score it.
+    own n-grams are left out of the counts that score it. Those of its copies aren't, and make it
+    look typical of the background, so deduplicate first.
 
-    A null or blank text is the end token alone. Null in ``in_target`` means false. Repeated rows and
-    rows without an id are documents like any other. Other columns are ignored. Without any target
-    the vocabulary is empty, and without rows so is the result.
+    A null or blank text is the end token alone. Repeated rows are separate documents, and a row
+    without an id is never in the target. Other columns are ignored. Without any target the
+    vocabulary is empty, and without rows so is the result.
     """
     if order < 1 or prior <= 0:
         raise ValueError("the order and the prior must be positive")
-    blocks = _store_blocks(documents, in_target, block_bytes)
-    n_documents, n_tokens = _corpus_sizes(blocks)
+    blocks = _store_blocks(documents, block_bytes)
+    marks = _marks(blocks, target)
+    n_documents, n_tokens = zip(_sizes(marks), _sizes(blocks))
     shards = max(shuffle_width(documents.sparkSession), n_tokens[1] // TOKENS_PER_SHARD)
 
-    vocabulary = _vocabulary(blocks, shards, min_count)
+    vocabulary = _vocabulary(blocks, marks, shards, min_count)
     per_shard = vocabulary.groupBy("shard").agg(F.max("shard_words").alias("words"))
     words, most = (n or 0 for n in per_shard.agg(F.sum("words"), F.max("words")).first())
     radix = (_FIRST_WORD + most * shards) | 1
     models = _Models(order, prior, shards, words + 2, radix, n_documents, n_tokens)
 
-    def ask(block: pa.Table, ids: pa.Table) -> pa.Table:
-        return models.requests(block, ids)
-
     def count(asked: pa.Table) -> pa.Table:
         return answers(asked, lambda totals: totals)
 
-    def score(block: pa.Table, answered: pa.Table) -> pa.Table:
-        has_ids = answered["shard_words"].is_valid().to_numpy()
-        return models.losses(block, answered.filter(has_ids), answered.filter(~has_ids))
-
-    asked = blocks.groupBy("block").cogroup(vocabulary.groupBy("block")).applyInArrow(ask, REQUESTS)
-    counts = asked.groupBy("shard").applyInArrow(count, ANSWERS)
-    answered = materialize(counts).unionByName(vocabulary, allowMissingColumns=True)
-    losses = blocks.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(score, _SCORES)
+    known = marks.unionByName(vocabulary, allowMissingColumns=True)
+    asked = _for_each_block(blocks, known, models.requests, REQUESTS)
+    counts = materialize(asked.groupBy("shard").applyInArrow(count, ANSWERS))
+    known = known.unionByName(counts.withColumn("kind", F.lit("counts")), allowMissingColumns=True)
+    losses = _for_each_block(blocks, known, models.losses, _SCORES)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
+class _Block:
+    """A stored block together with the rows, of several kinds, that have been sent to it."""
+
+    def __init__(self, stored: pa.Table, sent: pa.Table):
+        self.number, self.doc_ids = stored["block"][0].as_py(), stored["doc_ids"][0].values
+        self.lengths = stored["lengths"][0].values.to_numpy()
+        self.words, self.numbers = unpack(stored["words"][0]), unpack(stored["numbers"][0])
+        self.in_target = np.zeros(len(self.lengths), bool)
+        self.in_target[pc.list_flatten(sent["positions"]).to_numpy()] = True
+        self._sent = sent
+
+    def answers(self, kind: str) -> pa.Table:
+        return self._sent.filter(pc.field("kind") == kind)
+
+
 @dataclass(frozen=True)
 class _Models:
     """What the two models share. Pairs of figures hold the target's and then the background's."""
@@ -100,22 +109,21 @@ class _Models:
     n_documents: tuple[int, int]
     n_tokens: tuple[int, int]
 
-    def requests(self, block: pa.Table, ids: pa.Table) -> pa.Table:
+    def requests(self, block: _Block) -> pa.Table:
         """Report a block's n-grams of all orders."""
-        keys, numbers = self._grams(block, ids)
-        in_target = np.repeat(_per_document(block, "in_target"), _per_document(block, "lengths") + 1)
-        counts = _counts(numbers, in_target, len(keys))
-        return requests(block["block"][0].as_py(), keys, counts, self.shards)
+        keys, numbers = self._grams(block)
+        counts = _counts(numbers, np.repeat(block.in_target, block.lengths + 1), len(keys))
+        return requests(block.number, keys, counts, self.shards)
 
-    def losses(self, block: pa.Table, ids: pa.Table, counted: pa.Table) -> pa.Table:
+    def losses(self, block: _Block) -> pa.Table:
         """The mean loss of each document of a block under both models."""
-        keys, numbers = self._grams(block, ids)
-        totals = received(counted, keys, self.shards, 2)
-        tokens, in_target = _per_document(block, "lengths") + 1, _per_document(block, "in_target")
+        keys, numbers = self._grams(block)
+        totals = received(block.answers("counts"), keys, self.shards, 2)
+        tokens, in_target = block.lengths + 1, block.in_target
         owners, firsts = owners_of(tokens), bounds_of(tokens)[:-1]
         own_counts = [_occurrences(owners * len(keys) + grams) for grams in numbers]
 
-        scores = {"doc_id": block["doc_ids"][0].values, "in_target": in_target, "n_tokens": tokens}
+        scores = {"doc_id": block.doc_ids, "in_target": in_target, "n_tokens": tokens}
         for model, (name, member) in enumerate((("target", in_target), ("background", tokens > 0))):
             chances, prior = 1 / self.vocabulary_size, self.vocabulary_size
             contexts = (self.n_tokens[model] - member * tokens)[owners]
@@ -128,15 +136,14 @@ class _Models:
             scores[f"{name}_loss"] = np.add.reduceat(-np.log2(chances), firsts) / tokens
         return pa.table(scores)
 
-    def _grams(self, block: pa.Table, ids: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    def _grams(self, block: _Block) -> tuple[np.ndarray, np.ndarray]:
         """A block's distinct n-gram keys and, by order and token, which of them ends there.
 
         A key has its words' ids as digits. That is exact while it fits 64 bits, and a hash beyond.
         """
-        lengths = _per_document(block, "lengths")
-        word_ids = received(ids, unpack(block["words"][0]), self.shards, 1).ravel()
-        tokens = np.insert(word_ids[unpack(block["numbers"][0])], np.cumsum(lengths), _BOUNDARY)
-        keys, places = [tokens], spans(0, lengths + 1)
+        word_ids = received(block.answers("ids"), block.words, self.shards, 1).ravel()
+        tokens = np.insert(word_ids[block.numbers], np.cumsum(block.lengths), _BOUNDARY)
+        keys, places = [tokens], spans(0, block.lengths + 1)
         for back in range(1, self.order):
             earlier = np.where(places >= back, np.roll(tokens, back), _BOUNDARY)
             keys.append(keys[-1] * self.radix + earlier)
@@ -144,7 +151,7 @@ class _Models:
         return distinct, numbers.reshape(self.order, -1)
 
 
-def _store_blocks(documents: DataFrame, in_target: Column, block_bytes: int) -> DataFrame:
+def _store_blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
     """Blocks of documents: the hashes of a block's distinct words, and each word's number there."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +162,6 @@ def _store_blocks(documents: DataFrame, in_target: Column, block_bytes: int) ->
             yield pa.record_batch(
                 {
                     "doc_ids": pa.ListArray.from_arrays(whole, batch["doc_id"]),
-                    "in_target": pa.ListArray.from_arrays(whole, batch["in_target"]),
                     "lengths": pa.ListArray.from_arrays(whole, words.per_text),
                     "words": [pack(hashes)],
                     "numbers": [pack(numbers)],
@@ -163,34 +169,46 @@ def _store_blocks(documents: DataFrame, in_target: Column, block_bytes: int) ->
             )
 
     spark = documents.sparkSession
-    texts = documents.select(
-        F.col("doc_id").cast("long"),
-        F.coalesce(in_target, F.lit(False)).alias("in_target"),
-        text_bytes().alias("text"),
-    )
+    texts = documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     blocks = texts.mapInArrow(encode, _CONTENTS).withColumn("block", F.monotonically_increasing_id())
     table = BucketedTable(spark, new_folder(spark, "blocks", until_exit=True), f"block long, {_CONTENTS}")
     table.append(blocks, gather=False)
     return table.read()
 
 
-def _corpus_sizes(blocks: DataFrame) -> tuple[tuple[int, int], tuple[int, int]]:
-    """The number of documents and of tokens, each in the target and in all."""
-    documents = blocks.select(F.inline(F.arrays_zip("in_target", "lengths")))
-    member, tokens = F.col("in_target").cast("long"), F.col("lengths") + 1
-    sums = documents.agg(F.sum(member), F.count("*"), F.sum(member * tokens), F.sum(tokens)).first()
-    return (sums[0] or 0, sums[1]), (sums[2] or 0, sums[3] or 0)
+def _marks(blocks: DataFrame, target: DataFrame) -> DataFrame:
+    """The ``positions`` and ``lengths`` of the target's documents in each block that has any."""
+    documents = blocks.select("block", F.posexplode(F.arrays_zip("doc_ids", "lengths")))
+    members = documents.join(target.select("doc_id"), F.expr("col.doc_ids = doc_id"), "left_semi")
+    marks = members.groupBy("block").agg(
+        F.collect_list("pos").alias("positions"), F.collect_list("col.lengths").alias("lengths")
+    )
+    return materialize(marks)
+
+
+def _sizes(blocks: DataFrame) -> tuple[int, int]:
+    """The number of documents and of tokens."""
+    lengths = blocks.select(F.explode("lengths").alias("words"))
+    documents, tokens = lengths.agg(F.count("*"), F.sum(F.col("words") + 1)).first()
+    return documents, tokens or 0
+
+
+def _for_each_block(
+    blocks: DataFrame, sent: DataFrame, work: Callable[[_Block], pa.Table], schema: str
+) -> DataFrame:
+    def run(stored: pa.Table, own: pa.Table) -> pa.Table:
+        return work(_Block(stored, own))
+
+    return blocks.groupBy("block").cogroup(sent.groupBy("block")).applyInArrow(run, schema)
 
 
-def _vocabulary(blocks: DataFrame, shards: int, min_count: int) -> DataFrame:
+def _vocabulary(blocks: DataFrame, marks: DataFrame, shards: int, min_count: int) -> DataFrame:
     """Answers with the id of each block's words, and with how many words the shard numbered."""
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            hashes = unpack(block["words"][0])
-            in_target = np.repeat(_per_document(block, "in_target"), _per_document(block, "lengths"))
-            counts = _counts(unpack(block["numbers"][0]), in_target, len(hashes))
-            yield from requests(block["block"][0].as_py(), hashes, counts, shards).to_batches()
+    def ask(block: _Block) -> pa.Table:
+        in_target = block.numbers[np.repeat(block.in_target, block.lengths)]
+        counts = np.bincount(in_target, minlength=len(block.words))
+        return requests(block.number, block.words, counts, shards)
 
     def number(shard: tuple[pa.Scalar], asked: pa.Table) -> pa.Table:
         numbered = 0
@@ -205,12 +223,9 @@ def _vocabulary(blocks: DataFrame, shards: int, min_count: int) -> DataFrame:
         answered = answers(asked, ids)
         return answered.append_column("shard_words", pa.array(np.full(len(answered), numbered)))
 
-    asked = blocks.drop("doc_ids").mapInArrow(ask, REQUESTS)
-    return materialize(asked.groupBy("shard").applyInArrow(number, f"{ANSWERS}, shard_words long"))
-
-
-def _per_document(block: pa.Table | pa.RecordBatch, column: str) -> np.ndarray:
-    return block[column][0].values.to_numpy(zero_copy_only=False)
+    asked = _for_each_block(blocks, marks, ask, REQUESTS)
+    answered = asked.groupBy("shard").applyInArrow(number, f"{ANSWERS}, shard_words long")
+    return materialize(answered.withColumn("kind", F.lit("ids")))
 
 
 def _counts(numbers: np.ndarray, in_target: np.ndarray, size: int) -> np.ndarray:

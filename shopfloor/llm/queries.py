@@ -72,9 +72,8 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each document reads like those labelled good than like the whole corpus."""
-    good = recipe.GOOD.for_training(spark, data_dir).where("label = 1").distinct()
-    documents = read(spark, data_dir, "documents").select("doc_id", "text")
-    return cross_entropy.score_documents(documents.join(good, "doc_id", "left"), F.col("label") == 1)
+    good = recipe.GOOD.for_training(spark, data_dir).where("label = 1")
+    return cross_entropy.score_documents(read(spark, data_dir, "documents"), good)
 
 
 def pack_sequences(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

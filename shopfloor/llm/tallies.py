@@ -37,11 +37,12 @@ def requests(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> p
     order, owners = _by_shard(keys, shards)
     asked, starts = np.unique(owners, return_index=True)
     parts = np.split(order, starts)[1:]
+    gaps = [np.diff(keys[part] // shards, prepend=0) for part in parts]
     return pa.table(
         {
             "block": np.full(len(asked), block),
             "shard": asked,
-            "keys": pa.array([pack(np.diff(keys[part], prepend=0)) for part in parts], pa.binary()),
+            "keys": pa.array(map(pack, gaps), pa.binary()),
             "counts": pa.array([pack(counts[part].T) for part in parts], pa.binary()),
         }
     )
@@ -69,7 +70,12 @@ def received(answered: pa.Table, keys: np.ndarray, shards: int, width: int) -> n
 
 
 def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that groups the keys by shard, and the shards in that order."""
-    owners = (scramble(keys.view(np.uint64)) % np.uint64(shards)).astype(np.min_scalar_type(shards))
+    """The order that groups the keys by shard, and the shards in that order.
+
+    Keys with the same quotient by ``shards`` go to different shards, so only quotients need be sent.
+    """
+    quotients, remainders = np.divmod(keys, shards)
+    turns = (scramble(quotients.view(np.uint64)) >> np.uint64(2)).view(np.int64)
+    owners = ((remainders + turns) % shards).astype(np.min_scalar_type(shards))
     order = np.argsort(owners, kind="stable")
     return order, owners[order].astype(np.int64)
