@@ -1,6 +1,5 @@
 """The corpus jobs and the pipeline, on the sample tables and on tables that the tests build."""
 
-import inspect
 import random
 import zlib
 from collections import Counter
@@ -11,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from shopfloor.cli import jobs_in
 from shopfloor.llm import queries, recipe
 from shopfloor.sources.scratch import materialize
 from shopfloor.statements import has_statement, statement
@@ -18,11 +18,7 @@ from tests.llm.support import ODD_ROWS, prose, with_clashing_columns, words_of
 from tests.support import SPARK_TYPE_NAMES, assert_same_rows, tuples
 
 TABLES = ("documents", "embeddings", "labels", "pages")
-JOBS = {
-    name: job
-    for name, job in inspect.getmembers(queries, inspect.isfunction)
-    if job.__module__ == queries.__name__ and not name.startswith("_")
-}
+JOBS = jobs_in(queries)
 
 
 @pytest.fixture(scope="module")
