@@ -1,8 +1,9 @@
 """Scoring documents by cross-entropy difference (Moore and Lewis, 2010).
 
-Two n-gram models are matched in order, smoothing and vocabulary. One is counted on the target
-documents and one, the background, on all. A document whose tokens cost less under the first is more
-like the target than like the corpus, and is not merely easy to predict.
+Two n-gram models are matched in order, smoothing, vocabulary and size. One is counted on the target
+documents. The other, the background, is counted on all and scaled down to the target's size. A
+document whose tokens cost less under the first is more like the target than like the corpus, and is
+not merely easy to predict.
 
 The corpus is held as blocks of word numbers that stay where they are. A first round of tallies
 settles the vocabulary, and a second fetches both models' counts for each block's n-grams.
@@ -124,12 +125,13 @@ class _Models:
         own_counts = [_occurrences(owners * len(keys) + grams) for grams in numbers]
 
         scores = {"doc_id": block.doc_ids, "in_target": in_target, "n_tokens": tokens}
+        scales = 1, self.n_tokens[0] / self.n_tokens[1]
         for model, (name, member) in enumerate((("target", in_target), ("background", tokens > 0))):
-            chances, prior = 1 / self.vocabulary_size, self.vocabulary_size
+            chances, prior, scale = 1 / self.vocabulary_size, self.vocabulary_size, scales[model]
             contexts = (self.n_tokens[model] - member * tokens)[owners]
             for grams, own in zip(numbers, own_counts):
                 counts = totals[grams, model] - member[owners] * own
-                chances = (counts + prior * chances) / (contexts + prior)
+                chances = (scale * counts + prior * chances) / (scale * contexts + prior)
                 # The next order's context is the n-gram that ends one token earlier.
                 contexts, prior = np.roll(counts, 1), self.prior
                 contexts[firsts] = self.n_documents[model] - member

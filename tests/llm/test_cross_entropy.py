@@ -24,13 +24,15 @@ def plain_scores(rows, order, min_count=2, prior=200.0):
         return Counter(zip(*(padded[start:] for start in range(order))))
 
     events = [endings(text) for _, text, _ in rows]
+    target = [n for n, (*_, wanted) in enumerate(rows) if wanted]
 
     def loss(scored, counted):
+        scale = sum(events[n].total() for n in target) / sum(events[n].total() for n in counted)
         grams, contexts = Counter(), Counter()
         for gram, count in sum((events[n] for n in counted if n != scored), Counter()).items():
             for length in range(1, order + 1):
-                grams[gram[-length:]] += count
-                contexts[gram[-length:-1]] += count
+                grams[gram[-length:]] += scale * count
+                contexts[gram[-length:-1]] += scale * count
         bits = 0
         for gram, count in events[scored].items():
             chance = (grams[gram[-1:]] + 1) / (contexts[()] + size)
@@ -39,7 +41,6 @@ def plain_scores(rows, order, min_count=2, prior=200.0):
             bits -= count * math.log2(chance)
         return bits / events[scored].total()
 
-    target = [n for n, (*_, wanted) in enumerate(rows) if wanted]
     for n, (doc_id, _, wanted) in enumerate(rows):
         losses = loss(n, target), loss(n, range(len(rows)))
         yield doc_id, bool(wanted), events[n].total(), *losses, losses[0] - losses[1]

@@ -12,6 +12,8 @@ import pytest
 import corpus_pipeline
 from shopfloor.cli import jobs_in
 from shopfloor.llm import queries, recipe
+from shopfloor.llm.cross_entropy import score_documents
+from shopfloor.llm.near_dedup import drop_near_copies
 from shopfloor.sources.scratch import materialize
 from shopfloor.statements import has_statement, statement
 from tests.llm.support import ODD_ROWS, prose, with_clashing_columns, words_of
@@ -61,7 +63,9 @@ def test_both_labels_are_recognised_in_the_held_out_fold(spark, large_sample_dir
 
 
 def test_cross_entropy_ranks_unseen_good_documents_before_bad_ones(spark, sample_dir):
-    scored = queries.score_cross_entropy(spark, sample_dir).where("NOT in_target")
+    documents = materialize(drop_near_copies(recipe.read(spark, sample_dir, "documents")))
+    target = recipe.GOOD.for_training(spark, sample_dir).where("label = 1")
+    scored = score_documents(documents, target).where("NOT in_target")
     rows = scored.join(recipe.read(spark, sample_dir, "labels"), "doc_id").collect()
     good, bad = ([row.score for row in rows if row.quality == label] for label in (1, 0))
     assert sum(a < b for a in good for b in bad) > 0.85 * len(good) * len(bad)
