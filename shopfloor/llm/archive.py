@@ -44,11 +44,12 @@ def archive_pages(
         "page_id", "url", digest_of(payload).alias("digest"), F.length(payload).alias("size")
     )
     with temporary_table(described) as captures:
-        shared = captures.where(F.col("size") >= min_revisit_bytes).groupBy("digest")
-        shared = shared.agg(F.max(F.struct("page_id", "url")).alias("last"), F.count("*").alias("n"))
+        last = F.max(F.struct("page_id", "url")).alias("last")
+        shared = captures.groupBy("digest").agg(last, F.count("*").alias("n"))
         with temporary_table(shared.where(F.col("n") > 1)) as originals:
             captures = salted_join(captures, originals, "digest", "n", "page_id", "left")
-            original = F.when(F.col("page_id") < F.col("last.page_id"), F.col("last"))
+            earlier = F.col("page_id") < F.col("last.page_id")
+            original = F.when(earlier & (F.col("size") >= min_revisit_bytes), F.col("last"))
             header = warc.capture_header(
                 F.struct("page_id", "url"),
                 original,

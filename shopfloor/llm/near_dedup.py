@@ -71,8 +71,9 @@ def find_near_copies(
     sketches = materialize(texts.mapInArrow(sketcher, _SKETCHES))
 
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    nodes = sketches.where(linkable).groupBy("set_digest", "n_shingles", "registers")
-    nodes = materialize(nodes.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
+    nodes = sketches.where(linkable).groupBy("set_digest", "n_shingles")
+    registers = F.min("registers").alias("registers")
+    nodes = materialize(nodes.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), registers))
 
     with temporary_table(_bucket_members(nodes, bands)) as buckets:
         plausible = partial(_plausible_links, threshold=threshold, miss_rate=miss_rate)
@@ -83,8 +84,9 @@ def find_near_copies(
 
     leaders = nodes.join(components(links), "node", "left").where("copies > 1 OR component < node")
     leaders = leaders.select("set_digest", "copies", F.coalesce("component", "node").alias("leader"))
-    answered = salted_join(sketches, materialize(leaders), "set_digest", "copies", "doc_id", "left")
-    component = F.coalesce(F.when(linkable, F.col("leader")), "doc_id")
+    answered = salted_join(sketches.where(linkable), materialize(leaders), "set_digest", "copies", "doc_id", "left")
+    answered = answered.unionByName(sketches.where(~linkable), allowMissingColumns=True)
+    component = F.coalesce("leader", "doc_id")
     return answered.select(
         "doc_id",
         "n_shingles",

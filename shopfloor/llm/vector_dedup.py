@@ -54,7 +54,8 @@ def find_similar_vectors(
     if not -1 <= threshold <= 1:
         raise ValueError("the threshold must be a cosine")
     rows = _comparable(embeddings)
-    points = rows.where(F.col("key").isNotNull()).groupBy("key", "space", "vector")
+    usable, unusable = rows.where(F.isnotnull("key")), rows.where(F.isnull("key"))
+    points = usable.groupBy("key", "space", "vector")
     points = materialize(points.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
 
     def join_tile(tile: pa.Table) -> pa.Table:
@@ -73,8 +74,9 @@ def find_similar_vectors(
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "node").alias("component"),
     )
+    answered = salted_join(usable, materialize(linked), "key", "copies", "vec_id", "left")
     component = F.coalesce("component", "vec_id")
-    return salted_join(rows, materialize(linked), "key", "copies", "vec_id", "left").select(
+    return answered.unionByName(unusable, allowMissingColumns=True).select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
