@@ -38,7 +38,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     mixed = recipe.source_mix(docs).documents()
     if "n_chars" not in docs.columns:
         return mixed
-    return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    shorter = F.when(length < F.col("n_chars"), length)
+    return mixed.withColumn("n_chars", F.coalesce(shorter, "n_chars"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
