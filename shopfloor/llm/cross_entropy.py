@@ -33,7 +33,9 @@ TOKENS_PER_SHARD = 2_000_000
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
 
 _CONTENTS = "doc_ids array<long>, lengths array<long>, words binary, numbers binary"
-_SCORES = "doc_id long, in_target boolean, n_tokens long, target_loss double, background_loss double"
+_SCORES = (
+    "doc_id long, in_target boolean, n_tokens long, target_loss double, background_loss double"
+)
 
 
 def score_documents(
@@ -51,9 +53,9 @@ def score_documents(
 
     Words end at ASCII white space, with A to Z lower-cased. The vocabulary is every word that the
     target has ``min_count`` times; all others are one unknown word. Each order is smoothed by the
-    one below with the weight of ``prior`` observations, and single words by adding one. A document's
-    own n-grams are left out of the counts that score it. Those of its copies aren't, and make it
-    look typical of the background, so deduplicate first.
+    one below with the weight of ``prior`` observations, and single words by adding one. A
+    document's own n-grams are left out of the counts that score it. Those of its copies aren't, and
+    make it look typical of the background, so deduplicate first.
 
     A null or blank text is the end token alone. Repeated rows are separate documents, and a row
     without an id is never in the target. Other columns are ignored. Without any target the
@@ -172,8 +174,12 @@ def _store_blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
 
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-    blocks = texts.mapInArrow(encode, _CONTENTS).withColumn("block", F.monotonically_increasing_id())
-    table = BucketedTable(spark, new_folder(spark, "blocks", until_exit=True), f"block long, {_CONTENTS}")
+    blocks = texts.mapInArrow(encode, _CONTENTS).withColumn(
+        "block", F.monotonically_increasing_id()
+    )
+    table = BucketedTable(
+        spark, new_folder(spark, "blocks", until_exit=True), f"block long, {_CONTENTS}"
+    )
     table.append(blocks, gather=False)
     return table.read()
 

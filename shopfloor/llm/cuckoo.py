@@ -55,7 +55,7 @@ class CuckooFilter:
         return (both == prints[:, None]).any(axis=1)
 
     def insert(self, keys: np.ndarray) -> None:
-        """Add a fingerprint per key. Each bucket takes one per turn, and evicts one if it's full."""
+        """Add a fingerprint per key. A bucket takes one per turn, and evicts one if full."""
         prints, buckets = self.places(keys)
         generator = np.random.default_rng(0)
         for _ in range(MAX_KICKS):

@@ -29,7 +29,7 @@ _FILTERS = "shard int, buckets long, fingerprints binary"
 
 
 class DigestIndex:
-    """The index in ``folder``, which starts empty if nothing is there. It takes one writer at a time.
+    """The index in ``folder``, or a new and empty one. It takes one writer at a time.
 
     Each insertion or deletion is a step that writes its entries and the new filters to a folder of
     its own. A step counts once its marker exists, so a failed one can simply be run again.
@@ -42,9 +42,10 @@ class DigestIndex:
     def insert(self, documents: DataFrame) -> DataFrame:
         """Add rows of ``doc_id`` and ``text``, and tell for each how it stands among all live ones.
 
-        Returns ``doc_id``, ``keep_id`` (the largest id with the same text), ``group_size``, ``kept``
-        and ``text_sha256``. Texts compare as they are, and null equals empty. A repeated row counts
-        and is answered each time. A null id is below all others. Other columns are ignored.
+        Returns ``doc_id``, ``keep_id`` (the largest id with the same text), ``group_size``,
+        ``kept`` and ``text_sha256``. Texts compare as they are, and null equals empty. A repeated
+        row counts and is answered each time. A null id is below all others. Other columns are
+        ignored.
         """
         step, earlier = self._next_step(), self._entries()
         digests = documents.select(
@@ -100,13 +101,17 @@ class DigestIndex:
         if not known.isEmpty():
             stored = self._texts.read().join(known, "digest", "left_semi")
             texts = texts.join(stored.withColumnRenamed("content", "stored"), "digest", "left")
-            is_new = F.when(F.isnull("stored"), True).when(F.col("stored") == F.col("content"), False)
+            is_new = F.when(F.isnull("stored"), True).when(
+                F.col("stored") == F.col("content"), False
+            )
             texts = texts.where(is_new.otherwise(refuse("another text is stored under")))
         self._texts.append(texts)
 
     def _finish(self, step: str, changes: DataFrame, entries: DataFrame) -> None:
         """Apply the digests that enter or leave to the filters, and let the step count."""
-        with_filters = self._keyed(changes).groupBy("shard").cogroup(self.filters().groupBy("shard"))
+        with_filters = (
+            self._keyed(changes).groupBy("shard").cogroup(self.filters().groupBy("shard"))
+        )
         with temporary_table(with_filters.applyInArrow(_update, _FILTERS)) as filters:
             overflowed = filters.where(F.isnull("fingerprints")).select("shard", "buckets")
             if not overflowed.isEmpty():
@@ -114,7 +119,9 @@ class DigestIndex:
                 live = stored.groupBy("shard", "buckets", "digest", "key").agg(
                     F.sum("change").alias("documents")
                 )
-                resized = live.where("documents > 0").groupBy("shard").applyInArrow(_resize, _FILTERS)
+                resized = (
+                    live.where("documents > 0").groupBy("shard").applyInArrow(_resize, _FILTERS)
+                )
                 filters = filters.dropna(subset="fingerprints").unionByName(resized)
             filters.write.parquet(f"{step}/filters")
         files.create_marker(self._spark, f"{step}.finished")
@@ -149,7 +156,9 @@ def find_copies(documents: DataFrame) -> DataFrame:
 
 def drop_copies(documents: DataFrame) -> DataFrame:
     """One row, with all its columns, for each distinct text: one of those with its largest id."""
-    kept = find_copies(documents).where("kept").select(F.struct("doc_id", "text_sha256").alias("key"))
+    kept = find_copies(documents).where("kept").select(
+        F.struct("doc_id", "text_sha256").alias("key")
+    )
     key = F.struct(
         F.col("doc_id").cast("long").alias("doc_id"), F.sha2(text_bytes(), 256).alias("text_sha256")
     )

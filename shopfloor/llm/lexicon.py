@@ -136,8 +136,10 @@ def _added(tally: Tally, hashes: np.ndarray, counts: np.ndarray) -> Tally:
     return distinct, np.array(sums, np.float32)
 
 
-def _grams(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed n-grams of words that have a mark at either end, and the word that each is from."""
+def _grams(
+    data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed n-grams of words with a mark at either end, and the word that each is from."""
     bounds = bounds_of(lengths + 2)
     marked = np.full(bounds[-1] + 8, _MARK, np.uint8)
     marked[spans(bounds[:-1] + 1, lengths)] = data[spans(starts, lengths)]

@@ -24,7 +24,7 @@ MAX_ROWS_PER_RANGE = 1_000_000
 
 
 class Mix:
-    """A mix of ``documents`` (``doc_id``, ``source``, ``text``) that has ``volume`` times their words.
+    """A mix of rows of ``doc_id``, ``source`` and ``text``, with ``volume`` times their words.
 
     ``weights`` maps sources to weights, or is a table of ``source`` and ``weight``. No source is
     asked for more than ``max_epochs`` times its words; the others share what it can't give.
@@ -61,7 +61,13 @@ class Mix:
         """
         taken = F.col("epochs") * F.col("size") + _share(F.col("size"))
         return self._in_order().select(
-            "doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "words_before"
+            "doc_id",
+            "size",
+            "source_size",
+            "target",
+            taken.alias("taken"),
+            "source",
+            "words_before",
         )
 
     def documents(self) -> DataFrame:
@@ -70,7 +76,9 @@ class Mix:
         The text in which a source's budget ends is cut after the last word taken. Texts meet only
         one row per source, so they need not be sorted or moved.
         """
-        ending = (F.col("last_words") > 0) & (F.col("rest") <= F.col("words_before") + F.col("tied"))
+        ending = (F.col("last_words") > 0) & (
+            F.col("rest") <= F.col("words_before") + F.col("tied")
+        )
         ends = self._in_order().where(ending).select("source", "place", "last_words", "tied")
         ends = ends.distinct().withColumnRenamed("place", "end")
         plan = materialize(join_back(self.budgets.select("source", "epochs"), ends, ["source"]))
@@ -87,13 +95,14 @@ class Mix:
         start = F.array_join(F.slice(words, 1, F.col("words").cast("int")), "")
         text = F.when(F.col("words").isNull(), F.col("row.text")).otherwise(start)
         row = F.col("row").withField("text", text)
-        return repeated.where(~F.col("words").eqNullSafe(0)).select(row.alias("row")).select("row.*")
+        taken = repeated.where(~F.col("words").eqNullSafe(0))
+        return taken.select(row.alias("row")).select("row.*")
 
     def _place(self) -> Column:
         return F.struct(self._lot.alias("lot"), "doc_id").alias("place")
 
     def _in_order(self) -> DataFrame:
-        """The sizes with their prefix sums, and the words that the last epoch takes at each place."""
+        """The sizes with their prefix sums, and what the last epoch takes at each place."""
         ranges = RANGES_PER_PARTITION * shuffle_width(self._sizes.sparkSession)
         rows_per_range = min(self._sizes.count() // ranges + 1, MAX_ROWS_PER_RANGE)
         # Lots are uniform, so equal stretches of them are even ranges, without any sampling.

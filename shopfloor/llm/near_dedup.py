@@ -55,9 +55,9 @@ def find_near_copies(
     Returns for each input row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that it
     reaches by links) and ``kept``. Words end at ASCII white space, and A to Z are lower-cased.
 
-    No link is false. One right at the threshold is missed with a chance of about ``miss_rate``, from
-    which the number of bands follows; closer ones far more rarely. Wider bands make sketches larger
-    and chance meetings rarer, which pays on very large corpora.
+    No link is false. One right at the threshold is missed with a chance of about ``miss_rate``,
+    from which the number of bands follows; closer ones far more rarely. Wider bands make sketches
+    larger and chance meetings rarer, which pays on very large corpora.
 
     Null and blank texts have no shingles and link with nothing. Neither does a row without an id,
     which is kept with a null component. Repeated rows get the same answer; beyond that, an id must
@@ -73,7 +73,9 @@ def find_near_copies(
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     nodes = sketches.where(linkable).groupBy("set_digest", "n_shingles")
     registers = F.min("registers").alias("registers")
-    nodes = materialize(nodes.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), registers))
+    nodes = materialize(
+        nodes.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), registers)
+    )
 
     with temporary_table(_bucket_members(nodes, bands)) as buckets:
         plausible = partial(_plausible_links, threshold=threshold, miss_rate=miss_rate)
@@ -83,8 +85,12 @@ def find_near_copies(
         links = link_within_groups(members, block_documents * _SHINGLES_PER_DOCUMENT, exact)
 
     leaders = nodes.join(components(links), "node", "left").where("copies > 1 OR component < node")
-    leaders = leaders.select("set_digest", "copies", F.coalesce("component", "node").alias("leader"))
-    answered = salted_join(sketches.where(linkable), materialize(leaders), "set_digest", "copies", "doc_id", "left")
+    leaders = leaders.select(
+        "set_digest", "copies", F.coalesce("component", "node").alias("leader")
+    )
+    answered = salted_join(
+        sketches.where(linkable), materialize(leaders), "set_digest", "copies", "doc_id", "left"
+    )
     answered = answered.unionByName(sketches.where(~linkable), allowMissingColumns=True)
     component = F.coalesce("leader", "doc_id")
     return answered.select(
@@ -128,7 +134,9 @@ def _bucket_members(nodes: DataFrame, bands: int) -> DataFrame:
 def _family_members(families: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     weight = F.greatest("n_shingles", F.lit(_SHINGLES_PER_DOCUMENT))
     members = texts.withColumnRenamed("doc_id", "node").join(families, "node").join(nodes, "node")
-    members = members.select(F.col("component").alias("group"), "node", weight.alias("weight"), "text")
+    members = members.select(
+        F.col("component").alias("group"), "node", weight.alias("weight"), "text"
+    )
     return members.dropDuplicates(["node"])
 
 
@@ -162,7 +170,8 @@ def _plausible_links(
     later = np.repeat(bounds[1:], np.diff(bounds)) - numbers - 1
     roots = numbers.copy()
     for chunk in chunks_of(later, _PAIRS_AT_ONCE):
-        pairs = np.stack((np.repeat(numbers[chunk], later[chunk]), spans(numbers[chunk] + 1, later[chunk])))
+        firsts, partners = numbers[chunk], later[chunk]
+        pairs = np.stack((np.repeat(firsts, partners), spans(firsts + 1, partners)))
         one, other = pairs[:, roots[pairs[0]] != roots[pairs[1]]]
         joint = JointLikelihood(sketches[one], sketches[other], sizes[one], sizes[other])
         plausible = joint.may_reach(threshold, miss_rate)

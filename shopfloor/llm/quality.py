@@ -1,9 +1,9 @@
 """A quality classifier that asks which of two dictionaries compresses a text better.
 
 One Zstandard dictionary is trained on good texts and one, of the same size, on bad ones. A text's
-*margin* is the difference of its two compressed sizes per byte, and a logistic curve turns that into
-a probability. Texts are compressed in short passages, since a compressor soon learns more from a
-long text itself than any dictionary tells it.
+*margin* is the difference of its two compressed sizes per byte, and a logistic curve turns that
+into a probability. Texts are compressed in short passages, since a compressor soon learns more from
+a long text itself than any dictionary tells it.
 """
 
 from __future__ import annotations
@@ -71,7 +71,9 @@ def train(
         held = np.arange(len(texts)) % _FOLDS == fold
         margins[held] = _margins(texts[held], _dictionaries(texts[~held], sample.labels[~held]))
     weights = (sample.totals / drawn)[sample.labels]
-    return QualityModel(_dictionaries(texts, sample.labels), *calibrate(margins, sample.labels, weights))
+    return QualityModel(
+        _dictionaries(texts, sample.labels), *calibrate(margins, sample.labels, weights)
+    )
 
 
 def calibrate(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:

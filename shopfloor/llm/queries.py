@@ -104,5 +104,7 @@ def shard_documents(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
 
 
 def _predictions(documents: DataFrame, score: Column, labelling: recipe.Labelling) -> DataFrame:
-    scored = documents.select("doc_id", labelling.held_out().alias("held_out"), score.alias("score"))
+    scored = documents.select(
+        "doc_id", labelling.held_out().alias("held_out"), score.alias("score")
+    )
     return scored.withColumn("predicted", (F.col("score") >= recipe.DECISION_THRESHOLD).cast("int"))

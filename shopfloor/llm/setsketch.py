@@ -64,7 +64,9 @@ class JointLikelihood:
     alone. The sets must not be empty.
     """
 
-    def __init__(self, one: np.ndarray, other: np.ndarray, size: np.ndarray, other_size: np.ndarray):
+    def __init__(
+        self, one: np.ndarray, other: np.ndarray, size: np.ndarray, other_size: np.ndarray
+    ):
         self._larger, self._smaller = (one > other).sum(axis=1), (one < other).sum(axis=1)
         self._equal = one.shape[1] - self._larger - self._smaller
         self._share = size / (size + other_size)
@@ -81,7 +83,7 @@ class JointLikelihood:
         )
 
     def estimate(self) -> np.ndarray:
-        """The likeliest similarity. The logarithm is concave, so a golden-section search finds it."""
+        """The likeliest similarity, by golden-section search on the concave logarithm."""
         low, high = np.zeros_like(self.highest), self.highest
         for _ in range(_SEARCH_STEPS):
             step = _GOLDEN_SECTION * (high - low)

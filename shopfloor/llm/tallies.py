@@ -33,7 +33,7 @@ def unpack(packed: pa.Scalar) -> np.ndarray:
 
 
 def requests(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.Table:
-    """A block's requests, from its distinct keys in ascending order and a row of counts for each."""
+    """A block's requests, from its distinct, ascending keys and a row of counts for each."""
     order, owners = _by_shard(keys, shards)
     asked, starts = np.unique(owners, return_index=True)
     parts = np.split(order, starts)[1:]
@@ -64,7 +64,9 @@ def received(answered: pa.Table, keys: np.ndarray, shards: int, width: int) -> n
     """The answers to a block, as a row of ``width`` values for each key that it asked about."""
     values = np.empty((len(keys), width), np.int64)
     if len(keys):
-        parts = [unpack(packed).reshape(width, -1) for packed in answered.sort_by("shard")["answer"]]
+        parts = [
+            unpack(packed).reshape(width, -1) for packed in answered.sort_by("shard")["answer"]
+        ]
         values[_by_shard(keys, shards)[0]] = np.hstack(parts).T
     return values
 
@@ -72,7 +74,8 @@ def received(answered: pa.Table, keys: np.ndarray, shards: int, width: int) -> n
 def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """The order that groups the keys by shard, and the shards in that order.
 
-    Keys with the same quotient by ``shards`` go to different shards, so only quotients need be sent.
+    Keys with the same quotient by ``shards`` go to different shards, so only quotients need be
+    sent.
     """
     quotients, remainders = np.divmod(keys, shards)
     turns = (scramble(quotients.view(np.uint64)) >> np.uint64(2)).view(np.int64)

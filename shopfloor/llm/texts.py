@@ -107,6 +107,8 @@ class Words(NamedTuple):
 
     def numbers(self) -> np.ndarray:
         """A number for each word that it shares exactly with the words of the same bytes."""
-        edges = np.append(np.column_stack((self.starts, self.starts + self.lengths)), len(self.data))
+        edges = np.append(
+            np.column_stack((self.starts, self.starts + self.lengths)), len(self.data)
+        )
         words = binary_array(self.data, edges).take(2 * np.arange(len(self.starts)))
         return words.dictionary_encode().indices.to_numpy()

@@ -51,8 +51,8 @@ def link_within_groups(members: DataFrame, block_weight: int, find_links: LinkFi
 def block_pairs(members: DataFrame, block_weight: int) -> DataFrame:
     """Repeat each member for every ``tile`` that its ``block`` belongs to.
 
-    ``members`` has ``group``, ``node``, ``weight`` and ``meets_all``. Members with that flag fill the
-    first blocks of their group, and each such block has one tile with itself and one with every
+    ``members`` has ``group``, ``node``, ``weight`` and ``meets_all``. Members with that flag fill
+    the first blocks of their group, and each such block has one tile with itself and one with every
     other block. A tile is a struct of ``group`` and its blocks, ``low`` and ``high``.
     """
 
@@ -77,7 +77,7 @@ def block_pairs(members: DataFrame, block_weight: int) -> DataFrame:
 
 
 def _stars(tiled: DataFrame, find_links: LinkFinder) -> DataFrame:
-    """In each tile, every linked ``node`` with its ``root``: the smaller one that it reaches there."""
+    """In each tile, every ``node`` that reaches a smaller one, and the smallest as ``root``."""
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bounds in _whole_tiles(batches):

@@ -1,7 +1,7 @@
-"""A toxicity classifier: a bidirectional GRU with attention pooling over words and their characters.
+"""A toxicity classifier: a bidirectional GRU with attention pooling over words and characters.
 
-The network reads a text in overlapping windows, and the text is as toxic as its worst window, so one
-bad sentence in a long page counts in full. Labels belong to whole documents; training therefore
+The network reads a text in overlapping windows, and the text is as toxic as its worst window, so
+one bad sentence in a long page counts in full. Labels belong to whole documents; training therefore
 also looks at all windows of a document and learns from the one that scores highest.
 """
 
@@ -68,7 +68,8 @@ class ToxicityModel:
         return logits
 
     def _run(self, vectors: np.ndarray, numbers: np.ndarray) -> Pass:
-        return Pass(self.weights, np.ascontiguousarray(vectors[numbers].swapaxes(1, 2)), numbers >= 0)
+        inputs = np.ascontiguousarray(vectors[numbers].swapaxes(1, 2))
+        return Pass(self.weights, inputs, numbers >= 0)
 
     def learn(self, texts: pa.Array, labels: np.ndarray, optimiser: Adam, pace: float) -> None:
         """One step down the cross-entropy of each text's highest-scoring window."""
@@ -125,7 +126,8 @@ def train_on(sample: Sample, seed: int = 0) -> ToxicityModel:
 def windows(numbers: np.ndarray, per_text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The word numbers of all windows, by step and window, and the text that each window is from.
 
-    A text's last window ends with its last word. Only a text shorter than a window is padded, by -1.
+    A text's last window ends with its last word. Only a text shorter than a window is padded, by
+    -1.
     """
     last_start = np.maximum(per_text - WINDOW_WORDS, 0)
     counts = np.where(per_text > 0, -(-last_start // WINDOW_STRIDE) + 1, 0)
@@ -149,5 +151,7 @@ def _novelty(sample: Sample, signatures: int = 5) -> np.ndarray:
         for signature in lowest:
             shingles = scramble(shingles)
             np.minimum.at(signature[chunk], owners_of(sizes), shingles)
-    tallies = (np.unique(signature, return_inverse=True, return_counts=True) for signature in lowest)
+    tallies = (
+        np.unique(signature, return_inverse=True, return_counts=True) for signature in lowest
+    )
     return has_words / np.median([counts[numbers] for _, numbers, counts in tallies], axis=0)

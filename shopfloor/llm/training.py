@@ -28,21 +28,29 @@ class Sample(NamedTuple):
         return float(np.log((self.totals[1] + 1) / (self.totals[0] + 1)))
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> Sample:
+def labelled_sample(
+    documents: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int
+) -> Sample:
     """Draw texts by the hash of their id, up to half of either bound for each label.
 
     ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1, and those of unknown or null
     ids, are passed over. A repeated row is drawn once.
     """
-    labelled = labels.where(F.col("label").isin(*LABELS)).select("doc_id", F.col("label").cast("int"))
+    labelled = (
+        labels.where(F.col("label").isin(*LABELS)).select("doc_id", F.col("label").cast("int"))
+    )
     labelled = labelled.join(documents.select("doc_id"), "doc_id", "left_semi").distinct()
     labelled = labelled.withColumn("lot", F.xxhash64("doc_id", "label"))
     with temporary_table(labelled) as known:
         totals = dict(known.groupBy("label").count().collect())
         drawn = union_all(
-            known.where(F.col("label") == label).orderBy("lot").limit(max_rows // 2) for label in LABELS
+            known.where(F.col("label") == label).orderBy("lot").limit(max_rows // 2)
+            for label in LABELS
+        )
+        texts = (
+            documents.select("doc_id", text_bytes().alias("text"))
+            .join(F.broadcast(drawn), "doc_id")
         )
-        texts = documents.select("doc_id", text_bytes().alias("text")).join(F.broadcast(drawn), "doc_id")
         with temporary_table(texts.dropDuplicates(["lot"])) as candidates:
             chosen = _within(candidates, max_bytes // 2).select("lot", "label", "text").toArrow()
     chosen = chosen.sort_by("lot")

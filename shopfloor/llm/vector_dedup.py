@@ -44,8 +44,9 @@ def find_similar_vectors(
 ) -> DataFrame:
     """Link rows of ``vec_id``, ``embedding`` and ``label`` whose cosine is ``threshold`` or more.
 
-    Returns for each input row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id``
-    (the smallest id that it reaches) and ``kept``. Only vectors of the same label and length meet.
+    Returns for each input row ``vec_id``, ``n_links`` (other rows linked directly),
+    ``component_id`` (the smallest id that it reaches) and ``kept``. Only vectors of the same label
+    and length meet.
 
     A row links with nothing if its id, label or vector is null, or its vector is empty, zero or has
     a null or non-finite component. A repeated row is a further vector, linked to its twin; beyond
@@ -153,7 +154,8 @@ def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
     low, high = np.flatnonzero(blocks == key["low"]), np.flatnonzero(blocks == key["high"])
     vectors = _vectors(tile)
     squares = (vectors * vectors).sum(axis=1)
-    linked = vectors[low] @ vectors[high].T / np.sqrt(squares[low, None] * squares[high]) >= threshold
+    cosines = vectors[low] @ vectors[high].T / np.sqrt(squares[low, None] * squares[high])
+    linked = cosines >= threshold
     rows, columns = np.nonzero(np.triu(linked, 1) if key["low"] == key["high"] else linked)
     resident, other = low[rows], high[columns]
 

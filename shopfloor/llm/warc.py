@@ -123,7 +123,9 @@ def _head(first_line: str, fields: dict[str, Column]) -> Column:
 
 
 def _uri(page: Column) -> Column:
-    one_line = F.replace(F.replace(page["url"], F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
+    one_line = F.replace(
+        F.replace(page["url"], F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A")
+    )
     return F.when(page["url"] != "", one_line).otherwise("about:blank")
 
 

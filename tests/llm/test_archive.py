@@ -1,4 +1,4 @@
-"""An archive stores each payload once and gives every record back exactly. The pages are made up."""
+"""An archive stores each payload once and gives records back exactly. The pages are made up."""
 
 import gzip
 
@@ -39,7 +39,11 @@ def folder(spark, tmp_path_factory):
 def test_pages_come_back_whole_and_large_copies_revisit_the_last(spark, folder):
     pages = archive.read_pages(spark, folder)
     expected = [
-        (page_id, (html or "").encode(), *(("revisit", 9) if page_id in (1, 2) else ("response", None)))
+        (
+            page_id,
+            (html or "").encode(),
+            *(("revisit", 9) if page_id in (1, 2) else ("response", None)),
+        )
         for page_id, _, html in PAGES
     ]
     assert_same_rows(pages.drop("url"), expected)
@@ -58,10 +62,14 @@ def test_records_survive_files_and_a_second_archive_byte_for_byte(spark, folder,
     original = archive.read_records(spark, folder)
     warc.write_files(original, str(tmp_path / "files"))
     binary = bytes(range(256))
-    foreign = b"WARC/1.0\r\nwarc-type:resource\r\ncontent-length:  256\r\n\r\n" + binary + b"\r\n\r\n"
+    foreign = (
+        b"WARC/1.0\r\nwarc-type:resource\r\ncontent-length:  256\r\n\r\n" + binary + b"\r\n\r\n"
+    )
     (tmp_path / "files/members.warc.gz").write_bytes(2 * gzip.compress(foreign))
 
-    archive.archive_records(warc.read_files(spark, str(tmp_path / "files")), str(tmp_path / "again"))
+    archive.archive_records(
+        warc.read_files(spark, str(tmp_path / "files")), str(tmp_path / "again")
+    )
     again = archive.read_records(spark, str(tmp_path / "again"))
     expected = tuples(original.drop("header")) + 2 * [(binary, foreign)]
     assert_same_rows(again.drop("header"), expected)
@@ -99,7 +107,9 @@ def test_a_folder_in_use_is_not_written_to(spark, folder):
         archive.archive_pages(corpus(spark, PAGES[:1], SCHEMA), folder)
 
 
-@pytest.mark.parametrize("damaged", [b"junk", b"WARC/1.1\r\n", b"WARC/1.1\r\nContent-Length: 9\r\n\r\nx"])
+@pytest.mark.parametrize(
+    "damaged", [b"junk", b"WARC/1.1\r\n", b"WARC/1.1\r\nContent-Length: 9\r\n\r\nx"]
+)
 def test_a_malformed_file_is_refused(damaged):
     with pytest.raises(ValueError):
         list(warc.split_records(damaged))

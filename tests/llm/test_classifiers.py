@@ -54,12 +54,17 @@ def scores(spark, model, rows):
 
 def test_gradients_equal_finite_differences():
     generator = np.random.default_rng(12)
-    weights = {name: array + generator.normal(0, 0.1, array.shape) for name, array in initial_weights(3, 2, generator).items()}
+    weights = {
+        name: array + generator.normal(0, 0.1, array.shape)
+        for name, array in initial_weights(3, 2, generator).items()
+    }
     inputs, pull = generator.normal(size=(5, 3, 4)), generator.normal(size=4)
     present = np.arange(5)[:, None] < [5, 1, 3, 4]
     d_weights, d_inputs = Pass(weights, inputs, present).gradients(pull)
 
-    for values, gradient in [(inputs, d_inputs), *((weights[name], d_weights[name]) for name in weights)]:
+    for values, gradient in [
+        (inputs, d_inputs), *((weights[name], d_weights[name]) for name in weights)
+    ]:
         for index in np.ndindex(values.shape):
             values[index] += 1e-6
             above = Pass(weights, inputs, present).logits @ pull
@@ -88,7 +93,9 @@ def test_a_rude_ending_counts_in_a_long_text_and_so_does_an_unseen_form(toxicity
     assert clean < 0.3 and min(rude) >= 0.7
 
 
-def test_quality_is_right_on_held_out_texts_and_reads_past_a_good_start(spark, quality_model, junk_rows):
+def test_quality_is_right_on_held_out_texts_and_reads_past_a_good_start(
+    spark, quality_model, junk_rows
+):
     spoiled = (302, junk_rows[296][1] * 5 + junk_rows[298][1] * 50)
     found = scores(spark, quality_model, [*junk_rows[200:], spoiled])
     assert all((score >= 0.7) == (n % 4 < 2) for n, score in found)
@@ -110,7 +117,9 @@ def test_every_odd_row_gets_a_probability(spark, request, model):
 
 @pytest.mark.parametrize("classifier", [toxicity, quality])
 def test_with_one_label_only_texts_get_its_smoothed_share(spark, classifier):
-    labels = corpus(spark, [(4, 1), (8, 1), (8, 1), (5, None), (None, 0), (99, 0)], "doc_id long, label int")
+    labels = corpus(
+        spark, [(4, 1), (8, 1), (8, 1), (5, None), (None, 0), (99, 0)], "doc_id long, label int"
+    )
     model = classifier.train(corpus(spark, ODD_ROWS), labels)
     assert scores(spark, model, [(1, "any text")]) == [(1, pytest.approx(0.75))]
 

@@ -37,7 +37,9 @@ def plain_scores(rows, order, min_count=2, prior=200.0):
         for gram, count in events[scored].items():
             chance = (grams[gram[-1:]] + 1) / (contexts[()] + size)
             for length in range(2, order + 1):
-                chance = (grams[gram[-length:]] + prior * chance) / (contexts[gram[-length:-1]] + prior)
+                chance = (
+                    (grams[gram[-length:]] + prior * chance) / (contexts[gram[-length:-1]] + prior)
+                )
             bits -= count * math.log2(chance)
         return bits / events[scored].total()
 
@@ -72,5 +74,7 @@ def test_unseen_documents_of_the_targets_kind_score_lowest(spark, rows):
 
 @pytest.mark.parametrize("wanted", [(2, 5, 8), ()])
 def test_odd_rows_are_scored_with_and_without_a_target(spark, wanted):
-    rows = [(doc_id, text, doc_id in wanted or (False if doc_id else None)) for doc_id, text in ODD_ROWS]
+    rows = [
+        (doc_id, text, doc_id in wanted or (False if doc_id else None)) for doc_id, text in ODD_ROWS
+    ]
     assert_same_rows(scores(spark, rows), list(plain_scores(rows, order=2)))

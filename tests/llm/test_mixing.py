@@ -26,7 +26,9 @@ def weights():
 
 @pytest.fixture(scope="module")
 def mix(spark, rows, weights):
-    return Mix(with_clashing_columns(corpus(spark, rows, SCHEMA)), weights, volume=0.8, max_epochs=2)
+    return Mix(
+        with_clashing_columns(corpus(spark, rows, SCHEMA)), weights, volume=0.8, max_epochs=2
+    )
 
 
 def test_budgets_are_exact_and_a_small_sources_excess_is_shared_by_weight(mix, rows):
@@ -62,7 +64,9 @@ def test_the_layout_of_the_table_does_not_matter(spark, mix, rows, weights):
 def test_odd_rows_are_all_answered_and_twins_share_the_end_of_a_budget(spark):
     rows = [(doc_id, text, "twins" if doc_id == 8 else str(doc_id)) for doc_id, text in ODD_ROWS]
     mix = Mix(corpus(spark, rows, SCHEMA), {row[2]: 1 for row in rows}, volume=9, max_epochs=1.7)
-    taken = [(1, 0), (2, 0), (3, 0), (4, 1), (5, 10), (6, 680_000), (7, 1), (8, 5), (8, 5), (None, 8)]
+    taken = [
+        (1, 0), (2, 0), (3, 0), (4, 1), (5, 10), (6, 680_000), (7, 1), (8, 5), (8, 5), (None, 8)
+    ]
     assert_same_rows(mix.allotments().select("doc_id", "taken"), taken)
     assert sum(len(words_of(row.text)) for row in mix.documents().collect()) == 680_030
 

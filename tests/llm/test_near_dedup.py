@@ -22,7 +22,9 @@ from tests.support import assert_same_rows
 
 
 def sketched_pairs(shared, own, other_own, pairs=300, registers=180):
-    elements = np.random.default_rng(5).integers(0, 2**64, (pairs, own + shared + other_own), np.uint64)
+    elements = np.random.default_rng(5).integers(
+        0, 2**64, (pairs, own + shared + other_own), np.uint64
+    )
     sets = elements[:, : own + shared], elements[:, own:]
     sizes = [np.full(pairs, part.shape[1]) for part in sets]
     return *(sketch(part.ravel(), size, registers) for part, size in zip(sets, sizes)), *sizes
@@ -31,7 +33,9 @@ def sketched_pairs(shared, own, other_own, pairs=300, registers=180):
 def all_pairs(rows, width, threshold):
     def shingles(text):
         words = words_of(text)
-        return {tuple(words[at : at + width]) for at in range(max(len(words) - width, 0) + 1)} - {()}
+        return (
+            {tuple(words[at : at + width]) for at in range(max(len(words) - width, 0) + 1)} - {()}
+        )
 
     sets = {doc_id: shingles(text) for doc_id, text in rows}
     named = [doc_id for doc_id in sets if doc_id is not None]
@@ -52,7 +56,9 @@ def edited_rows():
 
     def edited(words, edits):
         changed = set(generator.sample(range(len(words)), edits))
-        return [f"typo{generator.random()}" if at in changed else word for at, word in enumerate(words)]
+        return [
+            f"typo{generator.random()}" if at in changed else word for at, word in enumerate(words)
+        ]
 
     texts = []
     for length in (40, 120, 300):
@@ -72,7 +78,9 @@ def test_the_sketch_of_a_union_is_the_merge_of_the_sketches():
     assert (merge(large, small) == whole).all() and not empty.any() and small.all()
 
 
-@pytest.mark.parametrize(("shared", "own", "other_own"), [(17, 2, 1), (340, 60, 0), (200, 100, 300)])
+@pytest.mark.parametrize(
+    ("shared", "own", "other_own"), [(17, 2, 1), (340, 60, 0), (200, 100, 300)]
+)
 def test_estimates_are_unbiased_and_true_pairs_are_never_ruled_out(shared, own, other_own):
     truth = shared / (shared + own + other_own)
     joint = JointLikelihood(*sketched_pairs(shared, own, other_own))
@@ -89,7 +97,9 @@ def test_bands_catch_pairs_at_the_threshold_and_the_likelihood_rejects_distant_o
 
 
 @pytest.mark.parametrize(("width", "threshold", "block"), [(3, 0.85, 500), (5, 0.8, 6)])
-def test_groups_equal_those_of_all_pairs_whatever_the_tiles(spark, edited_rows, width, threshold, block):
+def test_groups_equal_those_of_all_pairs_whatever_the_tiles(
+    spark, edited_rows, width, threshold, block
+):
     expected = all_pairs(edited_rows, width, threshold)
     assert 30 < sum(kept for *_, kept in expected) < 200
     found = find_near_copies(corpus(spark, edited_rows), width, threshold, block_documents=block)

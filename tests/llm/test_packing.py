@@ -55,7 +55,9 @@ def test_every_id_of_every_odd_row_lies_in_exactly_one_sequence(spark, tmp_path)
     found, expected = defaultdict(list), defaultdict(list)
     for row in sequences:
         assert len(row.ids) == 4 * row.length
-        found[row.doc_id, row.doc_tokens] += enumerate(np.frombuffer(row.ids, "<u4").tolist(), row.start)
+        found[row.doc_id, row.doc_tokens] += enumerate(
+            np.frombuffer(row.ids, "<u4").tolist(), row.start
+        )
     tokenizer = Tokenizer.from_str(definition(DEFAULT_TOKENIZER))
     for doc_id, text in ODD_ROWS:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]

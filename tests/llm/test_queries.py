@@ -49,7 +49,8 @@ def test_no_rows_give_no_rows(spark, no_rows_dir, job):
 
 
 @pytest.mark.parametrize(
-    ("job", "labelling"), [(queries.score_toxicity, recipe.TOXIC), (queries.score_quality, recipe.GOOD)]
+    ("job", "labelling"),
+    [(queries.score_toxicity, recipe.TOXIC), (queries.score_quality, recipe.GOOD)],
 )
 def test_both_labels_are_recognised_in_the_held_out_fold(spark, large_sample_dir, job, labelling):
     labels = recipe.read(spark, large_sample_dir, "labels")
@@ -75,11 +76,17 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     generator = random.Random(15)
     # The rude words are made up for the test.
     texts = {
-        n: " ".join(prose(generator, 150) + ["zonk", "blargh"] * (n % 4 == 0)) for n in range(100, 300)
+        n: " ".join(prose(generator, 150) + ["zonk", "blargh"] * (n % 4 == 0))
+        for n in range(100, 300)
     }
     copies = [(400, texts[101]), (401, texts[102] + " ba"), (402, "de " + texts[102].upper())]
     rows = [
-        {"doc_id": n, "text": text, "source": ["a", "b", None][(n or 0) % 3], "n_chars": len(text or "")}
+        {
+            "doc_id": n,
+            "text": text,
+            "source": ["a", "b", None][(n or 0) % 3],
+            "n_chars": len(text or ""),
+        }
         for n, text in [*ODD_ROWS, *texts.items(), *copies]
     ]
     pq.write_table(pa.Table.from_pylist(rows), tmp_path / "documents.parquet")
@@ -97,7 +104,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert Counter(row["doc_id"] for row in rows) - ids["toxicity"] == Counter(range(100, 300, 4))
     assert ids["toxicity"] - ids["exact_dedup"] == Counter([1, 8, 101])
     assert ids["exact_dedup"] - ids["near_dedup"] == Counter([401, 402])
-    words = [sum(len(words_of(row.text)) for row in after[name]) for name in ("near_dedup", "mixing")]
+    words = [
+        sum(len(words_of(row.text)) for row in after[name]) for name in ("near_dedup", "mixing")
+    ]
     assert words[1] == pytest.approx(1.5 * words[0], abs=2) and max(ids["mixing"].values()) == 2
     assert all(row.n_chars == len(row.text) for row in after["mixing"])
     assert Counter(row.doc_id for row in after["packing"] if row.start == 0) == ids["mixing"]

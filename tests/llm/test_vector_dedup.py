@@ -18,7 +18,9 @@ SCHEMA = "vec_id long, embedding array<double>, label int"
 )
 def test_links_across_cells_and_tiles_count_once(spark, dimensions, noise, per_pivot, block):
     generator = np.random.default_rng(8)
-    centres = generator.normal(size=(12, dimensions))[np.maximum(generator.integers(-6, 12, 700), 0)]
+    centres = generator.normal(size=(12, dimensions))[
+        np.maximum(generator.integers(-6, 12, 700), 0)
+    ]
     vectors = centres + noise * generator.normal(size=centres.shape)
     vectors[600:650], vectors[650:] = vectors[0], 3 * vectors[1:51]
     labels, ids = generator.integers(2, size=700), generator.permutation(700).tolist()
