@@ -20,7 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.llm.arrays import bounds_of, chunks_of, owners_of, spans
@@ -77,10 +77,14 @@ def find_near_copies(
         nodes.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), registers)
     )
 
-    with temporary_table(_bucket_members(nodes, bands)) as buckets:
+    buckets = _shared_buckets(nodes, bands)
+    sketched = nodes.select("node", "n_shingles", "registers", F.lit(1).alias("weight"))
+    with temporary_table(buckets.join(sketched, "node")) as members:
         plausible = partial(_plausible_links, threshold=threshold, miss_rate=miss_rate)
-        families = materialize(components(link_within_groups(buckets, block_documents, plausible)))
-    with temporary_table(_family_members(families, nodes, texts)) as members:
+        families = components(link_within_groups(members, block_documents, plausible))
+        described = members.select("node", "n_shingles", "centrality").distinct()
+        families = materialize(families.join(described, "node"))
+    with temporary_table(_family_members(families, texts)) as members:
         exact = partial(_exact_links, shingle_words=shingle_words, threshold=threshold)
         links = link_within_groups(members, block_documents * _SHINGLES_PER_DOCUMENT, exact)
 
@@ -115,8 +119,11 @@ def bands_needed(threshold: float, band_width: int, miss_rate: float) -> int:
     return math.ceil(math.log(miss_rate) / math.log(band_misses))
 
 
-def _bucket_members(nodes: DataFrame, bands: int) -> DataFrame:
-    """The sketches in each bucket that has more than one. Until then only keys and ids travel."""
+def _shared_buckets(nodes: DataFrame, bands: int) -> DataFrame:
+    """The nodes in each bucket that has more than one. Until then only keys and ids travel.
+
+    A node's ``centrality`` is the size of all its buckets. An original has more than its edits.
+    """
 
     def keys(registers: pa.Array) -> pa.Array:
         hashed = band_keys(_sketches(registers), bands).ravel().view(np.int64)
@@ -125,19 +132,15 @@ def _bucket_members(nodes: DataFrame, bands: int) -> DataFrame:
     groups = F.explode_outer(F.arrow_udf(keys, "array<long>")("registers"))
     banded = nodes.select("node", groups.alias("group"))
     with temporary_table(banded) as banded:
-        shared = materialize(banded.groupBy("group").count().where("count > 1").select("group"))
-        members = materialize(banded.join(shared, "group", "left_semi"))
-    sketches = nodes.select("node", "n_shingles", "registers", F.lit(1).alias("weight"))
-    return members.join(sketches, "node")
+        shared = materialize(banded.groupBy("group").count().where("count > 1"))
+        centrality = F.sum("count").over(Window.partitionBy("node")).alias("centrality")
+        return materialize(banded.join(shared, "group").select("group", "node", centrality))
 
 
-def _family_members(families: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    weight = F.greatest("n_shingles", F.lit(_SHINGLES_PER_DOCUMENT))
-    members = texts.withColumnRenamed("doc_id", "node").join(families, "node").join(nodes, "node")
-    members = members.select(
-        F.col("component").alias("group"), "node", weight.alias("weight"), "text"
-    )
-    return members.dropDuplicates(["node"])
+def _family_members(families: DataFrame, texts: DataFrame) -> DataFrame:
+    weight = F.greatest("n_shingles", F.lit(_SHINGLES_PER_DOCUMENT)).alias("weight")
+    members = families.select(F.col("component").alias("group"), "node", "centrality", weight)
+    return texts.withColumnRenamed("doc_id", "node").join(members, "node").dropDuplicates(["node"])
 
 
 def _sketch_texts(

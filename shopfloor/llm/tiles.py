@@ -23,14 +23,14 @@ LinkFinder = Callable[[pa.Table, np.ndarray], np.ndarray]
 def link_within_groups(members: DataFrame, block_weight: int, find_links: LinkFinder) -> DataFrame:
     """Links (``one``, ``other``) that connect the same nodes as all links inside the groups would.
 
-    ``members`` is a stored table of ``group``, ``node``, ``weight`` and what ``find_links`` needs.
-    Each block of a crowded group first meets the group's smallest node. Those that connect to it
-    need not meet each other, which settles a group of near copies in linear time. The remaining
-    members then meet everyone, so no link is lost.
+    ``members`` is a stored table of ``group``, ``node``, ``weight``, ``centrality`` and what
+    ``find_links`` needs. Each block of a crowded group first meets the group's most central node.
+    Those that connect to it need not meet each other, which settles a group of near copies in
+    linear time. The remaining members then meet everyone, so no link is lost.
     """
     blocks = F.ceil(F.sum("weight") / block_weight).alias("blocks")
-    crowded = members.groupBy("group").agg(blocks, F.min("node").alias("hub"))
-    crowded = materialize(crowded.where("blocks > 1"))
+    hub = F.max_by("node", F.struct("centrality", "node")).alias("hub")
+    crowded = materialize(members.groupBy("group").agg(blocks, hub).where("blocks > 1"))
     own_block = F.array(F.pmod(F.xxhash64("group", "node"), F.coalesce("blocks", F.lit(1))))
     every_block = F.when(F.col("node") == F.col("hub"), F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = members.join(crowded, "group", "left").select(
@@ -77,7 +77,7 @@ def block_pairs(members: DataFrame, block_weight: int) -> DataFrame:
 
 
 def _stars(tiled: DataFrame, find_links: LinkFinder) -> DataFrame:
-    """In each tile, every ``node`` that reaches a smaller one, and the smallest as ``root``."""
+    """In each tile, every ``node`` that reaches more central ones, and the foremost as ``root``."""
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bounds in _whole_tiles(batches):
@@ -86,7 +86,8 @@ def _stars(tiled: DataFrame, find_links: LinkFinder) -> DataFrame:
             stars = rows.select(["group", "node"]).take(linked)
             yield from stars.append_column("root", rows["node"].take(roots)).to_batches()
 
-    ordered = tiled.repartition("tile").sortWithinPartitions("tile", "node")
+    central_first = "tile", F.desc("centrality"), F.desc("node")
+    ordered = tiled.repartition("tile").sortWithinPartitions(*central_first)
     return materialize(ordered.mapInArrow(connect, "group long, node long, root long"))
 
 

@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from shopfloor.llm import tiles
 from shopfloor.llm.near_dedup import bands_needed, drop_near_copies, find_near_copies
 from shopfloor.llm.setsketch import JointLikelihood, band_keys, merge, sketch
 from tests.llm.support import (
@@ -51,7 +52,7 @@ def all_pairs(rows, width, threshold):
 
 @pytest.fixture(scope="module")
 def edited_rows():
-    """Crowds of loose near copies, a chain of drifting ones, and texts that share only a passage."""
+    """Crowds of loose near copies, a drifting chain of them, and texts that share a passage."""
     generator = random.Random(6)
 
     def edited(words, edits):
@@ -106,6 +107,26 @@ def test_groups_equal_those_of_all_pairs_whatever_the_tiles(
     assert_same_rows(found, expected)
 
 
+def test_edits_of_one_original_need_not_meet_each_other_whatever_its_id(spark, monkeypatch):
+    generator, block_pairs, unsettled = random.Random(16), tiles.block_pairs, []
+    original = prose(generator, 50)
+    rows = [(150, " ".join(original))]
+    for doc_id in set(range(300)) - {150}:
+        place = generator.randrange(5, 45)
+        rows.append(
+            (doc_id, " ".join([*original[:place], f"typo{doc_id}", *original[place + 1 :]]))
+        )
+
+    def count_and_tile(members, block_weight):
+        unsettled.append(members.where("meets_all").count())
+        return block_pairs(members, block_weight)
+
+    monkeypatch.setattr(tiles, "block_pairs", count_and_tile)
+    found = find_near_copies(corpus(spark, rows), 3, 0.85, block_documents=20)
+    assert {row.component_id for row in found.collect()} == {0}
+    assert unsettled == [0, 0]
+
+
 def test_odd_rows_and_pairs_on_either_side_of_the_threshold(spark):
     def counting(prefix, words):
         return " ".join(f"{prefix}{n}" for n in range(words))
