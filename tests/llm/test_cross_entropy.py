@@ -27,7 +27,8 @@ def plain_scores(rows, order, min_count=2, prior=200.0):
     target = [n for n, (*_, wanted) in enumerate(rows) if wanted]
 
     def loss(scored, counted):
-        scale = sum(events[n].total() for n in target) / sum(events[n].total() for n in counted)
+        tokens = [sum(events[n].total() for n in part) for part in (target, counted)]
+        scale = tokens[0] / max(tokens[1], 1)
         grams, contexts = Counter(), Counter()
         for gram, count in sum((events[n] for n in counted if n != scored), Counter()).items():
             for length in range(1, order + 1):
