@@ -5,6 +5,9 @@ pivots divide each label's vectors into cells, and every vector lives in that of
 The straight line between vectors of two cells crosses the plane between their pivots, so by the
 triangle inequality one end of any link lies within r / 2 of that plane. Such vectors also *visit*
 the other cell, and then all cells join independently and lose nothing.
+
+The vectors within r / 2 of their pivot, its *core*, are all linked by the same inequality. They are
+counted instead of compared, so a crowd of near copies costs linear time.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from shopfloor.llm.arrays import bounds_of, owners_of
 from shopfloor.llm.linking import components, smallest_reachable
 from shopfloor.llm.tiles import block_pairs
-from shopfloor.operators.joins import salted_join
+from shopfloor.operators.joins import join_back, salted_join
 from shopfloor.sources.scratch import materialize, temporary_table
 
 VECTORS_PER_PIVOT = 250
@@ -64,7 +67,8 @@ def find_similar_vectors(
 
     with temporary_table(_with_cells(points.drop("key"), threshold, vectors_per_pivot)) as placed:
         tiles = block_pairs(_cell_members(placed), block_vectors).groupBy("tile")
-        found = materialize(tiles.applyInArrow(join_tile, "node long, links long, root long"))
+        compared = tiles.applyInArrow(join_tile, "node long, links long, root long")
+        found = materialize(compared.unionByName(_core_links(placed)))
 
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = components(found.where("node != root").selectExpr("node AS one", "root AS other"))
@@ -100,22 +104,45 @@ def _comparable(embeddings: DataFrame) -> DataFrame:
 
 
 def _with_cells(points: DataFrame, threshold: float, vectors_per_pivot: int) -> DataFrame:
-    """Add each point's ``home`` cell and those that it ``visits``."""
+    """Add each point's ``home`` cell, those it ``visits``, and the cores that it ``nears``."""
     count, longest = points.agg(F.count("*"), F.max(F.size("vector"))).first()
     wanted = min(count // vectors_per_pivot, MAX_PIVOT_COMPONENTS // (longest or 1))
     lot = F.pmod(F.xxhash64("node"), F.lit(max(count, 1)))
     sample = points.where(lot < wanted).limit(wanted).select("space", "vector").toArrow()
-    pivots = {space: _directions(rows) for space, rows in _by_space(sample)}
+    pivots = {space: _merged(_directions(rows), threshold) for space, rows in _by_space(sample)}
 
     shared = points.sparkSession.sparkContext.broadcast(pivots)
     place = partial(_place, pivots=shared, radius=math.sqrt(2 - 2 * threshold))
     schema = "space string, vector array<double>, node long, copies long"
-    return points.mapInArrow(place, f"{schema}, home long, visits array<long>")
+    cells = "home long, in_core boolean, visits array<long>, nears array<long>"
+    return points.mapInArrow(place, f"{schema}, {cells}")
+
+
+def _merged(pivots: np.ndarray, threshold: float) -> np.ndarray:
+    """Let each pivot join the first that it links with, so that a crowd has one, in its middle."""
+    parts = np.array_split(pivots, min(len(pivots), len(pivots) ** 2 // _COSINES_AT_ONCE + 1))
+    least = max(threshold, 0.5) - _SLACK
+    firsts = np.concatenate([(part @ pivots.T >= least).argmax(axis=1) for part in parts])
+    sums = np.zeros_like(pivots)
+    np.add.at(sums, firsts, pivots)
+    sums = sums[np.unique(firsts)]
+    return sums / np.linalg.norm(sums, axis=1, keepdims=True)
+
+
+def _core_links(placed: DataFrame) -> DataFrame:
+    core = placed.where("in_core").select("space", "home", "node", "copies")
+    totals = core.groupBy("space", "home").agg(
+        F.sum("copies").alias("n"), F.min("node").alias("root")
+    )
+    joined = join_back(core, totals, ["space", "home"])
+    return joined.selectExpr("node", "n - copies AS links", "root")
 
 
 def _cell_members(placed: DataFrame) -> DataFrame:
+    """A core and the visitors beyond its reach need to meet only the rest of their cell."""
     cells = placed.withColumn("cell", F.explode(F.array_prepend("visits", F.col("home"))))
     at_home = F.col("cell") == F.col("home")
+    nears_core = F.array_contains("nears", F.col("cell"))
     return cells.select(
         F.struct("space", "cell").alias("group"),
         "node",
@@ -123,7 +150,7 @@ def _cell_members(placed: DataFrame) -> DataFrame:
         "vector",
         "home",
         F.when(at_home, F.col("visits")).otherwise(F.array()).alias("visits"),
-        at_home.alias("meets_all"),
+        F.when(at_home, ~F.col("in_core")).otherwise(nears_core).alias("meets_all"),
         F.lit(1).alias("weight"),
     )
 
@@ -133,18 +160,33 @@ def _place(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for space, rows in _by_space(pa.table(batch)):
-            # A space that drew no pivot is one cell, around any of its vectors.
-            centres = pivots.value[space] if space in pivots.value else _directions(rows[:1])
-            for part in rows.to_batches(_COSINES_AT_ONCE // len(centres) + 1):
-                cosines = _directions(part) @ centres.T
-                home = cosines.argmax(axis=1)
-                apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
-                # The lead in cosine, over the pivots' distance, is the distance from their plane.
-                near = cosines.max(axis=1, keepdims=True) - cosines <= apart * radius / 2 + _SLACK
-                near[np.arange(len(part)), home] = False
-                offsets = bounds_of(near.sum(axis=1)).astype(np.int32)
-                visits = pa.ListArray.from_arrays(offsets, np.nonzero(near)[1])
-                yield part.append_column("home", pa.array(home)).append_column("visits", visits)
+            centres = pivots.value.get(space, ())
+            for part in rows.to_batches(_COSINES_AT_ONCE // (len(centres) + 1) + 1):
+                cells = _cells(_directions(part), centres, radius)
+                yield pa.record_batch(dict(zip(part.schema.names, part.columns)) | cells)
+
+
+def _cells(directions: np.ndarray, centres: np.ndarray, radius: float) -> dict[str, pa.Array]:
+    """Where the vectors belong. A space that drew no pivot is one cell without a core."""
+    cosines = apart = np.zeros((len(directions), 1))
+    if len(centres):
+        cosines = directions @ centres.T
+        apart = np.sqrt(np.maximum(2 - 2 * centres[cosines.argmax(axis=1)] @ centres.T, 0))
+    home, nearest = cosines.argmax(axis=1), cosines.max(axis=1)
+    # The lead in cosine, over the pivots' distance, is the distance from their plane.
+    visits = nearest[:, None] - cosines <= apart * radius / 2 + _SLACK
+    visits[np.arange(len(home)), home] = False
+
+    def listed(chosen: np.ndarray) -> pa.Array:
+        offsets = bounds_of(chosen.sum(axis=1)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.nonzero(chosen)[1])
+
+    return {
+        "home": pa.array(home),
+        "in_core": pa.array(2 - 2 * nearest <= (radius / 2) ** 2 - _SLACK),
+        "visits": listed(visits),
+        "nears": listed(visits & (2 - 2 * cosines <= (radius * 3 / 2) ** 2 + _SLACK)),
+    }
 
 
 def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
@@ -157,9 +199,11 @@ def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
     cosines = vectors[low] @ vectors[high].T / np.sqrt(squares[low, None] * squares[high])
     linked = cosines >= threshold
     rows, columns = np.nonzero(np.triu(linked, 1) if key["low"] == key["high"] else linked)
-    resident, other = low[rows], high[columns]
+    pairs = np.stack((low[rows], high[columns]))
 
-    here = ~_counted_elsewhere(tile, resident, other)
+    at_home = (tile["home"].to_numpy() == key["group"]["cell"])[pairs]
+    resident, other = np.where(at_home[0], pairs, pairs[::-1])
+    here = at_home.any(axis=0) & ~_counted_elsewhere(tile, resident, other)
     resident, other = resident[here], other[here]
     links = np.bincount(resident, copies[other], len(tile))
     links += np.bincount(other, copies[resident], len(tile))

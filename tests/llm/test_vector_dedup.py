@@ -14,7 +14,8 @@ SCHEMA = "vec_id long, embedding array<double>, label int"
 
 
 @pytest.mark.parametrize(
-    ("dimensions", "noise", "per_pivot", "block"), [(3, 1.0, 8, 1000), (24, 0.16, 60, 25)]
+    ("dimensions", "noise", "per_pivot", "block"),
+    [(3, 1.0, 8, 1000), (24, 0.16, 60, 25), (8, 0.09, 10, 40)],
 )
 def test_links_across_cells_and_tiles_count_once(spark, dimensions, noise, per_pivot, block):
     generator = np.random.default_rng(8)
