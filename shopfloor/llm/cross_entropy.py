@@ -174,13 +174,10 @@ def _store_blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
 
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-    blocks = texts.mapInArrow(encode, _CONTENTS).withColumn(
-        "block", F.monotonically_increasing_id()
-    )
-    table = BucketedTable(
-        spark, new_folder(spark, "blocks", until_exit=True), f"block long, {_CONTENTS}"
-    )
-    table.append(blocks, gather=False)
+    blocks = texts.mapInArrow(encode, _CONTENTS)
+    folder = new_folder(spark, "blocks", until_exit=True)
+    table = BucketedTable(spark, folder, f"block long, {_CONTENTS}")
+    table.append(blocks.withColumn("block", F.monotonically_increasing_id()), gather=False)
     return table.read()
 
 

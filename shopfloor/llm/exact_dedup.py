@@ -101,9 +101,8 @@ class DigestIndex:
         if not known.isEmpty():
             stored = self._texts.read().join(known, "digest", "left_semi")
             texts = texts.join(stored.withColumnRenamed("content", "stored"), "digest", "left")
-            is_new = F.when(F.isnull("stored"), True).when(
-                F.col("stored") == F.col("content"), False
-            )
+            same = F.col("stored") == F.col("content")
+            is_new = F.when(F.isnull("stored"), True).when(same, False)
             texts = texts.where(is_new.otherwise(refuse("another text is stored under")))
         self._texts.append(texts)
 
@@ -156,9 +155,8 @@ def find_copies(documents: DataFrame) -> DataFrame:
 
 def drop_copies(documents: DataFrame) -> DataFrame:
     """One row, with all its columns, for each distinct text: one of those with its largest id."""
-    kept = find_copies(documents).where("kept").select(
-        F.struct("doc_id", "text_sha256").alias("key")
-    )
+    decisions = find_copies(documents)
+    kept = decisions.where("kept").select(F.struct("doc_id", "text_sha256").alias("key"))
     key = F.struct(
         F.col("doc_id").cast("long").alias("doc_id"), F.sha2(text_bytes(), 256).alias("text_sha256")
     )

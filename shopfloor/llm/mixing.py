@@ -76,9 +76,7 @@ class Mix:
         The text in which a source's budget ends is cut after the last word taken. Texts meet only
         one row per source, so they need not be sorted or moved.
         """
-        ending = (F.col("last_words") > 0) & (
-            F.col("rest") <= F.col("words_before") + F.col("tied")
-        )
+        ending = (F.col("rest") - F.col("words_before")).between(1, F.col("tied"))
         ends = self._in_order().where(ending).select("source", "place", "last_words", "tied")
         ends = ends.distinct().withColumnRenamed("place", "end")
         plan = materialize(join_back(self.budgets.select("source", "epochs"), ends, ["source"]))

@@ -74,8 +74,7 @@ def received(answered: pa.Table, keys: np.ndarray, shards: int, width: int) -> n
 def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """The order that groups the keys by shard, and the shards in that order.
 
-    Keys with the same quotient by ``shards`` go to different shards, so only quotients need be
-    sent.
+    Keys with the same quotient by ``shards`` go to different shards, so only quotients are sent.
     """
     quotients, remainders = np.divmod(keys, shards)
     turns = (scramble(quotients.view(np.uint64)) >> np.uint64(2)).view(np.int64)

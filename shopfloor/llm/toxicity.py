@@ -126,8 +126,7 @@ def train_on(sample: Sample, seed: int = 0) -> ToxicityModel:
 def windows(numbers: np.ndarray, per_text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The word numbers of all windows, by step and window, and the text that each window is from.
 
-    A text's last window ends with its last word. Only a text shorter than a window is padded, by
-    -1.
+    A text's last window ends with its last word. A text shorter than a window is padded by -1.
     """
     last_start = np.maximum(per_text - WINDOW_WORDS, 0)
     counts = np.where(per_text > 0, -(-last_start // WINDOW_STRIDE) + 1, 0)
