@@ -22,6 +22,8 @@ _TAIL = 0.02
 # A ratio is tolerated this far beyond its usual range, in logarithms, and always within 25%.
 _MARGIN = 1.5
 _MIN_TOLERANCE = math.log(1.25)
+# Where errors are so many that they stretch the usual range, a gross one must still show.
+_MAX_TOLERANCE = math.log(100)
 # Figures with opposite signs count as a further tenfold error.
 _SIGN_ERROR = math.log(10)
 
@@ -65,21 +67,24 @@ def _findings(
     records: DataFrame, evidence: DataFrame, peers: str, ratios: dict[str, Column]
 ) -> DataFrame:
     def observed(rows: DataFrame) -> DataFrame:
-        long = rows.withColumns(ratios).unpivot(
-            [*_IDENTITY, peers], list(ratios), "relation", "ratio"
-        )
+        rows = rows.withColumns(ratios)
+        long = rows.unpivot([*_IDENTITY, peers], list(ratios), "relation", "ratio")
         return long.where(F.col("ratio") != 0)
 
     positive = observed(evidence).where(F.col("ratio") > 0)
     groups = materialize(_norms(positive.dropna(subset=peers), peers, "relation"))
+    compared = observed(records).join(groups, [peers, "relation"], "left")
     # Two records can't tell which of them is wrong. From three on, their own median soon prevails.
     trust = F.greatest(1 - (2 / F.col("peers")) ** 3, F.lit(0))
+
     # One error would stretch the range of a small group, so a relation's groups pool theirs.
-    pooled = groups.where(trust > 0).groupBy("relation")
-    pooled = pooled.agg(F.percentile_approx("reach", 0.5).alias("group_reach"))
-    plant = _norms(positive, "relation").selectExpr(
-        "relation", "level plant_level", "reach plant_reach"
-    )
+    # Records that vary more than their history does are allowed their own range.
+    pooled = groups.where(trust > 0).groupBy("relation").agg(F.percentile_approx("reach", 0.5))
+    strays = F.percentile_approx(F.abs(F.log("ratio") - F.col("level")), 1 - 2 * _TAIL, 1_000)
+    reaches = compared.where(trust > 0).groupBy("relation").agg(strays.alias("reach")).union(pooled)
+    pooled = reaches.groupBy("relation").agg(F.max("reach").alias("group_reach"))
+    plant = _norms(positive, "relation").drop("peers")
+    plant = plant.withColumnsRenamed({"level": "plant_level", "reach": "plant_reach"})
     plant = materialize(plant.join(pooled, "relation", "left"))
 
     def blend(own: str, plants: str) -> Column:
@@ -88,16 +93,12 @@ def _findings(
     level = blend("level", "plant_level")
     tolerance = F.greatest(_MARGIN * blend("group_reach", "plant_reach"), F.lit(_MIN_TOLERANCE))
     wrong_sign = F.when(F.col("ratio") < 0, _SIGN_ERROR).otherwise(0)
-    score = (F.abs(F.log(F.abs("ratio")) - level) + wrong_sign) / tolerance
-    return (
-        observed(records)
-        .join(groups, [peers, "relation"], "left")
-        .join(plant, "relation")
-        .select(
-            *_IDENTITY, score.alias("score"), "relation", "ratio", F.exp(level).alias("usual_ratio")
-        )
-        .where(F.col("score") > 1)
+    distance = F.abs(F.log(F.abs("ratio")) - level) + wrong_sign
+    score = distance / F.least(tolerance, F.lit(_MAX_TOLERANCE))
+    scored = compared.join(plant, "relation").select(
+        *_IDENTITY, score.alias("score"), "relation", "ratio", F.exp(level).alias("usual_ratio")
     )
+    return scored.where(F.col("score") > 1)
 
 
 def _norms(observed: DataFrame, *by: str) -> DataFrame:

@@ -81,6 +81,4 @@ def _upsert(
     spark: SparkSession, data_dir: str, target: str | None, dimension: Dimension
 ) -> DataFrame:
     stored = StoredDimension(target_warehouse(spark, target), dimension)
-    return stored.upsert(
-        read_table(spark, data_dir, STAGING), open_star(spark, data_dir)[dimension]
-    )
+    return stored.upsert(read_table(spark, data_dir, STAGING), open_star(spark, data_dir))

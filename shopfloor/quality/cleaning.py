@@ -75,10 +75,9 @@ def repair_faults(faulty: DataFrame, star: Star, loaded: DataFrame) -> DataFrame
         siblings.select(*order, F.col("doc_date").cast("string")), allowMissingColumns=True
     )
     dates = _repaired_dates(dated).select(F.col("src_seq").alias("row"), "replacement")
-    rows = rows.join(dates, "row", "left").withColumn(
-        "doc_date", F.coalesce("replacement", "doc_date")
-    )
-    rows = rows.withColumns({code: F.nullif(code, F.lit("")) for code in CODES})
+    repairs = {code: F.nullif(code, F.lit("")) for code in CODES}
+    repairs["doc_date"] = F.coalesce("replacement", "doc_date")
+    rows = rows.join(dates, "row", "left").withColumns(repairs)
     for dimension in DIMENSIONS:
         if name := REQUIRED_NAMES.get(dimension.key):
             stored = star[dimension].select(dimension.key, F.col(name).alias("stored"))

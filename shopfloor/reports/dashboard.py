@@ -11,6 +11,7 @@ from shopfloor.functions import measures as m
 from shopfloor.functions.dates import Quarter, quarter_period, quarter_start
 from shopfloor.functions.text import is_filled
 from shopfloor.operators.joins import join_back
+from shopfloor.sources.scratch import materialize
 from shopfloor.star import Star
 
 COMPARED_COLUMNS = ("department_name", "operation_code", "designer", "delivery_period")
@@ -96,14 +97,15 @@ def slicer_cube(records: DataFrame, item_categories: DataFrame) -> DataFrame:
 
 def production_comparison(records: DataFrame, by: Sequence[str] = COMPARED_COLUMNS) -> DataFrame:
     """Output and its share of the plant's for each value of each of the ``by`` columns."""
-    plant_output = records.select(F.sum("produced_qty")).scalar()
-    return (
+    totals = materialize(
         records.withColumns({column: F.col(column).cast("string") for column in by})
         .unpivot("produced_qty", list(by), "compared_by", "group_value")
         .groupBy("compared_by", "group_value")
         .agg(F.sum("produced_qty").alias("total_produced"))
-        .withColumn("share_percent", m.percent("total_produced", plant_output))
     )
+    # Each column's groups add up to the plant, so the fact is read only once.
+    plant_output = totals.selectExpr(f"sum(total_produced) div {len(by)}").scalar()
+    return totals.withColumn("share_percent", m.percent("total_produced", plant_output))
 
 
 def production_funnel(records: DataFrame, stages: Mapping[str, str] = FUNNEL_STAGES) -> DataFrame:

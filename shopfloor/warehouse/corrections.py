@@ -67,9 +67,8 @@ def release_quarantine(warehouse: Warehouse) -> None:
     """
     require_tables(warehouse, STAR_TABLES)
     load_id, quarantine = warehouse.new_load_id(), warehouse.read(QUARANTINE)
-    waiting = quarantine.where(F.isnull("line_text")).join(
-        warehouse.read(REPAIRS), _ROW, "left_anti"
-    )
+    parsed = quarantine.where(F.isnull("line_text"))
+    waiting = parsed.join(warehouse.read(REPAIRS), _ROW, "left_anti")
     if waiting.isEmpty():
         return
     repaired = repair_faults(waiting, warehouse.star(), warehouse.read(FACT))

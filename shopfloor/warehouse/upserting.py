@@ -12,6 +12,7 @@ from shopfloor.quality import rules
 from shopfloor.schema import BIGINT, STAGING, TEXT, Dimension
 from shopfloor.sources.scratch import temporary_table
 from shopfloor.sources.tables import save
+from shopfloor.star import Star
 from shopfloor.warehouse import dimensions as d
 from shopfloor.warehouse.catalog import update_databases
 from shopfloor.warehouse.loading import newest_members, write_dimensions
@@ -33,15 +34,15 @@ class StoredDimension:
             f"{dimension.name}_batches", {"batch_id": BIGINT}, Change.REPLACE
         )
 
-    def upsert(self, staging: DataFrame, initial: DataFrame) -> DataFrame:
+    def upsert(self, staging: DataFrame, initial: Star) -> DataFrame:
         """Let each code's highest ``src_seq`` win, and return the members with their ``outcome``.
 
-        A warehouse that lacks the dimension starts from the ``initial`` members. If nothing
+        A warehouse that lacks the dimension starts from that of the ``initial`` star. If nothing
         changes, the stored version stays.
         """
         warehouse, dimension = self._warehouse, self._dimension
         load_id, held = warehouse.new_load_id(), dimension in warehouse.tables()
-        stored = warehouse.star()[dimension] if held else initial
+        stored = (warehouse.star() if held else initial)[dimension]
         members = newest_members(warehouse, self._take_in(staging, load_id))
         merged = d.merge_members(dimension, stored, members)
         if not held or not merged.where(F.col("outcome") != d.UNCHANGED).isEmpty():

@@ -86,10 +86,15 @@ def awkward_tables():
             }
             for _ in range(30)
         ],
-        KEYED_RECORDS: _records(chance, 800),
+        KEYED_RECORDS: _keyed_records(chance, 800),
     }
 
 
+def _keyed_records(chance, count):
+    first, *others = _records(chance, count)
+    return [first | {"total_qty": 2**31 - 1, "total_value": Decimal("-0.01")}, *others]
+
+
 def _code(chance, column):
     return chance.choice(ODD_CODES if chance.random() < 0.15 else USUAL_CODES[column])
 

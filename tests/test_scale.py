@@ -112,6 +112,11 @@ def test_repairs_shuffle_whole_rows_only_by_their_unique_number(spark, awkward_d
     assert re.search(r"Exchange hashpartitioning\((\w+)", plan)[1] == "src_seq"
 
 
+def test_a_grand_total_comes_from_the_groups_without_a_second_scan(spark, awkward_dir):
+    assert "ReusedExchange" in executed_plan(queries.approx_heavy_reject_pairs(spark, awkward_dir))
+    assert "produced_qty" not in executed_plan(queries.production_comparison(spark, awkward_dir))
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, awkward_dir):
     plan = executed_plan(queries.top_rejection_sources(spark, awkward_dir))
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
