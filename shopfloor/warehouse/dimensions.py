@@ -81,7 +81,9 @@ def own_columns(dimension: Dimension) -> dict[str, str]:
 def _as_member(dimension: Dimension) -> Column:
     values = {shared: F.col(name) for shared, name in own_columns(dimension).items()}
     values["table_name"] = F.lit(dimension.name)
-    return F.struct(*(values.get(c, F.lit(None)).cast(kind).alias(c) for c, kind in MEMBER.items()))
+    # No rule looks at a cost that stands beside no machine, so it may be out of range.
+    typed = (values.get(name, F.lit(None)).try_cast(MEMBER[name]).alias(name) for name in MEMBER)
+    return F.struct(*typed)
 
 
 def _upsert(dimension: Dimension, stored: DataFrame, members: DataFrame) -> DataFrame:

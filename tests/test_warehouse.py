@@ -102,6 +102,11 @@ def test_a_dimension_without_changes_stays_and_still_resists_older_rows(warehous
     assert ("C1", "Alder", "Ola") in tuples(warehouse.star()[CUSTOMERS])
 
 
+def test_an_oversized_cost_beside_no_machine_stops_no_load(warehouse):
+    load(warehouse, [booking(1, per_day_cost=Decimal(10**12))])
+    assert record_ids(warehouse) == [1]
+
+
 def test_keys_ignore_case_only_on_request(warehouse):
     load(warehouse, JANUARY)
     spellings = [("c9", None), ("C9", "Elm"), ("c9", "Fir"), ("c1", "Aspen")]
