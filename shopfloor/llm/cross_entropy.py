@@ -23,10 +23,9 @@ from pyspark.sql import functions as F
 from shopfloor.llm.arrays import bounds_of, owners_of, spans
 from shopfloor.llm.buckets import BucketedTable, shuffle_width
 from shopfloor.llm.tallies import ANSWERS, REQUESTS, answers, pack, received, requests, unpack
-from shopfloor.llm.texts import Words, sliced, text_bytes
+from shopfloor.llm.texts import BATCH_BYTES, Words, limit_batches, sliced, text_bytes
 from shopfloor.sources.scratch import materialize, new_folder
 
-BLOCK_BYTES = 4 << 20
 TOKENS_PER_SHARD = 2_000_000
 
 # Every document ends in the boundary, which also stands before its first word.
@@ -44,7 +43,7 @@ def score_documents(
     order: int = 2,
     min_count: int = 2,
     prior: float = 200.0,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Score every row of ``doc_id`` and ``text`` against those whose ``doc_id`` is in ``target``.
 
@@ -173,6 +172,7 @@ def _store_blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
             )
 
     spark = documents.sparkSession
+    limit_batches(spark)
     texts = documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     blocks = texts.mapInArrow(encode, _CONTENTS)
     folder = new_folder(spark, "blocks", until_exit=True)

@@ -27,7 +27,7 @@ from shopfloor.llm.arrays import bounds_of, chunks_of, owners_of, spans
 from shopfloor.llm.linking import components, smallest_reachable
 from shopfloor.llm.setsketch import JointLikelihood, band_keys, sketch
 from shopfloor.llm.shingles import exact_sets, hashed_sets
-from shopfloor.llm.texts import Words, binary_array, flat_bytes, sliced, text_bytes
+from shopfloor.llm.texts import Words, binary_array, flat_bytes, limit_batches, sliced, text_bytes
 from shopfloor.llm.tiles import link_within_groups
 from shopfloor.operators.joins import salted_join
 from shopfloor.operators.ranking import top_per_group
@@ -65,6 +65,7 @@ def find_near_copies(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
+    limit_batches(documents.sparkSession)
     bands = bands_needed(threshold, band_width, miss_rate)
     texts = documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     sketcher = partial(_sketch_texts, shingle_words=shingle_words, registers=bands * band_width)

@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.llm.arrays import bounds_of, owners_of
-from shopfloor.llm.texts import binary_array, text_bytes
+from shopfloor.llm.texts import binary_array, limit_batches, text_bytes
 from shopfloor.llm.tokens import Encoder, read_definition
 from shopfloor.sources.scratch import new_folder
 from shopfloor.sources.tables import save
 
+# The more text is encoded together, the more of its words are repeats.
+ENCODING_BYTES = 20 << 20
+
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _FILE_OPTIONS = {
     "compression": "zstd",
@@ -48,14 +51,16 @@ def pack_documents(
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError("max_length must be a power of two")
     spark = documents.sparkSession
+    limit_batches(spark)
     definition = spark.sparkContext.broadcast(read_definition(spark, tokenizer_path))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(definition.value)
-        for batch in batches:
-            for chunk, ids, counts in encoder.encode(batch["text"]):
+        for rows in _gathered(batches):
+            doc_ids = rows["doc_id"].combine_chunks()
+            for chunk, ids, counts in encoder.encode(rows["text"]):
                 ended = np.insert(ids, np.cumsum(counts), end_id)
-                yield _sequences(batch["doc_id"][chunk], ended, counts + 1, max_length)
+                yield _sequences(doc_ids[chunk], ended, counts + 1, max_length)
 
     texts = documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     numbered = texts.mapInArrow(pack, _PIECES).select(
@@ -73,6 +78,17 @@ def binary_pieces(totals: np.ndarray, max_length: int) -> tuple[np.ndarray, np.n
     return np.repeat(np.tile(lengths, len(totals)), times.ravel()), owners_of(times.sum(axis=1))
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(each.nbytes for each in waiting) >= ENCODING_BYTES:
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def _sequences(
     doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, max_length: int
 ) -> pa.RecordBatch:

@@ -14,10 +14,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm.texts import text_bytes
+from shopfloor.llm.texts import limit_batches, text_bytes
 from shopfloor.llm.training import LABELS, labelled_sample, sigmoid
 
 MAX_SAMPLE_ROWS = 6000
@@ -46,6 +46,7 @@ class QualityModel:
             margins = _margins(texts.to_pylist(), self.dictionaries)
             return pa.array(sigmoid(self.intercept + self.slope * margins))
 
+        limit_batches(SparkSession.active())
         return F.arrow_udf(probability, "double")(text_bytes(column))
 
 

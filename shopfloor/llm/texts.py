@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.llm.arrays import GOLDEN_GAMMA, chunks_of, scramble, spans
@@ -18,6 +18,18 @@ NOT_SPACE = r"[^\x20\x09-\x0D]"
 
 # A task's working arrays are some tens of times larger than the text that it looks at.
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Make the session send texts to Python in small batches, unless it has a limit of its own.
+
+    A batch is held several times over outside the heap, where nothing else bounds a task's memory.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def text_bytes(column: str = "text") -> Column:

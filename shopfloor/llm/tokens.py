@@ -52,13 +52,16 @@ class Encoder:
             and not splitter["add_prefix_space"]
         )
 
-    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    def encode(
+        self, texts: pa.Array | pa.ChunkedArray
+    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """Slice by slice: the ids of the texts, end to end, and how many each text has."""
         chunks = text_chunks(texts)
         words, firsts = zip(*(self._cut(texts[chunk]) for chunk in chunks))
         coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
         ends = np.cumsum([len(part) for part in words])
         del words
+        pa.default_memory_pool().release_unused()
         ids, counts = self._encode_each(coded.dictionary)
         starts = bounds_of(counts)
         for chunk, first, numbers in zip(chunks, firsts, np.split(coded.indices.to_numpy(), ends)):

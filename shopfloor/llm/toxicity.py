@@ -11,14 +11,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.llm.arrays import bounds_of, owners_of, scramble, spans
 from shopfloor.llm.lexicon import EMBEDDING_SIZE, Embedding, Lookup, Spellings, count_features
 from shopfloor.llm.recurrent import Adam, Pass, Weights, initial_weights, stabilise
 from shopfloor.llm.shingles import hashed_sets
-from shopfloor.llm.texts import Words, text_bytes, text_chunks
+from shopfloor.llm.texts import Words, limit_batches, text_bytes, text_chunks
 from shopfloor.llm.training import LABELS, Sample, labelled_sample, sigmoid
 
 MAX_SAMPLE_ROWS = 4000
@@ -49,6 +49,7 @@ class ToxicityModel:
         def probability(texts: pa.Array) -> pa.Array:
             return pa.array(self.score_texts(texts))
 
+        limit_batches(SparkSession.active())
         return F.arrow_udf(probability, "double")(text_bytes(column))
 
     def score_texts(self, texts: pa.Array) -> np.ndarray:
