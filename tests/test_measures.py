@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shopfloor.functions import measures as m
-from shopfloor.functions.dates import booking_date, in_quarters, spreadsheet_date
+from shopfloor.functions.dates import booking_date, in_periods, quarter_period, spreadsheet_date
 from shopfloor.functions.text import fingerprint, plain_form
 from shopfloor.schema import BIGINT, RECORDS, STAGING, Table
 from tests.support import booking, frame, record, tuples
@@ -93,4 +93,5 @@ def test_fingerprint_tells_null_empty_and_shifted_text_apart(spark):
 def test_quarters_include_their_first_and_last_day(spark, quarters, ids):
     days = [date(2023, 9, 30), date(2023, 10, 1), date(2023, 12, 31), date(2024, 1, 1)]
     rows = frame(spark, RECORDS, [record(n, doc_date=day) for n, day in enumerate(days)])
-    assert [row.record_id for row in rows.where(in_quarters(quarters)).collect()] == ids
+    inside = in_periods("doc_date", map(quarter_period, quarters))
+    assert [row.record_id for row in rows.where(inside).collect()] == ids
