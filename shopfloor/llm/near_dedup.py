@@ -36,6 +36,8 @@ from shopfloor.sources.scratch import materialize, temporary_table
 BLOCK_DOCUMENTS = 500
 # A block of texts has fewer documents if they average more shingles than this.
 _SHINGLES_PER_DOCUMENT = 1000
+# Bounds the broadcast that tells which texts may be needed for verification.
+_ID_SLOTS = 1 << 22
 _PAIRS_AT_ONCE = 20_000
 _COLUMNS_AT_ONCE = 4096
 
@@ -139,9 +141,14 @@ def _shared_buckets(nodes: DataFrame, bands: int) -> DataFrame:
 
 
 def _family_members(families: DataFrame, texts: DataFrame) -> DataFrame:
+    """The members with their texts. A text whose id hashes like no member's isn't shuffled."""
     weight = F.greatest("n_shingles", F.lit(_SHINGLES_PER_DOCUMENT)).alias("weight")
     members = families.select(F.col("component").alias("group"), "node", "centrality", weight)
-    return texts.withColumnRenamed("doc_id", "node").join(members, "node").dropDuplicates(["node"])
+    slot = F.pmod(F.xxhash64("node"), _ID_SLOTS).alias("slot")
+    wanted = F.broadcast(members.select(slot).distinct())
+    texts = texts.withColumnRenamed("doc_id", "node").select("*", slot)
+    likely = texts.join(wanted, "slot", "left_semi").drop("slot")
+    return likely.join(members, "node").dropDuplicates(["node"])
 
 
 def _sketch_texts(
