@@ -14,6 +14,18 @@ from shopfloor.sources.scratch import materialize
 LINKS_PER_TASK = 1_000_000
 
 
+def as_nodes(rows: DataFrame) -> DataFrame:
+    """Store the rows with a ``node`` number each. The caller's own ids need not be unique."""
+    return materialize(rows.withColumn("node", F.monotonically_increasing_id()))
+
+
+def leaders_of(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each linked ``node`` and its ``leader``: the smallest ``first`` of the nodes it reaches."""
+    linked = materialize(components(links).join(nodes.select("node", "first"), "node"))
+    leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
+    return join_back(linked, leaders, ["component"]).select("node", "leader")
+
+
 def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each ``node`` of the stored links (``one``, ``other``) and the smallest that it can reach.
 

@@ -20,11 +20,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.llm.arrays import bounds_of, chunks_of, owners_of, spans
-from shopfloor.llm.linking import components, smallest_reachable
+from shopfloor.llm.linking import as_nodes, components, leaders_of, smallest_reachable
 from shopfloor.llm.setsketch import JointLikelihood, band_keys, sketch
 from shopfloor.llm.shingles import exact_sets, hashed_sets
 from shopfloor.llm.texts import Words, binary_array, flat_bytes, limit_batches, sliced, text_bytes
@@ -41,10 +41,36 @@ _ID_SLOTS = 1 << 22
 _PAIRS_AT_ONCE = 20_000
 _COLUMNS_AT_ONCE = 4096
 
-_SKETCHES = "doc_id long, n_shingles long, set_digest binary, registers binary"
+_SKETCHES = "doc_id long, text_hash long, n_shingles long, set_digest binary, registers binary"
 
 
 def find_near_copies(
+    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, **tuning: float
+) -> DataFrame:
+    """Report the groups of ``group_near_copies``, which explains the settings and the odd rows.
+
+    Returns for each input row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that it
+    reaches by links) and ``kept``, which says that this is its own id, null included.
+    """
+    doc_id, component = F.col("document.doc_id"), F.col("leader.doc_id")
+    return group_near_copies(documents, shingle_words, threshold, **tuning).select(
+        doc_id,
+        "n_shingles",
+        component.alias("component_id"),
+        component.eqNullSafe(doc_id).alias("kept"),
+    )
+
+
+def drop_near_copies(documents: DataFrame, **settings: float) -> DataFrame:
+    """One row of each group, with all its columns; ``settings`` go to ``group_near_copies``."""
+    kept = group_near_copies(documents, **settings).where("document = leader").select("document")
+    rows = documents.where(F.isnotnull("doc_id"))
+    rows = rows.select(F.struct(*_identity()).alias("document"), F.struct("*").alias("row"))
+    once = top_per_group(rows.join(kept, "document", "left_semi"), ["document"], ["document"], 1)
+    return once.select("row.*").unionByName(documents.where(F.isnull("doc_id")))
+
+
+def group_near_copies(
     documents: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
@@ -54,30 +80,31 @@ def find_near_copies(
 ) -> DataFrame:
     """Group documents whose sets of shingles have a Jaccard similarity of ``threshold`` or more.
 
-    Returns for each input row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that it
-    reaches by links) and ``kept``. Words end at ASCII white space, and A to Z are lower-cased.
+    Returns for each input row its ``document``, a struct of ``doc_id`` and ``text_hash``, its
+    ``n_shingles`` and its ``leader``, the smallest document that it reaches by links. Words end at
+    ASCII white space, and A to Z are lower-cased.
 
     No link is false. One right at the threshold is missed with a chance of about ``miss_rate``,
     from which the number of bands follows; closer ones far more rarely. Wider bands make sketches
     larger and chance meetings rarer, which pays on very large corpora.
 
-    Null and blank texts have no shingles and link with nothing. Neither does a row without an id,
-    which is kept with a null component. Repeated rows get the same answer; beyond that, an id must
-    stand for one text. Other columns are ignored, and an empty table gives an empty result.
+    Null and blank texts have no shingles and link with nothing. Neither does a row without an id.
+    Repeated rows get the same answer. Rows that only share an id are compared each by its own text,
+    and the id doesn't link them. Other columns are ignored, and no rows give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     limit_batches(documents.sparkSession)
     bands = bands_needed(threshold, band_width, miss_rate)
-    texts = documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
+    texts = documents.select(*_identity(), text_bytes().alias("text"))
     sketcher = partial(_sketch_texts, shingle_words=shingle_words, registers=bands * band_width)
     sketches = materialize(texts.mapInArrow(sketcher, _SKETCHES))
 
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     nodes = sketches.where(linkable).groupBy("set_digest", "n_shingles")
-    registers = F.min("registers").alias("registers")
-    nodes = materialize(
-        nodes.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), registers)
+    document, registers = F.struct("doc_id", "text_hash"), F.min("registers").alias("registers")
+    nodes = as_nodes(
+        nodes.agg(F.min(document).alias("first"), F.count("*").alias("copies"), registers)
     )
 
     buckets = _shared_buckets(nodes, bands)
@@ -87,41 +114,34 @@ def find_near_copies(
         families = components(link_within_groups(members, block_documents, plausible))
         described = members.select("node", "n_shingles", "centrality").distinct()
         families = materialize(families.join(described, "node"))
-    with temporary_table(_family_members(families, texts)) as members:
+    with temporary_table(_family_members(families, nodes, texts)) as members:
         exact = partial(_exact_links, shingle_words=shingle_words, threshold=threshold)
         links = link_within_groups(members, block_documents * _SHINGLES_PER_DOCUMENT, exact)
 
-    leaders = nodes.join(components(links), "node", "left").where("copies > 1 OR component < node")
-    leaders = leaders.select(
-        "set_digest", "copies", F.coalesce("component", "node").alias("leader")
+    leaders = nodes.join(leaders_of(nodes, links), "node", "left")
+    leaders = leaders.where("copies > 1 OR leader < first").select(
+        "set_digest", "copies", F.coalesce("leader", "first").alias("leader")
     )
     answered = salted_join(
         sketches.where(linkable), materialize(leaders), "set_digest", "copies", "doc_id", "left"
     )
     answered = answered.unionByName(sketches.where(~linkable), allowMissingColumns=True)
-    component = F.coalesce("leader", "doc_id")
     return answered.select(
-        "doc_id",
-        "n_shingles",
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("doc_id")).alias("kept"),
+        document.alias("document"), "n_shingles", F.coalesce("leader", document).alias("leader")
     )
 
 
-def drop_near_copies(documents: DataFrame, **settings: float) -> DataFrame:
-    """One row of each group, with all its columns; ``settings`` go to ``find_near_copies``."""
-    kept = find_near_copies(documents, **settings).where("kept").select("doc_id")
-    rows = documents.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
-    once = top_per_group(rows.join(kept, "doc_id", "left_semi"), ["doc_id"], ["doc_id"], 1)
-    return once.select("row.*").unionByName(documents.where(F.isnull("doc_id")))
-
-
 def bands_needed(threshold: float, band_width: int, miss_rate: float) -> int:
     """So many bands that a pair at the threshold agrees in none with a chance of ``miss_rate``."""
     band_misses = max(1 - threshold**band_width, miss_rate)
     return math.ceil(math.log(miss_rate) / math.log(band_misses))
 
 
+def _identity() -> tuple[Column, Column]:
+    """A row's id, and a hash that tells apart the different texts that may share it."""
+    return F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_bytes()).alias("text_hash")
+
+
 def _shared_buckets(nodes: DataFrame, bands: int) -> DataFrame:
     """The nodes in each bucket that has more than one. Until then only keys and ids travel.
 
@@ -140,15 +160,16 @@ def _shared_buckets(nodes: DataFrame, bands: int) -> DataFrame:
         return materialize(banded.join(shared, "group").select("group", "node", centrality))
 
 
-def _family_members(families: DataFrame, texts: DataFrame) -> DataFrame:
+def _family_members(families: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """The members with their texts. A text whose id hashes like no member's isn't shuffled."""
     weight = F.greatest("n_shingles", F.lit(_SHINGLES_PER_DOCUMENT)).alias("weight")
     members = families.select(F.col("component").alias("group"), "node", "centrality", weight)
-    slot = F.pmod(F.xxhash64("node"), _ID_SLOTS).alias("slot")
+    members = materialize(members.join(nodes.select("node", "first.*"), "node"))
+    slot = F.pmod(F.xxhash64("doc_id"), _ID_SLOTS).alias("slot")
     wanted = F.broadcast(members.select(slot).distinct())
-    texts = texts.withColumnRenamed("doc_id", "node").select("*", slot)
-    likely = texts.join(wanted, "slot", "left_semi").drop("slot")
-    return likely.join(members, "node").dropDuplicates(["node"])
+    likely = texts.select("*", slot).join(wanted, "slot", "left_semi").drop("slot")
+    identity = ["doc_id", "text_hash"]
+    return likely.join(members, identity).dropDuplicates(identity).drop(*identity)
 
 
 def _sketch_texts(
@@ -161,6 +182,7 @@ def _sketch_texts(
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
+                "text_hash": batch["text_hash"],
                 "n_shingles": sizes,
                 "set_digest": [hashlib.sha256(members).digest()[:16] for members in sets],
                 "registers": binary_array(sketches, np.arange(len(batch) + 1) * registers),

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.llm.arrays import bounds_of, owners_of
-from shopfloor.llm.linking import components, smallest_reachable
+from shopfloor.llm.linking import as_nodes, leaders_of, smallest_reachable
 from shopfloor.llm.tiles import block_pairs
 from shopfloor.operators.joins import join_back, salted_join
 from shopfloor.sources.scratch import materialize, temporary_table
@@ -52,32 +52,33 @@ def find_similar_vectors(
     and length meet.
 
     A row links with nothing if its id, label or vector is null, or its vector is empty, zero or has
-    a null or non-finite component. A repeated row is a further vector, linked to its twin; beyond
-    that, an id must stand for one vector. Other columns are ignored; no rows give no rows.
+    a null or non-finite component. A repeated row is a further vector, linked to its twin. Rows
+    that only share an id are compared each by its own vector, and the id doesn't link them. Other
+    columns are ignored; no rows give no rows.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("the threshold must be a cosine")
     rows = _comparable(embeddings)
     usable, unusable = rows.where(F.isnotnull("key")), rows.where(F.isnull("key"))
     points = usable.groupBy("key", "space", "vector")
-    points = materialize(points.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
+    points = as_nodes(points.agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")))
 
     def join_tile(tile: pa.Table) -> pa.Table:
         return _join_tile(tile, threshold)
 
-    with temporary_table(_with_cells(points.drop("key"), threshold, vectors_per_pivot)) as placed:
+    with temporary_table(_with_cells(points, threshold, vectors_per_pivot)) as placed:
         tiles = block_pairs(_cell_members(placed), block_vectors).groupBy("tile")
         compared = tiles.applyInArrow(join_tile, "node long, links long, root long")
         found = materialize(compared.unionByName(_core_links(placed)))
 
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-    groups = components(found.where("node != root").selectExpr("node AS one", "root AS other"))
-    linked = points.join(degrees, "node", "left").join(groups, "node", "left")
+    links = found.where("node != root").selectExpr("node AS one", "root AS other")
+    linked = points.join(degrees, "node", "left").join(leaders_of(points, links), "node", "left")
     linked = linked.where("copies > 1 OR links > 0").select(
         "key",
         "copies",
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "node").alias("component"),
+        F.coalesce("leader", "first").alias("component"),
     )
     answered = salted_join(usable, materialize(linked), "key", "copies", "vec_id", "left")
     component = F.coalesce("component", "vec_id")
@@ -115,6 +116,7 @@ def _with_cells(points: DataFrame, threshold: float, vectors_per_pivot: int) ->
     place = partial(_place, pivots=shared, radius=math.sqrt(2 - 2 * threshold))
     schema = "space string, vector array<double>, node long, copies long"
     cells = "home long, in_core boolean, visits array<long>, nears array<long>"
+    points = points.select("space", "vector", "node", "copies")
     return points.mapInArrow(place, f"{schema}, {cells}")
 
 

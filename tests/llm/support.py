@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # Names that the operators use themselves, for their results or on the way.
 CLASHING = (
     "size row key group node digest content score label shard slot cell block tile place epoch "
-    "weight length kept count lot range copies origin change words"
+    "weight length kept count lot range copies origin change words document first leader"
 ).split()
 
 LONG_TEXT = " ".join(f"w{number % 50_021}" for number in range(400_000))

@@ -152,3 +152,16 @@ def test_odd_rows_and_pairs_on_either_side_of_the_threshold(spark):
     assert kept.columns == documents.columns
     staying = {(doc_id,) for doc_id, *_, stays in expected if stays}
     assert_same_rows(kept.select("doc_id"), [*staying, (None,)])
+
+
+def test_rows_that_share_an_id_are_compared_each_by_its_own_text(spark):
+    first, second, third = (" ".join(f"{letter}{n}" for n in range(54)) for letter in "abc")
+    rows = [(5, first), (5, f"{first} more"), (7, f"{first} again")]
+    rows += [(3, second), (5, f"{second} more"), (7, third)]
+    documents = corpus(spark, rows)
+    expected = [(5, 50, 5, True), (5, 51, 5, True), (7, 51, 5, False)]
+    expected += [(3, 50, 3, True), (5, 51, 3, False), (7, 50, 7, True)]
+    assert_same_rows(find_near_copies(documents), expected)
+
+    kept = drop_near_copies(documents).selectExpr("doc_id", "left(text, 1)")
+    assert_same_rows(kept, [(5, "a"), (3, "b"), (7, "c")])

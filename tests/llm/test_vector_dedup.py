@@ -47,3 +47,11 @@ def test_unusable_vectors_link_with_nothing_and_extreme_ones_still_link(spark):
     found = find_similar_vectors(with_clashing_columns(corpus(spark, alone + group, SCHEMA)))
     expected = [(n, 0, n, True) for n, *_ in alone] + [(n, 3, 30, n == 30) for n, *_ in group]
     assert_same_rows(found, expected)
+
+
+def test_rows_that_share_an_id_are_compared_each_by_its_own_vector(spark):
+    east = [(5, [1.0, 0.0], 1), (5, [1.0, 0.01], 1), (7, [1.0, 0.02], 1)]
+    north = [(3, [0.0, 1.0], 1), (5, [0.01, 1.0], 1)]
+    found = find_similar_vectors(corpus(spark, [*east, *north, (7, [-1.0, 0.0], 1)], SCHEMA))
+    expected = [(5, 2, 5, True), (5, 2, 5, True), (7, 2, 5, False)]
+    assert_same_rows(found, [*expected, (3, 1, 3, True), (5, 1, 3, False), (7, 0, 7, True)])
