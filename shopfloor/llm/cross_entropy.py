@@ -11,6 +11,7 @@ settles the vocabulary, and a second fetches both models' counts for each block'
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -22,11 +23,23 @@ from pyspark.sql import functions as F
 
 from shopfloor.llm.arrays import bounds_of, owners_of, spans
 from shopfloor.llm.buckets import BucketedTable, shuffle_width
-from shopfloor.llm.tallies import ANSWERS, REQUESTS, answers, pack, received, requests, unpack
+from shopfloor.llm.tallies import (
+    ANSWERS,
+    REQUESTS,
+    Relays,
+    answers,
+    fans_for,
+    pack,
+    received,
+    requests,
+    unpack,
+)
 from shopfloor.llm.texts import BATCH_BYTES, Words, limit_batches, sliced, text_bytes
 from shopfloor.sources.scratch import materialize, new_folder
 
 TOKENS_PER_SHARD = 2_000_000
+# One hop of this width serves 8 billion tokens, and two serve 33 trillion.
+MAX_FAN = 4096
 
 # Every document ends in the boundary, which also stands before its first word.
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
@@ -44,6 +57,7 @@ def score_documents(
     min_count: int = 2,
     prior: float = 200.0,
     block_bytes: int = BATCH_BYTES,
+    max_fan: int = MAX_FAN,
 ) -> DataFrame:
     """Score every row of ``doc_id`` and ``text`` against those whose ``doc_id`` is in ``target``.
 
@@ -56,6 +70,9 @@ def score_documents(
     document's own n-grams are left out of the counts that score it. Those of its copies aren't, and
     make it look typical of the background, so deduplicate first.
 
+    ``block_bytes`` is the text in a block, and ``max_fan`` the most requests that a block or a
+    relay sends. Neither changes a score.
+
     A null or blank text is the end token alone. Repeated rows are separate documents, and a row
     without an id is never in the target. Other columns are ignored. Without any target the
     vocabulary is empty, and without rows so is the result.
@@ -66,19 +83,18 @@ def score_documents(
     marks = _marks(blocks, target)
     n_documents, n_tokens = zip(_sizes(marks), _sizes(blocks))
     shards = max(shuffle_width(documents.sparkSession), n_tokens[1] // TOKENS_PER_SHARD)
+    fans = fans_for(shards, max_fan)
 
-    vocabulary = _vocabulary(blocks, marks, shards, min_count)
-    per_shard = vocabulary.groupBy("shard").agg(F.max("shard_words").alias("words"))
-    words, most = (n or 0 for n in per_shard.agg(F.sum("words"), F.max("words")).first())
-    radix = (_FIRST_WORD + most * shards) | 1
-    models = _Models(order, prior, shards, words + 2, radix, n_documents, n_tokens)
+    vocabulary, words, id_limit = _vocabulary(blocks, marks, fans, min_count)
+    models = _Models(order, prior, fans[0], words + 2, id_limit | 1, n_documents, n_tokens)
 
     def count(asked: pa.Table) -> pa.Table:
-        return answers(asked, lambda totals: totals)
+        return answers(asked, lambda _, totals: totals)
 
     known = marks.unionByName(vocabulary, allowMissingColumns=True)
-    asked = _for_each_block(blocks, known, models.requests, REQUESTS)
-    counts = materialize(asked.groupBy("shard").applyInArrow(count, ANSWERS))
+    relays = Relays(_for_each_block(blocks, known, models.requests, REQUESTS), fans)
+    counts = materialize(relays.arrived.groupBy("shard").applyInArrow(count, ANSWERS))
+    counts = relays.pass_back(counts, width=2)
     known = known.unionByName(counts.withColumn("kind", F.lit("counts")), allowMissingColumns=True)
     losses = _for_each_block(blocks, known, models.losses, _SCORES)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
@@ -105,7 +121,7 @@ class _Models:
 
     order: int
     prior: float
-    shards: int
+    fan: int
     vocabulary_size: int
     radix: int
     n_documents: tuple[int, int]
@@ -115,12 +131,12 @@ class _Models:
         """Report a block's n-grams of all orders."""
         keys, numbers = self._grams(block)
         counts = _counts(numbers, np.repeat(block.in_target, block.lengths + 1), len(keys))
-        return requests(block.number, keys, counts, self.shards)
+        return requests(block.number, keys, counts, self.fan)
 
     def losses(self, block: _Block) -> pa.Table:
         """The mean loss of each document of a block under both models."""
         keys, numbers = self._grams(block)
-        totals = received(block.answers("counts"), keys, self.shards, 2)
+        totals = received(block.answers("counts"), keys, self.fan, 2)
         tokens, in_target = block.lengths + 1, block.in_target
         owners, firsts = owners_of(tokens), bounds_of(tokens)[:-1]
         own_counts = [_occurrences(owners * len(keys) + grams) for grams in numbers]
@@ -144,7 +160,7 @@ class _Models:
 
         A key has its words' ids as digits. That is exact while it fits 64 bits, and a hash beyond.
         """
-        word_ids = received(block.answers("ids"), block.words, self.shards, 1).ravel()
+        word_ids = received(block.answers("ids"), block.words, self.fan, 1).ravel()
         tokens = np.insert(word_ids[block.numbers], np.cumsum(block.lengths), _BOUNDARY)
         keys, places = [tokens], spans(0, block.lengths + 1)
         for back in range(1, self.order):
@@ -207,18 +223,21 @@ def _for_each_block(
     return blocks.groupBy("block").cogroup(sent.groupBy("block")).applyInArrow(run, schema)
 
 
-def _vocabulary(blocks: DataFrame, marks: DataFrame, shards: int, min_count: int) -> DataFrame:
-    """Answers with the id of each block's words, and with how many words the shard numbered."""
+def _vocabulary(
+    blocks: DataFrame, marks: DataFrame, fans: list[int], min_count: int
+) -> tuple[DataFrame, int, int]:
+    """Answers with the ids of each block's words, the number of words, and a bound on their ids."""
+    shards = math.prod(fans)
 
     def ask(block: _Block) -> pa.Table:
         in_target = block.numbers[np.repeat(block.in_target, block.lengths)]
         counts = np.bincount(in_target, minlength=len(block.words))
-        return requests(block.number, block.words, counts, shards)
+        return requests(block.number, block.words, counts, fans[0])
 
     def number(shard: tuple[pa.Scalar], asked: pa.Table) -> pa.Table:
         numbered = 0
 
-        def ids(totals: np.ndarray) -> np.ndarray:
+        def ids(_: np.ndarray, totals: np.ndarray) -> np.ndarray:
             nonlocal numbered
             known = totals[:, 0] >= min_count
             numbered = known.sum()
@@ -228,9 +247,13 @@ def _vocabulary(blocks: DataFrame, marks: DataFrame, shards: int, min_count: int
         answered = answers(asked, ids)
         return answered.append_column("shard_words", pa.array(np.full(len(answered), numbered)))
 
-    asked = _for_each_block(blocks, marks, ask, REQUESTS)
-    answered = asked.groupBy("shard").applyInArrow(number, f"{ANSWERS}, shard_words long")
-    return materialize(answered.withColumn("kind", F.lit("ids")))
+    relays = Relays(_for_each_block(blocks, marks, ask, REQUESTS), fans)
+    by_shard = relays.arrived.groupBy("shard")
+    answered = materialize(by_shard.applyInArrow(number, f"{ANSWERS}, shard_words long"))
+    per_shard = answered.groupBy("shard").agg(F.max("shard_words").alias("words"))
+    words, most = (n or 0 for n in per_shard.agg(F.sum("words"), F.max("words")).first())
+    word_ids = relays.pass_back(answered.drop("shard_words"), width=1)
+    return word_ids.withColumn("kind", F.lit("ids")), words, _FIRST_WORD + most * shards
 
 
 def _counts(numbers: np.ndarray, in_target: np.ndarray, size: int) -> np.ndarray:

@@ -4,22 +4,63 @@ Each block sends its distinct keys with their counts to the shards that own them
 what it gets, and answers every block in the order of its request, so that no key travels back.
 Requests and answers are packed arrays. However frequent a key is, a block sends it only once, and
 no table of all keys is ever broadcast or cut short.
+
+Blocks and shards both grow with the corpus. If every block wrote to every shard, requests would
+dwindle to single keys, and the shard of a frequent key would hear from all blocks. Requests
+therefore travel through a butterfly of *relays* (Zhao and Canny, "Kylix", 2014), each of which
+merges those of a bounded number of senders and splits the sums among as many receivers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shopfloor.llm.arrays import scramble
+from shopfloor.sources.scratch import materialize
 
 REQUESTS = "block long, shard long, keys binary, counts binary"
 ANSWERS = "block long, shard long, answer binary"
 
 
+def fans_for(shards: int, max_fan: int) -> list[int]:
+    """Into how many parts each hop splits the keys, to reach ``shards`` or more in fewest hops."""
+    if max_fan < 2:
+        raise ValueError("a hop must split the keys at least in two")
+    hops = next(hops for hops in count(1) if max_fan**hops >= shards)
+    return hops * [next(fan for fan in count(1) if fan**hops >= shards)]
+
+
+class Relays:
+    """The way from the blocks to the shards and back. With a single hop there is no relay.
+
+    ``asked`` holds the blocks' requests to ``fans[0]`` receivers, and ``arrived`` what reaches the
+    shards, whose number is the product of the fans.
+    """
+
+    def __init__(self, asked: DataFrame, fans: Sequence[int]):
+        self._hops = []
+        for hop, fan in enumerate(fans[1:], 1):
+            relay = F.pmod(F.xxhash64("block"), F.lit(math.prod(fans[hop:])))
+            held = materialize(asked.withColumn("relay", relay))
+            self._hops.append((held, fan))
+            asked = _forwarded(held, fan)
+        self.arrived = asked
+
+    def pass_back(self, answered: DataFrame, width: int) -> DataFrame:
+        """Turn the shards' stored answers, of ``width`` values a key, into those to the blocks."""
+        for held, fan in reversed(self._hops):
+            answered = materialize(_returned(held, answered, fan, width))
+        return answered
+
+
 def pack(values: np.ndarray) -> bytes:
     """Compress 64-bit integers, with the bytes of equal significance side by side."""
     planes = np.ascontiguousarray(values).reshape(-1, 1).view(np.uint8).T
@@ -48,14 +89,10 @@ def requests(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> p
     )
 
 
-def answers(asked: pa.Table, answer: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
-    """A shard's answers. ``answer`` turns the summed counts, a row per key, into a row per key."""
-    keys = [np.cumsum(unpack(packed)) for packed in asked["keys"]]
-    counts = [unpack(packed).reshape(-1, len(own)) for packed, own in zip(asked["counts"], keys)]
-    numbers = np.unique(np.concatenate(keys), return_inverse=True)[1]
-    totals = np.column_stack([np.bincount(numbers, column) for column in np.hstack(counts)])
-    values = answer(totals.astype(np.int64))
-    parts = np.split(numbers, np.cumsum([len(own) for own in keys]))[:-1]
+def answers(asked: pa.Table, answer: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> pa.Table:
+    """A shard's answers. ``answer`` turns the keys and their summed counts into a row per key."""
+    keys, totals, parts = _merged(asked)
+    values = answer(keys, totals)
     packed = pa.array([pack(values[part].T) for part in parts], pa.binary())
     return asked.select(["block", "shard"]).append_column("answer", packed)
 
@@ -71,6 +108,39 @@ def received(answered: pa.Table, keys: np.ndarray, shards: int, width: int) -> n
     return values
 
 
+def _merged(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct keys of some requests, their summed counts, and each request's places there."""
+    keys = [np.cumsum(unpack(packed)) for packed in asked["keys"]]
+    counts = [unpack(packed).reshape(-1, len(own)) for packed, own in zip(asked["counts"], keys)]
+    distinct, numbers = np.unique(np.concatenate(keys), return_inverse=True)
+    totals = np.column_stack([np.bincount(numbers, column) for column in np.hstack(counts)])
+    parts = np.split(numbers, np.cumsum([len(own) for own in keys]))[:-1]
+    return distinct, totals.astype(np.int64), parts
+
+
+def _forwarded(held: DataFrame, fan: int) -> DataFrame:
+    """Each relay asks on like a block. Its receivers' numbers have one more digit than its own."""
+
+    def forward(key: tuple[pa.Scalar, pa.Scalar], asked: pa.Table) -> pa.Table:
+        relay, shard = (part.as_py() for part in key)
+        keys, totals, _ = _merged(asked)
+        onward = requests(relay, keys, totals, fan)
+        return onward.set_column(1, "shard", pa.array(shard * fan + onward["shard"].to_numpy()))
+
+    return held.groupBy("relay", "shard").applyInArrow(forward, REQUESTS)
+
+
+def _returned(held: DataFrame, answered: DataFrame, fan: int, width: int) -> DataFrame:
+    """Each relay answers the requests that it holds from the answers to its own."""
+
+    def reply(asked: pa.Table, own: pa.Table) -> pa.Table:
+        return answers(asked, lambda keys, _: received(own, keys, fan, width))
+
+    addressed = answered.withColumn("sender", F.expr(f"shard div {fan}"))
+    both = held.groupBy("relay", "shard").cogroup(addressed.groupBy("block", "sender"))
+    return both.applyInArrow(reply, ANSWERS)
+
+
 def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """The order that groups the keys by shard, and the shards in that order.
 

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from shopfloor.llm.cross_entropy import score_documents
+from shopfloor.llm.tallies import fans_for
 from tests.llm.support import ODD_ROWS, corpus, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows
 
@@ -68,6 +69,20 @@ def test_many_blocks_give_the_scores_of_plain_counting(spark, rows, order):
     assert_same_rows(found, list(plain_scores(rows, order)))
 
 
+@pytest.mark.parametrize("max_fan", [2, 3])
+def test_relays_leave_the_scores_as_they_are(spark, rows, max_fan):
+    rows = [*rows, (50, None, True), (51, "", False)]
+    found = scores(spark, rows, block_bytes=2000, max_fan=max_fan)
+    assert_same_rows(found, list(plain_scores(rows, order=2)))
+
+
+@pytest.mark.parametrize(
+    ("shards", "fans"), [(1, [1]), (100, [100]), (101, [11, 11]), (10_001, [22, 22, 22])]
+)
+def test_hops_are_few_and_even(shards, fans):
+    assert fans_for(shards, max_fan=100) == fans
+
+
 def test_unseen_documents_of_the_targets_kind_score_lowest(spark, rows):
     unseen = scores(spark, rows).where("NOT in_target")
     assert [row.doc_id % 2 for row in unseen.orderBy("score").collect()] == [0] * 10 + [1] * 20
