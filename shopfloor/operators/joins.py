load_case_blind: stop rereading rows that the load leaves unchanged

Symptom: load_case_blind shuffled, copied and reread every staged row to respell a few keys, then read staging and the whole fact again to find its new records.
Evidence: On 1M staged rows and 2M stored records it read 23,519,440 rows in 73 scans and 84 stages and shuffled 708 MB, 234 MB of it to change 6,029 cells.
Fix: The changed cells are written once and each step looks them up while Spark can broadcast them (beyond that, rows are shuffled and copied once as before); a new target reports from the folder that the load added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2204 -> 1976 s, shuffle 6.85 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 5.85 -> 4.08 GB, longest task 30 -> 27 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 9123 -> 6740 s, shuffle 46.01 -> 24.24 GB, spill 11.00 -> 11.00 GB, read 35.84 -> 24.37 GB, longest task 74 -> 52 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 1940 -> 1633 s, shuffle 6.92 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 5.84 -> 4.09 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -19,6 +19,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def shuffles_to_join(rows: DataFrame) -> bool:
+    """Whether Spark plans a join for these rows in which it can broadcast neither side."""
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    return "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+
+
 def join_back(
     rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

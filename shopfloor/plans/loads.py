@@ -50,10 +50,17 @@ def load_case_blind(spark: SparkSession, data_dir: str, target: str | None = Non
     A mistyped code thus makes no second member. A new target starts as in ``refresh_star``.
     """
     warehouse, staging = target_warehouse(spark, target), read_table(spark, data_dir, STAGING)
+    in_use = bool(warehouse.tables())
     loading.adopt_star(warehouse, open_star(spark, data_dir))
+    earlier = warehouse.snapshot()[FACT]
     loading.load_staging(warehouse, staging, case_blind=True)
-    batches = materialize(staging.select("batch_id").distinct())
-    appended = warehouse.read(FACT).join(batches, "batch_id", "left_semi")
+    if in_use:
+        # Any earlier load may have brought some of these batches.
+        batches = materialize(staging.select("batch_id").distinct())
+        appended = warehouse.read(FACT).join(batches, "batch_id", "left_semi")
+    else:
+        added = [folder for folder in warehouse.snapshot()[FACT] if folder not in earlier]
+        appended = warehouse.read(FACT, added)
     usage = accounts.member_usage(warehouse.star(), appended)
     return usage.withColumnRenamed("records", "new_records").drop("last_record_id")
 

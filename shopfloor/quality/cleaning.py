@@ -36,7 +36,7 @@ def canonicalize_keys(
     seen = cells if stored is None else cells.unionByName(_stored_keys(stored))
     folded = F.collate("value", "UNICODE_CI_AI") if ignore_accents else F.lower("value")
     spellings = _spellings(seen, F.col("value"), folded, preference=F.col("first_seq"))
-    return _apply(staging, _respelled(cells, spellings), KEYS).drop("repairs")
+    return _apply(staging, materialize(_respelled(cells, spellings)), KEYS).drop("repairs")
 
 
 def clean_staging(staging: DataFrame) -> DataFrame:

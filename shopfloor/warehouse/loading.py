@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.operators.concurrent import run_together
+from shopfloor.operators.joins import shuffles_to_join
 from shopfloor.quality import rules
 from shopfloor.quality.cleaning import canonicalize_keys
 from shopfloor.schema import DIMENSIONS, RECORDS, STAR_TABLES, Dimension, Table
@@ -174,7 +175,9 @@ class Load:
             refused = materialize(self._faulty.select("delivery").distinct())
             self._accepted = self._accepted.join(refused, "delivery", "left_anti")
         if case_blind:
-            self._accepted = materialize(canonicalize_keys(self._accepted, warehouse.star()))
+            respelled = canonicalize_keys(self._accepted, warehouse.star())
+            # Each step can look up a few changed keys itself. Only a shuffle is worth a copy.
+            self._accepted = materialize(respelled) if shuffles_to_join(respelled) else respelled
 
     def run(self, further_tables: Mapping[StoredTable, DataFrame] | None = None) -> None:
         """All steps, dimensions before the records that refer to them; none without rows."""
