@@ -39,9 +39,10 @@ def refresh_star(
     """
     warehouse = target_warehouse(spark, target)
     loading.adopt_star(warehouse, open_star(spark, data_dir))
-    before = warehouse.star()
+    before, snapshot = warehouse.star(), warehouse.snapshot()
     loading.load_staging(warehouse, read_table(spark, data_dir, STAGING), case_blind=case_blind)
-    return accounts.star_changes(before, warehouse.star())
+    records = warehouse.read_with_earlier(FACT, snapshot)
+    return accounts.star_changes(before, warehouse.star(), records)
 
 
 def load_case_blind(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -21,6 +21,7 @@ from shopfloor.schema import (
 )
 from shopfloor.star import Star
 from shopfloor.warehouse.dimensions import IDENTITY, members_of
+from shopfloor.warehouse.store import in_versions
 from shopfloor.warehouse.tables import FACT, LEDGER, QUARANTINE, REPAIRS, Warehouse
 
 _AMOUNT_COLUMNS = {RECORDS: "total_value", MACHINES: "per_day_cost"}
@@ -41,15 +42,23 @@ def table_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def star_changes(before: Star, after: Star) -> DataFrame:
-    """How many rows each table had, gained, had overwritten and has now."""
-    earlier = before.records.select(F.count("*")).scalar()
-    fact = after.records.agg(F.count("*").alias("rows_after")).select(
+def star_changes(before: Star, after: Star, records: DataFrame | None = None) -> DataFrame:
+    """How many rows each table had, gained, had overwritten and has now.
+
+    Two versions of one warehouse share most of their fact. With its ``records`` as
+    ``Store.read_with_earlier`` gives them, that part is counted only once.
+    """
+    if records is None:
+        records = union_all(
+            [in_versions(before.records, True, False), in_versions(after.records, False, True)]
+        )
+    earlier, current = F.count_if("in_earlier"), F.count_if("in_current")
+    fact = records.agg(
         F.lit(RECORDS.name).alias("table_name"),
         earlier.alias("rows_before"),
-        (F.col("rows_after") - earlier).alias("inserted"),
+        (current - earlier).alias("inserted"),
         F.lit(0).alias("updated"),
-        "rows_after",
+        current.alias("rows_after"),
     )
     return union_all([*(_member_changes(each, before, after) for each in DIMENSIONS), fact])
 

@@ -7,11 +7,11 @@ therefore be repeated or restarted at any point without losing or doubling a rec
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shopfloor.operators.concurrent import run_together
@@ -97,12 +97,18 @@ def require_tables(warehouse: Warehouse, tables: Sequence[Table]) -> None:
         raise ValueError(f"{warehouse.root} holds {held}, but this job keeps {needed}")
 
 
-def newest_members(warehouse: Warehouse, mentions: DataFrame) -> DataFrame:
-    """Each mentioned member's latest attributes, unless an earlier load brought later ones."""
+def newest_members(
+    warehouse: Warehouse, mentions: DataFrame, first: int | None = None
+) -> DataFrame:
+    """Each mentioned member's latest attributes, unless an earlier load brought later ones.
+
+    ``first`` is the mentions' lowest ``src_seq``, if it is known already.
+    """
     members = d.latest(mentions)
     if MENTIONS not in warehouse.snapshot():
         return members
-    first = mentions.select(F.min("src_seq")).first()[0]
+    if first is None:
+        first = mentions.select(F.min("src_seq")).first()[0]
     if first is None or first > warehouse.highest("last_src_seq"):
         return members
     logged = warehouse.read(MENTIONS).where(F.col("src_seq") > first)
@@ -112,11 +118,19 @@ def newest_members(warehouse: Warehouse, mentions: DataFrame) -> DataFrame:
 
 
 def write_dimensions(
-    warehouse: Warehouse, load_id: str, changed: DataFrame, always: Sequence[Dimension] = ()
+    warehouse: Warehouse,
+    load_id: str,
+    changed: DataFrame,
+    always: Sequence[Dimension] = (),
+    touched: Collection[str] | None = None,
 ) -> None:
-    """Write the next version of the dimensions that have ``changed`` members; the others stay."""
+    """Write the next version of the dimensions that have ``changed`` members; the others stay.
+
+    ``touched`` names those dimensions, if they are known already.
+    """
     star = warehouse.star()
-    touched = {row.table_name for row in changed.select("table_name").distinct().collect()}
+    if touched is None:
+        touched = {row.table_name for row in changed.select("table_name").distinct().collect()}
 
     def write(dimension: Dimension) -> None:
         merged = d.merge_members(dimension, star[dimension], changed)
@@ -201,13 +215,17 @@ class Load:
 
     def write_dimensions(self) -> None:
         """Note the members that the rows name, and rewrite the dimensions in which any changes."""
-        warehouse = self._warehouse
-        self._write(MENTIONS, d.mentions_in(self._accepted))
-        members = newest_members(warehouse, warehouse.written(MENTIONS, self._id))
+        warehouse, noted, found = self._warehouse, Observation(), Observation()
+        first = F.min("src_seq").alias("first")
+        self._write(MENTIONS, d.mentions_in(self._accepted).observe(noted, first))
+        mentions = warehouse.written(MENTIONS, self._id)
+        members = newest_members(warehouse, mentions, noted.get["first"])
         if held := warehouse.tables():
             members = d.differing(members, d.members_of(warehouse.star()))
+        members = members.observe(found, F.collect_set("table_name").alias("touched"))
         with temporary_table(members, "table_name") as changed:
-            write_dimensions(warehouse, self._id, changed, always=() if held else DIMENSIONS)
+            always = () if held else DIMENSIONS
+            write_dimensions(warehouse, self._id, changed, always, found.get["touched"])
 
     def number_records(self) -> DataFrame:
         """The new records, with ids that follow those of all finished loads."""

@@ -1,14 +1,27 @@
 """Loads read no table more often than they must, and odd rows count the same for it."""
 
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from shopfloor.plans import loads
-from shopfloor.schema import CUSTOMERS, RECORDS, STAGING
+from shopfloor.schema import CUSTOMERS, DEPARTMENTS, MACHINES, RECORDS, STAGING, STAR_TABLES
 from shopfloor.sources.scratch import shared_folder
-from tests.support import assert_same_rows, booking, record, settings, tuples, write_folder
+from shopfloor.warehouse import accounts, corrections, loading
+from shopfloor.warehouse.tables import FACT, Warehouse
+from tests.support import (
+    assert_same_rows,
+    booking,
+    executed_plan,
+    frame,
+    record,
+    settings,
+    star_of,
+    tuples,
+    write_folder,
+)
 
 STORED = {
     CUSTOMERS: [{"cust_code": "C1", "cust_name": "Alder"}, {"cust_code": "C2", "cust_name": "Ash"}],
@@ -30,6 +43,27 @@ def odd_dir(tmp_path):
     return write_folder(tmp_path / "in", STORED | {STAGING: ODD_ROWS})
 
 
+@pytest.fixture
+def questions(spark, monkeypatch):
+    """The files behind each DataFrame that is counted, probed or collected during a test."""
+    asked, frame_type = [], type(spark.range(0))
+
+    def noting(action):
+        def noted(rows):
+            asked.append(" ".join(rows.inputFiles()))
+            return action(rows)
+
+        return noted
+
+    for name in ("collect", "count", "isEmpty"):
+        monkeypatch.setattr(frame_type, name, noting(getattr(frame_type, name)))
+    return asked
+
+
+def changes(**figures):
+    return [(table.name, *figures.get(table.name, (0, 0, 0, 0))) for table in STAR_TABLES]
+
+
 def members(report):
     return tuples(report.select("member_key", "member_name", "new_records"))
 
@@ -61,3 +95,53 @@ def test_batches_that_are_offered_again_still_count_as_new_records(spark, odd_di
     grown = write_folder(tmp_path / "grown", {STAGING: [*ODD_ROWS, later]})
     expected = [*CASE_BLIND_MEMBERS[:2], ("c9", "Yew", 3)]
     assert_same_rows(members(loads.load_case_blind(spark, grown, target)), expected)
+
+
+def test_the_change_report_counts_each_record_once(spark, odd_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
+        report = loads.refresh_star(spark, odd_dir)
+        plan = executed_plan(report).rpartition("== Initial Plan ==")[0]
+    assert plan.count("production_records/load_id=000000001") == 1
+    assert_same_rows(report, changes(dim_customers=(2, 3, 0, 5), production_records=(2, 4, 0, 6)))
+
+
+def test_the_change_report_on_null_values_null_keys_and_repeated_keys(spark):
+    def star(buyers, cost, records):
+        customers = zip(["C1", "C2", "C3", None], buyers)
+        return star_of(
+            spark,
+            {
+                CUSTOMERS: [{"cust_code": code, "buyer": buyer} for code, buyer in customers],
+                MACHINES: [{"machine_code": "M1", "per_day_cost": cost}, {"machine_code": ""}],
+                DEPARTMENTS: [{"department_id": n, "department_name": "Cutting"} for n in (1, 2)],
+                RECORDS: [record(1)] * records,
+            },
+        )
+
+    before = star([None, None, "Ola", "Ola"], Decimal("1.00"), 2)
+    after = star([None, "", None, "Ola"], Decimal("1.01"), 3)
+    expected = changes(
+        dim_customers=(4, 1, 2, 4),
+        dim_machines=(2, 0, 1, 2),
+        dim_departments=(4, 0, 2, 4),
+        production_records=(2, 1, 0, 3),
+    )
+    assert_same_rows(accounts.star_changes(before, after), expected)
+
+
+def test_rows_of_a_rewritten_folder_count_only_in_the_earlier_version(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    rows = [booking(1), booking(2, batch_id=2)]
+    loading.load_staging(warehouse, frame(spark, STAGING, rows))
+    earlier = warehouse.snapshot()
+    corrections.withdraw_batches(warehouse, [1])
+    records = warehouse.read_with_earlier(FACT, earlier)
+    assert_same_rows(
+        records.select("record_id", "in_earlier", "in_current"),
+        [(1, True, False), (2, True, False), (2, False, True)],
+    )
+
+
+def test_mentions_and_changed_members_are_not_read_again_for_a_figure(spark, odd_dir, questions):
+    loads.refresh_star(spark, odd_dir)
+    assert [files for files in questions if "/mentions/" in files or "table_name=" in files] == []
