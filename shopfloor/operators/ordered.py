@@ -31,7 +31,8 @@ class Ordering:
     time it is read. The cuts are fixed as literals, so a task that is run again after the loss of
     an executor puts every row in the same range as before.
 
-    ``carry`` names the further columns that ``previous`` is to show.
+    ``carry`` names the further columns that ``previous`` is to show. A known ``count`` of the rows
+    saves a pass over them; it only decides how finely they are cut.
     """
 
     def __init__(
@@ -40,6 +41,7 @@ class Ordering:
         order: Sequence[str],
         group: str | None = None,
         carry: Sequence[str] = (),
+        count: int | None = None,
     ):
         self._group = group
         groups = [] if group is None else [group]
@@ -47,7 +49,7 @@ class Ordering:
         self._window = Window.partitionBy(*groups, _RANGE).orderBy(*order)
         keys = rows.select(self._key.alias("key"))
         self._key_type = keys.schema["key"].dataType
-        self._cuts = _sample_cuts(keys)
+        self._cuts = _sample_cuts(keys, keys.count() if count is None else count)
         self.rows = self._with_range(rows)
 
     def previous(self) -> Column:
@@ -115,16 +117,22 @@ class Ordering:
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[str], name: str, after: Column | int = 0
+    rows: DataFrame,
+    order: Sequence[str],
+    name: str,
+    after: Column | int = 0,
+    count: int | None = None,
 ) -> DataFrame:
-    """Put a gapless number first, counting on from ``after`` along the unique ``order`` columns."""
-    numbered = Ordering(rows, order).with_running_sums(**{name: F.lit(1)})
+    """Put a gapless number first, counting on from ``after`` along the unique ``order`` columns.
+
+    A known ``count`` of the rows saves a pass over them.
+    """
+    numbered = Ordering(rows, order, count=count).with_running_sums(**{name: F.lit(1)})
     return numbered.select((F.col(name) + after).alias(name), *rows.columns)
 
 
-def _sample_cuts(keys: DataFrame) -> list[str]:
+def _sample_cuts(keys: DataFrame, total: int) -> list[str]:
     """Ascending keys of real rows, as JSON, that split the table into similar parts."""
-    total = keys.count()
     partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = min(total // MIN_ROWS_PER_RANGE, partitions * RANGES_PER_PARTITION, MAX_RANGES)
     if ranges < 2:

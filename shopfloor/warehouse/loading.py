@@ -73,11 +73,17 @@ def adopt_star(warehouse: Warehouse, star: Star, fact_only: bool = False) -> Non
     load_id = warehouse.new_load_id()
     # Even ranges of date and id give a quiet month a file or two, and share out one busy day.
     in_ranges = star.records.repartitionByRange("doc_date", "record_id")
-    entry = star.records.agg(F.lit(LOADED).alias("status"), *_record_totals())
-    writes = [
-        partial(write_by_month, in_ranges, warehouse.new_folder(FACT, load_id)),
-        partial(warehouse.enter, load_id, entry),
-    ]
+
+    def copy_records() -> None:
+        # Observed after the shuffle, so neither its sampling nor a repeated map task counts twice.
+        copied = Observation()
+        folder = warehouse.new_folder(FACT, load_id)
+        write_by_month(in_ranges.observe(copied, *_record_totals()), folder)
+        entry = [F.lit(value).alias(name) for name, value in copied.get.items()]
+        one_row = warehouse.spark.range(1, numPartitions=1)
+        warehouse.enter(load_id, one_row.select(F.lit(LOADED).alias("status"), *entry))
+
+    writes = [copy_records]
     if not fact_only:
         members = d.members_of(star).withColumn("src_seq", F.lit(_BEFORE_ALL_ROWS))
         writes.append(partial(warehouse.write, MENTIONS, load_id, members))
@@ -160,13 +166,18 @@ def start_load(warehouse: Warehouse, classified: DataFrame, **options: bool) ->
     """
     load_id = warehouse.new_load_id()
     loaded = warehouse.read(LEDGER).where(F.col("status") == LOADED)
-    with temporary_table(classified.join(loaded, "delivery", "left_anti"), "outcome") as checked:
-        yield Load(warehouse, load_id, checked, **options)
+    validated, records = Observation(), F.count_if(F.col("outcome") == rules.RECORD)
+    new = classified.join(loaded, "delivery", "left_anti")
+    with temporary_table(new.observe(validated, records.alias("records")), "outcome") as checked:
+        yield Load(warehouse, load_id, checked, record_count=validated.get["records"], **options)
     update_databases(warehouse)
 
 
 class Load:
-    """One attempt to load validated rows. Nothing that it writes shows unless all of it does."""
+    """One attempt to load validated rows. Nothing that it writes shows unless all of it does.
+
+    ``record_count`` is the number of sound records among the rows, if it is known already.
+    """
 
     def __init__(
         self,
@@ -176,6 +187,7 @@ class Load:
         strict: bool = False,
         case_blind: bool = False,
         fact_only: bool = False,
+        record_count: int | None = None,
     ):
         require_tables(warehouse, [RECORDS] if fact_only else STAR_TABLES)
         self._warehouse = warehouse
@@ -183,6 +195,8 @@ class Load:
         self._strict = strict
         self._fact_only = fact_only
         self._checked = checked
+        # A strict load may refuse sound records too.
+        self._record_count = None if strict else record_count
         self._faulty = checked.where(F.col("outcome") == rules.QUARANTINED).drop("outcome")
         self._accepted = checked.where(F.col("outcome") != rules.QUARANTINED)
         if strict:
@@ -195,7 +209,7 @@ class Load:
 
     def run(self, further_tables: Mapping[StoredTable, DataFrame] | None = None) -> None:
         """All steps, dimensions before the records that refer to them; none without rows."""
-        if self._checked.isEmpty():
+        if not self._record_count and self._checked.isEmpty():
             _log.info("nothing new to load into %s", self._warehouse.root)
             return
         steps = [self.number_records, self.write_faults]
@@ -230,7 +244,7 @@ class Load:
     def number_records(self) -> DataFrame:
         """The new records, with ids that follow those of all finished loads."""
         records = to_records(self._accepted.where(F.col("outcome") == rules.RECORD), *LINEAGE)
-        numbered = with_ids(records, after=self._warehouse.highest("last_record_id"))
+        numbered = with_ids(records, self._warehouse.highest("last_record_id"), self._record_count)
         return numbered.select(*RECORDS.columns, *LINEAGE)
 
     def write_records(self, records: DataFrame) -> None:

@@ -25,9 +25,9 @@ def to_records(staging: DataFrame, *keep: str) -> DataFrame:
     return staging.withColumns(typed).select(*RECORD_FIELDS, *keep)
 
 
-def with_ids(records: DataFrame, after: int = 0) -> DataFrame:
+def with_ids(records: DataFrame, after: int = 0, count: int | None = None) -> DataFrame:
     """Number new records by ``src_seq``, on from ``after``, and stamp them with the load time."""
-    numbered = number_rows(records, ["src_seq"], "record_id", after)
+    numbered = number_rows(records, ["src_seq"], "record_id", after, count)
     return numbered.withColumn("created_at", F.localtimestamp())
 
 

@@ -9,8 +9,10 @@ import pytest
 from shopfloor.plans import loads
 from shopfloor.schema import CUSTOMERS, DEPARTMENTS, MACHINES, RECORDS, STAGING, STAR_TABLES
 from shopfloor.sources.scratch import shared_folder
+from shopfloor.sources.tables import empty_table
+from shopfloor.star import Star
 from shopfloor.warehouse import accounts, corrections, loading
-from shopfloor.warehouse.tables import FACT, Warehouse
+from shopfloor.warehouse.tables import FACT, LEDGER, LOADED, QUARANTINE, Warehouse
 from tests.support import (
     assert_same_rows,
     booking,
@@ -36,6 +38,7 @@ ODD_ROWS = [
     booking(6, department_name=""),
 ]
 CASE_BLIND_MEMBERS = [("C1", "Aspen", 1), ("C2", "Ash", 0), ("c9", "Fir", 2)]
+LARGEST_VALUE = Decimal("9999999999.99")
 
 
 @pytest.fixture
@@ -145,3 +148,64 @@ def test_rows_of_a_rewritten_folder_count_only_in_the_earlier_version(spark, tmp
 def test_mentions_and_changed_members_are_not_read_again_for_a_figure(spark, odd_dir, questions):
     loads.refresh_star(spark, odd_dir)
     assert [files for files in questions if "/mentions/" in files or "table_name=" in files] == []
+
+
+def test_a_copied_fact_is_not_read_again_for_the_ledger(spark, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    records = frame(spark, RECORDS, map(record, range(40))).mapInArrow(counting, RECORDS.schema)
+    star = star_of(spark, {}).with_records(records)
+    loading.adopt_star(Warehouse(spark, str(tmp_path)), star, fact_only=True)
+    # Once to find even ranges, and once to copy.
+    assert rows_read.value == 2 * 40
+
+
+@pytest.mark.parametrize(
+    ("stored", "totals", "next_id"),
+    [
+        ([], (0, None, None), 1),
+        ([record(None, doc_date=None, total_value=None)], (1, None, None), 1),
+        (
+            [*[record(2**60, total_value=LARGEST_VALUE)] * 2, record(-1, total_value=None)],
+            (3, 2 * LARGEST_VALUE, 2**60),
+            2**60 + 1,
+        ),
+    ],
+)
+def test_ids_and_ledger_follow_an_empty_or_odd_fact(spark, tmp_path, stored, totals, next_id):
+    folder = write_folder(tmp_path / "in", {RECORDS: stored, STAGING: [booking(1)]})
+    warehouse = Warehouse(spark, str(tmp_path / "star"))
+    ids = loads.append_production_records(spark, folder, warehouse.root).select("record_id")
+    assert_same_rows(ids, [*((row["record_id"],) for row in stored), (next_id,)])
+    entry = warehouse.read(LEDGER).where("delivery IS NULL")
+    figures = entry.select("status", "records_loaded", "value_loaded", "last_record_id")
+    assert tuples(figures) == [(LOADED, *totals)]
+
+
+def test_validated_rows_are_not_read_again_to_count_them(spark, odd_dir, questions):
+    fact = loads.append_production_records(spark, odd_dir)
+    assert [files for files in questions if "outcome=" in files] == []
+    expected = [(1, "C1"), (7, "C2"), (8, "c1"), (9, "c9"), (10, "c9"), (11, None)]
+    assert_same_rows(fact.select("record_id", "cust_code"), expected)
+
+
+def test_a_batch_without_any_sound_record_is_still_loaded(spark, tmp_path):
+    rows = [booking(1, doc_num=None), booking(2, doc_date="soon")]
+    warehouse = Warehouse(spark, str(tmp_path))
+    loading.load_staging(warehouse, frame(spark, STAGING, rows), fact_only=True)
+    assert tuples(warehouse.read(QUARANTINE).select("src_seq")) == [(2,)]
+    assert tuples(accounts.batch_accounts(warehouse)) == [(1, 2, 1, LOADED, 0, 1, 0)]
+
+
+def test_tables_that_spark_knows_to_be_empty_still_give_their_figures(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    loading.adopt_star(warehouse, Star(lambda table: empty_table(spark, table)))
+    loading.load_staging(warehouse, empty_table(spark, STAGING))
+    loading.load_staging(warehouse, frame(spark, STAGING, [booking(1, doc_date="soon")]))
+    entries = warehouse.read(LEDGER).select("delivery", "records_loaded")
+    assert_same_rows(entries, [(None, 0), ("1", 0)])

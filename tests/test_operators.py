@@ -39,6 +39,12 @@ def test_numbers_are_gapless_for_any_shuffle_width(spark, events, partitions):
         assert_same_rows(numbered, [(11 + n, *row) for n, row in enumerate(events)])
 
 
+@pytest.mark.parametrize("count", [0, 600, 10**9])
+def test_numbers_are_gapless_whatever_count_is_given(spark, events, count):
+    numbered = number_rows(shuffled(spark, events), ["position"], "id", count=count)
+    assert_same_rows(numbered, [(1 + n, *row) for n, row in enumerate(events)])
+
+
 def test_text_is_numbered_by_code_point(spark, events):
     events = [row for row in events if row[0] is not None]
     numbered = number_rows(shuffled(spark, events), ["owner", "position"], "id")
